@@ -1,0 +1,36 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A path on HDFS, an object store or a local disk, under the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The absolute form, with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether it is a single file."""
+        return self._system.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted entries of a folder; none if it is absent."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self) -> int:
+        """The bytes in and below it."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def touch(self) -> None:
+        """Create an empty file, failing if one exists."""
+        self._system.create(self._path, False).close()
