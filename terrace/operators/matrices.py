@@ -54,7 +54,8 @@ def unpivot_matrix(wide: DataFrame, row: str, col: str, value: str) -> DataFrame
     """The reverse of :func:`pivot_matrix`: one row per cell, zeros included."""
     labels = wide.columns[1:]
     positions = [f"_{position}" for position in range(len(labels))]
-    cells = F.arrays_zip(constant(labels, "array<string>"), F.array(*positions))
+    values = F.array(*positions) if labels else constant([], "array<bigint>")
+    cells = F.arrays_zip(constant(labels, "array<string>"), values)
     return wide.toDF(row, *positions).select(row, F.inline(cells)).toDF(row, col, value)
 
 

@@ -35,7 +35,7 @@ STORED = """
     cat AS (SELECT id, attributes.* FROM listing)
 """
 
-_LANDED = f"""
+LANDED = f"""
     page AS (
         SELECT *, NOT coalesce(http_status < 400 AND content IS NOT NULL, false) AS bad
         FROM (SELECT * EXCLUDE (body), {json_object("body")} AS content FROM listing_pages)),
@@ -52,12 +52,12 @@ _LANDED = f"""
             SELECT run_at, shelter_id, 'mock', 0, record_no, doc FROM crawl JOIN offline ON mock))
 """
 
-SERVED_FROM_PAGES = f"""WITH {_LANDED}
+SERVED_FROM_PAGES = f"""WITH {LANDED}
 SELECT id, {_LANDED_ATTRIBUTES}, source, run_at FROM given WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_at DESC, shelter_id, page_no, page_position) = 1
 """
 
-EXTRACTED_RECORDS = f"""WITH {_LANDED}
+EXTRACTED_RECORDS = f"""WITH {LANDED}
 SELECT run_at, shelter_id, row_number() OVER (PARTITION BY run_at, shelter_id ORDER BY page_no, page_position) AS seq,
     source, id, doc ->> '$.attributes.name' AS name, doc::VARCHAR AS raw_json
 FROM given
@@ -78,7 +78,7 @@ SELECT id, run_at, {STORED_ATTRIBUTES}, to_json(attributes.qualities)::VARCHAR A
 FROM listing
 """
 
-REFRESH_OUTCOMES = f"""WITH {_LANDED},
+REFRESH_OUTCOMES = f"""WITH {LANDED},
     present AS (SELECT * FROM crawl QUALIFY run_at = min(run_at) OVER ()),
     aged AS (
         SELECT shelter_id, (epoch_us((SELECT min(run_at) FROM crawl)) - epoch_us(max(run_at))) / 3600e6 AS age_hours,
@@ -145,7 +145,7 @@ FROM choice LEFT JOIN cat ON a IN ('All', ageGroup) AND s IN ('All', cat.sex) AN
 GROUP BY a, s, l
 """
 
-RUN_AUDIT = f"""WITH {_LANDED},
+RUN_AUDIT = f"""WITH {LANDED},
     crawls AS (
         SELECT run_at, count(*) AS crawls, count(*) FILTER (mock) AS mock_crawls,
             count(first_bad) FILTER (NOT mock) AS cut_crawls
@@ -161,7 +161,7 @@ SELECT crawls.*, count(source) AS received, count(source) - count(id) AS without
 FROM crawls LEFT JOIN seen USING (run_at) GROUP BY ALL
 """
 
-FEED_FRESHNESS = f"""WITH {_LANDED},
+FEED_FRESHNESS = f"""WITH {LANDED},
     shelter AS (SELECT shelter_id, max(run_at) FILTER (NOT mock) AS last_live_at FROM crawl GROUP BY ALL),
     aged AS (
         SELECT *, (epoch_us((SELECT max(run_at) FROM crawl)) - epoch_us(last_live_at)) / 3600e6 AS age_hours
@@ -170,7 +170,7 @@ SELECT *, CASE WHEN age_hours IS NULL THEN 'missing' WHEN age_hours > 24 THEN 's
 FROM aged
 """
 
-FIELD_DRIFT = f"""WITH RECURSIVE {_LANDED},
+FIELD_DRIFT = f"""WITH RECURSIVE {LANDED},
     node AS (
         SELECT run_at, page_id, page_position, '' AS path, doc FROM landed WHERE json_type(doc) = 'OBJECT'
         UNION ALL
@@ -210,7 +210,7 @@ SELECT record_no, run_at, shelter_id, type, id, {STORED_ATTRIBUTES},
 FROM listing_records
 """
 
-HISTORY = f"""WITH {_LANDED}
+HISTORY = f"""WITH {LANDED}
 SELECT 'stored' AS source, run_at, shelter_id, record_no, NULL::INT AS page_no, id, attributes.name FROM listing_records
 UNION ALL SELECT 'pages', run_at, shelter_id, NULL, page_no, doc ->> '$.id', doc ->> '$.attributes.name' FROM landed
 UNION ALL SELECT 'fallback', NULL, NULL, record_no, NULL, doc ->> '$.id', doc ->> '$.attributes.name' FROM offline
@@ -224,7 +224,7 @@ SELECT id, run_at,
 FROM listing
 """
 
-COERCED_NUMBERS = f"""WITH {_LANDED}
+COERCED_NUMBERS = f"""WITH {LANDED}
 SELECT page_id, page_position, doc ->> '$.id' AS id, {_as_number("pictureCount")} AS picture_count,
     {_as_number("isSpecialNeeds")} AS is_special_needs, {_as_number("isKidsOk")} AS is_kids_ok,
     {_as_number("isCatsOk")} AS is_cats_ok, {_as_number("isDogsOk")} AS is_dogs_ok,

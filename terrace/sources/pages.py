@@ -27,7 +27,8 @@ def explode_records(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     explode = "posexplode_outer" if keep_empty else "posexplode"
     rows = parsed.selectExpr("* EXCEPT (records)", f"{explode}(records) AS (page_position, raw_json)")
-    return rows.withColumn("page_position", F.expr("page_position + 1"))
+    text = F.expr("coalesce(raw_json, 'null')")
+    return rows.withColumns({"page_position": F.expr("page_position + 1"), "raw_json": text})
 
 
 def page_records(pages: DataFrame, records_field: str) -> DataFrame:
