@@ -4,6 +4,10 @@ Text is *readable* if all of it is one valid JSON object. In a readable object,
 type spoils only its own field.
 """
 
+import re
+from collections.abc import Sequence
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,84 +19,96 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # Options under which values survive being written as JSON and read again.
 LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
-# Opens one level of objects per step. Text cannot nest deeper than it has opening braces, and the
-# steps after the last level have nothing left to do.
+# Each step opens the objects that the step before found. Text cannot nest deeper than it has opening
+# braces, and the steps after the last level have nothing left to do.
 _LEAVES = """
 aggregate(
-    sequence(0, octet_length({text}) - octet_length(replace({text}, '{{'))),
-    named_struct(
-        'open', array(named_struct('prefix', '', 'fields', try_cast(try_parse_json({text}) AS {fields}))),
-        'leaves', cast(array() AS array<struct<path: string, value: variant>>)),
+    sequence(1, octet_length({text}) - octet_length(replace({text}, '{{'))),
+    struct(
+        array(struct('' AS prefix, coalesce(try_cast(try_parse_json({text}) AS {fields}), map()) AS fields)) AS open,
+        cast(array() AS array<{leaf_type}>) AS leaves),
     (state, step) -> if(size(state.open) = 0, state, transform(
-        array(flatten(transform(
-            filter(state.open, node -> node.fields IS NOT NULL),
-            node -> transform(map_entries(node.fields), field -> named_struct(
-                'path', node.prefix || field.key,
-                'value', field.value,
-                'fields', try_cast(field.value AS {fields})))))),
-        found -> named_struct(
-            'open', transform(
+        array(flatten(transform(state.open, node -> transform(map_entries(node.fields), entry -> struct(
+            node.prefix || entry.key AS path, entry.value AS value, try_cast(entry.value AS {fields}) AS fields))))),
+        found -> struct(
+            transform(
                 filter(found, field -> field.fields IS NOT NULL),
-                field -> named_struct('prefix', field.path || '.', 'fields', field.fields)),
-            'leaves', state.leaves || transform(
+                field -> struct(field.path || {sep} AS prefix, field.fields AS fields)) AS open,
+            state.leaves || transform(
                 filter(found, field -> field.fields IS NULL AND NOT is_variant_null(field.value)),
-                field -> named_struct('path', field.path, 'value', field.value))))[0]),
+                field -> {leaf}) AS leaves))[0]),
     state -> state.leaves)
 """
+_FIELDS = "map<string, variant>"
 
 
 def json_fields(text: Column, fields: T.StructType) -> Column:
     """The given fields of readable text as a struct, else null. Other keys are checked but not kept.
 
-    A field that does not fit its type also gives null; ``string`` and ``variant`` fit every value.
+    The leaves of ``fields`` must be ``string`` or ``variant``, which fit every value; see
+    :func:`loose_type`. A struct or array is null where the text has something else.
     """
-    # Spark stops reading after the first value and so overlooks trailing text. Inside an envelope,
-    # it reaches the closing flag only through text that is valid to its end.
-    envelope = T.StructType().add("values", T.ArrayType(fields)).add("closed", T.BooleanType())
-    parsed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        envelope.add("fault", T.StringType()),
-        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"},
-    )
-
-    def content(result: Column) -> Column:
-        values = result["values"]
-        return F.when(result["closed"] & F.isnull(result["fault"]) & (F.size(values) == 1), F.get(values, 0))
-
-    return F.get(F.transform(F.array(parsed), content), 0)
+    # Reading by schema is the fast way, but gives up on a misplaced value as it does on broken text.
+    return F.coalesce(_whole_value(text, fields), _whole_value(text, T.VariantType()).try_cast(fields))
 
 
 def is_readable(text: Column) -> Column:
     """Whether all of the text is one valid JSON object; never null."""
-    return F.isnotnull(json_fields(text, T.StructType()))
+    return F.isnotnull(_whole_value(text, T.StructType()))
+
 
+def json_leaves(column: str, sep: str = ".", kinds: bool = False) -> Column:
+    """The paths to everything in a JSON object, at any depth, that is neither an object nor null.
 
-def json_leaves(column: str) -> Column:
-    """``(path, value)`` of everything in a JSON object, at any depth, that is neither an object nor null."""
-    return F.expr(_LEAVES.format(text=quoted(column), fields="map<string, variant>"))
+    With ``kinds``, each comes as a struct of its ``path`` and its ``kind`` of value.
+    """
+    leaf, leaf_type = "field.path", "string"
+    if kinds:
+        leaf = "struct(field.path AS path, schema_of_variant(field.value) AS kind)"
+        leaf_type = "struct<path: string, kind: string>"
+    text = quoted(column)
+    return F.expr(_LEAVES.format(text=text, sep=sql_text(sep), leaf=leaf, leaf_type=leaf_type, fields=_FIELDS))
+
+
+def leaf_sql(variant: str, keys: Sequence[str], data_type: str) -> str:
+    """SQL for the value that a chain of keys leads to in a variant; null if there is none, or an object."""
+    value = variant
+    for is_spellable, stretch in groupby(keys, lambda key: bool(re.fullmatch('[^"?]+', key))):
+        if is_spellable:
+            path = "$" + "".join(f'["{key}"]' for key in stretch)
+            value = f"try_variant_get({value}, {sql_text(path)})"
+        else:
+            for key in stretch:
+                value = f"try_element_at(try_cast({value} AS {_FIELDS}), {sql_text(key)})"
+    return f"if(try_cast({value} AS {_FIELDS}) IS NULL, try_cast({value} AS {data_type}), NULL)"
+
+
+def loose_type(data_type: T.DataType, strict_text: bool = False) -> T.DataType:
+    """The same nesting with ``variant`` leaves. Text stays, and takes any value as it is spelt, unless strict."""
+    match data_type:
+        case T.StructType():
+            return T.StructType([T.StructField(f.name, loose_type(f.dataType, strict_text)) for f in data_type])
+        case T.ArrayType():
+            return T.ArrayType(loose_type(data_type.elementType, strict_text))
+        case T.StringType() if not strict_text:
+            return data_type
+    return T.VariantType()
 
 
-def typed_sql(variant: str, data_type: T.DataType, strict_text: bool = False, path: str = "$") -> str:
-    """SQL that reads a variant as ``data_type``, with null wherever the JSON type is another.
+def typed_sql(value: str, data_type: T.DataType, strict_text: bool = False) -> str:
+    """SQL that turns a value of the :func:`loose_type` into ``data_type``, with null for other JSON types.
 
-    Spark's own cast would turn ``"4"`` and ``true`` into numbers. Text takes any value in its JSON
-    spelling unless ``strict_text`` is set.
+    Spark's own cast would turn ``"4"`` and ``true`` into numbers.
     """
-    value = variant if path == "$" else f"try_variant_get({variant}, {sql_text(path)})"
+    if data_type == loose_type(data_type, strict_text):
+        return value
     match data_type:
-        case T.VariantType():
-            return value
         case T.StructType():
-            members = (
-                sql_text(field.name) + ", " + typed_sql(variant, field.dataType, strict_text, f'{path}["{field.name}"]')
-                for field in data_type
-            )
-            return f"named_struct({', '.join(members)})"
+            names = list(map(quoted, data_type.names))
+            members = (typed_sql(f"{value}.{name}", f.dataType, strict_text) for name, f in zip(names, data_type))
+            return "struct(" + ", ".join(f"{member} AS {name}" for member, name in zip(members, names)) + ")"
         case T.ArrayType():
-            item = typed_sql("item", data_type.elementType, strict_text)
-            return f"transform(try_cast({value} AS array<variant>), item -> {item})"
-        case T.StringType() if not strict_text:
-            return f"try_cast({value} AS string)"
+            return f"transform({value}, item -> {typed_sql('item', data_type.elementType, strict_text)})"
         case T.StringType():
             fits = "= 'STRING'"
         case T.BooleanType():
@@ -104,3 +120,23 @@ def typed_sql(variant: str, data_type: T.DataType, strict_text: bool = False, pa
         case _:
             raise TypeError(f"JSON has no {data_type.simpleString()} values; read the field as text and parse it")
     return f"if(schema_of_variant({value}) {fits}, try_cast({value} AS {data_type.simpleString()}), NULL)"
+
+
+def _whole_value(text: Column, data_type: T.DataType) -> Column:
+    """The text as one JSON value of the type, else null.
+
+    Spark stops reading after the first value and so overlooks trailing text. Inside an envelope, it
+    reaches the closing flag only through text that is valid to its end.
+    """
+    envelope = T.StructType().add("values", T.ArrayType(data_type)).add("closed", "boolean").add("fault", "string")
+    parsed = F.from_json(
+        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
+        envelope,
+        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"},
+    )
+
+    def content(result: Column) -> Column:
+        values = result["values"]
+        return F.when(result["closed"] & F.isnull(result["fault"]) & (F.size(values) == 1), F.get(values, 0))
+
+    return F.get(F.transform(F.array(parsed), content), 0)

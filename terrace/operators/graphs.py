@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from terrace.functions.values import constant
 from terrace.operators.ranking import global_row_number
 from terrace.operators.skew import Lookup
-from terrace.runtime import pin, pin_measured, pin_working_set, stage
+from terrace.runtime import fit_partitions, pin, pin_measured, pin_working_set, stage
 
 # Up to this many nodes, one score per node (1.6 MB) is sent to the edges instead of being joined.
 VECTOR_NODES = 200_000
@@ -29,6 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges, remaining = stage(_simple(edges.toDF("a", "b")))
     merges: list[Lookup] = []
     while remaining:
+        edges = fit_partitions(edges, remaining)
         merge = Lookup(_lowest_neighbours(edges, seed=len(merges)), "node")
         merges.append(merge)
         for end, other in ("ab", "ba"):

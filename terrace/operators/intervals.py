@@ -17,8 +17,8 @@ _DAY_BITS = 22
 
 # Block b of level l holds the days from b * 2^l up to the next block. A span needs at most two blocks
 # per level, one at either end, that are not halves of a larger block within it.
-_SPAN_BLOCKS = f"""
-inline(flatten(transform(sequence(0, {_DAY_BITS}), level -> transform(
+_SPAN_BLOCKS = """
+inline(flatten(transform(sequence(0, length(bin(_until - _from)) - 1), level -> transform(
     filter(
         array(shiftright(_from + shiftleft(1, level) - 1, level), shiftright(_until, level) - 1),
         (block, side) -> block % 2 != side
@@ -67,7 +67,7 @@ def join_covering_period(
         busy_spans = crowded.join(spans, "left_semi", spread_by="_period")
         matches = matches.union(_match_in_blocks(busy_days, busy_spans, key))
 
-    best = Lookup(matches.groupBy(key, "_day").agg(F.min("_period").alias("_period")), [key, "_day"])
+    best = Lookup(_best_period(matches, [key, "_day"]), [key, "_day"])
     joined = best.join(dated, "left", spread_by=events.columns)
     return joined.select(*events.columns, *[f"_period.{name}" for name in (start, *take)])
 
@@ -75,5 +75,10 @@ def join_covering_period(
 def _match_in_blocks(days: DataFrame, spans: DataFrame, key: str) -> DataFrame:
     """For each day, the best period of each block that holds the day."""
     block = [key, "_level", "_block"]
-    best = spans.selectExpr(key, "_period", _SPAN_BLOCKS).groupBy(*block).agg(F.min("_period").alias("_period"))
+    distinct_spans = _best_period(spans.where("_from < _until"), [key, "_from", "_until"])
+    best = _best_period(distinct_spans.selectExpr(key, "_period", _SPAN_BLOCKS), block)
     return days.selectExpr(key, "_day", _DAY_BLOCKS).join(best, block).select(key, "_day", "_period")
+
+
+def _best_period(candidates: DataFrame, keys: list[str]) -> DataFrame:
+    return candidates.groupBy(*keys).agg(F.expr("min(_period) AS _period"))

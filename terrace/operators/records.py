@@ -1,19 +1,22 @@
 """Between JSON records and typed rows."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from terrace.errors import TooLargeError
-from terrace.functions.documents import LOSSLESS_JSON, json_fields, json_leaves, typed_sql
-from terrace.functions.names import Names, listed, normalized_path, quoted, sql_text
+from terrace.functions.documents import LOSSLESS_JSON, json_fields, json_leaves, leaf_sql, loose_type, typed_sql
+from terrace.functions.names import Names, listed, normalized_name, normalized_path, quoted
 from terrace.operators.columns import with_costly_column
 
 MAX_INFERRED_COLUMNS = 10_000
+_KEY_SEPARATOR = "\x1f"
 
 # Column type by the kinds of JSON value that a field holds. Any other mixture becomes text.
 _INFERRED_TYPES = (
@@ -51,18 +54,17 @@ def parse_json_records(
     listed in ``strict_text``. ``defaults`` goes by the names after ``renames``.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    loose, typed = [], {}
+    loose, typed = StructType(), {}
     for field in fields:
-        value, strict = f"_record.{quoted(field.name)}", field.name in strict_text
-        as_written = isinstance(field.dataType, StringType) and not strict
-        loose.append(StructField(field.name, StringType() if as_written else VariantType()))
+        strict = field.name in strict_text
+        loose.add(field.name, loose_type(field.dataType, strict))
         name = (renames or {}).get(field.name, field.name)
-        typed[name] = F.expr(value if as_written else typed_sql(value, field.dataType, strict))
+        typed[name] = F.expr(typed_sql(f"_record.{quoted(field.name)}", field.dataType, strict))
     for name, default in (defaults or {}).items():
         typed[name] = F.coalesce(typed[name], F.lit(default))
     if readable:
         typed[readable] = F.isnotnull("_record")
-    parsed = with_costly_column(df, "_record", json_fields(F.col(col), StructType(loose)))
+    parsed = with_costly_column(df, "_record", json_fields(F.col(col), loose))
     return parsed.withColumns(typed).drop("_record")
 
 
@@ -76,7 +78,7 @@ def explode_bridge(
 
 def field_counts(df: DataFrame, col: str, by: Names = ()) -> DataFrame:
     """Per ``field``, a normalised path at any depth, the number of ``records`` that hold a value there."""
-    paths = F.array_distinct(F.transform(json_leaves(col)["path"], normalized_path))
+    paths = F.array_distinct(F.transform(json_leaves(col), normalized_path))
     fields = df.select(*listed(by), F.explode(paths).alias("field"))
     return fields.groupBy(*listed(by), "field").agg(F.count("*").alias("records"))
 
@@ -84,27 +86,34 @@ def field_counts(df: DataFrame, col: str, by: Names = ()) -> DataFrame:
 def flatten_json(df: DataFrame, col: str, skip: Collection[str] = ()) -> DataFrame:
     """Replace JSON text by one column for each field that any record has a value for, in name order.
 
-    Names and types come from a pass over all records, not a sample. If two keys of one record get the
-    same name, the shallower counts, then the lower. A name that ``df`` uses gains an underscore, and
-    the names in ``skip`` are left out.
+    Names and types come from a pass over all records, not a sample. Keys that get the same name, such
+    as two spellings of one attribute, share its column. A name that ``df`` uses gains an underscore,
+    and the names in ``skip`` are left out.
     """
-    leaves = with_costly_column(df, "_leaves", json_leaves(col))
-    named = with_costly_column(leaves, "_names", F.transform("_leaves.path", normalized_path))
+    columns = {name.lower(): quoted(name) for name in df.columns if name != col}
+    for name, paths, kinds in _found_fields(df, col):
+        if name in skip:
+            continue
+        data_type = next((data_type for allowed, data_type in _INFERRED_TYPES if allowed >= kinds), "string")
+        values = ", ".join(leaf_sql("_document", keys, data_type) for keys in paths)
+        while name in columns:
+            name += "_"
+        columns[name] = f"coalesce({values}) AS {quoted(name)}"
+    return with_costly_column(df, "_document", F.try_parse_json(col)).selectExpr(*columns.values())
+
+
+def _found_fields(df: DataFrame, col: str) -> Iterator[tuple[str, list[list[str]], set[str]]]:
+    """Each column name that the records give rise to, with its chains of keys and its kinds of value."""
     found = (
-        leaves.select(F.inline("_leaves"))
-        .groupBy(normalized_path(F.col("path")).alias("name"))
-        .agg(F.collect_set(F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)))
+        df.select(F.inline(json_leaves(col, _KEY_SEPARATOR, kinds=True)))
+        .distinct()
+        .groupBy("path")
+        .agg(F.collect_set(F.regexp_extract("kind", "^[A-Z]+", 0)))
         .take(MAX_INFERRED_COLUMNS + 1)
     )
     if len(found) > MAX_INFERRED_COLUMNS:
         raise TooLargeError(f"{col} has over {MAX_INFERRED_COLUMNS} fields; list them with field_counts instead")
-
-    kept = [name for name in df.columns if name != col]
-    columns = {name.lower(): quoted(name) for name in kept}
-    for name, kinds in sorted(field for field in found if field.name not in skip):
-        data_type = next((data_type for allowed, data_type in _INFERRED_TYPES if allowed >= set(kinds)), "string")
-        value = f"get(_leaves, int(array_position(_names, {sql_text(name)})) - 1).value"
-        while name in columns:
-            name += "_"
-        columns[name] = f"try_cast({value} AS {data_type}) AS {quoted(name)}"
-    return named.selectExpr(*columns.values())
+    named = sorted((normalized_name(path.replace(_KEY_SEPARATOR, ".")), path, kinds) for path, kinds in found)
+    for name, fields in groupby(named, itemgetter(0)):
+        _, paths, kinds = zip(*fields)
+        yield name, [path.split(_KEY_SEPARATOR) for path in paths], set().union(*kinds)

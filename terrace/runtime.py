@@ -68,10 +68,15 @@ def pin_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Figures]
     return pin(observed), observation.get
 
 
+def fit_partitions(df: DataFrame, rows: int) -> DataFrame:
+    """A stored result of known size in no more partitions than that calls for, which spares small steps their shuffles."""
+    return df.coalesce(max(1, ceil(rows / ROWS_PER_TASK)))
+
+
 def pin_working_set(df: DataFrame) -> DataFrame:
-    """:func:`pin` the state of an iteration, in no more partitions than its size calls for."""
+    """:func:`pin` the state of an iteration, and apply :func:`fit_partitions`."""
     pinned, figures = pin_measured(df)
-    return pinned.coalesce(max(1, ceil(figures["rows"] / ROWS_PER_TASK)))
+    return fit_partitions(pinned, figures["rows"])
 
 
 def stage(df: DataFrame) -> tuple[DataFrame, int]:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from terrace.functions.documents import is_readable, json_fields
-from terrace.functions.names import Names, listed, sort_keys
+from terrace.functions.documents import json_fields
+from terrace.functions.names import Names, listed, quoted, sort_keys
 from terrace.operators.columns import with_costly_column
 from terrace.operators.ranking import global_row_number, top_k_per_group
 from terrace.runtime import ROWS_PER_TASK, pin
@@ -13,11 +13,10 @@ from terrace.runtime import ROWS_PER_TASK, pin
 
 def parse_pages(pages: DataFrame, records_field: str) -> DataFrame:
     """Replace ``body`` by ``readable`` and ``records``, the array's elements as JSON text or null without one."""
-    body = F.col("body")
-    parsed = with_costly_column(pages, "_page", json_fields(body, StructType().add(records_field, ArrayType(StringType()))))
-    # Only a page that failed is read again, to tell broken text from a field that is not an array.
-    readable = F.isnotnull("_page") | is_readable(body)
-    return parsed.withColumns({"readable": readable, "records": F.col("_page")[records_field]}).drop("body", "_page")
+    fields = StructType().add(records_field, ArrayType(StringType()))
+    parsed = with_costly_column(pages, "_page", json_fields(F.col("body"), fields))
+    records = f"_page.{quoted(records_field)} AS records"
+    return parsed.selectExpr("* EXCEPT (body, _page)", "_page IS NOT NULL AS readable", records)
 
 
 def explode_records(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
