@@ -108,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(function).splitlines()[0]
         job = jobs.add_parser(name, help=summary, description=summary)
         job.add_argument("source", metavar="INPUT", help="folder of the landed tables, or a care return's JDBC URL")
-        job.add_argument("--output", metavar="FOLDER", help="new folder for the result, instead of a preview")
+        job.add_argument("--output", metavar="FOLDER", help="new folder for the result, which is else shown")
         for option, parameter in inspect.signature(function).parameters.items():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 job.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])

@@ -35,7 +35,7 @@ aggregate(
                 filter(found, field -> field.fields IS NOT NULL),
                 field -> struct(field.path || {sep} AS prefix, field.fields AS fields)) AS open,
             state.leaves || transform(
-                filter(found, field -> field.fields IS NULL AND NOT is_variant_null(field.value)),
+                filter(found, field -> field.fields IS NULL AND {wanted}),
                 field -> {leaf}) AS leaves))[0]),
     state -> state.leaves)
 """
@@ -57,17 +57,15 @@ def is_readable(text: Column) -> Column:
     return F.isnotnull(_whole_value(text, T.StructType()))
 
 
-def json_leaves(column: str, sep: str = ".", kinds: bool = False) -> Column:
-    """The paths to everything in a JSON object, at any depth, that is neither an object nor null.
+def json_paths(column: str) -> Column:
+    """The dotted paths to everything in a JSON object, at any depth, that is neither an object nor null."""
+    return _leaves(column, ".", "NOT is_variant_null(field.value)", "field.path", "string")
 
-    With ``kinds``, each comes as a struct of its ``path`` and its ``kind`` of value.
-    """
-    leaf, leaf_type = "field.path", "string"
-    if kinds:
-        leaf = "struct(field.path AS path, schema_of_variant(field.value) AS kind)"
-        leaf_type = "struct<path: string, kind: string>"
-    text = quoted(column)
-    return F.expr(_LEAVES.format(text=text, sep=sql_text(sep), leaf=leaf, leaf_type=leaf_type, fields=_FIELDS))
+
+def json_leaves(column: str, sep: str) -> Column:
+    """The ``path`` and ``kind`` of everything in a JSON object that is not an object; null is of kind ``VOID``."""
+    leaf = "struct(field.path AS path, schema_of_variant(field.value) AS kind)"
+    return _leaves(column, sep, "true", leaf, "struct<path: string, kind: string>")
 
 
 def leaf_sql(variant: str, keys: Sequence[str], data_type: str) -> str:
@@ -122,6 +120,11 @@ def typed_sql(value: str, data_type: T.DataType, strict_text: bool = False) -> s
     return f"if(schema_of_variant({value}) {fits}, try_cast({value} AS {data_type.simpleString()}), NULL)"
 
 
+def _leaves(column: str, sep: str, wanted: str, leaf: str, leaf_type: str) -> Column:
+    parts = {"text": quoted(column), "sep": sql_text(sep), "wanted": wanted, "leaf": leaf, "leaf_type": leaf_type}
+    return F.expr(_LEAVES.format(fields=_FIELDS, **parts))
+
+
 def _whole_value(text: Column, data_type: T.DataType) -> Column:
     """The text as one JSON value of the type, else null.
 

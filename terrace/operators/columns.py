@@ -2,12 +2,12 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from terrace.errors import DataQualityError
 from terrace.functions.documents import LOSSLESS_JSON
@@ -16,18 +16,18 @@ from terrace.functions.names import normalized_name, quoted
 log = logging.getLogger(__name__)
 
 
-def leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
-    """The path to every field that is not a struct, in schema order."""
+def leaf_types(schema: StructType) -> dict[tuple[str, ...], DataType]:
+    """The type of every field that is not a struct, by its path and in schema order."""
+    leaves = {}
     for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from ((field.name, *path) for path in leaf_paths(field.dataType))
-        else:
-            yield (field.name,)
+        below = leaf_types(field.dataType) if isinstance(field.dataType, StructType) else {(): field.dataType}
+        leaves |= {(field.name, *path): data_type for path, data_type in below.items()}
+    return leaves
 
 
 def flatten_nested(df: DataFrame, sep: str = ".") -> DataFrame:
     """One column per leaf at any depth, named by its path. Arrays stay whole; a null struct gives nulls."""
-    paths = list(leaf_paths(df.schema))
+    paths = list(leaf_types(df.schema))
     names = _distinct_names([sep.join(path) for path in paths])
     return df.selectExpr(*[f"{'.'.join(map(quoted, path))} AS {quoted(name)}" for path, name in zip(paths, names)])
 

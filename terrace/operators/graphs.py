@@ -14,16 +14,20 @@ from terrace.runtime import fit_partitions, pin, pin_measured, pin_working_set,
 # Up to this many nodes, one score per node (1.6 MB) is sent to the edges instead of being joined.
 VECTOR_NODES = 200_000
 _EXTRAPOLATION_MEMORY = 30
+_MAX_STEPS = 2_000
 
+LAST_EDGES = 20_000
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """Each node with its ``component``, the lowest node connected to it, and the ``component_size``.
 
-    ``nodes`` has one column of distinct nodes, and ``edges`` two columns of them, in either direction.
+    ``nodes`` has one column of distinct numbers or texts, and ``edges`` two columns of them, in any direction.
 
     Every pass merges each node into the neighbour that draws the lowest lot. That removes a fixed
     share of the nodes in expectation, so even a long chain takes a logarithmic number of passes over
-    ever fewer edges (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    ever fewer edges (randomised contraction; Bögeholz, Brand and Todor, 2020). Once a pass leaves at
+    most ``last_edges``, these are resolved at once, which spares the many passes with next to no work.
     """
     node = nodes.columns[0]
     edges, remaining = stage(_simple(edges.toDF("a", "b")))
@@ -35,6 +39,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         for end, other in ("ab", "ba"):
             edges = merge.join(edges, "inner", on=end, spread_by=other).selectExpr(f"label AS {end}", other)
         edges, remaining = stage(_simple(edges))
+        if 0 < remaining <= last_edges:
+            merges.append(Lookup(_resolve_last_edges(edges), "node"))
+            break
 
     labelled = nodes.selectExpr(node, f"struct({node} AS label, -1 AS depth) AS _group")
     if merges:
@@ -86,6 +93,22 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.expr("min(lower).label AS label"))
 
 
+def _resolve_last_edges(edges: DataFrame) -> DataFrame:
+    """One ``label`` per connected group of a counted, small number of edges, by union-find."""
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for a, b in edges.selectExpr("string(a)", "string(b)").collect():
+        parents[root(a)] = root(b)
+    labels = edges.sparkSession.tvf.explode(constant({node: root(node) for node in parents}, "map<string, string>"))
+    node_type = edges.schema["a"].dataType
+    return labels.select(F.col("key").cast(node_type).alias("node"), F.col("value").cast(node_type).alias("label"))
+
+
 def _final_labels(merges: list[Lookup]) -> DataFrame:
     """Follow the merges from the last and smallest to the first, giving each linked node its group."""
     final = None
@@ -119,7 +142,7 @@ def _fixed_point(step: Callable[[np.ndarray], np.ndarray], guess: np.ndarray, th
     Regions that exchange little make plain iteration crawl, and every step is a Spark job.
     """
     results, changes = [], []
-    while True:
+    for _ in range(_MAX_STEPS):
         result = step(guess)
         if np.abs(result - guess).sum() <= threshold:
             return result
@@ -127,12 +150,13 @@ def _fixed_point(step: Callable[[np.ndarray], np.ndarray], guess: np.ndarray, th
         changes = [*changes[-_EXTRAPOLATION_MEMORY:], result - guess]
         weights = np.linalg.lstsq(np.diff(changes, axis=0).T, changes[-1], rcond=None)[0]
         guess = result - weights @ np.diff(results, axis=0)
+    raise ArithmeticError(f"the scores did not settle in {_MAX_STEPS} steps")
 
 
 def _scores_by_join(numbered: DataFrame, links: DataFrame, count: int, threshold: float) -> DataFrame:
     """Plain iteration with the scores as a table, for graphs of any size."""
     scores = numbered.withColumn("score", F.lit(1 / count))
-    while True:
+    for _ in range(_MAX_STEPS):
         sent = Lookup(scores.select("number", "score"), "number").join(links, "inner", on="i", spread_by="j")
         arriving = sent.groupBy(F.col("j").alias("number")).agg(F.expr("sum(score * share) AS received"))
         received, figures = pin_measured(arriving, total=F.sum("received"))
@@ -143,3 +167,4 @@ def _scores_by_join(numbered: DataFrame, links: DataFrame, count: int, threshold
         scores, _ = stage(updated)
         if scores.agg(F.sum("change")).first()[0] <= threshold:
             return scores
+    raise ArithmeticError(f"the scores did not settle in {_MAX_STEPS} steps")

@@ -92,7 +92,9 @@ def replace_by_key(target: DataFrame, source: DataFrame, key: Names) -> DataFram
     return union_all(target.join(replaced, same_key, "left_anti"), source)
 
 
-def load_audit(target: DataFrame, batch: DataFrame, key: str, source: Names = (), loaded_at: str = "run_at") -> DataFrame:
+def load_audit(
+    target: DataFrame, batch: DataFrame, key: str, source: Names = (), loaded_at: str = "run_at"
+) -> DataFrame:
     """What loading ``batch`` onto ``target`` amounts to, per value of its ``source`` and ``loaded_at`` columns.
 
     ``received`` rows split into ``without_key``, ``new_rows`` and ``known_rows``; their distinct keys

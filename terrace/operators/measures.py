@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.names import Names, listed, quoted
+from terrace.functions.names import Names, quoted
 from terrace.functions.values import constant, percentage
 from terrace.operators.cleaning import coerce_numeric
 from terrace.operators.columns import union_all

@@ -1,6 +1,6 @@
 """Between JSON records and typed rows."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrace.errors import TooLargeError
-from terrace.functions.documents import LOSSLESS_JSON, json_fields, json_leaves, leaf_sql, loose_type, typed_sql
+from terrace.functions import documents
 from terrace.functions.names import Names, listed, normalized_name, normalized_path, quoted
 from terrace.operators.columns import with_costly_column
 
@@ -31,7 +31,7 @@ def raw_envelope(df: DataFrame, key: str, ingested_at: datetime | Column) -> Dat
     """Wrap each row as ``source_id``, ``raw_json`` (the whole row, null fields included) and ``ingested_at``."""
     return df.select(
         F.col(key).alias("source_id"),
-        F.to_json(F.struct("*"), LOSSLESS_JSON).alias("raw_json"),
+        F.to_json(F.struct("*"), documents.LOSSLESS_JSON).alias("raw_json"),
         F.lit(ingested_at).alias("ingested_at"),
     )
 
@@ -57,14 +57,14 @@ def parse_json_records(
     loose, typed = StructType(), {}
     for field in fields:
         strict = field.name in strict_text
-        loose.add(field.name, loose_type(field.dataType, strict))
+        loose.add(field.name, documents.loose_type(field.dataType, strict))
         name = (renames or {}).get(field.name, field.name)
-        typed[name] = F.expr(typed_sql(f"_record.{quoted(field.name)}", field.dataType, strict))
+        typed[name] = F.expr(documents.typed_sql(f"_record.{quoted(field.name)}", field.dataType, strict))
     for name, default in (defaults or {}).items():
         typed[name] = F.coalesce(typed[name], F.lit(default))
     if readable:
         typed[readable] = F.isnotnull("_record")
-    parsed = with_costly_column(df, "_record", json_fields(F.col(col), loose))
+    parsed = with_costly_column(df, "_record", documents.json_fields(F.col(col), loose))
     return parsed.withColumns(typed).drop("_record")
 
 
@@ -78,34 +78,35 @@ def explode_bridge(
 
 def field_counts(df: DataFrame, col: str, by: Names = ()) -> DataFrame:
     """Per ``field``, a normalised path at any depth, the number of ``records`` that hold a value there."""
-    paths = F.array_distinct(F.transform(json_leaves(col), normalized_path))
+    paths = F.array_distinct(F.transform(documents.json_paths(col), normalized_path))
     fields = df.select(*listed(by), F.explode(paths).alias("field"))
     return fields.groupBy(*listed(by), "field").agg(F.count("*").alias("records"))
 
 
-def flatten_json(df: DataFrame, col: str, skip: Collection[str] = ()) -> DataFrame:
-    """Replace JSON text by one column for each field that any record has a value for, in name order.
+def flatten_json(df: DataFrame, col: str, skip: Collection[str] = (), as_text: bool = False) -> DataFrame:
+    """Replace JSON text by one column for each field that any record has, in name order.
 
     Names and types come from a pass over all records, not a sample. Keys that get the same name, such
     as two spellings of one attribute, share its column. A name that ``df`` uses gains an underscore,
-    and the names in ``skip`` are left out.
+    and the names in ``skip`` are left out. With ``as_text``, every column is text.
     """
     columns = {name.lower(): quoted(name) for name in df.columns if name != col}
     for name, paths, kinds in _found_fields(df, col):
         if name in skip:
             continue
-        data_type = next((data_type for allowed, data_type in _INFERRED_TYPES if allowed >= kinds), "string")
-        values = ", ".join(leaf_sql("_document", keys, data_type) for keys in paths)
+        fitting = [data_type for allowed, data_type in _INFERRED_TYPES if kinds and kinds <= allowed]
+        data_type = fitting[0] if fitting and not as_text else "string"
+        values = ", ".join(documents.leaf_sql("_document", keys, data_type) for keys in paths)
         while name in columns:
             name += "_"
         columns[name] = f"coalesce({values}) AS {quoted(name)}"
     return with_costly_column(df, "_document", F.try_parse_json(col)).selectExpr(*columns.values())
 
 
-def _found_fields(df: DataFrame, col: str) -> Iterator[tuple[str, list[list[str]], set[str]]]:
+def _found_fields(df: DataFrame, col: str) -> Iterator[tuple[str, Sequence[Sequence[str]], set[str]]]:
     """Each column name that the records give rise to, with its chains of keys and its kinds of value."""
     found = (
-        df.select(F.inline(json_leaves(col, _KEY_SEPARATOR, kinds=True)))
+        df.select(F.inline(documents.json_leaves(col, _KEY_SEPARATOR)))
         .distinct()
         .groupBy("path")
         .agg(F.collect_set(F.regexp_extract("kind", "^[A-Z]+", 0)))
@@ -113,7 +114,12 @@ def _found_fields(df: DataFrame, col: str) -> Iterator[tuple[str, list[list[str]
     )
     if len(found) > MAX_INFERRED_COLUMNS:
         raise TooLargeError(f"{col} has over {MAX_INFERRED_COLUMNS} fields; list them with field_counts instead")
-    named = sorted((normalized_name(path.replace(_KEY_SEPARATOR, ".")), path, kinds) for path, kinds in found)
+    leaves = {tuple(path.split(_KEY_SEPARATOR)): set(kinds) - {"VOID"} for path, kinds in found}
+    # An object that is null in some records is not a field of its own.
+    objects = {keys[:depth] for keys in leaves for depth in range(len(keys))}
+    named = sorted(
+        (normalized_name(".".join(keys)), keys, kinds) for keys, kinds in leaves.items() if kinds or keys not in objects
+    )
     for name, fields in groupby(named, itemgetter(0)):
-        _, paths, kinds = zip(*fields)
-        yield name, [path.split(_KEY_SEPARATOR) for path in paths], set().union(*kinds)
+        _, chains, kinds = zip(*fields)
+        yield name, chains, set().union(*kinds)

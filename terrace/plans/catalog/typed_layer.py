@@ -78,8 +78,9 @@ def apply_game_changes(pages: DataFrame, raw_games: DataFrame, warehouse: Wareho
 
     landed = records.landed_games(pending_rows(pages, table.loads()), records.GAME_FIELDS)
     offers = pin(records.to_typed(dedupe_first(landed, ["source_id", "run_at"], records.LANDING_ORDER)))
-    for run, offered in split_runs(_with_new_ids(offers, table, records.LANDING_ORDER)).items():
-        table.replace(_upserted(table, offered.withColumnRenamed("run_at", "updated_at")), run.load)
+    with split_runs(_with_new_ids(offers, table, records.LANDING_ORDER)) as runs:
+        for run, offered in runs.items():
+            table.replace(_upserted(table, offered.withColumnRenamed("run_at", "updated_at")), run.load)
     return table.read()
 
 

@@ -13,7 +13,7 @@ from terrace.plans.flows.matrix import PAIR, fill_grid, known_flows, widen
 from terrace.plans.flows.validation import FAULTS, rejected_rows, valid_rows, validate_trips
 from terrace.runtime import pin_measured, run_together
 from terrace.sources.files import csv_export, matrix_csv_export
-from terrace.sources.runs import Run, pending_rows
+from terrace.sources.runs import Run
 from terrace.sources.versions import VersionedFolder
 from terrace.sources.warehouse import MergingTable, Warehouse, materialize
 
@@ -77,10 +77,12 @@ def update_daily_counts(trips: DataFrame, zones: DataFrame, path: str, cutoffs:
     if (newest := trips.agg(F.unix_micros(F.max("received_at"))).first()[0]) is None:
         return table.read()
 
-    dated = trips.withColumns({"trip_date": utc_date(F.col("started_at")), "run_at": F.col("received_at")})
+    dated, received = trips.withColumn("trip_date", utc_date(F.col("started_at"))), F.col("received_at")
     for end in sorted({Run(newest), *(Run(min(Run.of(cutoff).micros - 1, newest)) for cutoff in cutoffs)}):
         done = table.folder.loads()
-        if not done or Run.latest(done) < end:
-            counts = known_flows(pending_rows(dated, done).where(F.col("run_at") <= end.at), zones, by="trip_date")
+        start = Run.latest(done)
+        if start is None or start < end:
+            waiting = dated.where(received > start.at) if start else dated
+            counts = known_flows(waiting.where(received <= end.at), zones, by="trip_date")
             table.merge(counts.withColumn("last_load", F.lit(len(done) + 1)), end.load)
     return table.read()

@@ -3,10 +3,10 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from terrace.functions.names import Names, normalized_name
-from terrace.operators.columns import flatten_nested, leaf_paths, normalize_column_names, select_available
+from terrace.operators.columns import flatten_nested, leaf_types, normalize_column_names, select_available
 from terrace.operators.loads import dedupe_first
 from terrace.operators.records import flatten_json, parse_json_records
 from terrace.plans.listings.settings import FIELDS, ListingsSettings
@@ -41,18 +41,26 @@ def clean_listings(flat: DataFrame, settings: ListingsSettings, keep: Sequence[s
     return selected
 
 
-def parse_listings(landed: DataFrame, fields: Collection[str]) -> DataFrame:
+def declared_columns(fields: Sequence[str]) -> list[StructField]:
+    """Those of ``fields``, or of all if none are named, that records declare, as the serving table holds them."""
+    declared = {
+        normalized_name(".".join(path)): StringType() if isinstance(data_type, ArrayType) else data_type
+        for path, data_type in leaf_types(StructType.fromDDL(LISTING_RECORD)).items()
+    }
+    return [StructField(name, declared[name]) for name in fields or declared if name in declared]
+
+
+def parse_listings(landed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``raw_json`` by flat columns that cover ``fields``, or everything if none are named.
 
     A declared attribute has its declared type, and is null where the feed sends another. Only for
-    fields beyond the declared ones are the records searched for names and types.
+    further fields are the records searched; those are text, so that their type is the same in every run.
     """
-    declared = StructType.fromDDL(LISTING_RECORD)
-    schema = _narrowed(declared, fields) if fields else declared
-    flat = flatten_listings(parse_json_records(landed, "raw_json", schema, strict_text=["attributes"]))
-    if fields and len(list(leaf_paths(schema))) == len(fields):
-        return flat.drop("raw_json")
-    return flatten_json(flat, "raw_json", skip=flat.columns)
+    schema, declared = StructType.fromDDL(LISTING_RECORD), [column.name for column in declared_columns(fields)]
+    parsed = parse_json_records(landed, "raw_json", _narrowed(schema, declared), strict_text=["attributes"])
+    if len(declared) == len(fields):
+        return flatten_listings(parsed).drop("raw_json")
+    return flatten_json(flatten_listings(parsed), "raw_json", skip=declared, as_text=True)
 
 
 def with_id_and_name(landed: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def _as_number(name: str) -> str:
     return rf"""
         CASE
             WHEN {kind} = 'BOOLEAN' THEN ({value} = 'true')::DOUBLE
-            WHEN regexp_full_match({value}, '[\s\d.eE+-]+') AND isfinite(try_cast({value} AS DOUBLE)) THEN try_cast({value} AS DOUBLE)
+            WHEN regexp_full_match({value}, '[\s\d.eE+-]+') AND isfinite(try_cast({value} AS DOUBLE))
+                THEN try_cast({value} AS DOUBLE)
             ELSE 0
         END"""
 
@@ -218,7 +219,8 @@ UNION ALL SELECT 'fallback', NULL, NULL, record_no, NULL, doc ->> '$.id', doc ->
 
 UPDATE_AGES = rf"""WITH {STORED}
 SELECT id, run_at,
-    CASE WHEN regexp_full_match(attributes.updatedDate, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)')
+    CASE WHEN regexp_full_match(
+            attributes.updatedDate, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)')
         THEN try_cast(attributes.updatedDate AS TIMESTAMPTZ) END AS updated_at,
     (epoch_us(run_at) - epoch_us(updated_at)) // 86400000000 AS days_since_update
 FROM listing

@@ -4,13 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from terrace.errors import DataQualityError
 from terrace.functions.names import quoted
 from terrace.operators.columns import select_available, serialize_nested
 from terrace.operators.loads import dedupe_first
-from terrace.plans.listings.cleaning import clean_listings, flatten_listings, parse_listings
+from terrace.plans.listings.cleaning import clean_listings, declared_columns, flatten_listings, parse_listings
 from terrace.plans.listings.settings import DEFAULTS, FIELDS, ListingsSettings
+from terrace.runtime import run_together
 from terrace.sources.crawls import RECORD_ORDER, read_with_fallback
 from terrace.sources.files import JSON_LINES, json_snapshot
 from terrace.sources.loading import store_replacing
@@ -38,22 +40,28 @@ def listings_pipeline(
     """
     run_log = AppendTable(warehouse, "report", f"{settings.table}_runs", _RUN_LOG)
     extraction = read_with_fallback(pending_rows(pages, run_log.loads()), fallback)
-    runs = split_runs(extraction.records)
-    shape = _cleaned(extraction.records.limit(0), settings).drop(*_RUN_ORDER)
-    table = layer_table(warehouse, "report", settings.table, serialize_nested(shape).schema)
+    schema = StructType([*StructType.fromDDL("source string, run_at timestamp"), *declared_columns(settings.fields)])
+    table = layer_table(warehouse, "report", settings.table, schema)
     snapshot = VersionedFolder(warehouse.spark, settings.clean_path or warehouse.path("clean", settings.table))
-
-    for run in list_runs(extraction.crawls):
-        if run not in runs:
-            log.warning("%s gave no records; nothing is written for it", run.load)
-            continue
-        json_snapshot(runs[run], settings.raw_path or warehouse.path("raw", settings.table), run.load)
-        batch = _save_cleaned(_cleaned(runs[run], settings), snapshot, settings, run).where("id IS NOT NULL")
-        if not settings.deduplicate:
-            batch = dedupe_first(batch, "id", _RUN_ORDER)
-        store_replacing(table, batch.drop(*_RUN_ORDER), "id", run.load)
-        sources = runs[run].groupBy("run_at", "source").agg(F.expr("count(*) AS records"), F.expr("now() AS loaded_at"))
+    raw_path = settings.raw_path or warehouse.path("raw", settings.table)
+
+    def load(run: Run, landed: DataFrame) -> None:
+        _, cleaned = run_together(
+            warehouse.spark,
+            lambda: json_snapshot(landed, raw_path, run.load),
+            lambda: _save_cleaned(landed, snapshot, settings, run),
+        )
+        batch = cleaned if settings.deduplicate else dedupe_first(cleaned, "id", _RUN_ORDER)
+        store_replacing(table, batch.where("id IS NOT NULL").drop(*_RUN_ORDER), "id", run.load)
+        sources = landed.groupBy("run_at", "source").agg(F.expr("count(*) AS records"), F.expr("now() AS loaded_at"))
         run_log.append(sources, run.load)
+
+    with split_runs(extraction.records) as runs:
+        for run in list_runs(extraction.crawls):
+            if run in runs:
+                load(run, runs[run])
+            else:
+                log.warning("%s gave no records; nothing is written for it", run.load)
     return table.read()
 
 
@@ -82,18 +90,16 @@ def load_stored_runs(records: DataFrame, warehouse: Warehouse, name: str = "stor
     rows = serialize_nested(flat.where("id IS NOT NULL").selectExpr("id", "* EXCEPT (id)"))
     table = layer_table(warehouse, "report", name, rows.drop("record_no").schema)
     batches = dedupe_first(pending_rows(rows, table.loads()), ["run_at", "id"], "record_no").drop("record_no")
-    for run, batch in split_runs(batches).items():
-        store_replacing(table, batch, "id", run.load)
+    with split_runs(batches) as runs:
+        for run, batch in runs.items():
+            store_replacing(table, batch, "id", run.load)
     return table.read()
 
 
-def _cleaned(landed: DataFrame, settings: ListingsSettings) -> DataFrame:
-    flat = parse_listings(landed, settings.fields)
-    return clean_listings(flat, settings, ["source", "run_at", *_RUN_ORDER], _RUN_ORDER)
-
-
-def _save_cleaned(cleaned: DataFrame, snapshot: VersionedFolder, settings: ListingsSettings, run: Run) -> DataFrame:
+def _save_cleaned(landed: DataFrame, snapshot: VersionedFolder, settings: ListingsSettings, run: Run) -> DataFrame:
     """Replace the cleaned snapshot and read it back, warning of configured fields that no record of the run has."""
+    flat = parse_listings(landed, settings.fields)
+    cleaned = clean_listings(flat, settings, ["source", "run_at", *_RUN_ORDER], _RUN_ORDER)
     filled = {f"filled {name}": F.count(quoted(name)) for name in settings.fields if name in cleaned.columns}
     figures = snapshot.replace(cleaned, run.load, measures=filled) or {}
     if missing := [name for name in settings.fields if figures.get(f"filled {name}") == 0]:

@@ -46,6 +46,9 @@ def refresh_stale_shelters(
     sightings = union_all(refreshes.read(), landed.select("shelter_id"))
     shelters = pin(freshness(sightings, "shelter_id", "refreshed_at", at, max_age_hours))
     due = Lookup(shelters.where("status != 'fresh'").select("shelter_id"), "shelter_id")
+    if fallback is None:
+        # Without a sample, a shelter that does not answer fails by itself and the others go on.
+        fallback = pages.selectExpr("0L AS record_no", "body AS raw_json").limit(0)
     extracted = read_with_fallback(due.join(landed, "left_semi", spread_by="page_no"), fallback).records
     offered = parse_listings(extracted, FIELDS).where("id IS NOT NULL")
     reloaded = pin(dedupe_first(offered, _KEY, RECORD_ORDER).drop(*RECORD_ORDER))

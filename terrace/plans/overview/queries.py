@@ -23,7 +23,9 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _catalog_layers(raw_games: DataFrame) -> DataFrame:
     records = stored_records(raw_games, RATING_FIELDS).withColumn("top", is_top_game())
     games = records.groupBy("source_id").agg(F.expr("count(*) AS rows"), F.expr("min_by(top, row_id) AS top"))
-    return games.selectExpr("sum(rows) AS raw", "count(source_id) AS clean", "count(if(top, source_id, NULL)) AS report")
+    return games.selectExpr(
+        "sum(rows) AS raw", "count(source_id) AS clean", "count(source_id) FILTER (WHERE top) AS report"
+    )
 
 
 def _listing_layers(records: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def pin_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Figures]
 
 
 def fit_partitions(df: DataFrame, rows: int) -> DataFrame:
-    """A stored result of known size in no more partitions than that calls for, which spares small steps their shuffles."""
+    """A counted result in no more partitions than its size calls for, which spares small steps their shuffles."""
     return df.coalesce(max(1, ceil(rows / ROWS_PER_TASK)))
 
 

@@ -15,7 +15,12 @@ SETTINGS = {
     # JSON allows a key twice in an object; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording Python call sites makes building a column expression about ten times slower.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # These lower the fixed cost of each step: no plan text for the UI, no class loader per session,
+    # compiled code kept across the steps of a job, and no call site recorded for every expression.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

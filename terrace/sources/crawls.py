@@ -48,7 +48,7 @@ def read_with_fallback(pages: DataFrame, fallback: DataFrame | None, records_fie
     checked = pin(parsed.select(*CRAWL, "page_no", is_good_page(F.col("readable")).alias("good"), "records"))
     outcomes = checked.groupBy(*CRAWL).agg(
         F.expr("min(page_no) FILTER (WHERE NOT good) AS stop"),
-        F.expr("CASE WHEN bool_and(good) THEN 'whole' WHEN min_by(good, page_no) THEN 'cut' ELSE 'mock' END AS outcome"),
+        F.expr("if(bool_and(good), 'whole', if(min_by(good, page_no), 'cut', 'mock')) AS outcome"),
     )
     crawls, counts = pin_measured(
         outcomes, cut=F.expr("count_if(outcome = 'cut')"), mock=F.expr("count_if(outcome = 'mock')")

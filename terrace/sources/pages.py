@@ -48,7 +48,8 @@ def first_records(
     else:
         # N records lie on at most N filled pages, which bounds the window.
         head = top_k_per_group(filled, per, order_by, max_records, "_page")
-        earlier = Window.partitionBy(*listed(per)).orderBy(*sort_keys(order_by)).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*listed(per)).orderBy(*sort_keys(order_by))
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         head = head.withColumn("seq", F.coalesce(F.sum(F.size("records")).over(earlier), F.lit(0))).drop("_page")
         numbered = explode_records(head.where(f"seq < {max_records}")).withColumn("seq", F.expr("seq + page_position"))
     return numbered if max_records is None else numbered.where(f"seq <= {max_records}")

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -24,8 +27,11 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The sorted entries of a folder; none if it is absent."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def count(self) -> int:
+        """The number of :meth:`names`, without a JVM call for each."""
+        return len(self._entries())
 
     def size(self) -> int:
         """The bytes in and below it."""
@@ -34,3 +40,19 @@ class StoragePath:
     def touch(self) -> None:
         """Create an empty file, failing if one exists."""
         self._system.create(self._path, False).close()
+
+    def _entries(self) -> Sequence:
+        return self._system.listStatus(self._path) if self.exists() else []
+
+
+class FreshFolder(StoragePath):
+    """A folder under a newly drawn name, and thus this run's own. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.token = uuid.uuid4().hex[:12]
+        self.path = f"{parent}/{label}-{self.token}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete what this run wrote there."""
+        self._system.delete(self._path, True)

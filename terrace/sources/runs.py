@@ -1,15 +1,17 @@
 """Data that arrives in runs, each known by its instant in the column ``run_at``."""
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from terrace.runtime import scratch_folder
-from terrace.sources.paths import StoragePath
+from terrace.runtime import shared_folder
+from terrace.sources.paths import FreshFolder, StoragePath
 from terrace.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -53,20 +55,29 @@ def list_runs(df: DataFrame) -> list[Run]:
 
 
 def pending_rows(df: DataFrame, loads: Collection[str]) -> DataFrame:
-    """The rows of runs after the latest one in ``loads``. An older run would undo newer values."""
+    """The rows of runs after the latest one in ``loads``. A run must have landed whole before it is loaded.
+
+    An older run that was never loaded would undo newer values, so it is left out with a warning.
+    """
     latest = Run.latest(loads)
     if latest is None:
         return df
-    log.info("skipping runs up to %s, which is loaded", latest.load)
+    if late := [run.load for run in list_runs(df) if run < latest and run.load not in loads]:
+        log.warning("%s is loaded already, so these older runs are left out: %s", latest.load, ", ".join(late))
     return df.where(F.col("run_at") > latest.at)
 
 
-def split_runs(df: DataFrame) -> dict[Run, DataFrame]:
-    """Each run's rows, oldest run first. ``df`` is computed once, and each run reads only its own files."""
+@contextmanager
+def split_runs(df: DataFrame) -> Iterator[dict[Run, DataFrame]]:
+    """Each run's rows, oldest run first. ``df`` is computed once, into scratch files that last for the block."""
     spark = df.sparkSession
-    path = scratch_folder(spark, "runs")
-    _write_by_run(df, path)
-    return {run: spark.read.schema(df.schema).parquet(folder) for run, folder in _run_folders(spark, path).items()}
+    scratch = FreshFolder(spark, shared_folder(spark), "runs")
+    try:
+        _write_by_run(df, scratch.path)
+        reader = spark.read.schema(df.schema)
+        yield {run: reader.parquet(folder) for run, folder in _run_folders(spark, scratch.path).items()}
+    finally:
+        scratch.remove()
 
 
 class RunFolder(VersionedFolder):
@@ -75,7 +86,7 @@ class RunFolder(VersionedFolder):
     def _save(self, df: DataFrame, folder: str) -> None:
         _write_by_run(df, folder)
 
-    def _scan(self, folders, schema) -> DataFrame:
+    def _scan(self, folders: list[str], schema: StructType | None) -> DataFrame:
         newest = {run: path for folder in folders for run, path in _run_folders(self.spark, folder).items()}
         return super()._scan(list(newest.values()), schema)
 

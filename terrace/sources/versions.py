@@ -3,15 +3,17 @@
 Overwriting in place destroys the old data before the new is complete, and cannot read what it
 replaces. Here every write goes to a new subfolder and counts only once an empty marker file names it::
 
-    games/_published/00000001.full.5f1c09ab.seed        marker: number, kind, attempt and load
-    games/00000001-5f1c09ab/part-00000.parquet
+    games/_published/00000001.full.5f1c09ab77d2.seed        marker: number, kind, attempt and load
+    games/00000001-5f1c09ab77d2/part-00000.parquet
 
-The content is the last full version plus the parts added since. Nothing is renamed or deleted, so
-this is safe on object stores and for readers that are under way. One job writes a folder at a time.
+The content is the last full version plus the parts added since. Publishing renames nothing, so it is
+safe on object stores. One job writes a folder at a time.
+
+A writer that replaces a dataset several times removes its own older versions, sparing the one before
+the current for readers that are under way. What earlier runs wrote is never removed.
 """
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -23,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from terrace.errors import SourceError
 from terrace.runtime import Figures, measured
-from terrace.sources.paths import StoragePath
+from terrace.sources.paths import FreshFolder, StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -64,10 +66,16 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self._marker_folder = StoragePath(spark, f"{self.path}/_published")
+        self._markers: list[str] = []
+        self._own_folders: dict[str, FreshFolder] = {}
 
     def history(self) -> list[Version]:
         """All published writes, oldest first."""
-        markers = (name.split(".", 3) for name in StoragePath(self.spark, f"{self.path}/_published").names())
+        # Markers are only ever added, so an unchanged number of them means an unchanged history.
+        if self._marker_folder.count() != len(self._markers):
+            self._markers = self._marker_folder.names()
+        markers = (name.split(".", 3) for name in self._markers)
         return [
             Version(f"{self.path}/{number}-{attempt}", kind == "full", unquote("".join(load)))
             for number, kind, attempt, *load in markers
@@ -76,13 +84,12 @@ class VersionedFolder:
 
     def current(self) -> list[Version]:
         """The writes that make up the content."""
-        history = self.history()
-        return history[max((at for at, version in enumerate(history) if version.is_full), default=0) :]
+        return _since_last_full(self.history())
 
     def superseded(self) -> list[Version]:
         """The writes whose folders a retention job may remove once their readers have ended."""
-        current = self.current()
-        return [version for version in self.history() if version not in current]
+        history = self.history()
+        return history[: -len(_since_last_full(history))]
 
     def loads(self) -> set[str]:
         """The names of all loads ever published, superseded or not."""
@@ -124,22 +131,29 @@ class VersionedFolder:
         if load and any(version.load == load for version in history):
             log.info("%s already holds load %s", self.path, load)
             return None
-        number, attempt = f"{len(history) + 1:08d}", uuid.uuid4().hex[:8]
-        folder = f"{self.path}/{number}-{attempt}"
+        number = f"{len(history) + 1:08d}"
+        folder = FreshFolder(self.spark, self.path, number)
         observed, observation = measured(df, **measures)
-        self._save(observed, folder)
+        self._save(observed, folder.path)
         figures = observation.get
         if skip_empty and not figures["rows"]:
+            folder.remove()
             log.info("no rows for %s; it stays as it is", self.path)
             return figures
         if check:
-            check(self._scan([folder], df.schema))
+            check(self._scan([folder.path], df.schema))
 
-        marker = ".".join(filter(None, (number, kind, attempt, quote(load, safe=""))))
+        marker = ".".join(filter(None, (number, kind, folder.token, quote(load, safe=""))))
         StoragePath(self.spark, f"{self.path}/_published/{marker}").touch()
+        self._markers.append(marker)
         self.schema = df.schema.toNullable()
-        self._published(Version(folder, kind == "full", load))
-        log.info("published %d rows as %s", figures["rows"], folder)
+        self._published(Version(folder.path, kind == "full", load))
+        log.info("published %d rows as %s", figures["rows"], folder.path)
+
+        if kind == "full":
+            for path in self._own_folders.keys() - {version.path for version in _since_last_full(history)}:
+                self._own_folders.pop(path).remove()
+        self._own_folders[folder.path] = folder
         return figures
 
     def _save(self, df: DataFrame, folder: str) -> None:
@@ -150,3 +164,7 @@ class VersionedFolder:
 
     def _published(self, version: Version) -> None:
         """Called after each publication, for subclasses that announce it elsewhere."""
+
+
+def _since_last_full(history: list[Version]) -> list[Version]:
+    return history[max((at for at, version in enumerate(history) if version.is_full), default=0) :]

@@ -17,6 +17,9 @@ from terrace.sources.loading import store_new_keys
 from terrace.sources.versions import VersionedFolder
 from terrace.sources.warehouse import MergingTable
 
+# The record of delivered rows gains a part per batch, and is rewritten as one beyond this many.
+MAX_SEEN_PARTS = 256
+
 
 def run_batches(
     stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], object], every: str | None = None
@@ -74,7 +77,10 @@ def first_deliveries(batch: DataFrame, seen: VersionedFolder, key: str, load: st
     streaming deduplication does not do, and only the batch's range of keys is read from ``seen``.
     """
     new = batch.distinct()
-    if seen.current():
+    parts = len(seen.current())
+    if parts > MAX_SEEN_PARTS:
+        seen.replace(seen.read().orderBy(key))
+    if parts:
         new = pin(new)
         lowest, highest = new.agg(F.min(key), F.max(key)).first()
         new = new.join(seen.read().select(key).where(F.col(key).between(lowest, highest)), key, "left_anti")

@@ -29,7 +29,8 @@ def march(day: int, hour: int = 0, minute: int = 0) -> datetime:
 def arrow_table(schema: str, rows: Rows) -> pa.Table:
     """Rows are tuples or dicts; whatever they leave out is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:

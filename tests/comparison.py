@@ -67,5 +67,5 @@ def _sorted_rows(table: pa.Table) -> list[list]:
         exact = [0.0 if isinstance(value, float) else value for value in row]
         return repr(exact), [value for value in row if isinstance(value, float)]
 
-    columns = [[canonical(name, value) for value in table[at].to_pylist()] for at, name in enumerate(table.schema.names)]
+    columns = [[canonical(name, value) for value in values] for name, values in table.to_pydict().items()]
     return sorted(map(list, zip(*columns)), key=order)

@@ -81,13 +81,13 @@ def _catalog(draw: _Draw) -> dict[str, list]:
         return [(row, draw.randrange(keys), draw.text(record(keys)), draw.choice(loads)) for row in draw.ids(count)]
 
     def body() -> str | None:
-        results = draw.some(lambda: draw.one(*[record(130)] * 8, None, 7), 8)
+        results = draw.some(lambda: draw.one(*[record(190)] * 8, None, 7), 8)
         page = draw.text(_present(next=None, results=draw.one(*[results] * 8, None, {"id": 1}, _ABSENT)))
         return None if draw.random() < 0.05 else page
 
     endpoints = ["games", "games", "games", "genres", "platforms", "stores"]
     return {
-        "raw_games": raw_table(220, 90),
+        "raw_games": raw_table(400, 130),
         "raw_genres": raw_table(16, 8),
         "raw_platforms": raw_table(30, 12),
         "catalog_pages": [(page, march(draw.one(3, 10, 17)), draw.choice(endpoints), body()) for page in draw.ids(90)],

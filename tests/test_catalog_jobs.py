@@ -35,7 +35,8 @@ def test_layers_run_as_separate_jobs_and_keep_ids(spark, warehouse, tmp_path, ca
     first = raw_row(5, id=70, name="Kept", rating=4.66, ratings_count=5000, released="2015-05-19")
     data_dir = land(tmp_path, raw_games=[first, (6, 9, '{"id": 9', march(1))], raw_genres=[], raw_platforms=[])
     started = datetime.now(UTC)
-    assert queries.catalog_silver_games(spark, data_dir, warehouse=warehouse).toArrow()["updated_at"][0].as_py() > started
+    games = queries.catalog_silver_games(spark, data_dir, warehouse=warehouse)
+    assert games.toArrow()["updated_at"][0].as_py() > started
     assert "1 unreadable and 0 without id" in caplog.text
 
     land(tmp_path, catalog_pages=[games_page(1, 3, 8, 70)])
@@ -67,8 +68,8 @@ def test_a_stop_during_an_upsert_leaves_the_earlier_run(spark, warehouse, tmp_pa
     assert rows(table.select("id", "name")) == bag((40, ""), (41, "day 3"))
 
     for _ in range(2):
-        games = queries.games_upsert_changes(spark, data_dir, warehouse=warehouse)
-        assert rows(games.select("id", "source_id", "name")) == bag((40, 1, "day 10"), (41, 2, "day 3"), (42, 3, "day 10"))
+        games = queries.games_upsert_changes(spark, data_dir, warehouse=warehouse).select("id", "source_id", "name")
+        assert rows(games) == bag((40, 1, "day 10"), (41, 2, "day 3"), (42, 3, "day 10"))
 
 
 def test_the_cap_can_be_off(spark, tmp_path):

@@ -77,7 +77,8 @@ def test_calendar_days_are_signed_and_truncate_toward_zero(spark):
 def test_utc_parts_are_right_before_1970(spark):
     instants = column(spark, "t timestamp", [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)])
     parts = instants.select(*[part(F.col("t")) for part in (dates.utc_date, dates.utc_hour, dates.utc_hour_start)])
-    assert [part[0].as_py() for part in parts.toArrow()] == [date(1969, 12, 31), 23, datetime(1969, 12, 31, 23, tzinfo=UTC)]
+    expected = [date(1969, 12, 31), 23, datetime(1969, 12, 31, 23, tzinfo=UTC)]
+    assert [part[0].as_py() for part in parts.toArrow()] == expected
 
 
 def test_age_bands_cover_negative_and_unknown_ages(spark):

@@ -65,12 +65,13 @@ def test_a_missing_fallback_fails_before_any_write(spark, warehouse, tmp_path):
 @pytest.mark.parametrize("fields", [[], ["id", "attributes_foster_home_days", "attributes_qualities", "never_sent"]])
 def test_settings_choose_fields_paths_and_deduplication(spark, warehouse, tmp_path, fields):
     fostered = cat("a", "Ada", qualities=["calm"], **{"Foster Home": {"days": 3}})
-    data_dir = land(tmp_path, listing_pages=[page(6, 1, cat("b", "Bo")), page(7, 1, fostered, cat("a", "repeat"))])
+    earlier = cat("b", "Bo", foster_home={"days": "many"})
+    data_dir = land(tmp_path, listing_pages=[page(6, 1, earlier), page(7, 1, fostered, cat("a", "repeat"))])
     settings = ListingsSettings(fields, deduplicate=False, clean_path=str(tmp_path / "cleaned"), table="cats")
     served = queries.listings_end_to_end(spark, data_dir, warehouse=warehouse, settings=settings)
     assert ("attributes_name" in served.columns) == (not fields)
     chosen = served.select("id", "attributes_foster_home_days", "attributes_qualities")
-    assert rows(chosen) == bag(("a", 3, '["calm"]'), ("b", None, None))
+    assert rows(chosen) == bag(("a", "3", '["calm"]'), ("b", "many", None))
     assert VersionedFolder(spark, settings.clean_path).read().count() == 2
 
 
@@ -133,6 +134,12 @@ def test_refresh_touches_only_stale_shelters_that_answer(spark, warehouse, tmp_p
     assert rows(refreshes.select("shelter_id", "source")) == bag((2, "live"), (4, "mock"))
 
 
+def test_refresh_without_a_sample_fails_only_the_silent_shelter(spark, tmp_path):
+    data_dir = land(tmp_path, listing_records=[], listing_pages=[page(6, 1, cat("a", "Ada")), page(6, 2, status=500)])
+    outcomes = queries.listings_refresh_when_stale(spark, data_dir).select("shelter_id", "outcome")
+    assert rows(outcomes) == bag((1, "live"), (2, "failed"))
+
+
 def test_filters_apply_to_every_panel_and_missing_columns_read_as_null(spark, caplog):
     cats = frame(spark, "attributes_agegroup string, attributes_sex string", [("Baby", None), ("Adult", "Male")])
     figures = {(panel, label): value for panel, label, value in listings_report(cats, {"ageGroup": "Baby"}).collect()}

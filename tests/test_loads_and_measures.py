@@ -7,7 +7,8 @@ from tests.comparison import bag, rows
 
 
 def test_first_row_is_kept_whole_and_null_keys_form_a_group(spark):
-    df = frame(spark, "key string, n int, name string", [("a", 2, "full"), ("a", 1, None), (None, 4, "y"), (None, 3, "x")])
+    content = [("a", 2, "full"), ("a", 1, None), (None, 4, "y"), (None, 3, "x")]
+    df = frame(spark, "key string, n int, name string", content)
     assert rows(loads.dedupe_first(df, "key", "n")) == bag(("a", 1, None), (None, 3, "x"))
 
 
@@ -54,8 +55,8 @@ def test_audit_counts_add_up(spark):
 
 
 def test_exactly_the_age_limit_is_fresh(spark):
-    times = frame(spark, "feed string, t timestamp", [("a", march(1)), ("a", march(2)), ("b", march(1, 23, 30)), ("c",)])
-    ages = loads.freshness(times, "feed", "t", march(3)).drop("latest_at")
+    times = [("a", march(1)), ("a", march(2)), ("b", march(1, 23, 30)), ("c", None)]
+    ages = loads.freshness(frame(spark, "feed string, t timestamp", times), "feed", "t", march(3)).drop("latest_at")
     assert rows(ages) == bag(("a", 24.0, "fresh"), ("b", 24.5, "stale"), ("c", None, "missing"))
 
 

@@ -57,9 +57,10 @@ def test_no_rows_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark):
+@pytest.mark.parametrize("last_edges", [0, 20, 1_000])
+def test_components_of_a_long_chain_a_star_and_loners(spark, last_edges):
     edges = [*((node + 1, node) for node in range(99)), *((150, node) for node in range(100, 200)), (200, 200)]
-    found = connected_components(spark.range(202), frame(spark, "a bigint, b bigint", edges * 2))
+    found = connected_components(spark.range(202), frame(spark, "a bigint, b bigint", edges * 2), last_edges)
     expected = [(node, node // 100 * 100, 100) for node in range(200)]
     assert rows(found) == bag(*expected, (200, 200, 1), (201, 201, 1))
 
@@ -155,9 +156,11 @@ def test_sketches_beyond_their_exact_range(spark):
 
     def trips(partitions):
         times = "timestamp_seconds(0) AS started_at", "timestamp_seconds(id + 1) AS ended_at"
-        return spark.range(0, count, 1, partitions).selectExpr("'A' AS origin", "'B' AS destination", "id AS card_id", *times)
+        cards = spark.range(0, count, 1, partitions)
+        return cards.selectExpr("'A' AS origin", "'B' AS destination", "id AS card_id", *times)
 
-    once, repeated = (local(distinct_cards(df, zones), "destination").cards.B for df in (trips(1), trips(7).union(trips(3))))
+    once = local(distinct_cards(trips(1), zones), "destination").cards.B
+    repeated = local(distinct_cards(trips(7).union(trips(3)), zones), "destination").cards.B
     assert once == repeated == pytest.approx(count, rel=0.05)
     quantiles = travel_time_quantiles(trips(7), zones).first()
     assert quantiles[-2:] == pytest.approx((0.5 * count, 0.9 * count), abs=0.01 * count)
@@ -194,12 +197,17 @@ def test_adoption_scores_are_calibrated_and_hold_up_on_unseen_listings(spark, da
     assert train.probability.mean() == pytest.approx(train.label.mean(), abs=0.02)
     if len(test) >= 100:
         by_age = test.age.map(train.groupby("age").label.mean()).fillna(train.label.mean())
-        assert area_under_curve(test.probability, test.label) >= area_under_curve(by_age, test.label) - len(test) ** -0.5
+        baseline = area_under_curve(by_age, test.label)
+        assert area_under_curve(test.probability, test.label) >= baseline - len(test) ** -0.5
 
 
 def test_scores_follow_the_training_rows_only(spark):
     cases = spark.range(400).selectExpr("string(id % 2) AS kind", "id % 2 = 1 OR id % 10 = 0 AS label")
     kinds = column(spark, "kind string", ["0", "unseen", None, "1"])
-    low, unseen, missing, high = (row.probability for row in score_by_categories(kinds, cases, "label", ["kind"]).collect())
+
+    def scores(training):
+        return [row.probability for row in score_by_categories(kinds, training, "label", ["kind"]).collect()]
+
+    low, unseen, missing, high = scores(cases)
     assert low < 0.4 < unseen == missing < 0.85 < high
-    assert {row.probability for row in score_by_categories(kinds, cases.where("label"), "label", ["kind"]).collect()} == {1}
+    assert scores(cases.where("label")) == [1] * 4

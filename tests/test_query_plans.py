@@ -50,7 +50,9 @@ def test_repeats_are_dropped_before_the_shuffle_and_long_text_is_not_read(plan):
 
 
 def test_each_record_is_parsed_once_however_often_it_is_filtered(plan):
-    assert plan(catalog.games_ranked_page).count("from_json") == 1
+    (parsing_step,) = [line for line in plan(catalog.games_ranked_page).splitlines() if "from_json" in line]
+    # The second mention is the fallback for the records that the first gives up on.
+    assert "explode(array(coalesce(" in parsing_step and parsing_step.count("from_json") == 2
 
 
 def test_code_filters_reach_the_scan(plan):

@@ -78,7 +78,8 @@ def test_top_k_and_rank_by_count(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(scores, how):
     labels = frame(scores.sparkSession, "score double, label string", [(4.0, "hot"), (2.0, "rare"), (99.0, "unused")])
-    assert rows(skew.Lookup(labels, "score").join(scores, how, spread_by="key")) == rows(scores.join(labels, "score", how))
+    joined = skew.Lookup(labels, "score").join(scores, how, spread_by="key")
+    assert rows(joined) == rows(scores.join(labels, "score", how))
 
 
 def test_a_lookup_is_broadcast_only_within_the_threshold_and_else_salted(spark, large_spark):

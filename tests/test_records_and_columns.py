@@ -39,7 +39,8 @@ def test_renames_defaults_and_strict_text(spark):
 
 def test_envelope_keeps_the_whole_row(spark):
     wrapped = records.raw_envelope(frame(spark, "id bigint, note string", [(4, None)]), "id", march(1))
-    assert wrapped.toArrow().to_pylist() == [{"source_id": 4, "raw_json": '{"id":4,"note":null}', "ingested_at": march(1)}]
+    (envelope,) = wrapped.toArrow().to_pylist()
+    assert envelope == {"source_id": 4, "raw_json": '{"id":4,"note":null}', "ingested_at": march(1)}
 
 
 def test_bridge_skips_repeats_and_nulls(spark):
@@ -52,7 +53,7 @@ def test_inferred_flattening_agrees_with_pandas(spark):
     documents = [
         {"id": "a", "Deep One": {"b": {"c": {"d": {"e": 1}}}}, "tags": ["x", "y"], "it's `odd`": True},
         {"id": "b", "Deep One": "flat", "size": 1},
-        {"size": 2.5, "tags": []},
+        {"size": 2.5, "tags": [], "never": None, 'say "why?"': {"": {"x": 1}}},
     ]
     flat = records.flatten_json(column(spark, "j string", map(json.dumps, documents)), "j")
     expected = pd.json_normalize(documents).rename(columns=normalized_name).astype(object)

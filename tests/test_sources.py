@@ -16,6 +16,7 @@ from terrace.sources.crawls import read_with_fallback
 from terrace.sources.inputs import SCHEMAS
 from terrace.sources.loading import store_replacing
 from terrace.sources.pages import read_paged_json
+from terrace.sources.runs import Run, list_runs, pending_rows
 from terrace.sources.versions import VersionedFolder
 from terrace.sources.warehouse import AppendTable, MergingTable, Warehouse, layer_table, materialize
 from tests.building import column, frame, march, page_body, stopped_at
@@ -98,6 +99,22 @@ def test_a_failed_or_stopped_write_leaves_the_earlier_content(spark, tmp_path):
     assert [version.load for version in folder.superseded()] == ["", "load.1"]
 
 
+def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the library's")
+    VersionedFolder(spark, str(tmp_path)).replace(spark.range(1))
+    folder = VersionedFolder(spark, str(tmp_path))
+    for size in (2, 3, 4):
+        folder.replace(spark.range(size))
+    assert [Path(version.path).exists() for version in folder.history()] == [True, False, True, True]
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_run_that_lands_after_a_newer_one_is_left_out_with_a_warning(spark, caplog):
+    waiting = pending_rows(column(spark, "run_at timestamp", [march(1), march(2), march(3)]), {Run.of(march(2)).load})
+    assert list_runs(waiting) == [Run.of(march(3))]
+    assert "left out: run-20250301T000000.000000Z" in caplog.text
+
+
 def test_sql_sees_what_is_published_even_after_the_catalog_is_lost(spark, tmp_path):
     def open_tables():
         warehouse = Warehouse(spark, str(tmp_path / "a lake's root"), "lake")

@@ -2,8 +2,9 @@
 
 import pytest
 
-from terrace.streaming import queries
-from tests.building import land, stopped_at
+from terrace.sources.versions import VersionedFolder
+from terrace.streaming import loads, queries
+from tests.building import column, land, stopped_at
 from tests.comparison import assert_same, run_sql
 from tests.odd_tables import odd_tables
 from tests.sql_cases import SQL_CASES
@@ -40,3 +41,14 @@ def test_batches_replays_and_late_files_give_the_batch_result(spark, warehouse,
     expected = run_sql(tmp_path, SQL_CASES[stream])
     assert_same(drain(), expected)
     assert_same(drain(), expected)
+
+
+def test_a_copy_is_recognised_after_the_record_of_deliveries_is_rewritten(spark, tmp_path, monkeypatch):
+    def deliver(load, *keys):
+        firsts = loads.first_deliveries(column(spark, "key int", keys), seen, "key", load)
+        return sorted(key for (key,) in firsts.collect())
+
+    monkeypatch.setattr(loads, "MAX_SEEN_PARTS", 1)
+    seen = VersionedFolder(spark, str(tmp_path), "key int")
+    assert [deliver("a", 1, 1, 5), deliver("b", 5, 9), deliver("c", 1, 9, 3)] == [[1, 5], [9], [3]]
+    assert deliver("c", 1, 9, 3) == [3]
