@@ -14,11 +14,18 @@ from pyspark.sql import types as T
 
 from terrace.functions.names import quoted, sql_text
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # Options under which values survive being written as JSON and read again.
 LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
+# Spark stops reading after the first value and so overlooks trailing text. Inside an envelope, it
+# reaches the closing flag only through text that is valid to its end.
+_WHOLE_VALUE = """
+transform(
+    array(from_json('{{"items":[' || {text} || '],"closed":true}}', {envelope}, map(
+        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault'))),
+    parsed -> if(parsed.closed AND parsed.fault IS NULL AND size(parsed.items) = 1, get(parsed.items, 0), NULL))[0]
+"""
+
 # Each step opens the objects that the step before found. Text cannot nest deeper than it has opening
 # braces, and the steps after the last level have nothing left to do.
 _LEAVES = """
@@ -42,19 +49,19 @@ aggregate(
 _FIELDS = "map<string, variant>"
 
 
-def json_fields(text: Column, fields: T.StructType) -> Column:
+def json_fields(column: str, fields: T.StructType) -> Column:
     """The given fields of readable text as a struct, else null. Other keys are checked but not kept.
 
     The leaves of ``fields`` must be ``string`` or ``variant``, which fit every value; see
     :func:`loose_type`. A struct or array is null where the text has something else.
     """
     # Reading by schema is the fast way, but gives up on a misplaced value as it does on broken text.
-    return F.coalesce(_whole_value(text, fields), _whole_value(text, T.VariantType()).try_cast(fields))
+    return F.coalesce(_whole_value(column, fields), _whole_value(column, T.VariantType()).try_cast(fields))
 
 
-def is_readable(text: Column) -> Column:
+def is_readable(column: str) -> Column:
     """Whether all of the text is one valid JSON object; never null."""
-    return F.isnotnull(_whole_value(text, T.StructType()))
+    return F.isnotnull(_whole_value(column, T.StructType()))
 
 
 def json_paths(column: str) -> Column:
@@ -125,21 +132,7 @@ def _leaves(column: str, sep: str, wanted: str, leaf: str, leaf_type: str) -> Co
     return F.expr(_LEAVES.format(fields=_FIELDS, **parts))
 
 
-def _whole_value(text: Column, data_type: T.DataType) -> Column:
-    """The text as one JSON value of the type, else null.
-
-    Spark stops reading after the first value and so overlooks trailing text. Inside an envelope, it
-    reaches the closing flag only through text that is valid to its end.
-    """
-    envelope = T.StructType().add("values", T.ArrayType(data_type)).add("closed", "boolean").add("fault", "string")
-    parsed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        envelope,
-        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"},
-    )
-
-    def content(result: Column) -> Column:
-        values = result["values"]
-        return F.when(result["closed"] & F.isnull(result["fault"]) & (F.size(values) == 1), F.get(values, 0))
-
-    return F.get(F.transform(F.array(parsed), content), 0)
+def _whole_value(column: str, data_type: T.DataType) -> Column:
+    """The text as one JSON value of the type, else null."""
+    envelope = T.StructType().add("items", T.ArrayType(data_type)).add("closed", "boolean").add("fault", "string")
+    return F.expr(_WHOLE_VALUE.format(text=quoted(column), envelope=sql_text(envelope.json())))

@@ -63,23 +63,15 @@ def upsert(target: DataFrame, source: DataFrame, keys: Names, update_cols: Seque
 
     A matched row takes ``update_cols`` from the source, nulls included, and keeps its other columns,
     such as its surrogate key. A new row takes every column that the source has. Other rows stay.
+
+    A full outer join would always shuffle the table. This way a small source moves only the table's keys.
     """
     keys = listed(keys)
-    values = [name for name in target.columns if name not in keys]
-    offered = [name for name in values if name in source.columns]
-    old = target.select(*keys, F.struct(*map(quoted, values)).alias("_old"))
-    new = source.select(*keys, F.struct(*map(quoted, offered)).alias("_new"))
-
-    def merged(name: str) -> str:
-        column = quoted(name)
-        if name in keys:
-            return column
-        if name not in offered:
-            return f"_old.{column}"
-        takes_new = "_new IS NOT NULL" if name in update_cols else "_old IS NULL"
-        return f"if({takes_new}, _new.{column}, _old.{column}) AS {column}"
-
-    return old.join(new, keys, "full").selectExpr(*map(merged, target.columns))
+    offered = source.select(*keys, F.struct(*map(quoted, update_cols)).alias("_new"))
+    updates = {name: F.expr(f"if(_new IS NULL, {quoted(name)}, _new.{quoted(name)})") for name in update_cols}
+    updated = target.join(offered, keys, "left").withColumns(updates).drop("_new")
+    inserted = source.join(target.select(*keys), keys, "left_anti")
+    return union_all(updated, inserted).select(*map(quoted, target.columns))
 
 
 def replace_by_key(target: DataFrame, source: DataFrame, key: Names) -> DataFrame:

@@ -64,7 +64,7 @@ def parse_json_records(
         typed[name] = F.coalesce(typed[name], F.lit(default))
     if readable:
         typed[readable] = F.isnotnull("_record")
-    parsed = with_costly_column(df, "_record", documents.json_fields(F.col(col), loose))
+    parsed = with_costly_column(df, "_record", documents.json_fields(col, loose))
     return parsed.withColumns(typed).drop("_record")
 
 

@@ -50,7 +50,7 @@ def load_typed(parsed: DataFrame, kind: str, warehouse: Warehouse, loaded_at: da
     firsts = records.to_typed(records.first_per_id(parsed.select("row_id", "source_id", *records.KINDS[kind])))
     firsts = firsts.withColumn("updated_at", F.lit(loaded_at) if loaded_at else F.current_timestamp())
     if table.current():
-        rows = _upserted(table, _with_new_ids(firsts, table, "row_id"))
+        rows = _upserted(table, _with_new_ids(pin(firsts), table, "row_id"))
     else:
         rows = assign_surrogate_keys(firsts, "row_id").to(table.schema)
     table.replace(rows, check=partial(require_key, keys="source_id", not_null="name"))

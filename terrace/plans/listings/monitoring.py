@@ -18,7 +18,7 @@ from terrace.sources.runs import list_runs
 
 def feed_freshness(pages: DataFrame, max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
     """Per shelter, its last crawl with a good first page, and that crawl's age and status at the latest run."""
-    good = is_good_page(is_readable(F.col("body")))
+    good = is_good_page(is_readable("body"))
     crawls = pages.select(*CRAWL, "page_no", good.alias("good")).groupBy(*CRAWL)
     live = crawls.agg(F.expr("if(min_by(good, page_no), run_at, NULL) AS live_at"))
     ages = freshness(live, "shelter_id", "live_at", pages.agg(F.max("run_at")).scalar(), max_age_hours)

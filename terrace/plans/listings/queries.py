@@ -164,7 +164,7 @@ def listings_union_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "pages": with_id_and_name(page_records(_pages(spark, data_dir), "data")),
     }
     if (fallback := _fallback(spark, data_dir)) is not None:
-        sources["fallback"] = with_id_and_name(fallback.where(is_readable(F.col("raw_json"))))
+        sources["fallback"] = with_id_and_name(fallback.where(is_readable("raw_json")))
     return union_labelled(sources, "source").select("source", *CRAWL, "record_no", "page_no", "id", "name")
 
 

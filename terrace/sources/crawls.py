@@ -62,7 +62,7 @@ def read_with_fallback(pages: DataFrame, fallback: DataFrame | None, records_fie
     usable = broken.join(checked, "left", spread_by="page_no").where("stop IS NULL OR page_no < stop")
     records = explode_records(usable.selectExpr(*CRAWL, "'live' AS source", "page_no", "records"))
     if counts["mock"]:
-        sample = fallback.where(is_readable(F.col("raw_json"))).selectExpr("record_no AS page_position", "raw_json")
+        sample = fallback.where(is_readable("raw_json")).selectExpr("record_no AS page_position", "raw_json")
         failed = crawls.where("outcome = 'mock'").selectExpr(*CRAWL, "'mock' AS source", "stop AS page_no")
         records = union_all(records, expand_over(failed, sample))
     return Extraction(records, crawls.drop("stop"))

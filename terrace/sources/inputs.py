@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrace.errors import SourceError
 from terrace.sources.paths import StoragePath
 
 LISTING_RECORD = """
@@ -61,11 +62,12 @@ def read_input(
     ``spread`` is for costly work per row, such as parsing: an input with too few splits to occupy the
     cores is dealt out to them first. A large input is never shuffled for this.
     """
+    landed = _landed(spark, data_dir, name)
     reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
     table = reader.parquet(_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
     if spread and len(table.inputFiles()) < cores:
-        size = StoragePath(spark, _path(data_dir, name)).size()
+        size = landed.size()
         if 2 * _MIN_TASK_BYTES <= size < cores * _MAX_TASK_BYTES:
             return table.repartition(min(cores, size // _MIN_TASK_BYTES))
     return table
@@ -76,9 +78,15 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = _path(data_dir, name)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern with one match.
-    return reader.parquet(_path(data_dir, f"{{{name}}}") if StoragePath(spark, path).is_file() else path)
+    return reader.parquet(_path(data_dir, f"{{{name}}}" if _landed(spark, data_dir, name).is_file() else name))
+
+
+def _landed(spark: SparkSession, data_dir: str, name: str) -> StoragePath:
+    path = StoragePath(spark, _path(data_dir, name))
+    if not path.exists():
+        raise SourceError(f"the table {name} has not landed in {data_dir}")
+    return path
 
 
 def _path(data_dir: str, name: str) -> str:

@@ -14,7 +14,7 @@ from terrace.runtime import ROWS_PER_TASK, pin
 def parse_pages(pages: DataFrame, records_field: str) -> DataFrame:
     """Replace ``body`` by ``readable`` and ``records``, the array's elements as JSON text or null without one."""
     fields = StructType().add(records_field, ArrayType(StringType()))
-    parsed = with_costly_column(pages, "_page", json_fields(F.col("body"), fields))
+    parsed = with_costly_column(pages, "_page", json_fields("body", fields))
     records = f"_page.{quoted(records_field)} AS records"
     return parsed.selectExpr("* EXCEPT (body, _page)", "_page IS NOT NULL AS readable", records)
 

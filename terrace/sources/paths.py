@@ -37,6 +37,10 @@ class StoragePath:
         """The bytes in and below it."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def make_folder(self) -> None:
+        """Create a folder unless it exists."""
+        self._system.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty file, failing if one exists."""
         self._system.create(self._path, False).close()

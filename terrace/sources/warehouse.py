@@ -167,5 +167,8 @@ def materialize(df: DataFrame, warehouse: Warehouse, layer: str, name: str, key:
 
 
 def _create_table(folder: VersionedFolder, name: str, partitioning: str = "") -> None:
-    columns, location = folder.schema.toNullable().toDDL(), sql_text(f"{folder.path}/empty")
-    folder.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
+    """Enter a table in the catalog if absent, pointing at a folder without rows until there are some."""
+    empty = f"{folder.path}/empty"
+    StoragePath(folder.spark, empty).make_folder()
+    definition = f"({folder.schema.toNullable().toDDL()}) USING parquet {partitioning} LOCATION {sql_text(empty)}"
+    folder.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")

@@ -26,5 +26,6 @@ def test_options_reach_the_job(spark, odd_dir, tmp_path):
 def test_the_status_tells_of_failed_tests_and_failed_jobs(spark, odd_dir, empty_dir):
     assert main(["catalog_quality_tests", empty_dir], spark) == 0
     assert main(["catalog_quality_tests", odd_dir], spark) == 1
+    assert main(["od_matrix_long", f"{odd_dir}/absent"], spark) == 1
     assert main(["care_clean_header", odd_dir, "--strict"], spark) == 1
     assert main(["listings_end_to_end", odd_dir, "--settings", "absent.toml"], spark) == 1
