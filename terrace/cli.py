@@ -37,6 +37,7 @@ def _limit(text: str) -> int | None:
 _OPTIONS = {
     "warehouse": {"metavar": "FOLDER", "help": "root of the stored tables; without it, a new scratch folder"},
     "settings": {"type": ListingsSettings.from_toml, "metavar": "FILE", "help": "TOML file of listings settings"},
+    "from_snapshot": {"metavar": "PATH", "help": "take the records from a JSON snapshot or array file"},
     "loaded_at": {"type": _instant, "metavar": "TIME", "help": "load time to record, instead of now"},
     "now": {"type": _instant, "metavar": "TIME", "help": "the landed run to refresh from, instead of the earliest"},
     "cutoffs": {"type": _instant, "nargs": "*", "metavar": "TIME", "help": "times of receipt at which a load ends"},

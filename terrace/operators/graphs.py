@@ -16,6 +16,7 @@ VECTOR_NODES = 200_000
 _EXTRAPOLATION_MEMORY = 30
 _MAX_STEPS = 2_000
 
+# What is left of a graph is resolved in one step once it is down to this many edges.
 LAST_EDGES = 20_000
 
 
@@ -43,13 +44,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, last_edges: int = L
             merges.append(Lookup(_resolve_last_edges(edges), "node"))
             break
 
-    labelled = nodes.selectExpr(node, f"struct({node} AS label, -1 AS depth) AS _group")
+    labelled = nodes.withColumn("label", F.col(node))
     if merges:
-        labels = _final_labels(merges).toDF(node, "_merged")
-        labelled = labelled.join(labels, node, "left").selectExpr(node, "coalesce(_merged, _group) AS _group")
+        linked = nodes.join(_final_labels(merges).toDF(node, "label"), node, "left")
+        labelled = linked.withColumn("label", F.coalesce("label", node))
     labelled = pin(labelled)
-    groups = labelled.groupBy("_group").agg(F.min(node).alias("component"), F.count("*").alias("component_size"))
-    return Lookup(groups, "_group").join(labelled, "inner", spread_by=node).drop("_group")
+    groups = labelled.groupBy("label").agg(F.min(node).alias("component"), F.count("*").alias("component_size"))
+    return Lookup(groups, "label").join(labelled, "inner", spread_by=node).drop("label")
 
 
 def page_rank(
@@ -99,7 +100,8 @@ def _resolve_last_edges(edges: DataFrame) -> DataFrame:
 
     def root(node: str) -> str:
         while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
+            parents[node] = parents[parent]
+            node = parents[node]
         return node
 
     for a, b in edges.selectExpr("string(a)", "string(b)").collect():
@@ -110,16 +112,12 @@ def _resolve_last_edges(edges: DataFrame) -> DataFrame:
 
 
 def _final_labels(merges: list[Lookup]) -> DataFrame:
-    """Follow the merges from the last and smallest to the first, giving each linked node its group."""
-    final = None
-    for depth, merge in reversed(list(enumerate(merges))):
-        own = f"struct(label, {depth} AS depth)"
-        if final is None:
-            final = merge.table.selectExpr("node", f"{own} AS final")
-        else:
-            followed = Lookup(final, "node").join(merge.table, "left", on="label", spread_by="node")
-            final = followed.selectExpr("node", f"coalesce(final, {own}) AS final")
-    return final
+    """Each linked node with one ``label`` per component, by following the merges from the last and smallest."""
+    final = merges[-1]
+    for merge in reversed(merges[:-1]):
+        followed = final.join(merge.table.toDF("start", "node"), "left", spread_by="start")
+        final = Lookup(followed.selectExpr("start AS node", "coalesce(label, node) AS label"), "node")
+    return final.table
 
 
 def _scores_by_vector(numbered: DataFrame, links: DataFrame, count: int, threshold: float) -> DataFrame:

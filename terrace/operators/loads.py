@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from terrace.errors import DataQualityError
 from terrace.functions.dates import MICROS_PER_HOUR, elapsed_micros
 from terrace.functions.names import Names, listed, quoted
-from terrace.operators.columns import union_all
+from terrace.operators.columns import union_all, union_labelled
 from terrace.operators.ranking import global_row_number, top_k_per_group
 from terrace.operators.skew import Lookup
 
@@ -34,15 +34,19 @@ def append_new_keys(
     keys = listed(key)
     rows = batch.withColumn("_run", F.col(run) if run else F.lit(0))
     stored = target.select(*keys, (F.col(run) if run in target.columns else F.lit(None)).alias("_run"))
-    sightings = union_all(rows.selectExpr(*keys, "_run", "false AS _stored"), stored.withColumn("_stored", F.lit(True)))
+    offered = Lookup(rows.groupBy(*keys).agg(F.expr("min(_run) AS _run")), keys)
+    if offered.is_small:
+        # A small batch onto a large table then shuffles only the stored keys that it has too.
+        stored = offered.join(stored, "left_semi", spread_by=keys)
     first_runs = (
-        sightings.groupBy(*keys)
+        union_labelled({"batch": offered.table, "stored": stored}, "_side")
+        .groupBy(*keys)
         .agg(
-            F.expr("coalesce(min(_run) FILTER (WHERE _stored), min(_run)) AS _run"),
-            F.expr("bool_and(_stored) OR bool_or(_stored AND _run IS NULL) AS _closed"),
+            F.expr("coalesce(min(_run) FILTER (WHERE _side = 'stored'), min(_run)) AS _run"),
+            F.expr("bool_or(_side = 'batch') AND bool_and(_run IS NOT NULL) AS _open"),
         )
-        .where("NOT _closed")
-        .drop("_closed")
+        .where("_open")
+        .drop("_open")
     )
     new = Lookup(first_runs, [*keys, "_run"]).join(rows, "left_semi", spread_by=spread_by or batch.columns)
     return new.select(*batch.columns)

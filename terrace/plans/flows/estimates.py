@@ -9,19 +9,19 @@ from terrace.operators.joins import densify
 from terrace.operators.matrices import flow_counts
 from terrace.plans.flows.matrix import PAIR, known_trips
 
-# A sketch keeps the 2^14 lowest hashes: exact below that many cards, and a standard error of 0.8% above.
+# A HyperLogLog sketch of 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 CARD_SKETCH_BITS = 14
 # A quantile is off by at most one part in this many of a pair's trips.
-QUANTILE_ACCURACY = 1_000
+QUANTILE_ACCURACY = 200
 # The share of all rows from which a pair counts as a corridor.
 CORRIDOR_SHARE = 0.002
 
 
 def distinct_cards(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Every zone as ``destination``, with its exact ``trips`` and an estimate of the distinct ``cards``."""
-    sketch = F.theta_sketch_agg("card_id", CARD_SKETCH_BITS)
-    # A union trims the sketch to its nominal size, so the estimate depends only on the set of cards.
-    cards = F.theta_sketch_estimate(F.theta_union(sketch, sketch, CARD_SKETCH_BITS))
+    sketch = F.hll_sketch_agg("card_id", CARD_SKETCH_BITS)
+    # An unmerged sketch estimates from the order of its input too; a merged one only from the set of cards.
+    cards = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     counts = known_trips(trips, zones).groupBy("destination").agg(F.count("*").alias("trips"), cards.alias("cards"))
     return densify(counts, zones.selectExpr("zone_code AS destination"), "destination")
 

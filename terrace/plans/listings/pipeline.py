@@ -14,7 +14,7 @@ from terrace.plans.listings.cleaning import clean_listings, declared_columns, fl
 from terrace.plans.listings.settings import DEFAULTS, FIELDS, ListingsSettings
 from terrace.runtime import run_together
 from terrace.sources.crawls import RECORD_ORDER, read_with_fallback
-from terrace.sources.files import JSON_LINES, json_snapshot
+from terrace.sources.files import JSON_LINES, json_snapshot, read_json_snapshot
 from terrace.sources.loading import store_replacing
 from terrace.sources.runs import Run, RunFolder, list_runs, pending_rows, split_runs
 from terrace.sources.versions import VersionedFolder
@@ -70,7 +70,7 @@ def snapshot_runs(records: DataFrame, path: str) -> DataFrame:
     snapshot = VersionedFolder(records.sparkSession, path, records.schema, JSON_LINES)
     for run in list_runs(pending_rows(records, snapshot.loads())):
         snapshot.replace(records.where(F.col("run_at") == run.at), run.load)
-    return snapshot.read()
+    return read_json_snapshot(records.sparkSession, path, records.schema)
 
 
 def save_cleaned_runs(records: DataFrame, path: str, settings: ListingsSettings = DEFAULTS) -> DataFrame:

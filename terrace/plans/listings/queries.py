@@ -18,7 +18,8 @@ from terrace.plans.listings.cleaning import current_listings, flatten_listings,
 from terrace.plans.listings.refresh import refresh_stale_shelters
 from terrace.plans.listings.settings import DEFAULTS, ListingsSettings
 from terrace.sources.crawls import CRAWL, RECORD_ORDER, read_with_fallback
-from terrace.sources.inputs import has_input, read_input
+from terrace.sources.files import read_json_snapshot
+from terrace.sources.inputs import SCHEMAS, has_input, read_input
 from terrace.sources.pages import page_records
 from terrace.sources.warehouse import Warehouse
 
@@ -49,10 +50,21 @@ def listings_extract_with_fallback(spark: SparkSession, data_dir: str) -> DataFr
     return with_id_and_name(numbered).select(*CRAWL, "seq", "source", "id", "name", "raw_json")
 
 
-def listings_json_snapshot(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep the newest run of stored records as a JSON snapshot; returns some of its fields as read back."""
+def listings_json_snapshot(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, from_snapshot: str | None = None
+) -> DataFrame:
+    """Keep the newest run of stored records as a JSON snapshot; returns some of its fields as read back.
+
+    With ``from_snapshot``, the records come from another snapshot, which may be one JSON array file.
+    Records that name no run there count as of the file's time.
+    """
+    if from_snapshot:
+        records = read_json_snapshot(spark, from_snapshot, SCHEMAS["listing_records"])
+        records = records.withColumn("run_at", F.coalesce("run_at", "_metadata.file_modification_time"))
+    else:
+        records = _records_as_stored(spark, data_dir)
     path = (warehouse or Warehouse.scratch(spark)).path("raw", "listing_records")
-    return pipeline.snapshot_runs(_records_as_stored(spark, data_dir), path).selectExpr(
+    return pipeline.snapshot_runs(records, path).selectExpr(
         "record_no",
         "run_at",
         "id",

@@ -21,8 +21,10 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain nothing from the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     session = build_session("terrace tests", "local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")
     return session

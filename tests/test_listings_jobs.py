@@ -94,6 +94,18 @@ def test_bad_settings_are_refused(tmp_path, text):
         ListingsSettings.from_toml(str(tmp_path / "listings.toml"))
 
 
+def test_a_stopped_snapshot_keeps_the_run_before_and_an_array_file_can_follow(spark, warehouse, tmp_path):
+    data_dir = land(tmp_path, listing_records=[record(1, 1, "a", "first"), record(2, 2, "a", "second")])
+    with stopped_at("listing_records", publication=2):
+        queries.listings_json_snapshot(spark, data_dir, warehouse=warehouse)
+    assert rows(read_json_snapshot(spark, warehouse.path("raw", "listing_records"), "record_no bigint")) == bag((1,))
+
+    array_file = tmp_path / "cats.json"
+    array_file.write_text(json.dumps([cat("b", "Bo"), cat("b", None)], indent=2))
+    snapshot = queries.listings_json_snapshot(spark, data_dir, warehouse=warehouse, from_snapshot=str(array_file))
+    assert rows(snapshot.select("id", "name")) == bag(("b", "Bo"), ("b", None))
+
+
 def test_cleaning_replaces_only_the_runs_it_is_given(spark, tmp_path, caplog):
     def clean(*records):
         saved = pipeline.save_cleaned_runs(frame(spark, SCHEMAS["listing_records"], records), str(tmp_path))
