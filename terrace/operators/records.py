@@ -72,7 +72,7 @@ def explode_bridge(
     df: DataFrame, parent_key: str, array_col: str, child_path: str, child_key: str = "child_id"
 ) -> DataFrame:
     """Distinct pairs of a parent and the non-null values at ``child_path`` in the elements of its arrays."""
-    children = F.explode(F.col(f"{array_col}.{child_path}")).alias(child_key)
+    children = F.explode_outer(F.col(f"{array_col}.{child_path}")).alias(child_key)
     return df.select(parent_key, children).dropna().distinct()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terrace.operators.columns import union_labelled
 from terrace.operators.joins import densify
 from terrace.operators.loads import load_audit
-from terrace.plans.catalog.records import LANDING_ORDER, landed_records
+from terrace.plans.catalog.records import LANDING_ORDER, landed_fields, landed_records
 from terrace.runtime import pin, pin_measured
 from terrace.sources.inputs import SCHEMAS
 from terrace.sources.loading import store_new_keys
@@ -49,7 +49,7 @@ def ingest_pages(pages: DataFrame, kind: str, table: AppendTable) -> IngestRepor
     if any(version.load != _SEED for version in table.current()):
         pages = pages.join(table.read().select("page_id").distinct(), "page_id", "left_anti")
     landed, counts = pin_measured(
-        landed_records(pages, [kind]),
+        landed_records(pages, kind),
         unreadable=F.expr("count_if(NOT readable)"),
         received=F.count("page_position"),
         with_id=F.count("source_id"),
@@ -66,7 +66,7 @@ def ingest_pages(pages: DataFrame, kind: str, table: AppendTable) -> IngestRepor
 def audit_loads(pages: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per run and endpoint, what loading the pages onto the raw tables receives, rejects, skips and inserts."""
     load = ["run_at", "endpoint"]
-    landed = pin(landed_records(pages, list(raw)).select(*load, "readable", "page_position", "source_id"))
+    landed = pin(landed_fields(pages, list(raw)).select(*load, "readable", "page_position", "source_id"))
     audit = load_audit(union_labelled(raw, "endpoint"), landed.where("page_position > 0"), "source_id", "endpoint")
     record_counts = audit.selectExpr(
         *load, "received", "without_key AS rejected", "known_rows AS skipped", "new_rows AS inserted", "duplicates"

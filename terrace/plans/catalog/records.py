@@ -8,7 +8,7 @@ from terrace.operators.cleaning import parse_iso_dates
 from terrace.operators.filters import filter_any_of
 from terrace.operators.loads import dedupe_first
 from terrace.operators.records import explode_bridge, parse_json_records
-from terrace.sources.pages import explode_records, parse_pages
+from terrace.sources.pages import explode_records, parse_pages, typed_page_records
 
 FIELD_TYPES = {
     "id": "bigint",
@@ -34,8 +34,7 @@ NEWEST_RUN_FIRST = ["run_at desc", "page_id", "page_position"]
 
 def parse_fields(df: DataFrame, fields: Sequence[str], readable: str | None = None) -> DataFrame:
     """Add ``source_id``, the integer id in ``raw_json``, and the named fields. Other keys cost no decoding."""
-    schema = ", ".join(f"{name} {FIELD_TYPES[name]}" for name in ("id", *fields))
-    return parse_json_records(df, "raw_json", schema, {"id": "source_id"}, readable=readable)
+    return parse_json_records(df, "raw_json", _schema(fields), {"id": "source_id"}, readable=readable)
 
 
 def stored_records(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -70,16 +69,26 @@ def game_platforms(stored_games: DataFrame) -> DataFrame:
     return explode_bridge(games, "game_id", "platforms", "platform.id", "platform_id")
 
 
-def landed_records(pages: DataFrame, kinds: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
-    """Every element of the pages of some endpoints, with its page, ``raw_json``, ``source_id`` and the fields.
+def landed_records(pages: DataFrame, kind: str) -> DataFrame:
+    """Every element of an endpoint's pages, with its page, its ``raw_json`` and its ``source_id``.
 
     A page without elements gives one row without a ``page_position``, so that it can be reported.
     """
-    parsed = parse_pages(filter_any_of(pages, "endpoint", kinds), "results")
-    return parse_fields(explode_records(parsed, keep_empty=True), fields)
+    parsed = parse_pages(filter_any_of(pages, "endpoint", [kind]), "results")
+    return parse_fields(explode_records(parsed, keep_empty=True), ())
+
+
+def landed_fields(pages: DataFrame, kinds: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
+    """:func:`landed_records` of several endpoints, with the named fields in place of ``raw_json``."""
+    typed = typed_page_records(filter_any_of(pages, "endpoint", kinds), "results", _schema(fields), keep_empty=True)
+    return typed.withColumnRenamed("id", "source_id")
 
 
 def landed_games(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The landed games that have an id, with the fields and where each stood."""
-    games = landed_records(pages, ["games"], fields)
+    games = landed_fields(pages, ["games"], fields)
     return games.where("source_id IS NOT NULL").select("source_id", *fields, *LANDING_ORDER)
+
+
+def _schema(fields: Sequence[str]) -> str:
+    return ", ".join(f"{name} {FIELD_TYPES[name]}" for name in ("id", *fields))

@@ -63,12 +63,6 @@ def parse_listings(landed: DataFrame, fields: Sequence[str]) -> DataFrame:
     return flatten_json(flatten_listings(parsed), "raw_json", skip=declared, as_text=True)
 
 
-def with_id_and_name(landed: DataFrame) -> DataFrame:
-    """Add the ``id`` and ``name`` of the record in ``raw_json``."""
-    parsed = parse_json_records(landed, "raw_json", "id string, attributes struct<name: string>")
-    return parsed.selectExpr("* EXCEPT (attributes)", "attributes.name")
-
-
 def _narrowed(schema: StructType, fields: Collection[str], prefix: str = "") -> StructType:
     """The part of a nested schema whose leaves flatten to one of ``fields``."""
     kept = []

@@ -14,15 +14,17 @@ from terrace.operators.measures import facet_values
 from terrace.operators.ranking import global_row_number
 from terrace.operators.records import flatten_json, parse_json_records, raw_envelope
 from terrace.plans.listings import dashboard, insights, monitoring, pipeline
-from terrace.plans.listings.cleaning import current_listings, flatten_listings, in_field_order, with_id_and_name
+from terrace.plans.listings.cleaning import current_listings, flatten_listings, in_field_order
 from terrace.plans.listings.refresh import refresh_stale_shelters
 from terrace.plans.listings.settings import DEFAULTS, ListingsSettings
 from terrace.sources.crawls import CRAWL, RECORD_ORDER, read_with_fallback
 from terrace.sources.files import read_json_snapshot
 from terrace.sources.inputs import SCHEMAS, has_input, read_input
-from terrace.sources.pages import page_records
+from terrace.sources.pages import page_records, typed_page_records
 from terrace.sources.warehouse import Warehouse
 
+_ID_AND_NAME = "id string, attributes struct<name: string>"
+
 # The attributes that feeds send as booleans, numbers or text, and their names once they are numbers.
 _LOOSE_NUMBERS = {
     "pictureCount": "picture_count",
@@ -47,7 +49,8 @@ def listings_extract_with_fallback(spark: SparkSession, data_dir: str) -> DataFr
     """The numbered records of each crawl up to its first bad page, or the offline sample if that is its first."""
     extraction = read_with_fallback(_pages(spark, data_dir), _fallback(spark, data_dir))
     numbered = global_row_number(extraction.records, RECORD_ORDER, "seq", partition_by=CRAWL)
-    return with_id_and_name(numbered).select(*CRAWL, "seq", "source", "id", "name", "raw_json")
+    named = parse_json_records(numbered, "raw_json", _ID_AND_NAME)
+    return named.select(*CRAWL, "seq", "source", "id", "attributes.name", "raw_json")
 
 
 def listings_json_snapshot(
@@ -172,12 +175,12 @@ def listings_raw_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_union_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored records, landed records and the offline sample as one history, with all repeats."""
     sources = {
-        "stored": _records(spark, data_dir).select(*CRAWL, "record_no", "id", "attributes.name"),
-        "pages": with_id_and_name(page_records(_pages(spark, data_dir), "data")),
+        "stored": _records(spark, data_dir).withColumn("attributes", F.struct("attributes.name")),
+        "pages": typed_page_records(_pages(spark, data_dir), "data", _ID_AND_NAME),
     }
     if (fallback := _fallback(spark, data_dir)) is not None:
-        sources["fallback"] = with_id_and_name(fallback.where(is_readable("raw_json")))
-    return union_labelled(sources, "source").select("source", *CRAWL, "record_no", "page_no", "id", "name")
+        sources["fallback"] = parse_json_records(fallback.where(is_readable("raw_json")), "raw_json", _ID_AND_NAME)
+    return union_labelled(sources, "source").select("source", *CRAWL, "record_no", "page_no", "id", "attributes.name")
 
 
 def listings_update_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +193,7 @@ def listings_update_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The picture count and flags of every landed record as numbers that can be summed."""
     attributes = ", ".join(f"{name}: variant" for name in _LOOSE_NUMBERS)
-    landed = page_records(_pages(spark, data_dir), "data")
-    parsed = parse_json_records(landed, "raw_json", f"id string, attributes struct<{attributes}>")
+    parsed = typed_page_records(_pages(spark, data_dir), "data", f"id string, attributes struct<{attributes}>")
     loose = parsed.select("page_id", "page_position", "id", "attributes.*").withColumnsRenamed(_LOOSE_NUMBERS)
     return coerce_numeric(loose, list(_LOOSE_NUMBERS.values()))
 

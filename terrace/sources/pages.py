@@ -2,21 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from terrace.functions.documents import json_fields
-from terrace.functions.names import Names, listed, quoted, sort_keys
-from terrace.operators.columns import with_costly_column
+from terrace.functions.names import Names, listed, sort_keys
 from terrace.operators.ranking import global_row_number, top_k_per_group
+from terrace.operators.records import parse_json_records
 from terrace.runtime import ROWS_PER_TASK, pin
 
 
 def parse_pages(pages: DataFrame, records_field: str) -> DataFrame:
     """Replace ``body`` by ``readable`` and ``records``, the array's elements as JSON text or null without one."""
-    fields = StructType().add(records_field, ArrayType(StringType()))
-    parsed = with_costly_column(pages, "_page", json_fields("body", fields))
-    records = f"_page.{quoted(records_field)} AS records"
-    return parsed.selectExpr("* EXCEPT (body, _page)", "_page IS NOT NULL AS readable", records)
+    return _parsed(pages, records_field, StringType())
 
 
 def explode_records(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -24,10 +20,8 @@ def explode_records(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, a page without records gives one row whose position is null.
     """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    rows = parsed.selectExpr("* EXCEPT (records)", f"{explode}(records) AS (page_position, raw_json)")
-    text = F.expr("coalesce(raw_json, 'null')")
-    return rows.withColumns({"page_position": F.expr("page_position + 1"), "raw_json": text})
+    rows = _numbered_elements(parsed, keep_empty)
+    return rows.selectExpr("* EXCEPT (record)", "coalesce(record, 'null') AS raw_json")
 
 
 def page_records(pages: DataFrame, records_field: str) -> DataFrame:
@@ -35,6 +29,15 @@ def page_records(pages: DataFrame, records_field: str) -> DataFrame:
     return explode_records(parse_pages(pages, records_field).drop("readable"))
 
 
+def typed_page_records(pages: DataFrame, records_field: str, schema: str, keep_empty: bool = False) -> DataFrame:
+    """One row per record with ``readable``, ``page_position`` and the fields of ``schema``, in a single parse.
+
+    For jobs that have no use for the records' text. ``keep_empty`` is as in :func:`explode_records`.
+    """
+    parsed = _parsed(pages, records_field, StructType.fromDDL(schema))
+    return _numbered_elements(parsed, keep_empty).selectExpr("* EXCEPT (record)", "record.*")
+
+
 def first_records(
     pages: DataFrame, records_field: str, order_by: Names, max_records: int | None, per: Names = ()
 ) -> DataFrame:
@@ -63,3 +66,15 @@ def read_paged_json(spark: SparkSession, path: str, records_field: str, max_reco
         "value AS body",
     )
     return first_records(pages, records_field, ["page_no", "file_name"], max_records)
+
+
+def _parsed(pages: DataFrame, records_field: str, record_type: DataType) -> DataFrame:
+    page = StructType().add(records_field, ArrayType(record_type))
+    return parse_json_records(pages, "body", page, {records_field: "records"}, readable="readable").drop("body")
+
+
+def _numbered_elements(parsed: DataFrame, keep_empty: bool) -> DataFrame:
+    # For an inner explode Spark adds a filter on the array, which would convert every record three times.
+    rows = parsed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (page_position, record)")
+    rows = rows.withColumn("page_position", F.expr("page_position + 1"))
+    return rows if keep_empty else rows.where("page_position IS NOT NULL")

@@ -29,7 +29,7 @@ def stream_catalog_append_new_keys(
     """Append newly landed games to the raw table unless an earlier run had them; returns those from pages."""
     warehouse = warehouse or Warehouse.scratch(spark)
     table = raw_layer.open_raw_table(warehouse, "games", read_input(spark, data_dir, "raw_games"))
-    offered = records.landed_records(stream_input(spark, data_dir, "catalog_pages", files_per_batch), ["games"])
+    offered = records.landed_records(stream_input(spark, data_dir, "catalog_pages", files_per_batch), "games")
     stored = loads.stream_append_new_keys(
         offered.where("source_id IS NOT NULL").withColumn("ingested_at", F.col("run_at")),
         table,
