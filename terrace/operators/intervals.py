@@ -49,13 +49,13 @@ def join_covering_period(
     """
     last_day = F.lit(2**_DAY_BITS)
     spans = pin(
-        periods.dropna(subset=[key, start]).select(
+        periods.select(
             key,
             (F.unix_date(start) + _EPOCH_DAY).alias("_from"),
             F.least(F.unix_date(end) + _EPOCH_DAY, last_day).alias("_until"),
             F.struct((-F.unix_date(start)).alias("_recency"), *take, start).alias("_period"),
         )
-    )
+    ).where(F.isnotnull(key) & F.expr("_from < _until"))
     dated = pin(events.withColumn("_day", F.unix_date(at) + _EPOCH_DAY))
     days = dated.select(key, "_day").dropna().distinct()
 
@@ -75,7 +75,7 @@ def join_covering_period(
 def _match_in_blocks(days: DataFrame, spans: DataFrame, key: str) -> DataFrame:
     """For each day, the best period of each block that holds the day."""
     block = [key, "_level", "_block"]
-    distinct_spans = _best_period(spans.where("_from < _until"), [key, "_from", "_until"])
+    distinct_spans = _best_period(spans, [key, "_from", "_until"])
     best = _best_period(distinct_spans.selectExpr(key, "_period", _SPAN_BLOCKS), block)
     return days.selectExpr(key, "_day", _DAY_BLOCKS).join(best, block).select(key, "_day", "_period")
 

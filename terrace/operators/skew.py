@@ -17,6 +17,7 @@ class Lookup:
     The table is computed once and measured. Within the session's broadcast threshold it is broadcast,
     and the rows do not move. Beyond it the rows are salted, and each key's entry is copied only to the
     salts that its rows have: a hot key spreads over all partitions, and a rare key is not multiplied.
+    Finding those salts reads the rows' keys a second time, so pin rows that are costly to compute.
     """
 
     def __init__(self, table: DataFrame, keys: Names):

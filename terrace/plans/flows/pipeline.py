@@ -13,15 +13,12 @@ from terrace.plans.flows.matrix import PAIR, fill_grid, known_flows, widen
 from terrace.plans.flows.validation import FAULTS, rejected_rows, valid_rows, validate_trips
 from terrace.runtime import pin_measured, run_together
 from terrace.sources.files import csv_export, matrix_csv_export
+from terrace.sources.merging import MergingTable
 from terrace.sources.runs import Run
-from terrace.sources.versions import VersionedFolder
-from terrace.sources.warehouse import MergingTable, Warehouse, materialize
+from terrace.sources.warehouse import Warehouse, materialize
 
 log = logging.getLogger(__name__)
 
-_DAILY_KEY = ["trip_date", *PAIR]
-_DAILY_SCHEMA = "trip_date date, origin string, destination string, trips bigint, last_load int"
-
 
 def export_matrix(trips: DataFrame, zones: DataFrame, trips_path: str, matrix_path: str) -> DataFrame:
     """Replace the CSV exports of the raw trips and of the wide matrix; returns the matrix file's cells."""
@@ -62,18 +59,22 @@ def build_validated_matrix(trips: DataFrame, zones: DataFrame, warehouse: Wareho
     return matrix
 
 
-def update_daily_counts(trips: DataFrame, zones: DataFrame, path: str, cutoffs: Sequence[datetime] = ()) -> DataFrame:
-    """Add the trips received since the last load to stored counts per UTC day and pair, and return these.
+def daily_flows(warehouse: Warehouse) -> MergingTable:
+    """The stored trips per UTC day and pair, each with the last load that added to it."""
+    schema = "trip_date date, origin string, destination string, trips bigint, last_load int"
+    folder = warehouse.folder("report", "daily_flows", schema)
+    return MergingTable.of_totals(folder, ["trip_date", *PAIR], last_load=F.max)
+
+
+def update_daily_counts(
+    trips: DataFrame, zones: DataFrame, table: MergingTable, cutoffs: Sequence[datetime] = ()
+) -> DataFrame:
+    """Add the trips received since the last load to the :func:`daily_flows` table, and return it.
 
     Each cutoff ends a load, and the rest is one more. A load is published under the last instant of
     receipt that it covers, and the next begins after that, so no run counts a trip again. A late trip
     is added to its own day. Trips must land in the order of ``received_at`` from one run to the next.
     """
-
-    def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_DAILY_KEY).agg(F.expr("sum(trips) AS trips"), F.expr("max(last_load) AS last_load"))
-
-    table = MergingTable(VersionedFolder(trips.sparkSession, path, _DAILY_SCHEMA), combine)
     if (newest := trips.agg(F.unix_micros(F.max("received_at"))).first()[0]) is None:
         return table.read()
 

@@ -54,8 +54,8 @@ def od_daily_incremental(
     cutoffs: Sequence[datetime] = (INITIAL_LOAD_END,),
 ) -> DataFrame:
     """Merge newly received trips, late ones included, into the stored counts per day and pair."""
-    path = (warehouse or Warehouse.scratch(spark)).path("report", "daily_flows")
-    return pipeline.update_daily_counts(*_inputs(spark, data_dir), path, cutoffs)
+    table = pipeline.daily_flows(warehouse or Warehouse.scratch(spark))
+    return pipeline.update_daily_counts(*_inputs(spark, data_dir), table, cutoffs)
 
 
 def od_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:

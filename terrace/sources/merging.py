@@ -1,0 +1,65 @@
+"""Keyed tables that take many small loads."""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from terrace.functions.names import Names, listed
+from terrace.operators.loads import dedupe_first
+from terrace.sources.paths import StoragePath
+from terrace.sources.versions import VersionedFolder
+
+# A merging table is rewritten on a load while it is this small, or once it has this many parts.
+REWRITE_BYTES = 2**30
+MAX_PARTS = 32
+
+
+class MergingTable:
+    """A keyed table for frequent loads, which must not each cost a rewrite of a large table.
+
+    ``combine`` reduces rows to one per key, and must give the same result however they are grouped,
+    as a sum or "the newest row" does. A small table is combined with each load and rewritten. A large
+    one stores the load as a part, combines on reading, and is rewritten when the parts pile up.
+    """
+
+    def __init__(
+        self,
+        folder: VersionedFolder,
+        combine: Callable[[DataFrame], DataFrame],
+        rewrite_bytes: int = REWRITE_BYTES,
+        max_parts: int = MAX_PARTS,
+    ):
+        self.folder = folder
+        self._combine = combine
+        self._rewrite_bytes = rewrite_bytes
+        self._max_parts = max_parts
+
+    @classmethod
+    def of_first_rows(cls, folder: VersionedFolder, keys: Names, order_by: Names) -> "MergingTable":
+        """A table of the first row per key by ``order_by``, whichever load brought it."""
+        return cls(folder, partial(dedupe_first, keys=keys, order_by=order_by))
+
+    @classmethod
+    def of_totals(cls, folder: VersionedFolder, keys: Names, **others: Callable[[str], Column]) -> "MergingTable":
+        """A table whose columns add up per key, except for those given another aggregate function."""
+        totals = [others.get(name, F.sum)(name).alias(name) for name in folder.schema.names if name not in listed(keys)]
+        return cls(folder, lambda rows: rows.groupBy(*listed(keys)).agg(*totals))
+
+    def merge(self, rows: DataFrame, load: str) -> None:
+        """Take in a load, unless one of that name has been taken in before."""
+        parts = self.folder.current()
+        stored_bytes = sum(StoragePath(self.folder.spark, part.path).size() for part in parts)
+        if stored_bytes > self._rewrite_bytes and len(parts) < self._max_parts:
+            self.folder.append(self._combined(rows), load)
+        else:
+            self.folder.replace(self._combined(rows.unionByName(self.folder.read()) if parts else rows), load)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        rows = self.folder.read()
+        return self._combined(rows) if len(self.folder.current()) > 1 else rows
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).select(*self.folder.schema.names)

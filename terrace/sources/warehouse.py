@@ -7,7 +7,6 @@ empty catalog, or one that stopped between publishing and registering, carries o
 import re
 import threading
 import zlib
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +19,6 @@ from terrace.runtime import scratch_folder
 from terrace.sources.paths import StoragePath
 from terrace.sources.versions import Version, VersionedFolder
 
-# A merging table is rewritten on a load while it is this small, or once it has this many parts.
-REWRITE_BYTES = 2**30
-MAX_PARTS = 32
-
 
 class Warehouse:
     """A root folder with a subfolder and a namespace ``<name>_<layer>`` for each layer.
@@ -52,9 +47,13 @@ class Warehouse:
         """The folder of a dataset."""
         return f"{self.root}/{layer}/{name}"
 
+    def folder(self, layer: str, name: str, schema: StructType | str | None = None) -> VersionedFolder:
+        """A Parquet dataset that has no entry in the catalog."""
+        return VersionedFolder(self.spark, self.path(layer, name), schema)
+
     def holds(self, layer: str, name: str) -> bool:
         """Whether anything is published under that name."""
-        return bool(VersionedFolder(self.spark, self.path(layer, name)).history())
+        return bool(self.folder(layer, name).history())
 
     def namespace(self, layer: str) -> str:
         """The namespace of a layer, created if absent."""
@@ -113,44 +112,6 @@ class AppendTable(VersionedFolder):
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
 
-class MergingTable:
-    """A keyed table for frequent loads, which must not each cost a rewrite of a large table.
-
-    ``combine`` reduces rows to one per key, and must give the same result however they are grouped,
-    as a sum or "the newest row" does. A small table is combined with each load and rewritten. A large
-    one stores the load as a part, combines on reading, and is rewritten when the parts pile up.
-    """
-
-    def __init__(
-        self,
-        folder: VersionedFolder,
-        combine: Callable[[DataFrame], DataFrame],
-        rewrite_bytes: int = REWRITE_BYTES,
-        max_parts: int = MAX_PARTS,
-    ):
-        self.folder = folder
-        self._combine = combine
-        self._rewrite_bytes = rewrite_bytes
-        self._max_parts = max_parts
-
-    def merge(self, rows: DataFrame, load: str) -> None:
-        """Take in a load, unless one of that name has been taken in before."""
-        parts = self.folder.current()
-        stored_bytes = sum(StoragePath(self.folder.spark, part.path).size() for part in parts)
-        if stored_bytes > self._rewrite_bytes and len(parts) < self._max_parts:
-            self.folder.append(self._combined(rows), load)
-        else:
-            self.folder.replace(self._combined(rows.unionByName(self.folder.read()) if parts else rows), load)
-
-    def read(self) -> DataFrame:
-        """One row per key."""
-        rows = self.folder.read()
-        return self._combined(rows) if len(self.folder.current()) > 1 else rows
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows).select(*self.folder.schema.names)
-
-
 def layer_table(warehouse: Warehouse, layer: str, name: str, schema: StructType | str) -> SnapshotTable:
     """Open a table, creating it and its namespace if absent. Opening it again changes nothing."""
     return SnapshotTable(warehouse, layer, name, schema)

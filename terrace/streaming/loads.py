@@ -5,17 +5,15 @@ polling. A batch is published under its number, so one that is replayed after a
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.names import Names, listed
-from terrace.operators.loads import dedupe_first
+from terrace.functions.names import Names
 from terrace.runtime import pin
 from terrace.sources.loading import store_new_keys
+from terrace.sources.merging import MergingTable
 from terrace.sources.versions import VersionedFolder
-from terrace.sources.warehouse import MergingTable
 
 # The record of delivered rows gains a part per batch, and is rewritten as one beyond this many.
 MAX_SEEN_PARTS = 256
@@ -55,19 +53,10 @@ def stream_append_new_keys(
     return target.read()
 
 
-def stream_upsert(
-    stream: DataFrame, target: VersionedFolder, keys: Names, order_by: Names, checkpoint: str, every: str | None = None
-) -> DataFrame:
-    """Keep the first row per key by ``order_by``, whenever it arrives, and return the table."""
-    table = MergingTable(target, partial(dedupe_first, keys=keys, order_by=order_by))
-    run_batches(stream, checkpoint, table.merge, every)
-    return table.read()
-
-
-def summing_table(target: VersionedFolder, keys: Names) -> MergingTable:
-    """A table whose other columns add up per key across loads."""
-    totals = [F.sum(name).alias(name) for name in target.schema.names if name not in listed(keys)]
-    return MergingTable(target, lambda rows: rows.groupBy(*listed(keys)).agg(*totals))
+def stream_upsert(stream: DataFrame, target: MergingTable, checkpoint: str, every: str | None = None) -> DataFrame:
+    """Merge each batch into a keyed table by the table's own rule, and return the table."""
+    run_batches(stream, checkpoint, target.merge, every)
+    return target.read()
 
 
 def first_deliveries(batch: DataFrame, seen: VersionedFolder, key: str, load: str) -> DataFrame:

@@ -10,12 +10,11 @@ from terrace.operators.columns import select_available
 from terrace.operators.matrices import flow_counts
 from terrace.plans.catalog import raw_layer, records
 from terrace.plans.flows.matrix import PAIR, fill_grid, hourly_movements, known_trips
-from terrace.plans.listings.cleaning import NEWEST_FIRST, flatten_listings
+from terrace.plans.listings.cleaning import flatten_listings
 from terrace.plans.listings.settings import FIELDS
 from terrace.sources.inputs import read_input, stream_input
-from terrace.sources.versions import VersionedFolder
 from terrace.sources.warehouse import Warehouse
-from terrace.streaming import loads
+from terrace.streaming import loads, tables
 
 
 def stream_catalog_append_new_keys(
@@ -55,9 +54,7 @@ def stream_games_upsert(
     warehouse = warehouse or Warehouse.scratch(spark)
     pages = stream_input(spark, data_dir, "catalog_pages", files_per_batch)
     games = records.to_typed(records.landed_games(pages, records.GAME_FIELDS))
-    table = VersionedFolder(spark, warehouse.path("clean", "latest_games"), games.schema)
-    checkpoint = warehouse.path("streams", "latest_games")
-    stored = loads.stream_upsert(games, table, "source_id", records.NEWEST_RUN_FIRST, checkpoint, every)
+    stored = loads.stream_upsert(games, tables.latest_games(warehouse), warehouse.path("streams", "games"), every)
     return stored.selectExpr("source_id", *records.GAME_FIELDS, "run_at AS updated_at")
 
 
@@ -73,10 +70,8 @@ def stream_listings_replace(
     warehouse = warehouse or Warehouse.scratch(spark)
     flat = flatten_listings(stream_input(spark, data_dir, "listing_records", files_per_batch))
     listings = select_available(flat.where("id IS NOT NULL"), ["run_at", "record_no", *FIELDS])
-    table = VersionedFolder(spark, warehouse.path("report", "latest_listings"), listings.schema)
-    checkpoint = warehouse.path("streams", "latest_listings")
-    stored = loads.stream_upsert(listings, table, "id", NEWEST_FIRST, checkpoint, every)
-    return stored.selectExpr("id", "* EXCEPT (id)")
+    checkpoint = warehouse.path("streams", "listings")
+    return loads.stream_upsert(listings, tables.latest_listings(warehouse), checkpoint, every)
 
 
 def stream_od_matrix(
@@ -91,9 +86,7 @@ def stream_od_matrix(
     warehouse = warehouse or Warehouse.scratch(spark)
     zones = read_input(spark, data_dir, "zones")
     scans = known_trips(stream_input(spark, data_dir, "trips", files_per_batch), zones).select("scan_id", *PAIR)
-    seen = VersionedFolder(spark, warehouse.path("clean", "counted_scans"), scans.schema)
-    cells = "origin string, destination string, trips bigint"
-    matrix = loads.summing_table(VersionedFolder(spark, warehouse.path("report", "running_matrix"), cells), PAIR)
+    seen, matrix = warehouse.folder("clean", "counted_scans", scans.schema), tables.running_matrix(warehouse)
 
     def store(batch: DataFrame, load: str) -> None:
         matrix.merge(flow_counts(loads.first_deliveries(batch, seen, "scan_id", load)), load)
@@ -113,8 +106,5 @@ def stream_zone_hourly_trips(
     """Keep departures and arrivals per zone and hour of travel, correcting hours that get late scans."""
     warehouse = warehouse or Warehouse.scratch(spark)
     trips = known_trips(stream_input(spark, data_dir, "trips", files_per_batch), read_input(spark, data_dir, "zones"))
-    movements = hourly_movements(trips)
-    folder = VersionedFolder(spark, warehouse.path("report", "zone_hours"), movements.schema)
-    table = loads.summing_table(folder, ["zone_code", "hour_start"])
-    loads.run_batches(movements, warehouse.path("streams", "zone_hours"), table.merge, every)
-    return table.read()
+    checkpoint = warehouse.path("streams", "zone_hours")
+    return loads.stream_upsert(hourly_movements(trips), tables.zone_hours(warehouse), checkpoint, every)

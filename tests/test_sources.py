@@ -15,10 +15,11 @@ from terrace.sources import files
 from terrace.sources.crawls import read_with_fallback
 from terrace.sources.inputs import SCHEMAS
 from terrace.sources.loading import store_replacing
+from terrace.sources.merging import MergingTable
 from terrace.sources.pages import read_paged_json
 from terrace.sources.runs import Run, list_runs, pending_rows
 from terrace.sources.versions import VersionedFolder
-from terrace.sources.warehouse import AppendTable, MergingTable, Warehouse, layer_table, materialize
+from terrace.sources.warehouse import AppendTable, Warehouse, layer_table, materialize
 from tests.building import column, frame, march, page_body, stopped_at
 from tests.comparison import assert_same, bag, rows
 
