@@ -22,8 +22,8 @@ def quoted(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A string as a literal of Spark SQL."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string as a literal of Spark SQL, safe also from the substitution of ``${variables}``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def normalized_name(name: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from terrace.errors import DataQualityError
 from terrace.functions.dates import MICROS_PER_HOUR, elapsed_micros
 from terrace.functions.names import Names, listed, quoted
-from terrace.operators.columns import union_all, union_labelled
+from terrace.operators.columns import union_all
 from terrace.operators.ranking import global_row_number, top_k_per_group
 from terrace.operators.skew import Lookup
 
@@ -33,22 +33,20 @@ def append_new_keys(
     """
     keys = listed(key)
     rows = batch.withColumn("_run", F.col(run) if run else F.lit(0))
-    stored = target.select(*keys, (F.col(run) if run in target.columns else F.lit(None)).alias("_run"))
-    offered = Lookup(rows.groupBy(*keys).agg(F.expr("min(_run) AS _run")), keys)
+    offered = Lookup(rows.groupBy(*keys).agg(F.expr("min(_run) AS _first_run")), keys)
+    open_run = run if run in target.columns else "NULL"
+    stored = target.selectExpr(*keys, f"{open_run} AS _open_run", f"{open_run} IS NULL AS _closed")
     if offered.is_small:
         # A small batch onto a large table then shuffles only the stored keys that it has too.
         stored = offered.join(stored, "left_semi", spread_by=keys)
-    first_runs = (
-        union_labelled({"batch": offered.table, "stored": stored}, "_side")
-        .groupBy(*keys)
-        .agg(
-            F.expr("coalesce(min(_run) FILTER (WHERE _side = 'stored'), min(_run)) AS _run"),
-            F.expr("bool_or(_side = 'batch') AND bool_and(_run IS NOT NULL) AS _open"),
-        )
-        .where("_open")
-        .drop("_open")
+
+    sightings = union_all(offered.table, stored).groupBy(*keys)
+    owners = (
+        sightings.agg(*[F.max(name).alias(name) for name in ("_first_run", "_open_run", "_closed")])
+        .where("_first_run IS NOT NULL AND _closed IS NOT TRUE")
+        .selectExpr(*keys, "coalesce(_open_run, _first_run) AS _run")
     )
-    new = Lookup(first_runs, [*keys, "_run"]).join(rows, "left_semi", spread_by=spread_by or batch.columns)
+    new = Lookup(owners, [*keys, "_run"]).join(rows, "left_semi", spread_by=spread_by or batch.columns)
     return new.select(*batch.columns)
 
 

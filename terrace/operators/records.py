@@ -90,17 +90,17 @@ def flatten_json(df: DataFrame, col: str, skip: Collection[str] = (), as_text: b
     as two spellings of one attribute, share its column. A name that ``df`` uses gains an underscore,
     and the names in ``skip`` are left out. With ``as_text``, every column is text.
     """
-    columns = {name.lower(): quoted(name) for name in df.columns if name != col}
+    columns = {name: quoted(name) for name in df.columns if name != col}
     for name, paths, kinds in _found_fields(df, col):
         if name in skip:
             continue
         fitting = [data_type for allowed, data_type in _INFERRED_TYPES if kinds and kinds <= allowed]
         data_type = fitting[0] if fitting and not as_text else "string"
         values = ", ".join(documents.leaf_sql("_document", keys, data_type) for keys in paths)
-        while name in columns:
+        while name in map(str.lower, columns):
             name += "_"
-        columns[name] = f"coalesce({values}) AS {quoted(name)}"
-    return with_costly_column(df, "_document", F.try_parse_json(col)).selectExpr(*columns.values())
+        columns[name] = f"coalesce({values}) AS value"
+    return with_costly_column(df, "_document", F.try_parse_json(col)).selectExpr(*columns.values()).toDF(*columns)
 
 
 def _found_fields(df: DataFrame, col: str) -> Iterator[tuple[str, Sequence[Sequence[str]], set[str]]]:

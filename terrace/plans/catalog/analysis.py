@@ -65,8 +65,7 @@ def genre_ratings(raw_games: DataFrame, genres: DataFrame) -> DataFrame:
 def best_per_platform(raw_games: DataFrame, top: int = 15) -> DataFrame:
     """The best top games of each platform that any of their records names, with their ``place``."""
     stored = pin(stored_records(raw_games, (*RATING_FIELDS, "platforms")))
-    links = game_platforms(stored).withColumnRenamed("game_id", "source_id")
-    candidates = top_games(first_per_id(stored)).join(links, "source_id")
+    candidates = _on_each_platform(top_games(first_per_id(stored)), stored)
     best = top_k_per_group(candidates, "platform_id", ["rating desc", "source_id"], top)
     return best.selectExpr("platform_id", "int(place) AS place", "source_id", *RATING_FIELDS)
 
@@ -74,8 +73,8 @@ def best_per_platform(raw_games: DataFrame, top: int = 15) -> DataFrame:
 def release_year_shares(raw_games: DataFrame) -> DataFrame:
     """Per release year and platform, its games and their percentage of that year's game-platform pairs."""
     stored = pin(stored_records(raw_games, ("released", "platforms")))
-    years = records.to_typed(first_per_id(stored)).selectExpr("source_id AS game_id", "year(released) AS year")
-    shares = share_within(years.join(game_platforms(stored), "game_id"), "year", "platform_id", "releases")
+    years = records.to_typed(first_per_id(stored)).selectExpr("source_id", "year(released) AS year")
+    shares = share_within(_on_each_platform(years, stored), "year", "platform_id", "releases")
     return shares.selectExpr("period AS release_year", "value AS platform_id", "count AS games", "percentage")
 
 
@@ -118,3 +117,8 @@ def missed_updates(raw_games: DataFrame, pages: DataFrame) -> DataFrame:
     changed = latest.selectExpr("source_id", "run_at", f"{values} AS new").join(old, "source_id").where("old != new")
     versions = [f"{side}.{field} AS {side}_{field}" for field in RATING_FIELDS for side in ("old", "new")]
     return changed.selectExpr("source_id", "run_at", *versions)
+
+
+def _on_each_platform(games: DataFrame, stored: DataFrame) -> DataFrame:
+    # Spark's size estimate does not see that an explode multiplies rows, so it must not decide on a broadcast.
+    return games.join(game_platforms(stored).withColumnRenamed("game_id", "source_id").hint("merge"), "source_id")

@@ -162,7 +162,7 @@ def test_sketches_beyond_their_exact_range(spark):
     once = local(distinct_cards(trips(1), zones), "destination").cards.B
     repeated = local(distinct_cards(trips(7).union(trips(3)), zones), "destination").cards.B
     assert once == repeated == pytest.approx(count, rel=0.05)
-    quantiles = travel_time_quantiles(trips(7), zones).first()
+    quantiles = travel_time_quantiles(trips(7).repartition(64), zones).first()
     assert quantiles[-2:] == pytest.approx((0.5 * count, 0.9 * count), abs=0.01 * count)
 
 

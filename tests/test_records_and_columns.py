@@ -24,6 +24,29 @@ def test_only_one_whole_object_is_readable(spark):
     assert parsed(spark, good + bad, "id bigint", readable="readable") == expected
 
 
+def test_every_cut_and_single_slip_agrees_with_python(spark):
+    def integer(holder, key):
+        value = holder.get(key) if isinstance(holder, dict) else None
+        return value if type(value) is int else None
+
+    def expected(text):
+        try:
+            record = json.loads(text)
+        except ValueError:
+            record = None
+        if not isinstance(record, dict):
+            return False, None, None
+        links = record.get("links")
+        return True, integer(record, "id"), [integer(link, "to") for link in links] if links is not None else None
+
+    whole = '{"skip": ["a\\n", {"b": null}], "links": [{"to": 10, "x": true}, {"to": "2"}, 3], "id": -15}'
+    slips = ["", *'{}[],:"\\ 0.e']
+    texts = [whole[:at] + slip + whole[at + gap :] for at in range(len(whole)) for slip in slips for gap in (0, 1, 999)]
+    schema = "id bigint, links array<struct<to: bigint>>"
+    result = records.parse_json_records(column(spark, "j string", texts), "j", schema, readable="readable")
+    assert result.select("readable", "id", "links.to").collect() == list(map(expected, texts))
+
+
 def test_a_value_of_the_wrong_type_spoils_only_its_field(spark):
     text = json.dumps({"rating": "4.5", "votes": {"n": 1}, "tags": [1, "2", None, {"a": 3}, 4], "flag": 1, "id": 7})
     schema = "rating double, votes bigint, tags array<bigint>, flag boolean, id bigint"
@@ -52,7 +75,7 @@ def test_bridge_skips_repeats_and_nulls(spark):
 def test_inferred_flattening_agrees_with_pandas(spark):
     documents = [
         {"id": "a", "Deep One": {"b": {"c": {"d": {"e": 1}}}}, "tags": ["x", "y"], "it's `odd`": True},
-        {"id": "b", "Deep One": "flat", "size": 1},
+        {"id": "b", "Deep One": "flat", "size": 1, "${env:HOME}": 1},
         {"size": 2.5, "tags": [], "never": None, 'say "why?"': {"": {"x": 1}}},
     ]
     flat = records.flatten_json(column(spark, "j string", map(json.dumps, documents)), "j")
