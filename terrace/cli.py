@@ -35,7 +35,8 @@ def _limit(text: str) -> int | None:
 
 # How each keyword argument of an entry point is given on the command line.
 _OPTIONS = {
-    "warehouse": {"metavar": "FOLDER", "help": "root of the stored tables; without it, a new scratch folder"},
+    "warehouse": {"metavar": "FOLDER", "help": "root of the stored tables; without it, jobs use a scratch one"},
+    "table": {"help": "name of the warehouse's serving table to show"},
     "settings": {"type": ListingsSettings.from_toml, "metavar": "FILE", "help": "TOML file of listings settings"},
     "from_snapshot": {"metavar": "PATH", "help": "take the records from a JSON snapshot or array file"},
     "loaded_at": {"type": _instant, "metavar": "TIME", "help": "load time to record, instead of now"},

@@ -1,4 +1,4 @@
-"""Views of the catalog for dashboards and analysts. Each parses the raw games only once."""
+"""Views of the catalog for dashboards and analysts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from terrace.operators.measures import share_within, table_counts, value_range
 from terrace.operators.ranking import global_rank, rank_by_count, top_k, top_k_per_group
 from terrace.operators.skew import Lookup
 from terrace.plans.catalog import records
-from terrace.plans.catalog.records import RATING_FIELDS, first_per_id, game_platforms, stored_records
+from terrace.plans.catalog.records import RATING_FIELDS, first_per_id, stored_records
 from terrace.plans.catalog.reports import game_counts, is_top_game, top_games
 from terrace.runtime import pin
 
@@ -20,10 +20,9 @@ from terrace.runtime import pin
 METRICS = ["games", "genres", "platforms", "min_rating", "max_rating", "threshold", "games_shown"]
 
 
-def dashboard(raw_games: DataFrame, genres: DataFrame, platforms: DataFrame, top: int = 15) -> DataFrame:
+def dashboard(games: DataFrame, bridge: DataFrame, genres: DataFrame, platforms: DataFrame, top: int = 15) -> DataFrame:
     """``panel``, ``place``, ``label`` and ``value`` of the headline figures and the most popular platforms."""
-    stored = pin(stored_records(raw_games, (*RATING_FIELDS, "platforms")))
-    ratings = pin(top_games(first_per_id(stored)).select("rating"))
+    ratings = pin(top_games(games).select("rating"))
     counts = table_counts(
         {
             "games": ratings,
@@ -36,7 +35,7 @@ def dashboard(raw_games: DataFrame, genres: DataFrame, platforms: DataFrame, top
         "low AS min_rating", "high AS max_rating", f"greatest(low, {SCORE_FLOOR}D) AS threshold"
     )
     metrics = levels.unpivot([], None, "label", "value").union(counts)
-    popular = top_k(game_counts(platforms, game_platforms(stored)), "game_count", top, "source_id")
+    popular = top_k(game_counts(platforms, bridge), "game_count", top, "source_id")
     panels = {
         "metrics": metrics.withColumn("place", F.array_position(F.lit(METRICS), F.col("label"))),
         "platforms": popular.selectExpr("place", "name AS label", "game_count AS value"),
@@ -62,30 +61,28 @@ def genre_ratings(raw_games: DataFrame, genres: DataFrame) -> DataFrame:
     return global_rank(listed.fillna(0, ["games", "top_games", "votes"]), "games desc", "popularity_rank")
 
 
-def best_per_platform(raw_games: DataFrame, top: int = 15) -> DataFrame:
-    """The best top games of each platform that any of their records names, with their ``place``."""
-    stored = pin(stored_records(raw_games, (*RATING_FIELDS, "platforms")))
-    candidates = _on_each_platform(top_games(first_per_id(stored)), stored)
+def best_per_platform(games: DataFrame, bridge: DataFrame, top: int = 15) -> DataFrame:
+    """The best top games of each platform, with their ``place``."""
+    candidates = _on_each_platform(top_games(games), bridge)
     best = top_k_per_group(candidates, "platform_id", ["rating desc", "source_id"], top)
     return best.selectExpr("platform_id", "int(place) AS place", "source_id", *RATING_FIELDS)
 
 
-def release_year_shares(raw_games: DataFrame) -> DataFrame:
+def release_year_shares(games: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per release year and platform, its games and their percentage of that year's game-platform pairs."""
-    stored = pin(stored_records(raw_games, ("released", "platforms")))
-    years = records.to_typed(first_per_id(stored)).selectExpr("source_id", "year(released) AS year")
-    shares = share_within(_on_each_platform(years, stored), "year", "platform_id", "releases")
+    years = games.selectExpr("source_id", "year(released) AS year")
+    shares = share_within(_on_each_platform(years, bridge), "year", "platform_id", "releases")
     return shares.selectExpr("period AS release_year", "value AS platform_id", "count AS games", "percentage")
 
 
-def platform_overlap(raw_games: DataFrame, platforms: DataFrame) -> DataFrame:
+def platform_overlap(bridge: DataFrame, platforms: DataFrame) -> DataFrame:
     """For each ordered pair of different platforms, the first one's games and how many are on both.
 
     Games with the same set of platforms are counted together first, so cells are credited once per
     distinct set and not once per game. A set is no larger than the platform list.
     """
     listed = Lookup(platforms.selectExpr("source_id AS platform_id"), "platform_id")
-    links = listed.join(game_platforms(stored_records(raw_games, ["platforms"])), "left_semi", spread_by="game_id")
+    links = listed.join(bridge, "left_semi", spread_by="game_id")
     sets = links.groupBy("game_id").agg(F.expr("sort_array(collect_set(platform_id)) AS members"))
     shared = pin(
         sets.groupBy("members")
@@ -102,9 +99,9 @@ def platform_overlap(raw_games: DataFrame, platforms: DataFrame) -> DataFrame:
     return cells.withColumn("percentage", percentage(F.col("shared_games"), F.col("games")))
 
 
-def unlisted_platforms(raw_games: DataFrame, platforms: DataFrame) -> DataFrame:
+def unlisted_platforms(bridge: DataFrame, platforms: DataFrame) -> DataFrame:
     """The platform ids that games name but the platform list lacks, with their games and rank among all ids."""
-    ranked = rank_by_count(game_platforms(stored_records(raw_games, ["platforms"])), "platform_id", "game_id")
+    ranked = rank_by_count(bridge, "platform_id", "game_id")
     unlisted = ranked.join(platforms.selectExpr("source_id AS platform_id"), "platform_id", "left_anti")
     return unlisted.selectExpr("platform_id", "count AS games", "rank AS popularity_rank")
 
@@ -119,6 +116,6 @@ def missed_updates(raw_games: DataFrame, pages: DataFrame) -> DataFrame:
     return changed.selectExpr("source_id", "run_at", *versions)
 
 
-def _on_each_platform(games: DataFrame, stored: DataFrame) -> DataFrame:
+def _on_each_platform(games: DataFrame, bridge: DataFrame) -> DataFrame:
     # Spark's size estimate does not see that an explode multiplies rows, so it must not decide on a broadcast.
-    return games.join(game_platforms(stored).withColumnRenamed("game_id", "source_id").hint("merge"), "source_id")
+    return games.join(bridge.withColumnRenamed("game_id", "source_id").hint("merge"), "source_id")

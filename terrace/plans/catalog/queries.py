@@ -1,6 +1,9 @@
-"""Entry points of the catalog workload. Jobs store their tables in ``warehouse``, or in a scratch one."""
+"""Entry points of the catalog workload.
+
+Jobs store their tables in ``warehouse``, or in a scratch one. Jobs and reports read the layer below
+them from ``warehouse`` if it is stored there, and else derive it from the landed tables.
+"""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from terrace.operators.measures import histogram
 from terrace.operators.ranking import global_row_number, ordered_slice
 from terrace.plans.catalog import analysis, pipeline, quality, raw_layer, records, reports, typed_layer
 from terrace.plans.catalog.records import GAME_FIELDS, KINDS, LOOKUP_FIELDS, LOOKUP_KINDS, RATING_FIELDS
+from terrace.plans.catalog.tables import CatalogTables
 from terrace.runtime import for_each, pin
 from terrace.sources.inputs import read_input
 from terrace.sources.pages import first_records
@@ -24,8 +28,9 @@ def catalog_end_to_end(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Run the raw, typed and report layers in order; returns the score and place of each row of the reports."""
+    tables = CatalogTables(spark, data_dir)
     warehouse = warehouse or Warehouse.scratch(spark)
-    built = pipeline.catalog_pipeline(_pages(spark, data_dir), warehouse, loaded_at, _raw_tables(spark, data_dir))
+    built = pipeline.catalog_pipeline(tables.pages(), warehouse, loaded_at, tables.landed_raw())
     standings = {
         "top_rated_games": ("rating", "rating_rank"),
         "platform_game_counts": ("game_count", "popularity_rank"),
@@ -43,27 +48,26 @@ def catalog_end_to_end(
 
 def catalog_bronze_ingest(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Append landed records with new ids to the three raw tables; returns all their rows."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    tables = pipeline.ingest_all(_pages(spark, data_dir), warehouse, _raw_tables(spark, data_dir))
-    return union_labelled(tables, "endpoint").drop(*records.LANDING_ORDER)
+    tables = CatalogTables(spark, data_dir)
+    stored = pipeline.ingest_all(tables.pages(), warehouse or Warehouse.scratch(spark), tables.landed_raw())
+    return union_labelled(stored, "endpoint").drop(*records.LANDING_ORDER)
 
 
 def catalog_silver_games(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Upsert the first raw record of each game into the typed games table."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    parsed = typed_layer.parse_raw_table(_raw(spark, data_dir, "games", warehouse), "games")
-    return typed_layer.load_typed(parsed, "games", warehouse, loaded_at)
+    parsed = typed_layer.parse_raw_table(CatalogTables(spark, data_dir, warehouse).raw("games"), "games")
+    return typed_layer.load_typed(parsed, "games", warehouse or Warehouse.scratch(spark), loaded_at)
 
 
 def catalog_silver_lookups(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert the first raw record of each genre and platform into their typed tables."""
+    tables = CatalogTables(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def load(kind: str) -> DataFrame:
-        parsed = typed_layer.parse_raw_table(_raw(spark, data_dir, kind, warehouse), kind)
-        return typed_layer.load_typed(parsed, kind, warehouse)
+        return typed_layer.load_typed(typed_layer.parse_raw_table(tables.raw(kind), kind), kind, warehouse)
 
     return union_labelled(for_each(spark, LOOKUP_KINDS, load), "kind")
 
@@ -72,16 +76,17 @@ def catalog_game_platform_bridge(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the table of game and platform pairs from the arrays in the raw games."""
-    parsed = records.stored_records(_raw(spark, data_dir, "games", warehouse), ["platforms"])
+    parsed = records.stored_records(CatalogTables(spark, data_dir, warehouse).raw("games"), ["platforms"])
     return typed_layer.rebuild_bridge(parsed, warehouse or Warehouse.scratch(spark))
 
 
 def catalog_parquet_export(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the three raw tables as typed, deduplicated Parquet datasets; returns their rows."""
+    tables = CatalogTables(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def export(kind: str) -> DataFrame:
-        return typed_layer.export_typed(_raw(spark, data_dir, kind, warehouse), kind, warehouse.path("export", kind))
+        return typed_layer.export_typed(tables.raw(kind), kind, warehouse.path("export", kind))
 
     exported = union_labelled(for_each(spark, KINDS, export), "dataset")
     return exported.select("dataset", "source_id", "name", "slug", "rating", "ratings_count", "released")
@@ -89,16 +94,17 @@ def catalog_parquet_export(spark: SparkSession, data_dir: str, *, warehouse: War
 
 def catalog_top_rated_games(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Rewrite the report of all reliably rated games, ranked by rating."""
-    ranked = reports.top_rated(_entries(spark, data_dir, "games", GAME_FIELDS, warehouse))
+    ranked = reports.top_rated(CatalogTables(spark, data_dir, warehouse).typed("games", GAME_FIELDS))
     return materialize(ranked, warehouse or Warehouse.scratch(spark), "report", "top_rated_games", key="source_id")
 
 
 def catalog_lookup_summaries(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Rewrite the reports of complete genres and platforms, numbered by name."""
+    tables = CatalogTables(spark, data_dir, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def rewrite(kind: str) -> DataFrame:
-        summary = reports.dimension_summary(_entries(spark, data_dir, kind, LOOKUP_FIELDS, warehouse))
+        summary = reports.dimension_summary(tables.typed(kind, LOOKUP_FIELDS))
         return materialize(summary, warehouse, "report", reports.SUMMARY_REPORTS[kind])
 
     return union_labelled(for_each(spark, LOOKUP_KINDS, rewrite), "kind")
@@ -108,109 +114,106 @@ def catalog_platform_game_counts(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rewrite the report of games per platform, ranked by popularity."""
-    bridge = records.game_platforms(records.stored_records(_raw(spark, data_dir, "games", warehouse), ["platforms"]))
-    ranked = reports.dimension_popularity(_entries(spark, data_dir, "platforms", LOOKUP_FIELDS, warehouse), bridge)
+    tables = CatalogTables(spark, data_dir, warehouse)
+    ranked = reports.dimension_popularity(tables.typed("platforms", LOOKUP_FIELDS), tables.bridge())
     return materialize(ranked, warehouse or Warehouse.scratch(spark), "report", "platform_game_counts")
 
 
-def catalog_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_quality_tests(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Test the key and not-null rules on the raw records and on the top-rated report."""
-    return quality.catalog_test_results({kind: _raw(spark, data_dir, kind) for kind in KINDS})
+    tables = CatalogTables(spark, data_dir, warehouse)
+    return quality.catalog_test_results({kind: tables.raw(kind) for kind in KINDS})
 
 
 def catalog_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and endpoint, the records that a load receives, rejects, skips, inserts and sees twice."""
-    return raw_layer.audit_loads(_pages(spark, data_dir), _raw_tables(spark, data_dir))
+    stored = {kind: read_input(spark, data_dir, f"raw_{kind}") for kind in KINDS}
+    return raw_layer.audit_loads(CatalogTables(spark, data_dir).pages(), stored)
 
 
 def catalog_capped_read(spark: SparkSession, data_dir: str, *, max_records: int | None = MAX_RECORDS) -> DataFrame:
     """The landed games of each run in page order, up to a limit that can be off."""
-    pages = _pages(spark, data_dir).where("endpoint = 'games'")
+    pages = CatalogTables(spark, data_dir).pages().where("endpoint = 'games'")
     kept = records.parse_fields(first_records(pages, "results", "page_id", max_records, per="run_at"), ["name"])
     return kept.select("run_at", "seq", "page_id", "page_position", "source_id", "name")
 
 
-def catalog_missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_missed_updates(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored games that have changed upstream, which the append-only load never picks up."""
-    return analysis.missed_updates(_raw(spark, data_dir, "games"), _pages(spark, data_dir))
+    tables = CatalogTables(spark, data_dir, warehouse)
+    return analysis.missed_updates(tables.raw("games"), tables.pages())
 
 
-def catalog_unlisted_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_unlisted_platforms(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Platform ids that games name but the platform list lacks, so that the popularity report misses them."""
-    return analysis.unlisted_platforms(_raw(spark, data_dir, "games"), _entries(spark, data_dir, "platforms", ()))
+    tables = CatalogTables(spark, data_dir, warehouse)
+    return analysis.unlisted_platforms(tables.bridge(), tables.typed("platforms", ()))
 
 
-def catalog_dashboard(spark: SparkSession, data_dir: str, *, top: int = 15) -> DataFrame:
+def catalog_dashboard(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, top: int = 15
+) -> DataFrame:
     """The dashboard's headline counts, rating range, default threshold and most popular platforms."""
-    genres, platforms = (_entries(spark, data_dir, kind, LOOKUP_FIELDS) for kind in LOOKUP_KINDS)
-    return analysis.dashboard(_raw(spark, data_dir, "games"), genres, platforms, top)
+    tables = CatalogTables(spark, data_dir, warehouse)
+    genres, platforms = (tables.typed(kind, LOOKUP_FIELDS) for kind in LOOKUP_KINDS)
+    return analysis.dashboard(*tables.games_and_bridge(RATING_FIELDS), genres, platforms, top)
 
 
 def games_upsert_changes(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert each landed run into a typed games table, keeping the ids of known games and numbering new ones on."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return typed_layer.apply_game_changes(_pages(spark, data_dir), _raw(spark, data_dir, "games"), warehouse)
+    tables = CatalogTables(spark, data_dir)
+    return typed_layer.apply_game_changes(tables.pages(), tables.raw("games"), warehouse or Warehouse.scratch(spark))
 
 
-def games_above_rating_threshold(spark: SparkSession, data_dir: str, *, threshold: float | None = None) -> DataFrame:
+def games_above_rating_threshold(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, threshold: float | None = None
+) -> DataFrame:
     """The top-rated games that reach a rating, by default the dashboard's, with their ranks among all."""
-    return filter_at_least(reports.top_rated(_entries(spark, data_dir, "games", RATING_FIELDS)), "rating", threshold)
+    games = CatalogTables(spark, data_dir, warehouse).typed("games", RATING_FIELDS)
+    return filter_at_least(reports.top_rated(games), "rating", threshold)
 
 
-def games_rating_histogram(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
+def games_rating_histogram(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, bins: int = 20
+) -> DataFrame:
     """The ratings of the top-rated games in equal bins."""
-    ratings = pin(reports.top_games(_entries(spark, data_dir, "games", RATING_FIELDS)).select("rating"))
-    return histogram(ratings, "rating", bins).withColumnRenamed("count", "games")
+    games = reports.top_games(CatalogTables(spark, data_dir, warehouse).typed("games", RATING_FIELDS))
+    return histogram(pin(games.select("rating")), "rating", bins).withColumnRenamed("count", "games")
 
 
-def games_alphabetical_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def games_alphabetical_index(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """All named games, numbered from 1 in the code point order of their names."""
-    named = filter_complete(_entries(spark, data_dir, "games", ["name"]), "name")
+    named = filter_complete(CatalogTables(spark, data_dir, warehouse).typed("games", ["name"]), "name")
     return global_row_number(named, ["name", "source_id"], "name_rank")
 
 
-def games_ranked_page(spark: SparkSession, data_dir: str, *, offset: int = 20, limit: int = 10) -> DataFrame:
+def games_ranked_page(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, offset: int = 20, limit: int = 10
+) -> DataFrame:
     """One page of the top-rated games, best first, for a table viewer."""
-    games = reports.top_games(_entries(spark, data_dir, "games", RATING_FIELDS))
+    games = reports.top_games(CatalogTables(spark, data_dir, warehouse).typed("games", RATING_FIELDS))
     return ordered_slice(games, ["rating desc", "source_id"], limit, offset).select("place", *games.columns)
 
 
-def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_rating_summary(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Per genre, its games, their votes and the mean rating of those that are reliably rated."""
-    return analysis.genre_ratings(_raw(spark, data_dir, "games"), _entries(spark, data_dir, "genres", ["name"]))
+    tables = CatalogTables(spark, data_dir, warehouse)
+    return analysis.genre_ratings(tables.raw("games"), tables.typed("genres", ["name"]))
 
 
-def platform_top_games(spark: SparkSession, data_dir: str, *, top: int = 15) -> DataFrame:
+def platform_top_games(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, top: int = 15
+) -> DataFrame:
     """The best reliably rated games on each platform."""
-    return analysis.best_per_platform(_raw(spark, data_dir, "games"), top)
+    return analysis.best_per_platform(*CatalogTables(spark, data_dir, warehouse).games_and_bridge(RATING_FIELDS), top)
 
 
-def platform_release_year_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_release_year_share(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Each platform's share of the releases of each year."""
-    return analysis.release_year_shares(_raw(spark, data_dir, "games"))
+    return analysis.release_year_shares(*CatalogTables(spark, data_dir, warehouse).games_and_bridge(["released"]))
 
 
-def platform_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_overlap_matrix(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """For every pair of platforms, how many of the first one's games are also on the second."""
-    return analysis.platform_overlap(_raw(spark, data_dir, "games"), _entries(spark, data_dir, "platforms", ()))
-
-
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "catalog_pages", spread=True)
-
-
-def _raw(spark: SparkSession, data_dir: str, kind: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The warehouse's raw table once an ingest has filled it, so that layers can run as separate steps."""
-    if warehouse and warehouse.holds("raw", kind):
-        return raw_layer.open_raw_table(warehouse, kind).read()
-    return read_input(spark, data_dir, f"raw_{kind}", spread=True)
-
-
-def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {kind: read_input(spark, data_dir, f"raw_{kind}") for kind in KINDS}
-
-
-def _entries(
-    spark: SparkSession, data_dir: str, kind: str, fields: Sequence[str], warehouse: Warehouse | None = None
-) -> DataFrame:
-    return records.entries(_raw(spark, data_dir, kind, warehouse), fields)
+    tables = CatalogTables(spark, data_dir, warehouse)
+    return analysis.platform_overlap(tables.bridge(), tables.typed("platforms", ()))

@@ -47,7 +47,8 @@ def ingest_pages(pages: DataFrame, kind: str, table: AppendTable) -> IngestRepor
     gave rows before are passed over, so the rest of a partly landed run can follow later.
     """
     if any(version.load != _SEED for version in table.current()):
-        pages = pages.join(table.read().select("page_id").distinct(), "page_id", "left_anti")
+        page = ["run_at", "page_id"]
+        pages = pages.join(table.read().select(*page).distinct(), page, "left_anti")
     landed, counts = pin_measured(
         landed_records(pages, kind),
         unreadable=F.expr("count_if(NOT readable)"),

@@ -51,9 +51,9 @@ def first_per_id(stored: DataFrame) -> DataFrame:
     return dedupe_first(stored.where("source_id IS NOT NULL"), "source_id", "row_id")
 
 
-def entries(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One typed row per id of a raw table: ``source_id`` and the fields."""
-    return to_typed(first_per_id(stored_records(raw, fields)).select("source_id", *fields))
+def entries(stored: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Of :func:`stored_records`, one typed row per id: ``source_id`` and the fields."""
+    return to_typed(first_per_id(stored).select("source_id", *fields))
 
 
 def to_typed(df: DataFrame) -> DataFrame:

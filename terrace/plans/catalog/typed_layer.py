@@ -19,11 +19,14 @@ from terrace.sources.warehouse import SnapshotTable, Warehouse, layer_table
 
 log = logging.getLogger(__name__)
 
+BRIDGE = "game_platforms"
+
 _KEYS = "id bigint, source_id bigint"
 TYPED_SCHEMAS = {
     "games": f"{_KEYS}, name string, rating double, ratings_count bigint, released date, updated_at timestamp",
     "genres": f"{_KEYS}, name string, slug string",
     "platforms": f"{_KEYS}, name string, slug string",
+    BRIDGE: "game_id bigint, platform_id bigint",
 }
 
 
@@ -47,7 +50,7 @@ def load_typed(parsed: DataFrame, kind: str, warehouse: Warehouse, loaded_at: da
     with a repeated or null key, or a null name, is not published.
     """
     table = layer_table(warehouse, "clean", kind, TYPED_SCHEMAS[kind])
-    firsts = records.to_typed(records.first_per_id(parsed.select("row_id", "source_id", *records.KINDS[kind])))
+    firsts = records.entries(parsed, ("row_id", *records.KINDS[kind]))
     firsts = firsts.withColumn("updated_at", F.lit(loaded_at) if loaded_at else F.current_timestamp())
     if table.current():
         rows = _upserted(table, _with_new_ids(pin(firsts), table, "row_id"))
@@ -59,7 +62,7 @@ def load_typed(parsed: DataFrame, kind: str, warehouse: Warehouse, loaded_at: da
 
 def rebuild_bridge(parsed_games: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the table of game and platform pairs, and return it."""
-    table = layer_table(warehouse, "clean", "game_platforms", "game_id bigint, platform_id bigint")
+    table = layer_table(warehouse, "clean", BRIDGE, TYPED_SCHEMAS[BRIDGE])
     written = table.replace(records.game_platforms(parsed_games))
     log.info("the bridge holds %(rows)d game-platform pairs", written)
     return table.read()

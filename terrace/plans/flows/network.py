@@ -36,7 +36,8 @@ def zone_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def with_distance(pairs: DataFrame, zones: DataFrame, first: str, second: str) -> DataFrame:
     """Add the centres of two zones as ``<end>_at``, and the straight-line ``km`` between them."""
     placed = with_zone_column(pairs, zones, "struct(x_km AS x, y_km AS y)", "at", [first, second])
-    return placed.withColumn("km", F.expr(f"hypot({first}_at.x - {second}_at.x, {first}_at.y - {second}_at.y)"))
+    east, north = (F.expr(f"{first}_at.{axis} - {second}_at.{axis}") for axis in "xy")
+    return placed.withColumn("km", F.sqrt(east * east + north * north))
 
 
 def flow_map_lines(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -2,18 +2,35 @@
 
 from terrace.plans.duckdb_fragments import elements, json_integer, json_object, json_typed
 
-_TEXTS = (
-    "name ageString ageGroup sex breedPrimary breedString coatLength sizeGroup indoorOutdoor activityLevel "
-    "newPeopleReaction pictureThumbnailUrl"
-).split()
-_FLAGS = "isAdoptionPending isSpecialNeeds isCatsOk isDogsOk isKidsOk isHouseTrained".split()
-_CONFIGURED = [*_TEXTS, "pictureCount", *_FLAGS, "updatedDate"]
+# The twenty attributes that the cleaned tables keep by default, with their types.
+_CONFIGURED = {
+    "name": "VARCHAR",
+    "ageString": "VARCHAR",
+    "ageGroup": "VARCHAR",
+    "sex": "VARCHAR",
+    "breedPrimary": "VARCHAR",
+    "breedString": "VARCHAR",
+    "coatLength": "VARCHAR",
+    "sizeGroup": "VARCHAR",
+    "indoorOutdoor": "VARCHAR",
+    "activityLevel": "VARCHAR",
+    "newPeopleReaction": "VARCHAR",
+    "pictureThumbnailUrl": "VARCHAR",
+    "pictureCount": "BIGINT",
+    "isAdoptionPending": "BOOLEAN",
+    "isSpecialNeeds": "BOOLEAN",
+    "isCatsOk": "BOOLEAN",
+    "isDogsOk": "BOOLEAN",
+    "isKidsOk": "BOOLEAN",
+    "isHouseTrained": "BOOLEAN",
+    "updatedDate": "VARCHAR",
+}
 _CONFIGURED_COLUMNS = ["id", *(f"attributes_{name.lower()}" for name in _CONFIGURED)]
 
 
 def _landed_attribute(name: str) -> str:
-    path, sql_type = f"$.attributes.{name}", "BOOLEAN" if name in _FLAGS else "VARCHAR"
-    return json_integer("doc", path) if name == "pictureCount" else json_typed("doc", path, sql_type, sql_type)
+    path, sql_type = f"$.attributes.{name}", _CONFIGURED[name]
+    return json_integer("doc", path) if sql_type == "BIGINT" else json_typed("doc", path, sql_type, sql_type)
 
 
 def _as_number(name: str) -> str:

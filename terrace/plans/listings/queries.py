@@ -1,4 +1,8 @@
-"""Entry points of the listings workload. Jobs store their tables in ``warehouse``, or in a scratch one."""
+"""Entry points of the listings workload.
+
+Jobs store their tables in ``warehouse``, or in a scratch one. The dashboard and its filters show the
+serving ``table`` of a ``warehouse``, or without one the newest of the stored records.
+"""
 
 from datetime import datetime
 
@@ -17,7 +21,7 @@ from terrace.plans.listings import dashboard, insights, monitoring, pipeline
 from terrace.plans.listings.cleaning import current_listings, flatten_listings, in_field_order
 from terrace.plans.listings.refresh import refresh_stale_shelters
 from terrace.plans.listings.settings import DEFAULTS, ListingsSettings
-from terrace.sources.crawls import CRAWL, RECORD_ORDER, read_with_fallback
+from terrace.sources.crawls import CRAWL, RECORD_ORDER, read_sample_file, read_with_fallback
 from terrace.sources.files import read_json_snapshot
 from terrace.sources.inputs import SCHEMAS, has_input, read_input
 from terrace.sources.pages import page_records, typed_page_records
@@ -41,7 +45,8 @@ def listings_end_to_end(
 ) -> DataFrame:
     """Take each landed run through a raw and a cleaned snapshot into the serving table; returns the table."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = pipeline.listings_pipeline(_pages(spark, data_dir), _fallback(spark, data_dir), warehouse, settings)
+    fallback = _fallback(spark, data_dir, settings)
+    table = pipeline.listings_pipeline(_pages(spark, data_dir), fallback, warehouse, settings)
     return table.selectExpr("* EXCEPT (source, run_at)", "source", "run_at")
 
 
@@ -107,32 +112,50 @@ def listings_refresh_when_stale(
 
 
 def listings_dashboard(
-    spark: SparkSession, data_dir: str, *, age_group: str = ALL, sex: str = ALL, activity_level: str = ALL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    table: str = DEFAULTS.table,
+    age_group: str = ALL,
+    sex: str = ALL,
+    activity_level: str = ALL,
 ) -> DataFrame:
     """Key counts, age groups, sexes, top breeds, activity levels and flag rates of the current listings."""
     selections = dict(zip(dashboard.FACETS, (age_group, sex, activity_level)))
-    return dashboard.listings_report(current_listings(_records_as_stored(spark, data_dir)), selections)
+    return dashboard.listings_report(_listings(spark, data_dir, warehouse, table), selections)
 
 
 def listings_facet_search(
-    spark: SparkSession, data_dir: str, *, age_group: str = "Adult", sex: str = "Female", activity_level: str = ALL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    table: str = DEFAULTS.table,
+    age_group: str = "Adult",
+    sex: str = "Female",
+    activity_level: str = ALL,
 ) -> DataFrame:
     """The current listings that match a choice of the three dashboard filters."""
     selections = dict(zip(dashboard.FACETS, (age_group, sex, activity_level)))
-    return dashboard.shown_attributes(current_listings(_records(spark, data_dir)), selections).selectExpr(
+    return dashboard.shown_attributes(_listings(spark, data_dir, warehouse, table), selections).selectExpr(
         "id", "name", "ageGroup AS age_group", "sex", "activityLevel AS activity_level", "breedPrimary AS breed_primary"
     )
 
 
-def listings_facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_facet_values(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, table: str = DEFAULTS.table
+) -> DataFrame:
     """The sorted choices of each dashboard filter."""
-    shown = dashboard.shown_attributes(current_listings(_records(spark, data_dir)))
+    shown = dashboard.shown_attributes(_listings(spark, data_dir, warehouse, table))
     return facet_values(shown, dashboard.FACETS).selectExpr("facet", "value", "int(place) AS place")
 
 
-def listings_facet_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_facet_cube(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, table: str = DEFAULTS.table
+) -> DataFrame:
     """The dashboard's key counts for every possible choice of its filters."""
-    cube = dashboard.facet_cube(current_listings(_records(spark, data_dir)))
+    cube = dashboard.facet_cube(_listings(spark, data_dir, warehouse, table))
     return cube.withColumnsRenamed({"ageGroup": "age_group", "activityLevel": "activity_level"})
 
 
@@ -221,5 +244,14 @@ def _records_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "listing_records", declared=False)
 
 
-def _fallback(spark: SparkSession, data_dir: str) -> DataFrame | None:
+def _listings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, table: str) -> DataFrame:
+    """A warehouse's serving table, or without a warehouse the same rows from the stored records."""
+    if warehouse:
+        return warehouse.folder("report", table).read()
+    return current_listings(_records_as_stored(spark, data_dir))
+
+
+def _fallback(spark: SparkSession, data_dir: str, settings: ListingsSettings = DEFAULTS) -> DataFrame | None:
+    if settings.fallback_path:
+        return read_sample_file(spark, settings.fallback_path)
     return read_input(spark, data_dir, "listing_fallback") if has_input(spark, data_dir, "listing_fallback") else None

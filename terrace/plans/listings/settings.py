@@ -43,6 +43,7 @@ class ListingsSettings:
         deduplicate: Whether the cleaned snapshot keeps only the first record of each id in a run.
         raw_path: Folder of the raw JSON snapshot; by default in the warehouse.
         clean_path: Folder of the cleaned Parquet snapshot; by default in the warehouse.
+        fallback_path: File with the offline sample as one JSON array; by default the landed table.
         table: Name of the serving table in the warehouse's report layer.
     """
 
@@ -50,6 +51,7 @@ class ListingsSettings:
     deduplicate: bool = True
     raw_path: str | None = None
     clean_path: str | None = None
+    fallback_path: str | None = None
     table: str = "listings"
 
     def __post_init__(self) -> None:
@@ -61,11 +63,11 @@ class ListingsSettings:
             raise SettingsError("fields must include id, the key of the serving table")
         if not isinstance(self.deduplicate, bool):
             raise SettingsError("deduplicate must be true or false")
-        paths = [path for path in (self.raw_path, self.clean_path) if path is not None]
+        paths = [path for path in (self.raw_path, self.clean_path, self.fallback_path) if path is not None]
         if not all(isinstance(path, str) and path.strip() for path in paths):
-            raise SettingsError("raw_path and clean_path must name folders")
+            raise SettingsError("raw_path, clean_path and fallback_path cannot be blank")
         if len({path.rstrip("/") for path in paths}) < len(paths):
-            raise SettingsError("raw_path and clean_path must differ")
+            raise SettingsError("raw_path, clean_path and fallback_path must differ")
         if not isinstance(self.table, str) or not re.fullmatch(r"\w+", self.table, re.ASCII):
             raise SettingsError("table must consist of letters, digits and underscores")
 

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import SourceError
@@ -13,6 +13,7 @@ from terrace.operators.joins import expand_over
 from terrace.operators.skew import Lookup
 from terrace.runtime import pin, pin_measured
 from terrace.sources.pages import explode_records, parse_pages
+from terrace.sources.paths import StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,14 @@ def is_good_page(readable: Column) -> Column:
     return F.expr("coalesce(http_status < 400, false)") & readable
 
 
+def read_sample_file(spark: SparkSession, path: str) -> DataFrame | None:
+    """A fallback sample from a file that holds one JSON array of records; None if there is no such file."""
+    if not StoragePath(spark, path).is_file():
+        return None
+    text = spark.read.text(path, wholetext=True)
+    return text.selectExpr("posexplode(from_json(value, 'array<string>')) AS (record_no, raw_json)")
+
+
 def read_with_fallback(pages: DataFrame, fallback: DataFrame | None, records_field: str = "data") -> Extraction:
     """Each crawl's records up to its first bad page, or the fallback sample if its first page is bad.
 

@@ -58,14 +58,18 @@ def first_records(
     return numbered if max_records is None else numbered.where(f"seq <= {max_records}")
 
 
-def read_paged_json(spark: SparkSession, path: str, records_field: str, max_records: int | None = None) -> DataFrame:
-    """:func:`first_records` of a folder with one file per page, ordered by the last number in each file's name."""
-    pages = spark.read.text(path, wholetext=True).selectExpr(
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder with one file per page, as ``page_no`` (the last number in the name), ``file_name`` and ``body``."""
+    return spark.read.text(path, wholetext=True).selectExpr(
         "try_cast(regexp_extract(_metadata.file_name, '([0-9]+)[^0-9]*$') AS bigint) AS page_no",
         "_metadata.file_name AS file_name",
         "value AS body",
     )
-    return first_records(pages, records_field, ["page_no", "file_name"], max_records)
+
+
+def read_paged_json(spark: SparkSession, path: str, records_field: str, max_records: int | None = None) -> DataFrame:
+    """:func:`first_records` of a folder of page files."""
+    return first_records(read_page_files(spark, path), records_field, ["page_no", "file_name"], max_records)
 
 
 def _parsed(pages: DataFrame, records_field: str, record_type: DataType) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from terrace.operators.columns import select_available
 from terrace.operators.matrices import flow_counts
 from terrace.plans.catalog import raw_layer, records
+from terrace.plans.catalog.tables import CatalogTables
 from terrace.plans.flows.matrix import PAIR, fill_grid, hourly_movements, known_trips
 from terrace.plans.listings.cleaning import flatten_listings
 from terrace.plans.listings.settings import FIELDS
@@ -27,7 +28,7 @@ def stream_catalog_append_new_keys(
 ) -> DataFrame:
     """Append newly landed games to the raw table unless an earlier run had them; returns those from pages."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = raw_layer.open_raw_table(warehouse, "games", read_input(spark, data_dir, "raw_games"))
+    table = raw_layer.open_raw_table(warehouse, "games", CatalogTables(spark, data_dir).landed_raw().get("games"))
     offered = records.landed_records(stream_input(spark, data_dir, "catalog_pages", files_per_batch), "games")
     stored = loads.stream_append_new_keys(
         offered.where("source_id IS NOT NULL").withColumn("ingested_at", F.col("run_at")),

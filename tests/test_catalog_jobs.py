@@ -3,8 +3,12 @@
 import json
 from datetime import UTC, date, datetime
 
+from pyspark.sql import functions as F
+
 from terrace.plans.catalog import duckdb_sql, queries, raw_layer
+from terrace.plans.catalog.pipeline import catalog_pipeline
 from terrace.sources.inputs import SCHEMAS
+from terrace.sources.pages import read_page_files
 from tests.building import frame, land, march, page_body, stopped_at
 from tests.comparison import assert_same, bag, rows, run_sql
 
@@ -33,7 +37,7 @@ def test_ingest_reports_its_counts_and_takes_the_rest_of_a_run_later(spark, ware
 
 def test_layers_run_as_separate_jobs_and_keep_ids(spark, warehouse, tmp_path, caplog):
     first = raw_row(5, id=70, name="Kept", rating=4.66, ratings_count=5000, released="2015-05-19")
-    data_dir = land(tmp_path, raw_games=[first, (6, 9, '{"id": 9', march(1))], raw_genres=[], raw_platforms=[])
+    data_dir = land(tmp_path, raw_games=[first, (6, 9, '{"id": 9', march(1))])
     started = datetime.now(UTC)
     games = queries.catalog_silver_games(spark, data_dir, warehouse=warehouse)
     assert games.toArrow()["updated_at"][0].as_py() > started
@@ -85,3 +89,18 @@ def test_each_export_has_only_its_own_columns(spark, warehouse, odd_dir):
     assert_same(again, run_sql(odd_dir, duckdb_sql.EXPORTED_ROWS))
     genre_files = [file for file in again.inputFiles() if "/genres/" in file]
     assert spark.read.parquet(*genre_files).columns == ["source_id", "name", "slug"]
+
+
+def test_page_files_start_a_catalog_and_reports_read_its_stored_tables(spark, warehouse, tmp_path):
+    for day in (3, 10):
+        links = [{"platform": {"id": 1}}]
+        game = {"id": day, "name": "Game", "rating": day / 2, "ratings_count": 101, "platforms": links}
+        folder = tmp_path / str(day)
+        folder.mkdir()
+        (folder / "page-1.json").write_text(page_body("results", game))
+        pages = read_page_files(spark, str(folder)).selectExpr("page_no AS page_id", "'games' AS endpoint", "body")
+        catalog_pipeline(pages.withColumn("run_at", F.lit(march(day))), warehouse)
+
+    best = queries.platform_top_games(spark, str(tmp_path / "nothing landed"), warehouse=warehouse)
+    assert rows(best.select("platform_id", "place", "source_id")) == bag((1, 1, 10), (1, 2, 3))
+    assert all("/clean/" in file for file in best.inputFiles())

@@ -62,6 +62,18 @@ def test_a_missing_fallback_fails_before_any_write(spark, warehouse, tmp_path):
     assert not warehouse.holds("raw", "listings")
 
 
+def test_the_sample_may_be_a_file_and_the_dashboard_shows_the_serving_table(spark, warehouse, tmp_path):
+    data_dir = land(tmp_path, listing_pages=[page(6, 1, cat("a", "Ada")), page(6, 2, status=503)])
+    (tmp_path / "sample.json").write_text(json.dumps([cat("s", "Sam", sex="Male"), cat("s", "thin")], indent=2))
+    (tmp_path / "listings.toml").write_text(f'fallback_path = "{tmp_path}/sample.json"\ntable = "cats"')
+    settings = ListingsSettings.from_toml(str(tmp_path / "listings.toml"))
+
+    served = queries.listings_end_to_end(spark, data_dir, warehouse=warehouse, settings=settings)
+    assert rows(served.select("attributes_name", "source")) == bag(("Ada", "live"), ("Sam", "mock"))
+    figures = queries.listings_dashboard(spark, data_dir, warehouse=warehouse, table="cats")
+    assert rows(figures.where("panel = 'sex'")) == bag(("sex", "Male", 50), ("sex", "Unknown", 50))
+
+
 @pytest.mark.parametrize("fields", [[], ["id", "attributes_foster_home_days", "attributes_qualities", "never_sent"]])
 def test_settings_choose_fields_paths_and_deduplication(spark, warehouse, tmp_path, fields):
     fostered = cat("a", "Ada", qualities=["calm"], **{"Foster Home": {"days": 3}})
