@@ -1,6 +1,7 @@
 """Connected groups and centrality over tables of edges."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from terrace.functions.values import constant
 from terrace.operators.ranking import global_row_number
 from terrace.operators.skew import Lookup
-from terrace.runtime import fit_partitions, pin, pin_measured, pin_working_set, stage
+from terrace.runtime import fit_partitions, pin, pin_measured, pin_working_set, staged
 
 # Up to this many nodes, one score per node (1.6 MB) is sent to the edges instead of being joined.
 VECTOR_NODES = 200_000
@@ -31,21 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, last_edges: int = L
     most ``last_edges``, these are resolved at once, which spares the many passes with next to no work.
     """
     node = nodes.columns[0]
-    edges, remaining = stage(_simple(edges.toDF("a", "b")))
-    merges: list[Lookup] = []
-    while remaining:
-        edges = fit_partitions(edges, remaining)
-        merge = Lookup(_lowest_neighbours(edges, seed=len(merges)), "node")
-        merges.append(merge)
-        for end, other in ("ab", "ba"):
-            edges = merge.join(edges, "inner", on=end, spread_by=other).selectExpr(f"label AS {end}", other)
-        edges, remaining = stage(_simple(edges))
-        if 0 < remaining <= last_edges:
-            merges.append(Lookup(_resolve_last_edges(edges), "node"))
-            break
-
     labelled = nodes.withColumn("label", F.col(node))
-    if merges:
+    if merges := _shrink(edges.toDF("a", "b"), last_edges):
         linked = nodes.join(_final_labels(merges).toDF(node, "label"), node, "left")
         labelled = linked.withColumn("label", F.coalesce("label", node))
     labelled = pin(labelled)
@@ -83,8 +71,21 @@ def page_rank(
     return scored.select(F.col("node").alias(nodes.columns[0]), "score")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _shrink(edges: DataFrame, last_edges: int) -> list[Lookup]:
+    """Merge nodes until no edge is left. Returns, for each pass, the ``label`` that each ``node`` went on under."""
+    merges: list[Lookup] = []
+    with ExitStack() as scratch:
+        while True:
+            simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+            edges, figures = scratch.enter_context(staged(simple))
+            if not figures["rows"]:
+                return merges
+            if merges and figures["rows"] <= last_edges:
+                return [*merges, Lookup(_resolve_last_edges(edges), "node")]
+            edges = fit_partitions(edges, figures["rows"])
+            merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges)), "node"))
+            for end, other in ("ab", "ba"):
+                edges = merges[-1].join(edges, "inner", on=end, spread_by=other).selectExpr(f"label AS {end}", other)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -153,16 +154,20 @@ def _fixed_point(step: Callable[[np.ndarray], np.ndarray], guess: np.ndarray, th
 
 def _scores_by_join(numbered: DataFrame, links: DataFrame, count: int, threshold: float) -> DataFrame:
     """Plain iteration with the scores as a table, for graphs of any size."""
-    scores = numbered.withColumn("score", F.lit(1 / count))
-    for _ in range(_MAX_STEPS):
+
+    def step(scores: DataFrame) -> DataFrame:
         sent = Lookup(scores.select("number", "score"), "number").join(links, "inner", on="i", spread_by="j")
         arriving = sent.groupBy(F.col("j").alias("number")).agg(F.expr("sum(score * share) AS received"))
         received, figures = pin_measured(arriving, total=F.sum("received"))
         score = F.coalesce("received", F.lit(0.0)) + (1 - (figures["total"] or 0)) / count
-        updated = scores.join(received, "number", "left").select(
+        return scores.join(received, "number", "left").select(
             "node", "number", score.alias("score"), F.abs(score - F.col("score")).alias("change")
         )
-        scores, _ = stage(updated)
-        if scores.agg(F.sum("change")).first()[0] <= threshold:
-            return scores
+
+    scores = numbered.withColumn("score", F.lit(1 / count))
+    with ExitStack() as scratch:
+        for _ in range(_MAX_STEPS):
+            scores, figures = scratch.enter_context(staged(step(scores), moved=F.sum("change")))
+            if figures["moved"] <= threshold:
+                return pin(scores)
     raise ArithmeticError(f"the scores did not settle in {_MAX_STEPS} steps")

@@ -50,13 +50,22 @@ class StoragePath:
 
 
 class FreshFolder(StoragePath):
-    """A folder under a newly drawn name, and thus this run's own. Only such a folder can be removed."""
+    """A folder under a newly drawn name, and thus this run's own. Only such a folder can be removed.
+
+    In a ``with`` statement, it is removed at the end of the block.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.token = uuid.uuid4().hex[:12]
         self.path = f"{parent}/{label}-{self.token}"
         super().__init__(spark, self.path)
 
+    def __enter__(self) -> "FreshFolder":
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Delete what this run wrote there."""
         self._system.delete(self._path, True)

@@ -11,7 +11,7 @@ from terrace.operators.columns import union_labelled
 from terrace.operators.joins import densify
 from terrace.operators.loads import load_audit
 from terrace.plans.catalog.records import LANDING_ORDER, landed_fields, landed_records
-from terrace.runtime import pin, pin_measured
+from terrace.runtime import pin, staged
 from terrace.sources.inputs import SCHEMAS
 from terrace.sources.loading import store_new_keys
 from terrace.sources.warehouse import AppendTable, Warehouse
@@ -40,6 +40,12 @@ def open_raw_table(warehouse: Warehouse, kind: str, earlier_rows: DataFrame | No
     return table
 
 
+def as_raw_rows(landed: DataFrame) -> DataFrame:
+    """The landed records that have an id, with every column of a raw table but the row id."""
+    rows = landed.where("source_id IS NOT NULL")
+    return rows.selectExpr("source_id", "raw_json", "run_at AS ingested_at", *LANDING_ORDER)
+
+
 def ingest_pages(pages: DataFrame, kind: str, table: AppendTable) -> IngestReport:
     """Append the records of an endpoint's pages, except those whose id was stored before their run.
 
@@ -49,14 +55,13 @@ def ingest_pages(pages: DataFrame, kind: str, table: AppendTable) -> IngestRepor
     if any(version.load != _SEED for version in table.current()):
         page = ["run_at", "page_id"]
         pages = pages.join(table.read().select(*page).distinct(), page, "left_anti")
-    landed, counts = pin_measured(
+    with staged(
         landed_records(pages, kind),
         unreadable=F.expr("count_if(NOT readable)"),
         received=F.count("page_position"),
         with_id=F.count("source_id"),
-    )
-    batch = landed.where("source_id IS NOT NULL").withColumn("ingested_at", F.col("run_at"))
-    inserted = store_new_keys(table, batch, "source_id", order_by=LANDING_ORDER, run="run_at")
+    ) as (landed, counts):
+        inserted = store_new_keys(table, as_raw_rows(landed), "source_id", order_by=LANDING_ORDER, run="run_at")
     report = IngestReport(
         counts["unreadable"], counts["received"] - counts["with_id"], inserted, counts["with_id"] - inserted
     )

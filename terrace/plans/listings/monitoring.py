@@ -5,22 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.documents import LOSSLESS_JSON, is_readable
+from terrace.functions.documents import LOSSLESS_JSON
 from terrace.functions.values import constant
 from terrace.operators.joins import densify
 from terrace.operators.loads import MAX_AGE_HOURS, dedupe_first, freshness, load_audit
 from terrace.operators.records import field_counts, parse_json_records
 from terrace.plans.listings.settings import FIELDS
-from terrace.sources.crawls import CRAWL, is_good_page, read_with_fallback
+from terrace.sources.crawls import crawl_outcomes, read_with_fallback
 from terrace.sources.pages import page_records
 from terrace.sources.runs import list_runs
 
 
 def feed_freshness(pages: DataFrame, max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
     """Per shelter, its last crawl with a good first page, and that crawl's age and status at the latest run."""
-    good = is_good_page(is_readable("body"))
-    crawls = pages.select(*CRAWL, "page_no", good.alias("good")).groupBy(*CRAWL)
-    live = crawls.agg(F.expr("if(min_by(good, page_no), run_at, NULL) AS live_at"))
+    live = crawl_outcomes(pages).withColumn("live_at", F.expr("if(outcome = 'mock', NULL, run_at)"))
     ages = freshness(live, "shelter_id", "live_at", pages.agg(F.max("run_at")).scalar(), max_age_hours)
     return ages.withColumnRenamed("latest_at", "last_live_at")
 

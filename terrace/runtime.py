@@ -6,9 +6,9 @@ losing an executor loses no intermediate result.
 
 import tempfile
 import threading
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from math import ceil
 from typing import Any, TypeVar
 from urllib.parse import urlparse
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import SettingsError
+from terrace.paths import FreshFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK = 100_000
@@ -44,9 +45,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex[:12]}"
+def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
+    """An unused folder in the shared one."""
+    return FreshFolder(spark, shared_folder(spark), label)
 
 
 def measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -79,16 +80,19 @@ def pin_working_set(df: DataFrame) -> DataFrame:
     return fit_partitions(pinned, figures["rows"])
 
 
-def stage(df: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``df`` to scratch Parquet and return it as read back, with its row count.
+@contextmanager
+def staged(df: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, Figures]]:
+    """:func:`pin_measured` as scratch Parquet files that last for the block.
 
-    A checkpoint inherits the size estimate of its plan, and a loop of self-joins raises that
-    estimate to a higher power on every pass until planning stalls. Files have a real size.
+    Unlike a checkpoint, files let a step read only the columns that it needs, and they have a real
+    size. A checkpoint inherits its plan's estimate, which a loop of self-joins raises to a higher
+    power on every pass until planning stalls.
     """
-    path = scratch_folder(df.sparkSession, "stage")
-    observed, observation = measured(df)
-    observed.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get["rows"]
+    spark = df.sparkSession
+    with scratch_folder(spark, "stage") as folder:
+        observed, observation = measured(df, **measures)
+        observed.write.parquet(folder.path)
+        yield spark.read.schema(df.schema).parquet(folder.path), observation.get
 
 
 def for_each(spark: SparkSession, items: Iterable[K], step: Callable[[K], V]) -> dict[K, V]:

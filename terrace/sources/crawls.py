@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import SourceError
@@ -11,9 +11,9 @@ from terrace.functions.documents import is_readable
 from terrace.operators.columns import union_all
 from terrace.operators.joins import expand_over
 from terrace.operators.skew import Lookup
-from terrace.runtime import pin, pin_measured
-from terrace.sources.pages import explode_records, parse_pages
-from terrace.sources.paths import StoragePath
+from terrace.paths import StoragePath
+from terrace.runtime import pin_measured
+from terrace.sources.pages import page_records
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,21 @@ class Extraction(NamedTuple):
     crawls: DataFrame
 
 
-def is_good_page(readable: Column) -> Column:
-    """Whether a page came with a status below 400 and a readable body; never null."""
-    return F.expr("coalesce(http_status < 400, false)") & readable
+def crawl_outcomes(pages: DataFrame) -> DataFrame:
+    """Each crawl with ``stop``, its first bad page if any, and its ``outcome``.
+
+    That is ``mock`` if its first page is bad, ``cut`` if a later one is, else ``whole``. A page is bad
+    unless it came with a status below 400 and a readable body.
+    """
+    good = F.expr("coalesce(http_status < 400, false)") & is_readable("body")
+    return (
+        pages.select(*CRAWL, "page_no", good.alias("good"))
+        .groupBy(*CRAWL)
+        .agg(
+            F.expr("min(page_no) FILTER (WHERE NOT good) AS stop"),
+            F.expr("if(bool_and(good), 'whole', if(min_by(good, page_no), 'cut', 'mock')) AS outcome"),
+        )
+    )
 
 
 def read_sample_file(spark: SparkSession, path: str) -> DataFrame | None:
@@ -52,15 +64,11 @@ def read_with_fallback(pages: DataFrame, fallback: DataFrame | None, records_fie
 
     Good pages after a bad one are ignored, since the crawl has a hole. A good page without records
     causes no fallback. A crawl that needs the sample when there is none fails the extraction.
+
+    Pages are scanned twice, to check and to parse them, which costs less than storing them in between.
     """
-    parsed = parse_pages(pages, records_field)
-    checked = pin(parsed.select(*CRAWL, "page_no", is_good_page(F.col("readable")).alias("good"), "records"))
-    outcomes = checked.groupBy(*CRAWL).agg(
-        F.expr("min(page_no) FILTER (WHERE NOT good) AS stop"),
-        F.expr("if(bool_and(good), 'whole', if(min_by(good, page_no), 'cut', 'mock')) AS outcome"),
-    )
     crawls, counts = pin_measured(
-        outcomes, cut=F.expr("count_if(outcome = 'cut')"), mock=F.expr("count_if(outcome = 'mock')")
+        crawl_outcomes(pages), cut=F.expr("count_if(outcome = 'cut')"), mock=F.expr("count_if(outcome = 'mock')")
     )
     level = logging.WARNING if counts["cut"] or counts["mock"] else logging.INFO
     log.log(level, "of %(rows)d crawls, %(cut)d were cut short and %(mock)d fell back to the sample", counts)
@@ -68,8 +76,8 @@ def read_with_fallback(pages: DataFrame, fallback: DataFrame | None, records_fie
         raise SourceError(f"{counts['mock']} crawls failed on their first page, and the fallback sample is missing")
 
     broken = Lookup(crawls.where("stop IS NOT NULL").drop("outcome"), CRAWL)
-    usable = broken.join(checked, "left", spread_by="page_no").where("stop IS NULL OR page_no < stop")
-    records = explode_records(usable.selectExpr(*CRAWL, "'live' AS source", "page_no", "records"))
+    usable = broken.join(pages, "left", spread_by="page_no").where("stop IS NULL OR page_no < stop")
+    records = page_records(usable.selectExpr(*CRAWL, "'live' AS source", "page_no", "body"), records_field)
     if counts["mock"]:
         sample = fallback.where(is_readable("raw_json")).selectExpr("record_no AS page_position", "raw_json")
         failed = crawls.where("outcome = 'mock'").selectExpr(*CRAWL, "'mock' AS source", "stop AS page_no")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.errors import SourceError
-from terrace.sources.paths import StoragePath
+from terrace.paths import StoragePath
 
 LISTING_RECORD = """
     type string, id string,

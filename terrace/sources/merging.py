@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.names import Names, listed
 from terrace.operators.loads import dedupe_first
-from terrace.sources.paths import StoragePath
+from terrace.paths import StoragePath
 from terrace.sources.versions import VersionedFolder
 
 # A merging table is rewritten on a load while it is this small, or once it has this many parts.

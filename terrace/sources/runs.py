@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terrace.runtime import shared_folder
-from terrace.sources.paths import FreshFolder, StoragePath
+from terrace.paths import StoragePath
+from terrace.runtime import scratch_folder
 from terrace.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -71,13 +71,10 @@ def pending_rows(df: DataFrame, loads: Collection[str]) -> DataFrame:
 def split_runs(df: DataFrame) -> Iterator[dict[Run, DataFrame]]:
     """Each run's rows, oldest run first. ``df`` is computed once, into scratch files that last for the block."""
     spark = df.sparkSession
-    scratch = FreshFolder(spark, shared_folder(spark), "runs")
-    try:
+    with scratch_folder(spark, "runs") as scratch:
         _write_by_run(df, scratch.path)
         reader = spark.read.schema(df.schema)
         yield {run: reader.parquet(folder) for run, folder in _run_folders(spark, scratch.path).items()}
-    finally:
-        scratch.remove()
 
 
 class RunFolder(VersionedFolder):

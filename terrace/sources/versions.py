@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrace.errors import SourceError
+from terrace.paths import FreshFolder, StoragePath
 from terrace.runtime import Figures, measured
-from terrace.sources.paths import FreshFolder, StoragePath
 
 log = logging.getLogger(__name__)
 

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 from terrace.errors import SettingsError
 from terrace.functions.names import Names, quoted, sql_text
 from terrace.operators.quality import require_key
+from terrace.paths import StoragePath
 from terrace.runtime import scratch_folder
-from terrace.sources.paths import StoragePath
 from terrace.sources.versions import Version, VersionedFolder
 
 
@@ -41,7 +41,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared folder, for a run that builds on no earlier one."""
-        return cls(spark, scratch_folder(spark, "scratch"))
+        return cls(spark, scratch_folder(spark, "scratch").path)
 
     def path(self, layer: str, name: str) -> str:
         """The folder of a dataset."""

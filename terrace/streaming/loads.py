@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.names import Names
-from terrace.runtime import pin
+from terrace.runtime import pin, staged
 from terrace.sources.loading import store_new_keys
 from terrace.sources.merging import MergingTable
 from terrace.sources.versions import VersionedFolder
@@ -47,7 +47,8 @@ def stream_append_new_keys(
     """Append the rows with new keys, as :func:`store_new_keys` does, and return the table."""
 
     def store(batch: DataFrame, load: str) -> None:
-        store_new_keys(target, pin(batch), key, order_by, run, load)
+        with staged(batch) as (rows, _):
+            store_new_keys(target, rows, key, order_by, run, load)
 
     run_batches(stream, checkpoint, store, every)
     return target.read()

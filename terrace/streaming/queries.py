@@ -4,7 +4,6 @@ Given the same ``warehouse`` again, a stream resumes with the files that have la
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from terrace.operators.columns import select_available
 from terrace.operators.matrices import flow_counts
@@ -31,7 +30,7 @@ def stream_catalog_append_new_keys(
     table = raw_layer.open_raw_table(warehouse, "games", CatalogTables(spark, data_dir).landed_raw().get("games"))
     offered = records.landed_records(stream_input(spark, data_dir, "catalog_pages", files_per_batch), "games")
     stored = loads.stream_append_new_keys(
-        offered.where("source_id IS NOT NULL").withColumn("ingested_at", F.col("run_at")),
+        raw_layer.as_raw_rows(offered),
         table,
         "source_id",
         warehouse.path("streams", "raw_games"),

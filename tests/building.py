@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from terrace.paths import StoragePath
 from terrace.sources.inputs import SCHEMAS
-from terrace.sources.paths import StoragePath
 
 Rows = Sequence[tuple | dict]
 

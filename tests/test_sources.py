@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,6 +178,14 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
     assert list(tmp_path.glob("*/rdd-*/part-*"))
 
 
+def test_staged_files_go_when_the_block_ends_even_on_failure(spark):
+    with pytest.raises(KeyError), runtime.staged(spark.range(3)) as (numbers, figures):
+        written = [Path(urlparse(file).path) for file in numbers.inputFiles()]
+        assert figures == {"rows": 3} and all(file.exists() for file in written)
+        raise KeyError
+    assert written and not any(file.exists() for file in written)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match=runtime.CHECKPOINT_SETTING):
