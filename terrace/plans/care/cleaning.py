@@ -1,7 +1,7 @@
 """Cleaning the tables of a return, and finding the values that cannot be cleaned."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from terrace.errors import DataQualityError
 from terrace.functions.dates import is_bad_date
 from terrace.operators import cleaning
-from terrace.operators.columns import normalize_column_names, union_labelled
-from terrace.operators.quality import check_unique
+from terrace.operators.columns import normalize_column_names
 from terrace.plans.care import definitions
 
 log = logging.getLogger(__name__)
@@ -51,7 +50,7 @@ def with_durations(cleaned: DataFrame) -> DataFrame:
 
 def report_faults(cleaned: DataFrame, table_name: str, strict: bool = False) -> dict[str, int]:
     """Warn of a cleaned table's bad dates and unknown codes, or with ``strict`` raise, naming their columns."""
-    faults = _faults(cleaned)
+    faults = fault_conditions(cleaned)
     if not faults:
         return {}
     totals = cleaned.agg(*[F.count_if(offends) for _, offends in faults.values()]).first()
@@ -64,31 +63,7 @@ def report_faults(cleaned: DataFrame, table_name: str, strict: bool = False) ->
     return counts
 
 
-def value_errors(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every cell that strict cleaning stops on, by table, ``row_index`` and column, from one scan per table."""
-
-    def offending_cells(table: DataFrame) -> DataFrame:
-        cleaned = clean_case_table(table, drop=())
-        cells = [
-            F.when(offends, F.expr(f"struct('{column}' AS column_name, {column} AS value, '{reason}' AS reason)"))
-            for column, (reason, offends) in _faults(cleaned).items()
-        ]
-        return cleaned.select("row_index", F.inline(F.array_compact(F.array(*cells))))
-
-    return union_labelled({name: offending_cells(table) for name, table in tables.items()}, "table_name")
-
-
-def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys that are on several rows of their table, compared as text, with the start date as ``start_text``."""
-    repeated = {
-        name: check_unique(tables[name], keys).withColumnsRenamed(dict.fromkeys(keys[1:], "start_text"))
-        for name, keys in definitions.KEYS.items()
-    }
-    found = union_labelled(repeated, "table_name").fillna({"start_text": ""})
-    return found.select("table_name", "child", "start_text", "row_count")
-
-
-def _faults(cleaned: DataFrame) -> dict[str, tuple[str, Column]]:
+def fault_conditions(cleaned: DataFrame) -> dict[str, tuple[str, Column]]:
     """For each source column that can be at fault, the reason and the condition."""
     columns = cleaned.columns
     faults = {

@@ -93,6 +93,25 @@ SELECT *, count(*) AS row_count FROM (
 WHERE child IS NOT NULL AND start_text IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 """
 
+CHILDREN_WITHOUT_HEADER = """
+SELECT *, count(*) AS row_count FROM (
+    SELECT 'care_episodes' AS table_name, child FROM care_episodes
+    UNION ALL SELECT 'care_missing', child FROM care_missing)
+ANTI JOIN care_header USING (child) WHERE child IS NOT NULL GROUP BY ALL
+"""
+
+EPISODE_BREAKS = f"""WITH {_CLEANED},
+    daily AS (
+        SELECT * FROM episode WHERE decom_dt IS NOT NULL
+        QUALIFY row_index = min(row_index) OVER (PARTITION BY child, decom_dt))
+SELECT later.child, later.row_index, earlier.row_index AS previous_row_index,
+    CASE sign(later.decom_dt - earlier.date_ceased_dt) WHEN 1 THEN 'gap' WHEN -1 THEN 'overlap' ELSE 'left_open' END
+        AS finding,
+    abs(later.decom_dt - earlier.date_ceased_dt)::INT AS days
+FROM daily later ASOF JOIN daily earlier ON later.child = earlier.child AND later.decom_dt > earlier.decom_dt
+WHERE later.decom_dt IS DISTINCT FROM earlier.date_ceased_dt
+"""
+
 ETHNICITY_NOT_STATED = """
 SELECT row_index, child, authority, dob, ethnic FROM care_header WHERE ethnic = 'REFU' OR ethnic = 'NOBT'
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrace.operators.filters import filter_any_of
 from terrace.operators.joins import flag_membership
 from terrace.operators.measures import frequency_share_filled
-from terrace.plans.care import cleaning, measures, pipeline
+from terrace.plans.care import cleaning, measures, pipeline, validation
 from terrace.plans.care.definitions import COLLECTION_YEAR, KEYS, NOT_STATED, collection_end
 from terrace.sources.database import read_database
 from terrace.sources.inputs import SCHEMAS, list_inputs, read_input
@@ -63,12 +63,24 @@ def care_missing_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad date and unknown ethnic code that would stop strict cleaning."""
-    return cleaning.value_errors(_tables(spark, data_dir))
+    return validation.value_errors(_tables(spark, data_dir))
 
 
 def care_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single and composite keys that occur more than once."""
-    return cleaning.duplicate_keys(_tables(spark, data_dir))
+    return validation.duplicate_keys(_tables(spark, data_dir))
+
+
+def care_children_without_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The children that have episodes or absences but no header."""
+    tables = _tables(spark, data_dir)
+    header = tables.pop("care_header")
+    return validation.children_without_header(header, tables)
+
+
+def care_episode_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps and overlaps between each child's consecutive episodes of care."""
+    return validation.episode_breaks(_typed(spark, data_dir, "care_episodes"))
 
 
 def care_ethnicity_not_stated(spark: SparkSession, data_dir: str) -> DataFrame:

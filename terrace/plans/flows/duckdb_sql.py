@@ -48,6 +48,14 @@ NULL_COUNTS = " UNION ALL ".join(
     for name in ("scan_id", "origin", "destination", "started_at", "ended_at", "received_at")
 )
 
+UPLOAD_DELAYS = """
+SELECT *, 100 * row_count / sum(row_count) OVER (PARTITION BY channel) AS percentage FROM (
+    SELECT coalesce(channel, 'unknown') AS channel,
+        (timezone('UTC', received_at)::DATE - timezone('UTC', started_at)::DATE)::INT AS days_late,
+        count(*) AS row_count
+    FROM trips WHERE started_at IS NOT NULL GROUP BY ALL)
+"""
+
 DAILY_COUNTS = f"""WITH {FLOWS}
 SELECT timezone('UTC', started_at)::DATE AS trip_date, origin, destination, count(*) AS trips,
     max(if(received_at < TIMESTAMPTZ '2025-03-17 00:00:00+00', 1, 2)) AS last_load

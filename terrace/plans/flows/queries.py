@@ -13,7 +13,7 @@ from terrace.operators.ranking import rank_by_count
 from terrace.operators.sampling import oversample_stratum
 from terrace.plans.flows import estimates, matrix, models, network, pipeline
 from terrace.plans.flows.matrix import PAIR
-from terrace.plans.flows.validation import validate_trips
+from terrace.plans.flows.validation import upload_delays, validate_trips
 from terrace.sources.files import csv_export, parquet_snapshot
 from terrace.sources.inputs import read_input
 from terrace.sources.warehouse import Warehouse
@@ -146,6 +146,11 @@ def trips_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_not_null(read_input(spark, data_dir, "trips"), REQUIRED_COLUMNS)
 
 
+def trips_upload_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each channel's scans arrive, which tells how long a day's counts stay provisional."""
+    return upload_delays(read_input(spark, data_dir, "trips"))
+
+
 def trips_oversample_hub(
     spark: SparkSession,
     data_dir: str,

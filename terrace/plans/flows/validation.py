@@ -1,8 +1,10 @@
-"""Telling valid scans from faulty ones."""
+"""Telling valid scans from faulty ones, and how late scans arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.dates import utc_date
+from terrace.operators.measures import share_within
 from terrace.operators.skew import repeat_rows
 from terrace.plans.flows.matrix import between_zones, with_zone_column
 
@@ -45,3 +47,13 @@ def rejected_rows(labelled: DataFrame) -> DataFrame:
     further = labelled.withColumns({"copies": F.expr("copies - 1"), "status": F.lit("repeated_row")})
     rejected = labelled.where("status != 'valid'").unionByName(repeat_rows(further, "copies").drop("copy"))
     return rejected.drop("copies").withColumnRenamed("status", "reason")
+
+
+def upload_delays(trips: DataFrame) -> DataFrame:
+    """Per channel, the rows received so many UTC days after their day of travel, and their percentage.
+
+    Rows without a start are left out, and those without a channel count under ``unknown``.
+    """
+    delay = F.datediff(utc_date(F.col("received_at")), utc_date(F.col("started_at")))
+    shares = share_within(trips.fillna({"channel": "unknown"}).withColumn("delay", delay), "channel", "delay", "delay")
+    return shares.selectExpr("period AS channel", "value AS days_late", "count AS row_count", "percentage")

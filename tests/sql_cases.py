@@ -77,6 +77,7 @@ SQL_CASES = {
     flows.od_heavy_pairs_approx: flows_sql.CORRIDORS,
     flows.trips_csv_export: flows_sql.ALL_TRIPS,
     flows.trips_validation: flows_sql.SCAN_STATUSES,
+    flows.trips_upload_delays: flows_sql.UPLOAD_DELAYS,
     flows.trips_null_counts: flows_sql.NULL_COUNTS,
     care.care_measures_end_to_end: care_sql.STANDARD_MEASURES,
     care.care_clean_header: care_sql.CLEAN_HEADER,
@@ -84,6 +85,8 @@ SQL_CASES = {
     care.care_missing_durations: care_sql.ABSENCE_DURATIONS,
     care.care_value_errors: care_sql.VALUE_ERRORS,
     care.care_duplicate_keys: care_sql.DUPLICATE_KEYS,
+    care.care_children_without_header: care_sql.CHILDREN_WITHOUT_HEADER,
+    care.care_episode_breaks: care_sql.EPISODE_BREAKS,
     care.care_ethnicity_not_stated: care_sql.ETHNICITY_NOT_STATED,
     care.care_children_missing_flag: care_sql.CHILDREN_MISSING_FLAGS,
     care.care_mother_share: care_sql.MOTHER_SHARES,
