@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from terrace.errors import TooLargeError
 from terrace.functions.names import Names, listed
 from terrace.functions.values import constant
+from terrace.operators.joins import densify
 from terrace.runtime import pin_working_set
 
 MAX_WIDE_LABELS = 5_000
@@ -41,13 +42,14 @@ def pivot_matrix(
         raise TooLargeError(f"a wide matrix has at most {MAX_WIDE_LABELS} labels; keep the long form")
     if zero_diagonal:
         long = long.where(F.col(row) != F.col(col))
-    # Columns go by position until the end, as labels need not be distinct or valid as identifiers.
     axis = constant(labels, "array<string>")
-    cells = long.groupBy(row, F.array_position(axis, F.col(col)).alias("_at")).agg(F.sum(value).alias("_sum"))
-    lines = cells.groupBy(row).agg(F.expr("map_from_entries(collect_list(struct(_at, _sum))) AS _line"))
-    square = long.sparkSession.tvf.explode(axis).toDF(row).join(lines, row, "left").orderBy(row)
-    columns = [f"coalesce(_line[{position}], 0)" for position in range(1, len(labels) + 1)]
-    return square.selectExpr(row, *columns).toDF(row, *labels)
+    grid = long.sparkSession.tvf.explode(axis).toDF(row).withColumn(col, F.explode(axis)).repartition(row)
+    cells = densify(long.groupBy(row, col).agg(F.sum(value).alias("_sum")), grid, [row, col])
+    # A line stays one array until the end. Spark's pivot plans slowly for many labels, and labels need
+    # not be distinct as identifiers.
+    lines = cells.groupBy(row).agg(F.sort_array(F.collect_list(F.struct(col, "_sum")))["_sum"].alias("_line"))
+    columns = [f"_line[{position}]" for position in range(len(labels))]
+    return lines.orderBy(row).selectExpr(row, *columns).toDF(row, *labels)
 
 
 def unpivot_matrix(wide: DataFrame, row: str, col: str, value: str) -> DataFrame:

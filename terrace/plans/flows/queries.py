@@ -38,7 +38,7 @@ def od_matrix_end_to_end(spark: SparkSession, data_dir: str, *, warehouse: Wareh
     """Export the raw trips and their wide matrix as CSV; returns the cells of the matrix file."""
     warehouse = warehouse or Warehouse.scratch(spark)
     paths = warehouse.path("export", "trips"), warehouse.path("export", "od_matrix")
-    return pipeline.export_matrix(*_inputs(spark, data_dir, spread=True), *paths)
+    return pipeline.export_matrix(*_inputs(spark, data_dir), *paths)
 
 
 def od_matrix_validated(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -169,5 +169,5 @@ def trips_oversample_hub(
     return scans.agg(F.expr("count_if(NOT added) AS copies"), F.expr("count_if(added) AS added"))
 
 
-def _inputs(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "trips", spread=spread), read_input(spark, data_dir, "zones")
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data_dir, "trips"), read_input(spark, data_dir, "zones")
