@@ -29,6 +29,11 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _limit(text: str) -> int | None:
     return None if text == "off" else int(text)
 
@@ -77,16 +82,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        return _run(spark, **vars(_parser().parse_args(argv)))
+        arguments = vars(_parser().parse_args(argv))
+        settings = dict(arguments.pop("conf"))
+        return _run(spark or build_session(f"terrace {arguments['job']}", settings=settings), **arguments)
     except TerraceError as error:
         log.error("%s", error)
         return 1
 
 
 def _run(
-    spark: SparkSession | None, job: str, source: str, output: str | None, namespace: str | None = None, **options
+    spark: SparkSession, job: str, source: str, output: str | None, namespace: str | None = None, **options
 ) -> int:
-    spark = spark or build_session(f"terrace {job}")
     if "warehouse" in options:
         options["warehouse"] = Warehouse(spark, options["warehouse"], namespace)
     result = entry_points()[job](spark, source, **options)
@@ -110,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(function).splitlines()[0]
         job = jobs.add_parser(name, help=summary, description=summary)
         job.add_argument("source", metavar="INPUT", help="folder of the landed tables, or a care return's JDBC URL")
-        job.add_argument("--output", metavar="FOLDER", help="new folder for the result, which is else shown")
+        job.add_argument("--output", metavar="FOLDER", help="write the result there as Parquet instead of showing it")
+        job.add_argument("--conf", type=_setting, action="append", default=[], metavar="K=V", help="a Spark setting")
         for option, parameter in inspect.signature(function).parameters.items():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 job.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])

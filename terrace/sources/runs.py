@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from terrace.paths import StoragePath
 from terrace.runtime import scratch_folder
-from terrace.sources.versions import VersionedFolder
+from terrace.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +80,12 @@ def split_runs(df: DataFrame) -> Iterator[dict[Run, DataFrame]]:
 class RunFolder(VersionedFolder):
     """Parquet with a subfolder per run. Appending a run again replaces its earlier rows; other runs stay."""
 
+    def current(self) -> list[Version]:
+        """The writes that hold the newest rows of some run."""
+        versions = super().current()
+        newest = {run: version for version in versions for run in _run_folders(self.spark, version.path)}
+        return [version for version in versions if version in newest.values()]
+
     def _save(self, df: DataFrame, folder: str) -> None:
         _write_by_run(df, folder)
 

@@ -88,8 +88,8 @@ class VersionedFolder:
 
     def superseded(self) -> list[Version]:
         """The writes whose folders a retention job may remove once their readers have ended."""
-        history = self.history()
-        return history[: -len(_since_last_full(history))]
+        history, current = self.history(), set(self.current())
+        return [version for version in history if version not in current]
 
     def loads(self) -> set[str]:
         """The names of all loads ever published, superseded or not."""

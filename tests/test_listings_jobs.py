@@ -13,6 +13,7 @@ from terrace.plans.listings.dashboard import listings_report
 from terrace.plans.listings.settings import ListingsSettings
 from terrace.sources.files import read_json_snapshot
 from terrace.sources.inputs import SCHEMAS, read_input
+from terrace.sources.runs import RunFolder
 from terrace.sources.versions import VersionedFolder
 from tests.building import frame, land, march, page_body, stopped_at
 from tests.comparison import assert_same, bag, rows, run_sql
@@ -128,6 +129,11 @@ def test_cleaning_replaces_only_the_runs_it_is_given(spark, tmp_path, caplog):
     assert "kept 2 listing records and dropped 1 duplicates" in caplog.text
     assert clean(record(4, 2, "b", "corrected")) == clean() == bag((1, "first"), (4, "corrected"))
 
+    folder = RunFolder(spark, str(tmp_path))
+    assert folder.superseded() == []
+    assert clean(record(5, 1, "a", "again")) == bag((5, "again"), (4, "corrected"))
+    assert folder.superseded() == folder.history()[:1]
+
 
 def test_stored_runs_load_wholly_or_not_at_all(spark, warehouse, odd_dir):
     with stopped_at("stored_listings", publication=2):
