@@ -13,14 +13,13 @@ from terrace.operators.loads import load_audit
 from terrace.plans.catalog.records import LANDING_ORDER, landed_fields, landed_records
 from terrace.runtime import pin, staged
 from terrace.sources.inputs import SCHEMAS
-from terrace.sources.loading import store_new_keys
+from terrace.sources.loading import SEED, store_new_keys
 from terrace.sources.warehouse import AppendTable, Warehouse
 
 log = logging.getLogger(__name__)
 
 # The last three columns say where a record landed. Rows taken over from an earlier store lack them.
 RAW_SCHEMA = f"{SCHEMAS['raw_games']}, run_at timestamp, page_id bigint, page_position int"
-_SEED = "seed"
 
 
 class IngestReport(NamedTuple):
@@ -36,7 +35,7 @@ def open_raw_table(warehouse: Warehouse, kind: str, earlier_rows: DataFrame | No
     """The raw table of a kind of record. When it is first created, it takes over ``earlier_rows``."""
     table = AppendTable(warehouse, "raw", kind, RAW_SCHEMA)
     if earlier_rows is not None and not table.current():
-        table.append(earlier_rows.to(table.schema), _SEED)
+        table.append(earlier_rows.to(table.schema), SEED)
     return table
 
 
@@ -50,9 +49,9 @@ def ingest_pages(pages: DataFrame, kind: str, table: AppendTable) -> IngestRepor
     """Append the records of an endpoint's pages, except those whose id was stored before their run.
 
     All waiting runs go in with one write, with the result of loading them one by one. Pages that
-    gave rows before are passed over, so the rest of a partly landed run can follow later.
+    gave rows before are not parsed again, and the rest of a partly landed run can follow later.
     """
-    if any(version.load != _SEED for version in table.current()):
+    if any(version.load != SEED for version in table.current()):
         page = ["run_at", "page_id"]
         pages = pages.join(table.read().select(*page).distinct(), page, "left_anti")
     with staged(

@@ -13,7 +13,7 @@ from terrace.plans.listings.cleaning import NEWEST_FIRST, flatten_listings, pars
 from terrace.plans.listings.settings import FIELDS
 from terrace.runtime import pin, run_together
 from terrace.sources.crawls import CRAWL, RECORD_ORDER, read_with_fallback
-from terrace.sources.loading import store_replacing
+from terrace.sources.loading import SEED, store_replacing
 from terrace.sources.runs import Run, list_runs
 from terrace.sources.warehouse import AppendTable, SnapshotTable, Warehouse, layer_table
 
@@ -69,7 +69,7 @@ def _open_listings(records: DataFrame, warehouse: Warehouse) -> SnapshotTable:
     flat = select_available(flatten_listings(records), [*CRAWL, "record_no", *FIELDS]).where("id IS NOT NULL")
     newest = dedupe_first(flat, _KEY, NEWEST_FIRST).selectExpr("* EXCEPT (record_no)", "'stored' AS source")
     table = layer_table(warehouse, "report", "shelter_listings", newest.schema)
-    table.replace(newest, "seed")
+    table.replace(newest, SEED)
     return table
 
 
@@ -77,5 +77,5 @@ def _open_refresh_log(records: DataFrame, warehouse: Warehouse) -> AppendTable:
     """The source and time of each good refresh, started from the stored records if new."""
     times = records.groupBy("shelter_id").agg(F.expr("'stored' AS source"), F.expr("max(run_at) AS refreshed_at"))
     table = AppendTable(warehouse, "report", "shelter_refreshes", times.schema)
-    table.append(times, "seed")
+    table.append(times, SEED)
     return table

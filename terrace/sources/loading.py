@@ -1,22 +1,30 @@
 """The load operators applied to stored tables. Batch jobs and streams share these steps."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from terrace.functions.names import Names
+from terrace.functions.names import Names, listed
 from terrace.operators.columns import serialize_nested
 from terrace.operators.loads import append_new_keys, assign_surrogate_keys, next_surrogate_key, replace_by_key
 from terrace.sources.versions import VersionedFolder
 
+# The load by which a new table takes over the rows of an earlier store.
+SEED = "seed"
+
 
 def store_new_keys(
     table: VersionedFolder, batch: DataFrame, key: Names, order_by: Names = (), run: str | None = None, load: str = ""
 ) -> int:
     """Append what :func:`append_new_keys` selects, and return the number of rows.
 
-    With ``order_by``, they get an ``id`` in that order, counting on from the table's highest.
+    With ``order_by``, columns that identify a row, they get an ``id`` in that order, counting on from
+    the table's highest. Rows of a ``run`` that are offered again are then recognised, and not stored twice.
     """
     stored = table.read()
     new = append_new_keys(stored, batch, key, run=run, spread_by=order_by)
+    if run and order_by and any(version.load != SEED for version in table.current()):
+        same_runs = stored.where(F.col(run) >= batch.agg(F.min(run)).scalar())
+        new = new.join(same_runs.select(*listed(order_by)), listed(order_by), "left_anti")
     if order_by:
         new = assign_surrogate_keys(new, order_by, next_surrogate_key(stored))
     figures = table.append(new.to(table.schema), load)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from terrace.plans.catalog.queries import catalog_bronze_ingest
 from terrace.sources.versions import VersionedFolder
 from terrace.streaming import loads, queries
 from tests.building import column, land, stopped_at
@@ -52,3 +53,9 @@ def test_a_copy_is_recognised_after_the_record_of_deliveries_is_rewritten(spark,
     seen = VersionedFolder(spark, str(tmp_path), "key int")
     assert [deliver("a", 1, 1, 5), deliver("b", 5, 9), deliver("c", 1, 9, 3)] == [[1, 5], [9], [3]]
     assert deliver("c", 1, 9, 3) == [3]
+
+
+def test_a_stream_can_take_over_a_raw_table_from_the_batch_job(spark, warehouse, odd_dir):
+    catalog_bronze_ingest(spark, odd_dir, warehouse=warehouse)
+    appended = queries.stream_catalog_append_new_keys(spark, odd_dir, warehouse=warehouse)
+    assert_same(appended, run_sql(odd_dir, SQL_CASES[queries.stream_catalog_append_new_keys]))
