@@ -22,16 +22,19 @@ class MergingTable:
     ``combine`` reduces rows to one per key, and must give the same result however they are grouped,
     as a sum or "the newest row" does. A small table is combined with each load and rewritten. A large
     one stores the load as a part, combines on reading, and is rewritten when the parts pile up.
+    ``counts_repeats`` tells whether rows that come again, in a load of another name, change the table.
     """
 
     def __init__(
         self,
         folder: VersionedFolder,
         combine: Callable[[DataFrame], DataFrame],
+        counts_repeats: bool = True,
         rewrite_bytes: int = REWRITE_BYTES,
         max_parts: int = MAX_PARTS,
     ):
         self.folder = folder
+        self.counts_repeats = counts_repeats
         self._combine = combine
         self._rewrite_bytes = rewrite_bytes
         self._max_parts = max_parts
@@ -39,7 +42,7 @@ class MergingTable:
     @classmethod
     def of_first_rows(cls, folder: VersionedFolder, keys: Names, order_by: Names) -> "MergingTable":
         """A table of the first row per key by ``order_by``, whichever load brought it."""
-        return cls(folder, partial(dedupe_first, keys=keys, order_by=order_by))
+        return cls(folder, partial(dedupe_first, keys=keys, order_by=order_by), counts_repeats=False)
 
     @classmethod
     def of_totals(cls, folder: VersionedFolder, keys: Names, **others: Callable[[str], Column]) -> "MergingTable":

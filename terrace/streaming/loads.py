@@ -9,7 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.errors import SourceError
 from terrace.functions.names import Names
+from terrace.paths import StoragePath
 from terrace.runtime import pin, staged
 from terrace.sources.loading import store_new_keys
 from terrace.sources.merging import MergingTable
@@ -56,6 +58,8 @@ def stream_append_new_keys(
 
 def stream_upsert(stream: DataFrame, target: MergingTable, checkpoint: str, every: str | None = None) -> DataFrame:
     """Merge each batch into a keyed table by the table's own rule, and return the table."""
+    if target.counts_repeats and target.folder.loads() and not StoragePath(stream.sparkSession, checkpoint).exists():
+        raise SourceError(f"without its checkpoint {checkpoint}, the stream would count every landed row again")
     run_batches(stream, checkpoint, target.merge, every)
     return target.read()
 

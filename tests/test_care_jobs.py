@@ -5,7 +5,6 @@ import pytest
 from terrace.errors import DataQualityError, SourceError
 from terrace.plans.care import queries
 from terrace.sources import database
-from terrace.sources.versions import VersionedFolder
 from tests.building import frame, land
 from tests.comparison import bag, rows
 
@@ -59,7 +58,7 @@ def test_a_clean_return_passes_strictly_for_any_year(spark, url, warehouse):
         ("placements_by_year", "2014", "U6", 6),
         ("been_missing", "all", "Yes", 1),
     )
-    absences = VersionedFolder(spark, warehouse.path("clean", "care_missing")).read()
+    absences = warehouse.folder("clean", "care/missing").read()
     assert rows(absences.select("business_days")) == bag((1,), (None,))
 
 

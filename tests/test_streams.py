@@ -2,9 +2,10 @@
 
 import pytest
 
+from terrace.errors import SourceError
 from terrace.plans.catalog.queries import catalog_bronze_ingest
 from terrace.sources.versions import VersionedFolder
-from terrace.streaming import loads, queries
+from terrace.streaming import loads, queries, tables
 from tests.building import column, land, stopped_at
 from tests.comparison import assert_same, run_sql
 from tests.odd_tables import odd_tables
@@ -21,8 +22,8 @@ STREAMS = [
 
 @pytest.mark.parametrize(("stream", "streamed", "dataset"), STREAMS)
 def test_batches_replays_and_late_files_give_the_batch_result(spark, warehouse, tmp_path, stream, streamed, dataset):
-    tables = odd_tables()
-    arriving = tables.pop(streamed)
+    static = odd_tables()
+    arriving = static.pop(streamed)
     if stream is queries.stream_catalog_append_new_keys:
         arriving.sort(key=lambda page: page[1])
     third = len(arriving) // 3
@@ -30,7 +31,7 @@ def test_batches_replays_and_late_files_give_the_batch_result(spark, warehouse,
     def drain():
         return stream(spark, str(tmp_path), warehouse=warehouse, files_per_batch=1)
 
-    land(tmp_path, **tables, **{streamed: arriving[:third]})
+    land(tmp_path, **static, **{streamed: arriving[:third]})
     land(tmp_path, **{streamed: arriving[third : 2 * third]})
     with stopped_at(dataset, publication=2):
         drain()
@@ -59,3 +60,10 @@ def test_a_stream_can_take_over_a_raw_table_from_the_batch_job(spark, warehouse,
     catalog_bronze_ingest(spark, odd_dir, warehouse=warehouse)
     appended = queries.stream_catalog_append_new_keys(spark, odd_dir, warehouse=warehouse)
     assert_same(appended, run_sql(odd_dir, SQL_CASES[queries.stream_catalog_append_new_keys]))
+
+
+def test_totals_are_not_counted_again_after_a_checkpoint_is_lost(spark, warehouse, odd_dir):
+    table = tables.zone_hours(warehouse)
+    table.merge(table.read(), "batch-0-of-an-earlier-stream")
+    with pytest.raises(SourceError, match="count every landed row again"):
+        queries.stream_zone_hourly_trips(spark, odd_dir, warehouse=warehouse)
