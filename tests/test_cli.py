@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from terrace.cli import entry_points, main
@@ -11,6 +13,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in listing for name in entry_points())
 
 
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in entry_points() if f"`{name}`" not in guide] == []
+
+
 def test_a_job_stores_its_table_under_the_given_namespace(spark, odd_dir, tmp_path):
     arguments = ["--warehouse", str(tmp_path / "lake"), "--namespace", "shop", "--output", str(tmp_path / "result")]
     assert main(["catalog_game_platform_bridge", odd_dir, *arguments], spark) == 0
