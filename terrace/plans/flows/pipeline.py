@@ -11,7 +11,7 @@ from terrace.functions.dates import utc_date
 from terrace.operators.matrices import unpivot_matrix
 from terrace.plans.flows.matrix import PAIR, fill_grid, known_flows, widen
 from terrace.plans.flows.validation import FAULTS, rejected_rows, valid_rows, validate_trips
-from terrace.runtime import pin_measured, run_together
+from terrace.runtime import pin_measured, run_together, staged
 from terrace.sources.files import csv_export, matrix_csv_export
 from terrace.sources.merging import MergingTable
 from terrace.sources.runs import Run
@@ -38,24 +38,22 @@ def export_matrix(trips: DataFrame, zones: DataFrame, trips_path: str, matrix_pa
 
 def build_validated_matrix(trips: DataFrame, zones: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Split the rows into valid trips and a quarantine, and return the matrix of valid and ``rejected`` rows."""
-    labelled, counts = pin_measured(
-        validate_trips(trips, zones),
-        repeated_row=F.expr("coalesce(sum(copies - 1), 0)"),
-        **{status: F.expr(f"count_if(status = '{status}')") for status in ("valid", *FAULTS)},
-    )
+    tallies = {status: F.expr(f"count_if(status = '{status}')") for status in ("valid", *FAULTS)}
+    tallies["repeated_row"] = F.expr("coalesce(sum(copies - 1), 0)")
+    with staged(validate_trips(trips, zones), **tallies) as (labelled, counts):
+        cells = labelled.groupBy(*PAIR).agg(
+            tallies["valid"].alias("trips"), (F.sum("copies") - tallies["valid"]).alias("rejected")
+        )
+        matrix, *_ = run_together(
+            warehouse.spark,
+            lambda: materialize(fill_grid(cells, zones), warehouse, "report", "validated_matrix"),
+            lambda: materialize(valid_rows(labelled), warehouse, "clean", "valid_trips"),
+            lambda: materialize(rejected_rows(labelled), warehouse, "clean", "quarantined_trips"),
+        )
+
     reasons = {reason: counts[reason] for reason in ("repeated_row", *FAULTS)}
     valid, rejected = counts["valid"], sum(reasons.values())
     log.info("of %d raw rows, %d are valid and %d quarantined: %s", valid + rejected, valid, rejected, reasons)
-
-    cells = labelled.groupBy(*PAIR).agg(
-        F.expr("count_if(status = 'valid') AS trips"), F.expr("sum(copies) - count_if(status = 'valid') AS rejected")
-    )
-    matrix, *_ = run_together(
-        warehouse.spark,
-        lambda: materialize(fill_grid(cells, zones), warehouse, "report", "validated_matrix"),
-        lambda: materialize(valid_rows(labelled), warehouse, "clean", "valid_trips"),
-        lambda: materialize(rejected_rows(labelled), warehouse, "clean", "quarantined_trips"),
-    )
     return matrix
 
 
