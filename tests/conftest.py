@@ -22,7 +22,7 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain nothing from the optimising compiler.
+        # Thousands of tiny jobs gain little from the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("terrace tests", "local[*]", settings)
