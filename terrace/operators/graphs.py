@@ -10,35 +10,39 @@ from pyspark.sql import functions as F
 from terrace.functions.values import constant
 from terrace.operators.ranking import global_row_number
 from terrace.operators.skew import Lookup
-from terrace.runtime import fit_partitions, pin, pin_measured, pin_working_set, staged
+from terrace.runtime import fit_partitions, pin, pin_measured, pin_working_set, self_contained, stage, staged
 
 # Up to this many nodes, one score per node (1.6 MB) is sent to the edges instead of being joined.
 VECTOR_NODES = 200_000
 _EXTRAPOLATION_MEMORY = 30
 _MAX_STEPS = 2_000
 
-# What is left of a graph is resolved in one step once it is down to this many edges.
-LAST_EDGES = 20_000
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node with its ``component``, the lowest node connected to it, and the ``component_size``.
 
     ``nodes`` has one column of distinct numbers or texts, and ``edges`` two columns of them, in any direction.
+    """
+    node = nodes.columns[0]
+    linked = nodes.join(linked_components(edges).withColumnRenamed("node", node), node, "left")
+    return linked.withColumn("component", F.coalesce("component", node)).fillna({"component_size": 1})
+
+
+@self_contained
+def linked_components(edges: DataFrame) -> DataFrame:
+    """The ``component`` and ``component_size`` of each ``node`` that has an edge to another one.
 
     Every pass merges each node into the neighbour that draws the lowest lot. That removes a fixed
     share of the nodes in expectation, so even a long chain takes a logarithmic number of passes over
-    ever fewer edges (randomised contraction; Bögeholz, Brand and Todor, 2020). Once a pass leaves at
-    most ``last_edges``, these are resolved at once, which spares the many passes with next to no work.
+    ever fewer edges (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    node = nodes.columns[0]
-    labelled = nodes.withColumn("label", F.col(node))
-    if merges := _shrink(edges.toDF("a", "b"), last_edges):
-        linked = nodes.join(_final_labels(merges).toDF(node, "label"), node, "left")
-        labelled = linked.withColumn("label", F.coalesce("label", node))
-    labelled = pin(labelled)
-    groups = labelled.groupBy("label").agg(F.min(node).alias("component"), F.count("*").alias("component_size"))
-    return Lookup(groups, "label").join(labelled, "inner", spread_by=node).drop("label")
+    edges = edges.toDF("a", "b")
+    merges = _shrink(edges)
+    if not merges:
+        return edges.limit(0).selectExpr("a AS node", "a AS component", "1L AS component_size")
+    labelled = _final_labels(merges)
+    groups = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return Lookup(groups, "label").join(labelled, "inner", spread_by="node").drop("label")
 
 
 def page_rank(
@@ -71,21 +75,16 @@ def page_rank(
     return scored.select(F.col("node").alias(nodes.columns[0]), "score")
 
 
-def _shrink(edges: DataFrame, last_edges: int) -> list[Lookup]:
+def _shrink(edges: DataFrame) -> list[Lookup]:
     """Merge nodes until no edge is left. Returns, for each pass, the ``label`` that each ``node`` went on under."""
     merges: list[Lookup] = []
-    with ExitStack() as scratch:
-        while True:
-            simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-            edges, figures = scratch.enter_context(staged(simple))
-            if not figures["rows"]:
-                return merges
-            if merges and figures["rows"] <= last_edges:
-                return [*merges, Lookup(_resolve_last_edges(edges), "node")]
-            edges = fit_partitions(edges, figures["rows"])
-            merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges)), "node"))
-            for end, other in ("ab", "ba"):
-                edges = merges[-1].join(edges, "inner", on=end, spread_by=other).selectExpr(f"label AS {end}", other)
+    while True:
+        edges, figures = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if not figures["rows"]:
+            return merges
+        merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges)), "node"))
+        for end, other in ("ab", "ba"):
+            edges = merges[-1].join(edges, "inner", on=end, spread_by=other).selectExpr(f"label AS {end}", other)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -95,30 +94,13 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.expr("min(lower).label AS label"))
 
 
-def _resolve_last_edges(edges: DataFrame) -> DataFrame:
-    """One ``label`` per connected group of a counted, small number of edges, by union-find."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for a, b in edges.selectExpr("string(a)", "string(b)").collect():
-        parents[root(a)] = root(b)
-    labels = edges.sparkSession.tvf.explode(constant({node: root(node) for node in parents}, "map<string, string>"))
-    node_type = edges.schema["a"].dataType
-    return labels.select(F.col("key").cast(node_type).alias("node"), F.col("value").cast(node_type).alias("label"))
-
-
 def _final_labels(merges: list[Lookup]) -> DataFrame:
     """Each linked node with one ``label`` per component, by following the merges from the last and smallest."""
     final = merges[-1]
     for merge in reversed(merges[:-1]):
         followed = final.join(merge.table.toDF("start", "node"), "left", spread_by="start")
         final = Lookup(followed.selectExpr("start AS node", "coalesce(label, node) AS label"), "node")
-    return final.table
+    return fit_partitions(final.table, final.rows)
 
 
 def _scores_by_vector(numbered: DataFrame, links: DataFrame, count: int, threshold: float) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StoragePath:
@@ -49,18 +50,13 @@ class StoragePath:
         return self._system.listStatus(self._path) if self.exists() else []
 
 
-class FreshFolder(StoragePath):
-    """A folder under a newly drawn name, and thus this run's own. Only such a folder can be removed.
+class _OwnFolder(StoragePath):
+    """A folder that this run has made. Only such a folder can be removed.
 
     In a ``with`` statement, it is removed at the end of the block.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.token = uuid.uuid4().hex[:12]
-        self.path = f"{parent}/{label}-{self.token}"
-        super().__init__(spark, self.path)
-
-    def __enter__(self) -> "FreshFolder":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_failure: object) -> None:
@@ -69,3 +65,20 @@ class FreshFolder(StoragePath):
     def remove(self) -> None:
         """Delete what this run wrote there."""
         self._system.delete(self._path, True)
+
+
+class FreshFolder(_OwnFolder):
+    """A folder under a newly drawn name."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.token = uuid.uuid4().hex[:12]
+        self.path = f"{parent}/{label}-{self.token}"
+        super().__init__(spark, self.path)
+
+
+class FreshCheckpoint(_OwnFolder):
+    """A new reliable checkpoint of ``df``: its ``rows``, and the folder that Spark has made for them."""
+
+    def __init__(self, df: DataFrame):
+        self.rows = df.checkpoint()
+        super().__init__(df.sparkSession, self.rows._jdf.logicalPlan().rdd().getCheckpointFile().get())

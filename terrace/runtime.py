@@ -1,16 +1,19 @@
 """Scratch space, lineage cuts and concurrent steps for jobs that take several passes.
 
 Whatever a later pass depends on is written to the folder named by ``spark.checkpoint.dir``, so
-losing an executor loses no intermediate result.
+losing an executor loses no intermediate result. Inside a :func:`scratch_scope`, these files are
+removed when the scope ends.
 """
 
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from math import ceil
-from typing import Any, TypeVar
+from typing import Any, ParamSpec, TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import SettingsError
-from terrace.paths import FreshFolder
+from terrace.paths import FreshCheckpoint, FreshFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK = 100_000
@@ -26,8 +29,10 @@ ROWS_PER_TASK = 100_000
 Figures = dict[str, Any]
 K = TypeVar("K")
 V = TypeVar("V")
+P = ParamSpec("P")
 
 _folder_lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,10 +62,29 @@ def measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]
     return df.observe(observation, F.expr("count(*) AS rows"), *named), observation
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is pinned or staged in the block, or in the decorated job, as soon as that ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def self_contained(step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Run a step of several passes in a :func:`scratch_scope`, of which only its pinned result remains."""
+
+    @wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            return _pin_in(outer, step(*args, **kwargs))
+
+    return run
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, for a result that several steps read."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return _pin_in(_scope.get(), df)
 
 
 def pin_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Figures]:
@@ -95,16 +119,34 @@ def staged(df: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, Figur
         yield spark.read.schema(df.schema).parquet(folder.path), observation.get
 
 
+def stage(df: DataFrame, **measures: Column) -> tuple[DataFrame, Figures]:
+    """:func:`staged` for the rest of the enclosing :func:`scratch_scope`, with :func:`fit_partitions`."""
+    scope = _scope.get()
+    if scope is None:
+        raise RuntimeError("files can be staged only inside a scratch scope")
+    table, figures = scope.enter_context(staged(df, **measures))
+    return fit_partitions(table, figures["rows"]), figures
+
+
 def for_each(spark: SparkSession, items: Iterable[K], step: Callable[[K], V]) -> dict[K, V]:
     """Run ``step`` on a few independent items, such as the tables of a layer, as concurrent Spark jobs.
 
     All steps end before the first failure is raised, so none is left running behind the caller.
     """
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item) for item in items
+        }
     return {item: future.result() for item, future in running.items()}
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], V]) -> list[V]:
     """:func:`for_each` for steps that have nothing in common; results come in the order given."""
     return list(for_each(spark, steps, lambda step: step()).values())
+
+
+def _pin_in(scope: ExitStack | None, df: DataFrame) -> DataFrame:
+    shared_folder(df.sparkSession)
+    if scope is None:
+        return df.checkpoint()
+    return scope.enter_context(FreshCheckpoint(df)).rows
