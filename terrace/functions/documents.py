@@ -5,6 +5,7 @@ type spoils only its own field.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -17,13 +18,38 @@ from terrace.functions.names import quoted, sql_text
 # Options under which values survive being written as JSON and read again.
 LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
-# Spark stops reading after the first value and so overlooks trailing text. Inside an envelope, it
-# reaches the closing flag only through text that is valid to its end.
-_WHOLE_VALUE = """
+# Spark stops reading after the first value and so overlooks trailing text. Inside an envelope, the
+# closing object is the second item only after text that is one whole value, since no text knows its key.
+_CLOSING_KEY = f"_{uuid.uuid4().hex[:16]}"
+_WHOLE_OBJECT = """
 transform(
-    array(from_json('{{"items":[' || {text} || '],"closed":true}}', {envelope}, map(
+    array(from_json('{{"items":[' || {text} || ',{{"{key}":true}}]}}', {envelope}, map(
         'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault'))),
-    parsed -> if(parsed.closed AND parsed.fault IS NULL AND size(parsed.items) = 1, get(parsed.items, 0), NULL))[0]
+    parsed -> if(
+        parsed.fault IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).{key}, get(parsed.items, 0), NULL))[0]
+"""
+
+# JSON allows a key twice in an object, and the last one counts, but a default session makes no variant of
+# that. Such text is cut into strings, braces and the rest, each key is paired with the place where its object
+# opens, and all but the last of equal pairs get a name that marks them as overridden.
+_OVERRIDDEN = "\x7foverridden "
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[{}]|[^"{}]++'
+_WITHOUT_REPEATED_KEYS = """
+transform(array(regexp_extract_all({text}, {token}, 0)), tokens -> aggregate(
+    tokens,
+    struct(array(0) AS objects, cast(array() AS array<string>) AS keys),
+    (seen, token) -> struct(
+        CASE token
+            WHEN '{{' THEN array_prepend(seen.objects, size(seen.keys))
+            WHEN '}}' THEN slice(seen.objects, 2, size(seen.objects))
+            ELSE seen.objects
+        END AS objects,
+        array_prepend(seen.keys, if(
+            token LIKE '"%:', seen.objects[0] || ' ' || json_object_keys('{{' || token || '0}}')[0], NULL)) AS keys),
+    seen -> array_join(transform(tokens, (token, place) -> if(
+        array_position(seen.keys, seen.keys[size(tokens) - place - 1]) < size(tokens) - place,
+        '"' || {overridden} || place || '":',
+        token)), '')))[0]
 """
 
 # Each step opens the objects that the step before found. Text cannot nest deeper than it has opening
@@ -32,7 +58,7 @@ _LEAVES = """
 aggregate(
     sequence(1, octet_length({text}) - octet_length(replace({text}, '{{'))),
     struct(
-        array(struct('' AS prefix, coalesce(try_cast(try_parse_json({text}) AS {fields}), map()) AS fields)) AS open,
+        array(struct('' AS prefix, coalesce(try_cast({variant} AS {fields}), map()) AS fields)) AS open,
         cast(array() AS array<{leaf_type}>) AS leaves),
     (state, step) -> if(size(state.open) = 0, state, transform(
         array(flatten(transform(state.open, node -> transform(map_entries(node.fields), entry -> struct(
@@ -44,7 +70,7 @@ aggregate(
             state.leaves || transform(
                 filter(found, field -> field.fields IS NULL AND {wanted}),
                 field -> {leaf}) AS leaves))[0]),
-    state -> state.leaves)
+    state -> filter(state.leaves, leaf -> NOT contains({path}, {overridden})))
 """
 _FIELDS = "map<string, variant>"
 
@@ -56,23 +82,45 @@ def json_fields(column: str, fields: T.StructType) -> Column:
     :func:`loose_type`. A struct or array is null where the text has something else.
     """
     # Reading by schema is the fast way, but gives up on a misplaced value as it does on broken text.
-    return F.coalesce(_whole_value(column, fields), _whole_value(column, T.VariantType()).try_cast(fields))
+    return F.coalesce(F.expr(_whole_object(column, fields)), F.expr(_checked_variant(column)).try_cast(_closable(fields)))
 
 
 def is_readable(column: str) -> Column:
     """Whether all of the text is one valid JSON object; never null."""
-    return F.isnotnull(_whole_value(column, T.StructType()))
+    return F.isnotnull(F.expr(_whole_object(column, T.StructType())))
+
+
+def variant_sql(column: str) -> str:
+    """SQL for valid JSON text as a variant. Of repeated keys the last counts, whatever the session's settings."""
+    return f"coalesce(try_parse_json({quoted(column)}), {_checked_variant(column)})"
+
+
+def element_texts(column: str, field: str, elements: str) -> Column:
+    """The array ``field`` of readable text with each element as JSON text, given it as the text array ``elements``.
+
+    Reading as text takes the quotes off a string, which can then pass for any other value. The quotes are
+    put back, by a second parse of only those texts in which an element may be a string.
+    """
+    text, items = quoted(column), leaf_sql(variant_sql(column), [field], "array<variant>")
+    return F.expr(
+        rf"""if(
+            exists({elements}, element -> NOT startswith(element, '{{'))
+                OR size({elements}) > 0 AND (contains({text}, '"{{') OR contains({text}, '"\\u007')),
+            zip_with({elements}, {items}, (element, item) ->
+                if(schema_of_variant(item) = 'STRING', to_json(item), element)),
+            {elements})"""
+    )
 
 
 def json_paths(column: str) -> Column:
     """The dotted paths to everything in a JSON object, at any depth, that is neither an object nor null."""
-    return _leaves(column, ".", "NOT is_variant_null(field.value)", "field.path", "string")
+    return _leaves(column, ".", "NOT is_variant_null(field.value)", "field.path", "string", "leaf")
 
 
 def json_leaves(column: str, sep: str) -> Column:
     """The ``path`` and ``kind`` of everything in a JSON object that is not an object; null is of kind ``VOID``."""
     leaf = "struct(field.path AS path, schema_of_variant(field.value) AS kind)"
-    return _leaves(column, sep, "true", leaf, "struct<path: string, kind: string>")
+    return _leaves(column, sep, "true", leaf, "struct<path: string, kind: string>", "leaf.path")
 
 
 def leaf_sql(variant: str, keys: Sequence[str], data_type: str) -> str:
@@ -85,7 +133,8 @@ def leaf_sql(variant: str, keys: Sequence[str], data_type: str) -> str:
         else:
             for key in stretch:
                 value = f"try_element_at(try_cast({value} AS {_FIELDS}), {sql_text(key)})"
-    return f"if(try_cast({value} AS {_FIELDS}) IS NULL, try_cast({value} AS {data_type}), NULL)"
+    cast = f"try_cast({value} AS {data_type})"
+    return f"if(try_cast({value} AS {_FIELDS}) IS NULL, {cast}, NULL)" if data_type == "string" else cast
 
 
 def loose_type(data_type: T.DataType, strict_text: bool = False) -> T.DataType:
@@ -103,10 +152,12 @@ def loose_type(data_type: T.DataType, strict_text: bool = False) -> T.DataType:
 def typed_sql(value: str, data_type: T.DataType, strict_text: bool = False) -> str:
     """SQL that turns a value of the :func:`loose_type` into ``data_type``, with null for other JSON types.
 
-    Spark's own cast would turn ``"4"`` and ``true`` into numbers.
+    Spark's own cast would turn ``"4"`` and ``true`` into numbers. A whole number counts as an integer
+    however it is spelt, as ``150.0`` or ``1.5e2``, except in a field named ``id``.
     """
     if data_type == loose_type(data_type, strict_text):
         return value
+    kind = f"schema_of_variant({value})"
     match data_type:
         case T.StructType():
             names = list(map(quoted, data_type.names))
@@ -115,24 +166,39 @@ def typed_sql(value: str, data_type: T.DataType, strict_text: bool = False) -> s
         case T.ArrayType():
             return f"transform({value}, item -> {typed_sql('item', data_type.elementType, strict_text)})"
         case T.StringType():
-            fits = "= 'STRING'"
+            fits = f"{kind} = 'STRING'"
         case T.BooleanType():
-            fits = "= 'BOOLEAN'"
+            fits = f"{kind} = 'BOOLEAN'"
+        case T.IntegralType() if value.endswith(".`id`"):
+            fits = f"{kind} = 'BIGINT'"
         case T.IntegralType():
-            fits = "= 'BIGINT'"
+            fits = f"{kind} NOT IN ('STRING', 'BOOLEAN') AND try_cast({value} AS double) % 1 = 0"
         case T.FractionalType():
-            fits = "NOT IN ('STRING', 'BOOLEAN')"
+            fits = f"{kind} NOT IN ('STRING', 'BOOLEAN')"
         case _:
             raise TypeError(f"JSON has no {data_type.simpleString()} values; read the field as text and parse it")
-    return f"if(schema_of_variant({value}) {fits}, try_cast({value} AS {data_type.simpleString()}), NULL)"
+    return f"if({fits}, try_cast({value} AS {data_type.simpleString()}), NULL)"
+
+
+def _leaves(column: str, sep: str, wanted: str, leaf: str, leaf_type: str, path: str) -> Column:
+    source = {"text": quoted(column), "variant": variant_sql(column), "overridden": sql_text(_OVERRIDDEN)}
+    leaves = {"sep": sql_text(sep), "wanted": wanted, "leaf": leaf, "leaf_type": leaf_type, "path": path}
+    return F.expr(_LEAVES.format(fields=_FIELDS, **source, **leaves))
+
+
+def _closable(fields: T.StructType) -> T.StructType:
+    return T.StructType([*fields, T.StructField(_CLOSING_KEY, T.BooleanType())])
 
 
-def _leaves(column: str, sep: str, wanted: str, leaf: str, leaf_type: str) -> Column:
-    parts = {"text": quoted(column), "sep": sql_text(sep), "wanted": wanted, "leaf": leaf, "leaf_type": leaf_type}
-    return F.expr(_LEAVES.format(fields=_FIELDS, **parts))
+def _whole_object(column: str, fields: T.StructType) -> str:
+    """SQL for the text as one JSON object with the fields, else null."""
+    envelope = T.StructType().add("items", T.ArrayType(_closable(fields))).add("fault", "string")
+    return _WHOLE_OBJECT.format(text=quoted(column), key=_CLOSING_KEY, envelope=sql_text(envelope.json()))
 
 
-def _whole_value(column: str, data_type: T.DataType) -> Column:
-    """The text as one JSON value of the type, else null."""
-    envelope = T.StructType().add("items", T.ArrayType(data_type)).add("closed", "boolean").add("fault", "string")
-    return F.expr(_WHOLE_VALUE.format(text=quoted(column), envelope=sql_text(envelope.json())))
+def _checked_variant(column: str) -> str:
+    """SQL for readable text as a variant, else null. This is the slow way, for the few texts that need it."""
+    text = quoted(column)
+    unique = _WITHOUT_REPEATED_KEYS.format(text=text, token=sql_text(_TOKEN), overridden=sql_text(_OVERRIDDEN))
+    variant = f"coalesce(try_parse_json({text}), try_parse_json({unique}))"
+    return f"if({_whole_object(column, T.StructType())} IS NULL, NULL, {variant})"

@@ -83,15 +83,18 @@ def field_counts(df: DataFrame, col: str, by: Names = ()) -> DataFrame:
     return fields.groupBy(*listed(by), "field").agg(F.count("*").alias("records"))
 
 
-def flatten_json(df: DataFrame, col: str, skip: Collection[str] = (), as_text: bool = False) -> DataFrame:
+def flatten_json(
+    df: DataFrame, col: str, skip: Collection[str] = (), as_text: bool = False, max_columns: int = MAX_INFERRED_COLUMNS
+) -> DataFrame:
     """Replace JSON text by one column for each field that any record has, in name order.
 
     Names and types come from a pass over all records, not a sample. Keys that get the same name, such
     as two spellings of one attribute, share its column. A name that ``df`` uses gains an underscore,
-    and the names in ``skip`` are left out. With ``as_text``, every column is text.
+    and the names in ``skip`` are left out. With ``as_text``, every column is text. More than
+    ``max_columns`` fields are an error, since their names are collected.
     """
     columns = {name: quoted(name) for name in df.columns if name != col}
-    for name, paths, kinds in _found_fields(df, col):
+    for name, paths, kinds in _found_fields(df, col, max_columns):
         if name in skip:
             continue
         fitting = [data_type for allowed, data_type in _INFERRED_TYPES if kinds and kinds <= allowed]
@@ -100,20 +103,21 @@ def flatten_json(df: DataFrame, col: str, skip: Collection[str] = (), as_text: b
         while name in map(str.lower, columns):
             name += "_"
         columns[name] = f"coalesce({values}) AS value"
-    return with_costly_column(df, "_document", F.try_parse_json(col)).selectExpr(*columns.values()).toDF(*columns)
+    parsed = with_costly_column(df, "_document", F.expr(documents.variant_sql(col)))
+    return parsed.selectExpr(*columns.values()).toDF(*columns)
 
 
-def _found_fields(df: DataFrame, col: str) -> Iterator[tuple[str, Sequence[Sequence[str]], set[str]]]:
+def _found_fields(df: DataFrame, col: str, bound: int) -> Iterator[tuple[str, Sequence[Sequence[str]], set[str]]]:
     """Each column name that the records give rise to, with its chains of keys and its kinds of value."""
     found = (
         df.select(F.inline(documents.json_leaves(col, _KEY_SEPARATOR)))
         .distinct()
         .groupBy("path")
         .agg(F.collect_set(F.regexp_extract("kind", "^[A-Z]+", 0)))
-        .take(MAX_INFERRED_COLUMNS + 1)
+        .take(bound + 1)
     )
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise TooLargeError(f"{col} has over {MAX_INFERRED_COLUMNS} fields; list them with field_counts instead")
+    if len(found) > bound:
+        raise TooLargeError(f"{col} has over {bound} fields; raise the bound or list them with field_counts")
     leaves = {tuple(path.split(_KEY_SEPARATOR)): set(kinds) - {"VOID"} for path, kinds in found}
     # An object that is null in some records is not a field of its own.
     objects = {keys[:depth] for keys in leaves for depth in range(len(keys))}

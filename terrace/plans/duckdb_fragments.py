@@ -16,6 +16,12 @@ def json_integer(doc: str, path: str) -> str:
     return json_typed(doc, path, "BIGINT", "BIGINT", "UBIGINT")
 
 
+def json_count(doc: str, path: str) -> str:
+    """The unquoted whole number at a path, however it is spelt, else null."""
+    number = json_number(doc, path)
+    return f"coalesce({json_integer(doc, path)}, if({number} % 1 = 0, try_cast({number} AS BIGINT), NULL))"
+
+
 def json_number(doc: str, path: str) -> str:
     """The unquoted number at a path, else null."""
     return json_typed(doc, path, "DOUBLE", "BIGINT", "UBIGINT", "DOUBLE")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from terrace.functions.documents import element_texts
 from terrace.functions.names import Names, listed, sort_keys
 from terrace.operators.ranking import global_row_number, top_k_per_group
 from terrace.operators.records import parse_json_records
@@ -12,7 +13,8 @@ from terrace.runtime import ROWS_PER_TASK, pin
 
 def parse_pages(pages: DataFrame, records_field: str) -> DataFrame:
     """Replace ``body`` by ``readable`` and ``records``, the array's elements as JSON text or null without one."""
-    return _parsed(pages, records_field, StringType())
+    parsed = _parsed(pages, records_field, StringType())
+    return parsed.withColumn("records", element_texts("body", records_field, "records")).drop("body")
 
 
 def explode_records(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -34,7 +36,7 @@ def typed_page_records(pages: DataFrame, records_field: str, schema: str, keep_e
 
     For jobs that have no use for the records' text. ``keep_empty`` is as in :func:`explode_records`.
     """
-    parsed = _parsed(pages, records_field, StructType.fromDDL(schema))
+    parsed = _parsed(pages, records_field, StructType.fromDDL(schema)).drop("body")
     return _numbered_elements(parsed, keep_empty).selectExpr("* EXCEPT (record)", "record.*")
 
 
@@ -74,7 +76,7 @@ def read_paged_json(spark: SparkSession, path: str, records_field: str, max_reco
 
 def _parsed(pages: DataFrame, records_field: str, record_type: DataType) -> DataFrame:
     page = StructType().add(records_field, ArrayType(record_type))
-    return parse_json_records(pages, "body", page, {records_field: "records"}, readable="readable").drop("body")
+    return parse_json_records(pages, "body", page, {records_field: "records"}, readable="readable")
 
 
 def _numbered_elements(parsed: DataFrame, keep_empty: bool) -> DataFrame:

@@ -27,7 +27,8 @@ def test_only_one_whole_object_is_readable(spark):
 def test_every_cut_and_single_slip_agrees_with_python(spark):
     def integer(holder, key):
         value = holder.get(key) if isinstance(holder, dict) else None
-        return value if type(value) is int else None
+        is_whole = type(value) is int or key != "id" and type(value) is float and value.is_integer()
+        return value if is_whole else None
 
     def expected(text):
         try:
@@ -90,10 +91,9 @@ def test_inferred_flattening_keeps_mixed_values_and_clashing_names(spark):
     assert rows(flat) == bag((1, 9, "true"), (2, None, "Yes"), (3, None, None), (4, None, None))
 
 
-def test_inferred_flattening_refuses_unbounded_keys(spark, monkeypatch):
-    monkeypatch.setattr(records, "MAX_INFERRED_COLUMNS", 1)
+def test_inferred_flattening_refuses_unbounded_keys(spark):
     with pytest.raises(TooLargeError):
-        records.flatten_json(column(spark, "j string", ['{"a": 1, "b": 2}']), "j")
+        records.flatten_json(column(spark, "j string", ['{"a": 1, "b": 2}']), "j", max_columns=1)
 
 
 def test_nested_columns_flatten_under_normalised_names(spark):
