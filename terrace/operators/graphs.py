@@ -1,6 +1,5 @@
 """Connected groups and centrality over tables of edges."""
 
-from collections.abc import Callable
 from contextlib import ExitStack
 
 import numpy as np
@@ -8,13 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.values import constant
-from terrace.operators.ranking import global_row_number
 from terrace.operators.skew import Lookup
-from terrace.runtime import fit_partitions, pin, pin_measured, pin_working_set, self_contained, stage, staged
+from terrace.runtime import ROWS_PER_TASK, fit_partitions, self_contained, stage, staged
 
-# Up to this many nodes, one score per node (1.6 MB) is sent to the edges instead of being joined.
-VECTOR_NODES = 200_000
-_EXTRAPOLATION_MEMORY = 30
+_EXTRAPOLATION_MEMORY = 24
 _MAX_STEPS = 2_000
 
 
@@ -45,34 +41,50 @@ def linked_components(edges: DataFrame) -> DataFrame:
     return Lookup(groups, "label").join(labelled, "inner", spread_by="node").drop("label")
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    vector_nodes: int = VECTOR_NODES,
-) -> DataFrame:
+@self_contained
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each node with its weighted PageRank as ``score``. The errors add up to at most ``tolerance``.
 
     ``nodes`` has one column of distinct nodes, and ``edges`` one row per pair of them: source, target
     and positive weight. A node without outgoing edges hands its score to all nodes alike.
+
+    Regions that exchange little make plain iteration crawl, and every step is a pass over the edges. So each
+    node keeps its recent results, and a step goes on from the mixture of them whose changes cancel best
+    (Anderson acceleration). Only the inner products of the changes leave the executors.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping lies from 0 to below 1, not at {damping}")
-    numbered = global_row_number(nodes.toDF("node"), "node", "number", start=0)
-    count = numbered.count()
-    edges = edges.toDF("source", "target", "weight")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    links = (
-        edges.join(outgoing, "source")
-        .join(numbered.toDF("source", "i"), "source")
-        .join(numbered.toDF("target", "j"), "target")
-        .select("i", "j", (F.col("weight") / F.col("total") * damping).alias("share"))
+    edges = edges.toDF("node", "target", "weight")
+    # The links of a node with very many are cut into pieces, each of which gets a copy of its score.
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / ROWS_PER_TASK).alias("pieces"))
+    outgoing = Lookup(outgoing, "node")
+    links, _ = stage(
+        outgoing.join(edges, "inner", spread_by="target").selectExpr(
+            "node", "pmod(xxhash64(target), pieces) + 1 AS piece", "target", f"weight / total * {damping}D AS share"
+        )
     )
-    solve = _scores_by_vector if count <= vector_nodes else _scores_by_join
-    # A step that moves the scores by d leaves them within d / (1 - damping) of the limit.
-    scored = solve(numbered, pin_working_set(links), max(count, 1), tolerance * (1 - damping))
-    return scored.select(F.col("node").alias(nodes.columns[0]), "score")
+    senders = nodes.toDF("node").join(outgoing.table.drop("total"), "node", "left")
+    state, figures = stage(senders, sending=F.count("pieces"))
+    count = max(1, figures["rows"])
+    state = state.withColumns({"results": F.array(F.lit(1 / count)), "changes": F.array().cast("array<double>")})
+
+    products = {f"product {age}": F.expr(f"sum(changes[0] * get(changes, {age}))") for age in range(_EXTRAPOLATION_MEMORY)}
+    totals = {"moved": F.expr("sum(abs(changes[0]))"), "sending": F.expr("sum(if(pieces IS NULL, 0, results[0]))")}
+    mixture, sending, gram = np.ones(1), [figures["sending"] / count], np.zeros((0, 0))
+    with ExitStack() as latest:
+        for _ in range(_MAX_STEPS):
+            jump = (1 - damping * mixture @ sending[: len(mixture)]) / count
+            with latest.pop_all():
+                state, figures = latest.enter_context(staged(_walk(state, links, mixture, jump), **totals, **products))
+            state = fit_partitions(state, count)
+            # A step that moves the scores by d leaves them within d / (1 - damping) of the limit.
+            if (figures["moved"] or 0) <= tolerance * (1 - damping):
+                return stage(state.select(F.col("node").alias(nodes.columns[0]), F.expr("results[0] AS score")))[0]
+            newest = [figures[name] for name in products if figures[name] is not None]
+            gram = np.pad(gram, (1, 0))[: len(newest), : len(newest)]
+            gram[0] = gram[:, 0] = newest
+            mixture, sending = _best_mixture(gram), [figures["sending"], *sending]
+    raise ArithmeticError(f"the scores did not settle in {_MAX_STEPS} steps")
 
 
 def _shrink(edges: DataFrame) -> list[Lookup]:
@@ -103,53 +115,23 @@ def _final_labels(merges: list[Lookup]) -> DataFrame:
     return fit_partitions(final.table, final.rows)
 
 
-def _scores_by_vector(numbered: DataFrame, links: DataFrame, count: int, threshold: float) -> DataFrame:
-    """One aggregation over the links per step; the links are never shuffled."""
-
-    def step(scores: np.ndarray) -> np.ndarray:
-        sent = F.get(constant(scores.tolist(), "array<double>"), "i") * F.col("share")
-        received = np.zeros(count)
-        for target, amount in links.groupBy("j").agg(F.sum(sent)).collect():
-            received[target] = amount
-        return received + (1 - received.sum()) / count
-
-    scores = _fixed_point(step, np.full(count, 1 / count), threshold)
-    return numbered.withColumn("score", F.get(constant(scores.tolist(), "array<double>"), "number"))
-
-
-def _fixed_point(step: Callable[[np.ndarray], np.ndarray], guess: np.ndarray, threshold: float) -> np.ndarray:
-    """Anderson acceleration: go on from the mixture of recent results whose changes cancel best.
-
-    Regions that exchange little make plain iteration crawl, and every step is a Spark job.
-    """
-    results, changes = [], []
-    for _ in range(_MAX_STEPS):
-        result = step(guess)
-        if np.abs(result - guess).sum() <= threshold:
-            return result
-        results = [*results[-_EXTRAPOLATION_MEMORY:], result]
-        changes = [*changes[-_EXTRAPOLATION_MEMORY:], result - guess]
-        weights = np.linalg.lstsq(np.diff(changes, axis=0).T, changes[-1], rcond=None)[0]
-        guess = result - weights @ np.diff(results, axis=0)
-    raise ArithmeticError(f"the scores did not settle in {_MAX_STEPS} steps")
-
-
-def _scores_by_join(numbered: DataFrame, links: DataFrame, count: int, threshold: float) -> DataFrame:
-    """Plain iteration with the scores as a table, for graphs of any size."""
+def _walk(state: DataFrame, links: DataFrame, mixture: np.ndarray, jump: float) -> DataFrame:
+    """One step from a mixture of each node's ``results``, which puts a new result and change before the others."""
+    terms = F.zip_with("results", constant(mixture.tolist(), "array<double>"), lambda result, weight: result * weight)
+    guessed = state.withColumn("guess", F.aggregate(F.array_compact(terms), F.lit(0.0), lambda total, term: total + term))
+    sent = guessed.selectExpr("node", "guess", "explode(sequence(1, pieces)) AS piece").join(links.hint("merge"), ["node", "piece"])
+    received = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(guess * share) AS received"))
+    result = F.coalesce("received", F.lit(0.0)) + float(jump)
+    return guessed.join(received.hint("merge"), "node", "left").select(
+        "node",
+        "pieces",
+        F.slice(F.array_prepend("results", result), 1, _EXTRAPOLATION_MEMORY).alias("results"),
+        F.slice(F.array_prepend("changes", result - F.col("guess")), 1, _EXTRAPOLATION_MEMORY).alias("changes"),
+    )
 
-    def step(scores: DataFrame) -> DataFrame:
-        sent = Lookup(scores.select("number", "score"), "number").join(links, "inner", on="i", spread_by="j")
-        arriving = sent.groupBy(F.col("j").alias("number")).agg(F.expr("sum(score * share) AS received"))
-        received, figures = pin_measured(arriving, total=F.sum("received"))
-        score = F.coalesce("received", F.lit(0.0)) + (1 - (figures["total"] or 0)) / count
-        return scores.join(received, "number", "left").select(
-            "node", "number", score.alias("score"), F.abs(score - F.col("score")).alias("change")
-        )
 
-    scores = numbered.withColumn("score", F.lit(1 / count))
-    with ExitStack() as scratch:
-        for _ in range(_MAX_STEPS):
-            scores, figures = scratch.enter_context(staged(step(scores), moved=F.sum("change")))
-            if figures["moved"] <= threshold:
-                return pin(scores)
-    raise ArithmeticError(f"the scores did not settle in {_MAX_STEPS} steps")
+def _best_mixture(gram: np.ndarray) -> np.ndarray:
+    """The weights with sum 1 under which vectors with these inner products have the shortest sum."""
+    scale = 1 / np.sqrt(np.diag(gram))
+    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-13 * np.eye(len(gram)), scale)
+    return weights / weights.sum()

@@ -5,13 +5,12 @@ from itertools import combinations_with_replacement, groupby
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from terrace.functions.names import quoted, sql_text
 from terrace.functions.values import constant
-from terrace.runtime import pin_measured, pin_working_set
+from terrace.runtime import pin_measured, pin_working_set, scratch_scope
 
 Centres = list[list[float]]
 
@@ -19,9 +18,6 @@ Centres = list[list[float]]
 _MIN_SPREAD = 1e-10
 _MIN_EIGENVALUE = 1e-11
 
-# A value gets a weight of its own if one in this many rows has it, which also bounds the values per feature.
-_MAX_VALUES = 500
-
 _SQUARED_DISTANCES = """
 transform(_centres, centre -> aggregate(
     zip_with({features}, centre, (x, y) -> (x - y) * (x - y)), 0D, (total, square) -> total + square))
@@ -48,14 +44,15 @@ def least_squares(df: DataFrame, response: str, predictors: Sequence[str]) -> tu
     return float(means[-1] - slopes @ means[:-1]), slopes.tolist()
 
 
+@scratch_scope()
 def score_by_categories(
-    df: DataFrame, training: DataFrame, label: str, features: Sequence[str], penalty: float = 8.0
+    df: DataFrame, training: DataFrame, label: str, features: Sequence[str], penalty: float = 8.0, weights: int = 2**14
 ) -> DataFrame:
     """Add the ``probability`` of a true ``label`` by a logistic regression on text ``features``.
 
-    Null, unseen and very rare values add nothing to a row's odds. ``penalty`` pulls every effect toward
-    none, and fades as training rows grow. Equal training rows are counted first, so the solver passes
-    over the distinct combinations and not over the table.
+    Every value, however rare, is hashed to one of ``weights`` effects; null adds nothing to a row's odds.
+    ``penalty`` pulls every effect toward none, and fades as training rows grow. Equal training rows are
+    counted first, so the solver passes over the distinct combinations and not over the table.
     """
     counted = training.groupBy(*features, F.col(label).cast("double").alias("_label")).count()
     cases, figures = pin_measured(
@@ -63,19 +60,18 @@ def score_by_categories(
     )
     total = figures["total"] or 0
     share = figures["true"] / total if total else 0.5
-    values = cases.unpivot("count", list(features), "feature", "value").dropna().groupBy("feature", "value")
-    common = values.agg(F.sum("count").alias("rows")).where(F.col("rows") * _MAX_VALUES >= total)
-    terms = sorted(common.drop("rows").collect())
-    if not terms or share in (0, 1):
+    if not total or share in (0, 1):
         return df.withColumn("probability", F.lit(float(share)))
 
-    indicators = [f"double({quoted(feature)} <=> {sql_text(value)})" for feature, value in terms]
+    hasher = FeatureHasher(numFeatures=weights, inputCols=list(features), outputCol="_features")
     model = LogisticRegression(
         featuresCol="_features", labelCol="_label", weightCol="count", regParam=penalty / total, standardization=False
-    ).fit(cases.withColumn("_features", array_to_vector(F.expr(f"array({', '.join(indicators)})"))))
-    effects = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(map(float, model.coefficients), indicators))
+    ).fit(hasher.transform(cases))
+    sparse, effects = F.unwrap_udt("_features"), constant(model.coefficients.toArray().tolist(), "array<double>")
+    terms = F.zip_with(sparse["indices"], sparse["values"], lambda index, value: F.get(effects, index) * value)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     # Digits beyond the solver's tolerance would only reflect the order in which tasks ended.
-    return df.withColumn("probability", F.expr(f"round(1 / (1 + exp(-({model.intercept!r}D + {effects}))), 6)"))
+    return hasher.transform(df).withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), 6)).drop("_features")
 
 
 def k_means(df: DataFrame, features: str, k: int, starts: int = 6) -> DataFrame:

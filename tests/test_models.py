@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from terrace import runtime
+from terrace.operators import graphs
 from terrace.operators.graphs import connected_components, page_rank
 from terrace.operators.models import k_means, least_squares, score_by_categories
 from terrace.plans.flows import queries as flows
@@ -57,10 +59,9 @@ def test_no_rows_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("last_edges", [0, 20, 1_000])
-def test_components_of_a_long_chain_a_star_and_loners(spark, last_edges):
+def test_components_of_a_long_chain_a_star_and_loners(either_spark):
     edges = [*((node + 1, node) for node in range(99)), *((150, node) for node in range(100, 200)), (200, 200)]
-    found = connected_components(spark.range(202), frame(spark, "a bigint, b bigint", edges * 2), last_edges)
+    found = connected_components(either_spark.range(202), frame(either_spark, "a bigint, b bigint", edges * 2))
     expected = [(node, node // 100 * 100, 100) for node in range(200)]
     assert rows(found) == bag(*expected, (200, 200, 1), (201, 201, 1))
 
@@ -71,11 +72,21 @@ def test_hub_scores_solve_the_linear_system(spark, data_dir):
     np.testing.assert_allclose(scores.score, exact_page_rank(matrix.to_numpy(), 0.85), rtol=0, atol=1e-10)
 
 
-def test_page_rank_of_a_graph_too_large_for_a_vector(spark):
-    weights = np.array([[0, 3, 1, 0], [1, 0, 0, 0], [0, 0, 0, 0], [0, 0, 0, 0]])
-    edges = frame(spark, "a bigint, b bigint, weight bigint", [(a, b, weights[a, b]) for a, b in np.argwhere(weights)])
-    scores = local(page_rank(spark.range(4), edges, damping=0.3, tolerance=1e-4, vector_nodes=0), "id")
-    np.testing.assert_allclose(scores.score, exact_page_rank(weights, 0.3), rtol=0, atol=1e-4)
+def test_page_rank_of_a_ring_a_hub_and_dead_ends_under_the_plan_for_large_graphs(large_spark, monkeypatch):
+    for module in (graphs, runtime):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", 5)
+    weights = np.zeros((20, 20), int)
+    weights[np.arange(8), (np.arange(8) + 1) % 8] = 3
+    weights[8, 7:19] = weights[9:12, 8] = 1
+    edges = frame(large_spark, "a bigint, b bigint, weight bigint", [(a, b, weights[a, b]) for a, b in np.argwhere(weights)])
+    scores = local(page_rank(large_spark.range(20), edges), "id")
+    np.testing.assert_allclose(scores.score, exact_page_rank(weights, 0.85), rtol=0, atol=1e-10)
+
+
+def test_a_value_that_one_in_a_thousand_rows_has_gets_its_own_effect(spark):
+    cases = spark.range(20_000).selectExpr("if(id < 20, 'rare', 'common') AS kind", "id < 20 OR id % 10 = 0 AS label")
+    scores = dict(score_by_categories(cases.select("kind").distinct(), cases, "label", ["kind"]).collect())
+    assert scores["rare"] > 3 * scores["common"]
 
 
 def test_balancing_equals_twenty_sweeps_in_numpy(spark, data_dir):
