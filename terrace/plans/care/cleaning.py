@@ -1,7 +1,7 @@
 """Cleaning the tables of a return, and finding the values that cannot be cleaned."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -50,13 +50,21 @@ def with_durations(cleaned: DataFrame) -> DataFrame:
 
 def report_faults(cleaned: DataFrame, table_name: str, strict: bool = False) -> dict[str, int]:
     """Warn of a cleaned table's bad dates and unknown codes, or with ``strict`` raise, naming their columns."""
-    faults = fault_conditions(cleaned)
-    if not faults:
-        return {}
-    totals = cleaned.agg(*[F.count_if(offends) for _, offends in faults.values()]).first()
-    counts = {column: total for column, total in zip(faults, totals) if total}
+    counters = fault_counters(cleaned)
+    totals = cleaned.agg(*counters.values()).first() if counters else ()
+    return judge_faults(dict(zip(counters, totals)), table_name, strict)
+
+
+def fault_counters(cleaned: DataFrame) -> dict[str, Column]:
+    """For each source column that can be at fault, the aggregate that counts its faults."""
+    return {column: F.count_if(offends) for column, (_, offends) in fault_conditions(cleaned).items()}
+
+
+def judge_faults(totals: Mapping[str, int], table_name: str, strict: bool) -> dict[str, int]:
+    """:func:`report_faults` for the values of :func:`fault_counters`."""
+    counts = {column: total for column, total in totals.items() if total}
     if counts:
-        summary = ", ".join(f"{total} x {faults[column][0]} in column {column}" for column, total in counts.items())
+        summary = ", ".join(f"{total} x {_reason(column)} in column {column}" for column, total in counts.items())
         if strict:
             raise DataQualityError(f"{table_name}: {summary}")
         log.warning("%s: %s", table_name, summary)
@@ -66,11 +74,11 @@ def report_faults(cleaned: DataFrame, table_name: str, strict: bool = False) ->
 def fault_conditions(cleaned: DataFrame) -> dict[str, tuple[str, Column]]:
     """For each source column that can be at fault, the reason and the condition."""
     columns = cleaned.columns
-    faults = {
-        name: ("bad_date", is_bad_date(F.col(name), F.col(f"{name}_dt")))
-        for name in columns
-        if name in definitions.DATE_COLUMNS
-    }
+    faults = {name: is_bad_date(F.col(name), F.col(f"{name}_dt")) for name in columns if name in definitions.DATE_COLUMNS}
     if "ethnic" in columns:
-        faults["ethnic"] = ("unknown_code", F.isnull("ethnicity"))
-    return faults
+        faults["ethnic"] = F.isnull("ethnicity")
+    return {name: (_reason(name), offends) for name, offends in faults.items()}
+
+
+def _reason(column: str) -> str:
+    return "bad_date" if column in definitions.DATE_COLUMNS else "unknown_code"

@@ -166,3 +166,23 @@ PLACEMENT_MOVES = f"""WITH {_CLEANED},
 SELECT from_place, to_place, count(child) FILTER (from_place <> to_place) AS moves
 FROM grid LEFT JOIN step USING (from_place, to_place) GROUP BY from_place, to_place
 """
+
+# A period begins on a start that no earlier episode reaches, and ends on an end that no episode goes beyond.
+YEAR_END_CENSUS = f"""
+WITH stay AS (
+    SELECT DISTINCT authority, child, decom_dt AS begins, coalesce(date_ceased_dt, 'infinity'::DATE) AS ends
+    FROM (SELECT *, {_day("decom")}, {_day("date_ceased")} FROM care_episodes)
+    WHERE authority IS NOT NULL AND child IS NOT NULL AND begins <= ends),
+turn AS (
+    SELECT authority, child, begins AS day, 1 AS change FROM stay AS own WHERE NOT EXISTS (
+        FROM stay WHERE (authority, child) = (own.authority, own.child) AND begins < own.begins AND ends >= own.begins)
+    UNION
+    SELECT authority, child, ends, -1 FROM stay AS own WHERE isfinite(ends) AND NOT EXISTS (
+        FROM stay WHERE (authority, child) = (own.authority, own.child) AND begins <= own.ends AND ends > own.ends)),
+dated AS (SELECT *, year(day) + (month(day) > 3)::INT AS year FROM turn),
+span AS (SELECT authority, unnest(range(min(year), 2015))::INT AS collection_year FROM dated GROUP BY authority)
+SELECT authority, collection_year, count(*) FILTER (year = collection_year AND change = 1) AS started,
+    count(*) FILTER (year = collection_year AND change = -1) AS ceased,
+    (sum(change) FILTER (year <= collection_year))::BIGINT AS in_care
+FROM span JOIN dated USING (authority) GROUP BY ALL
+"""

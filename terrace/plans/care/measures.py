@@ -1,5 +1,7 @@
 """The measures of a return, from its cleaned tables. A child's rows are reduced before any join or window."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,27 +13,65 @@ from terrace.operators.intervals import join_covering_period
 from terrace.operators.joins import count_children, densify, pair_grid
 from terrace.operators.loads import dedupe_first
 from terrace.operators.matrices import flow_counts
-from terrace.operators.measures import count_of_counts, frequency_share, overlap_share, share_within
 from terrace.operators.ranking import global_rank
 from terrace.runtime import pin
 
 
 def case_measures(header: DataFrame, episodes: DataFrame, missing: DataFrame) -> DataFrame:
-    """The six standard measures as ``measure``, ``period``, ``value``, ``count`` and ``percentage``."""
-    episodes = with_year(episodes, "decom_dt")
-    overall = [
-        frequency_share(header, "ethnicity", "ethnicity"),
-        frequency_share(header, "age_buckets", "age_buckets"),
-        count_of_counts(episodes, "child", "episodes_per_child"),
-        frequency_share(episodes, "decom_year", "starts_per_year"),
-        overlap_share(episodes, missing, "child", "been_missing"),
-    ]
-    yearly = share_within(episodes, "decom_year", "place", "placements_by_year")
+    """The six standard measures as ``measure``, ``period``, ``value``, ``count`` and ``percentage``.
 
-    def as_text(measure: DataFrame, period: str) -> DataFrame:
-        return measure.selectExpr("measure", f"{period} AS period", "string(value) AS value", "count", "percentage")
+    Each header, episode and child is listed under all of its measures at once, and one aggregation counts them.
+    """
+    sightings = episodes.selectExpr("child", "true AS is_episode").union(missing.selectExpr("child", "false"))
+    children = sightings.groupBy("child").agg(
+        F.expr("count_if(is_episode) AS stays"), F.expr("if(bool_and(is_episode), 'No', 'Yes') AS been_missing")
+    )
+    entries = union_all(
+        _listed_under(header, ethnicity=("'all'", "ethnicity"), age_buckets=("'all'", "age_buckets")),
+        _listed_under(
+            with_year(episodes, "decom_dt"), starts_per_year=("'all'", "decom_year"), placements_by_year=("decom_year", "place")
+        ),
+        _listed_under(
+            children.where("stays > 0"),
+            episodes_per_child=("'all'", "if(child IS NULL, NULL, stays)"),
+            been_missing=("'all'", "been_missing"),
+        ),
+    )
+    total = F.sum("count").over(Window.partitionBy("measure", "period"))
+    return entries.groupBy(entries.columns).count().withColumn("percentage", percentage(F.col("count"), total))
 
-    return union_all(*[as_text(measure, "'all'") for measure in overall], as_text(yearly, "string(period)"))
+
+def year_end_census(episodes: DataFrame, last_year: int) -> DataFrame:
+    """Per authority and ``collection_year``: the periods of care that ``started`` and ``ceased``, and those ``in_care``.
+
+    A child's episodes that share a day join into one period, and one without an end never ends. A collection year
+    ends on 31 March. An authority's years run from that of its first start to ``last_year``.
+    """
+    key, never = ["authority", "child"], F.lit(date.max)
+    dated = episodes.dropna(subset=[*key, "decom_dt"]).withColumn("ends", F.coalesce("date_ceased_dt", never))
+    # With one episode per day left, the calendar bounds a child's history, however many rows it had.
+    daily = dated.where("ends >= decom_dt").groupBy(*key, "decom_dt").agg(F.max("ends").alias("ends"))
+    history = Window.partitionBy(*key).orderBy("decom_dt")
+    reach = daily.withColumn("reach", F.max("ends").over(history))
+    opens = F.coalesce(F.col("decom_dt") > F.lag("reach").over(history), F.lit(True))
+    closes = F.coalesce(F.lead("decom_dt").over(history) > F.col("reach"), F.col("reach") < never)
+    turns = reach.select("authority", F.when(opens, F.col("decom_dt")).alias("started"), F.when(closes, F.col("reach")).alias("ceased"))
+
+    events = turns.unpivot("authority", ["started", "ceased"], "event", "day").dropna()
+    counts = events.groupBy("authority", F.year(F.add_months("day", 9)).alias("collection_year")).agg(
+        F.expr("count_if(event = 'started') AS started"), F.expr("count_if(event = 'ceased') AS ceased")
+    )
+    years = Window.partitionBy("authority").orderBy("collection_year")
+    eventful = counts.where(F.col("collection_year") <= last_year).withColumns(
+        {"in_care": F.sum(F.expr("started - ceased")).over(years), "next": F.lead("collection_year", 1, last_year + 1).over(years)}
+    )
+    return eventful.withColumn("year", F.expr("explode(sequence(collection_year, next - 1))")).selectExpr(
+        "authority",
+        "year AS collection_year",
+        "if(year = collection_year, started, 0) AS started",
+        "if(year = collection_year, ceased, 0) AS ceased",
+        "in_care",
+    )
 
 
 def authority_measures(episodes: DataFrame, missing: DataFrame) -> DataFrame:
@@ -94,5 +134,11 @@ def placement_moves(episodes: DataFrame) -> DataFrame:
     return densify(moves, pair_grid(pin(episodes.select("place").dropna().distinct()), *pair), pair)
 
 
+def _listed_under(rows: DataFrame, **measures: tuple[str, str]) -> DataFrame:
+    """Each row once per measure, given as SQL for its ``period`` and its ``value``, unless either is null."""
+    entries = ", ".join(f"'{name}', string({period}), string({value})" for name, (period, value) in measures.items())
+    return rows.selectExpr(f"stack({len(measures)}, {entries}) AS (measure, period, value)").dropna()
+
+
 def _with_missing_share(groups: DataFrame) -> DataFrame:
     return groups.withColumn("missing_percentage", percentage(F.col("children_missing"), F.col("children")))

@@ -106,6 +106,11 @@ def care_authority_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.authority_measures(episodes, missing)
 
 
+def care_year_end_census(spark: SparkSession, data_dir: str, *, collection_year: int = COLLECTION_YEAR) -> DataFrame:
+    """Per authority and collection year, the entries into care, the exits, and the children in care on 31 March."""
+    return measures.year_end_census(_typed(spark, data_dir, "care_episodes"), collection_year)
+
+
 def care_missing_by_age(spark: SparkSession, data_dir: str, *, collection_year: int = COLLECTION_YEAR) -> DataFrame:
     """By age, how many children have gone missing, how often and for how long."""
     absences = cleaning.with_durations(_typed(spark, data_dir, "care_missing"))
