@@ -16,7 +16,7 @@ from terrace.plans.flows import queries as flows
 from terrace.plans.listings import queries as listings
 from terrace.plans.listings.settings import ListingsSettings
 from terrace.plans.overview import queries as overview
-from terrace.runtime import pin_measured
+from terrace.runtime import pin_measured, scratch_scope
 from terrace.session import build_session
 from terrace.sources.warehouse import Warehouse
 from terrace.streaming import queries as streams
@@ -41,11 +41,14 @@ def _limit(text: str) -> int | None:
 # How each keyword argument of an entry point is given on the command line.
 _OPTIONS = {
     "warehouse": {"metavar": "FOLDER", "help": "root of the stored tables; without it, jobs use a scratch one"},
-    "table": {"help": "name of the warehouse's serving table to show"},
+    "table": {"help": "name of the table in the warehouse's report layer"},
+    "folder": {"metavar": "FOLDER", "help": "where to hand the exports over; without it, a scratch folder"},
+    "publications": {"type": int, "help": "how often to publish, each time in place of the last"},
+    "max_columns": {"type": int, "help": "most columns that the data may give rise to"},
     "settings": {"type": ListingsSettings.from_toml, "metavar": "FILE", "help": "TOML file of listings settings"},
     "from_snapshot": {"metavar": "PATH", "help": "take the records from a JSON snapshot or array file"},
     "loaded_at": {"type": _instant, "metavar": "TIME", "help": "load time to record, instead of now"},
-    "now": {"type": _instant, "metavar": "TIME", "help": "the landed run to refresh from, instead of the earliest"},
+    "now": {"type": _instant, "metavar": "TIME", "help": "the landed run to refresh from, instead of the next one"},
     "cutoffs": {"type": _instant, "nargs": "*", "metavar": "TIME", "help": "times of receipt at which a load ends"},
     "max_records": {"type": _limit, "metavar": "N|off", "help": "records to read per run"},
     "max_age_hours": {"type": float, "help": "age above which a feed is stale"},
@@ -90,11 +93,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 1
 
 
-def _run(
-    spark: SparkSession, job: str, source: str, output: str | None, namespace: str | None = None, **options
-) -> int:
+@scratch_scope()
+def _run(spark: SparkSession, job: str, source: str, output: str | None, **options) -> int:
+    namespace, buckets = options.pop("namespace", None), options.pop("buckets", None)
     if "warehouse" in options:
-        options["warehouse"] = Warehouse(spark, options["warehouse"], namespace)
+        options["warehouse"] = Warehouse(spark, options["warehouse"], namespace, buckets)
     result = entry_points()[job](spark, source, **options)
 
     failed = 0
@@ -123,4 +126,5 @@ def _parser() -> argparse.ArgumentParser:
                 job.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
             if option == "warehouse":
                 job.add_argument("--namespace", metavar="NAME", help="prefix of the warehouse's SQL namespaces")
+                job.add_argument("--buckets", type=int, help="partitions of new keyed tables; by default one per core")
     return parser

@@ -26,7 +26,7 @@ def sorted_labels(labels: DataFrame, bound: int = MAX_WIDE_LABELS) -> list:
     """The values of a one-column table of distinct labels, sorted, after checking that they are few enough."""
     found = [label for (label,) in labels.take(bound + 1)]
     if len(found) > bound:
-        raise TooLargeError(f"{labels.columns[0]} has over {bound} labels")
+        raise TooLargeError(f"{labels.columns[0]} has over {bound} labels; raise the bound or keep the long form")
     return sorted(found)
 
 
@@ -38,8 +38,6 @@ def pivot_matrix(
     Empty cells are 0, and values outside the labels are dropped.
     """
     labels = sorted(set(labels))
-    if len(labels) > MAX_WIDE_LABELS:
-        raise TooLargeError(f"a wide matrix has at most {MAX_WIDE_LABELS} labels; keep the long form")
     if zero_diagonal:
         long = long.where(F.col(row) != F.col(col))
     axis = constant(labels, "array<string>")

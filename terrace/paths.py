@@ -50,8 +50,8 @@ class StoragePath:
         return self._system.listStatus(self._path) if self.exists() else []
 
 
-class _OwnFolder(StoragePath):
-    """A folder that this run has made. Only such a folder can be removed.
+class OwnPath(StoragePath):
+    """A file or folder that this run has made. Nothing else can be removed.
 
     In a ``with`` statement, it is removed at the end of the block.
     """
@@ -67,16 +67,24 @@ class _OwnFolder(StoragePath):
         self._system.delete(self._path, True)
 
 
-class FreshFolder(_OwnFolder):
+class FreshFolder(OwnPath):
     """A folder under a newly drawn name."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.token = uuid.uuid4().hex[:12]
         self.path = f"{parent}/{label}-{self.token}"
+        self._spark = spark
         super().__init__(spark, self.path)
 
+    def hand_over(self, name: str, folder: str) -> OwnPath:
+        """Move a file from here into another folder, which must not have one of that name."""
+        source, target = StoragePath(self._spark, f"{self.path}/{name}"), OwnPath(self._spark, f"{folder}/{name}")
+        if target.exists() or not self._system.rename(source._path, target._path):
+            raise OSError(f"cannot move {name} to {folder}")
+        return target
 
-class FreshCheckpoint(_OwnFolder):
+
+class FreshCheckpoint(OwnPath):
     """A new reliable checkpoint of ``df``: its ``rows``, and the folder that Spark has made for them."""
 
     def __init__(self, df: DataFrame):

@@ -1,10 +1,10 @@
 """The catalog results in DuckDB SQL, over views named after the input tables."""
 
-from terrace.plans.duckdb_fragments import elements, json_integer, json_number, json_object
+from terrace.plans.duckdb_fragments import elements, json_count, json_integer, json_number, json_object
 
 _FIELDS = f"""
     {json_integer("doc", "$.id")} AS source_id, doc ->> '$.name' AS name, doc ->> '$.slug' AS slug,
-    {json_number("doc", "$.rating")} AS rating, {json_integer("doc", "$.ratings_count")} AS ratings_count,
+    {json_number("doc", "$.rating")} AS rating, {json_count("doc", "$.ratings_count")} AS ratings_count,
     doc ->> '$.released' AS released_text
 """
 
@@ -246,3 +246,19 @@ PLATFORM_OVERLAP = f"""{LAYERS},
 SELECT grid.*, coalesce(n, 0) AS shared_games, 100 * coalesce(n, 0) / nullif(games, 0) AS percentage
 FROM grid LEFT JOIN shared USING (platform_id, other_platform_id) WHERE platform_id <> other_platform_id
 """
+
+GAME_VERSIONS = f"""{_layers("given")},
+sighting AS (
+    SELECT *, {{'name': name, 'rating': rating, 'votes': ratings_count}} AS content FROM (
+        SELECT source_id, name, rating, ratings_count, ingested_at AS seen_at, [0, row_id, 0] AS place
+        FROM stored WHERE kind = 'games'
+        UNION ALL
+        SELECT source_id, name, rating, ratings_count, run_at, [1, page_id, page_position]
+        FROM landed WHERE kind = 'games')
+    WHERE source_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY source_id, seen_at ORDER BY place) = 1),
+change AS (
+    SELECT * FROM sighting QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY source_id ORDER BY seen_at))
+SELECT source_id, (row_number() OVER in_time)::INT AS version, name, rating, ratings_count, seen_at AS valid_from,
+    lead(seen_at) OVER in_time AS valid_to
+FROM change WINDOW in_time AS (PARTITION BY source_id ORDER BY seen_at)
+"""

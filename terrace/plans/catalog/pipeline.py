@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from terrace.plans.catalog import raw_layer, reports, typed_layer
 from terrace.plans.catalog.records import KINDS
-from terrace.runtime import for_each, run_together
-from terrace.sources.warehouse import Warehouse, materialize
+from terrace.runtime import for_each, scratch_scope
+from terrace.sources.warehouse import Warehouse, layer_table, materialize
 
 
 def ingest_all(pages: DataFrame, warehouse: Warehouse, earlier: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -22,6 +22,7 @@ def ingest_all(pages: DataFrame, warehouse: Warehouse, earlier: Mapping[str, Dat
     return for_each(warehouse.spark, KINDS, ingest)
 
 
+@scratch_scope()
 def catalog_pipeline(
     pages: DataFrame,
     warehouse: Warehouse,
@@ -31,30 +32,30 @@ def catalog_pipeline(
     """Take landed pages through the raw, typed and report layers, and return the four reports by name.
 
     The tables of a layer load side by side, and a failure in one stops the job before the next layer.
-    Running it again, after a stop or not, adds no row and changes no key.
+    Running it again, after a stop or not, adds no row and changes no key. Stored records are parsed
+    once, and the reports are rewritten only if a typed table has changed.
     """
     spark = warehouse.spark
     raw = ingest_all(pages, warehouse, earlier or {})
+    bridge = typed_layer.open_bridge(warehouse)
 
-    def load_lookup(kind: str) -> DataFrame:
-        return typed_layer.load_typed(typed_layer.parse_raw_table(raw[kind], kind), kind, warehouse)
-
-    def load_games() -> list[DataFrame]:
-        parsed = typed_layer.parse_raw_table(raw["games"], "games", "platforms")
-        return run_together(
-            spark,
-            lambda: typed_layer.load_typed(parsed, "games", warehouse, loaded_at),
-            lambda: typed_layer.rebuild_bridge(parsed, warehouse),
-        )
-
-    (games, bridge), genres, platforms = run_together(
-        spark, load_games, lambda: load_lookup("genres"), lambda: load_lookup("platforms")
-    )
+    def load(kind: str) -> DataFrame:
+        return typed_layer.load_typed(raw[kind], kind, warehouse, loaded_at, bridge if kind == "games" else None)
 
+    games, genres, platforms = for_each(spark, ("games", "genres", "platforms"), load).values()
     models = {
         "top_rated_games": lambda: reports.top_rated(games),
-        "platform_game_counts": lambda: reports.dimension_popularity(platforms, bridge),
+        "platform_game_counts": lambda: reports.dimension_popularity(platforms, bridge.read()),
         "genre_summary": lambda: reports.dimension_summary(genres),
         "platform_summary": lambda: reports.dimension_summary(platforms),
     }
-    return for_each(spark, models, lambda name: materialize(models[name](), warehouse, "report", name, "source_id"))
+    writes = (len(warehouse.folder("clean", name).history()) for name in typed_layer.TYPED_SCHEMAS)
+    state = "typed-" + "-".join(map(str, writes))
+
+    def report(name: str) -> DataFrame:
+        stored = warehouse.folder("report", name)
+        if state in stored.loads():
+            return layer_table(warehouse, "report", name, stored.read().schema).read()
+        return materialize(models[name](), warehouse, "report", name, "source_id", state)
+
+    return for_each(spark, models, report)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrace.operators.columns import union_labelled
 from terrace.plans.catalog.records import RATING_FIELDS, first_per_id, stored_records
 from terrace.plans.catalog.reports import top_games
-from terrace.runtime import pin
+from terrace.runtime import pin, self_contained
 
 # The rows that fail each test. Every subject is tested for repeated ids as well.
 _RAW_TESTS = {
@@ -19,20 +19,31 @@ _RAW_TESTS = {
 _REPORT_TESTS = {"id_not_null": "source_id IS NULL"}
 
 
-def catalog_test_results(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """``subject``, ``test``, ``failures`` and ``passed`` for the raw tables and the top-rated report."""
+@self_contained
+def catalog_test_results(raw: Mapping[str, DataFrame], stored_report: DataFrame | None = None) -> DataFrame:
+    """``subject``, ``test``, ``failures`` and ``passed`` for the raw tables and the top-rated report.
+
+    That is the ``stored_report``, or without one the report that the raw games would give.
+    """
     games = pin(stored_records(raw["games"], RATING_FIELDS))
     subjects = {kind: games if kind == "games" else stored_records(table, ["name"]) for kind, table in raw.items()}
     results = {f"raw_{kind}": _run_tests(rows, _RAW_TESTS) for kind, rows in subjects.items()}
-    results["top_rated_games"] = _run_tests(top_games(first_per_id(games)), _REPORT_TESTS)
-    return union_labelled(results, "subject").withColumn("passed", F.col("failures") == 0)
+    results["top_rated_games"] = report_key_tests(top_games(first_per_id(games)) if stored_report is None else stored_report)
+    return union_labelled(results, "subject").drop("row_count")
+
+
+def report_key_tests(report: DataFrame) -> DataFrame:
+    """``test``, ``row_count``, ``failures`` and ``passed`` for the ``source_id`` of a report as it stands."""
+    return _run_tests(report, _REPORT_TESTS)
 
 
 def _run_tests(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
     """All tests of a subject in the one pass that counts its ids."""
     per_id = rows.groupBy("source_id").agg(
+        F.expr("count(*) AS row_count"),
         F.expr("int(count(source_id) > 1) AS id_unique"),
         *[F.expr(f"count_if({offends}) AS {test}") for test, offends in tests.items()],
     )
-    totals = per_id.selectExpr(*[f"coalesce(sum({test}), 0) AS {test}" for test in (*tests, "id_unique")])
-    return totals.unpivot([], None, "test", "failures")
+    totals = per_id.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in ("row_count", *tests, "id_unique")])
+    results = totals.unpivot("row_count", None, "test", "failures")
+    return results.selectExpr("test", "row_count", "failures", "failures = 0 AS passed")

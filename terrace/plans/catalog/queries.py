@@ -12,10 +12,11 @@ from terrace.operators.columns import union_labelled
 from terrace.operators.filters import filter_at_least, filter_complete
 from terrace.operators.measures import histogram
 from terrace.operators.ranking import global_row_number, ordered_slice
-from terrace.plans.catalog import analysis, pipeline, quality, raw_layer, records, reports, typed_layer
+from terrace.plans.catalog import analysis, history, pipeline, quality, raw_layer, records, reports, typed_layer
 from terrace.plans.catalog.records import GAME_FIELDS, KINDS, LOOKUP_FIELDS, LOOKUP_KINDS, RATING_FIELDS
 from terrace.plans.catalog.tables import CatalogTables
-from terrace.runtime import for_each, pin
+from terrace.runtime import for_each, pin, scratch_scope
+from terrace.sources.files import parquet_snapshot
 from terrace.sources.inputs import read_input
 from terrace.sources.pages import first_records
 from terrace.sources.warehouse import Warehouse, materialize
@@ -57,8 +58,8 @@ def catalog_silver_games(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Upsert the first raw record of each game into the typed games table."""
-    parsed = typed_layer.parse_raw_table(CatalogTables(spark, data_dir, warehouse).raw("games"), "games")
-    return typed_layer.load_typed(parsed, "games", warehouse or Warehouse.scratch(spark), loaded_at)
+    raw = CatalogTables(spark, data_dir, warehouse).raw("games")
+    return typed_layer.load_typed(raw, "games", warehouse or Warehouse.scratch(spark), loaded_at)
 
 
 def catalog_silver_lookups(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def catalog_silver_lookups(spark: SparkSession, data_dir: str, *, warehouse: War
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def load(kind: str) -> DataFrame:
-        return typed_layer.load_typed(typed_layer.parse_raw_table(tables.raw(kind), kind), kind, warehouse)
+        return typed_layer.load_typed(tables.raw(kind), kind, warehouse)
 
     return union_labelled(for_each(spark, LOOKUP_KINDS, load), "kind")
 
@@ -77,7 +78,7 @@ def catalog_game_platform_bridge(
 ) -> DataFrame:
     """Rebuild the table of game and platform pairs from the arrays in the raw games."""
     parsed = records.stored_records(CatalogTables(spark, data_dir, warehouse).raw("games"), ["platforms"])
-    return typed_layer.rebuild_bridge(parsed, warehouse or Warehouse.scratch(spark))
+    return typed_layer.rebuild_bridge(parsed, typed_layer.open_bridge(warehouse or Warehouse.scratch(spark)))
 
 
 def catalog_parquet_export(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -86,18 +87,21 @@ def catalog_parquet_export(spark: SparkSession, data_dir: str, *, warehouse: War
     warehouse = warehouse or Warehouse.scratch(spark)
 
     def export(kind: str) -> DataFrame:
-        return typed_layer.export_typed(tables.raw(kind), kind, warehouse.path("export", kind))
+        rows = typed_layer.export_rows(tables.raw(kind), kind)
+        return parquet_snapshot(rows, warehouse.path("export", kind), skip_empty=False).content
 
     exported = union_labelled(for_each(spark, KINDS, export), "dataset")
     return exported.select("dataset", "source_id", "name", "slug", "rating", "ratings_count", "released")
 
 
+@scratch_scope()
 def catalog_top_rated_games(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Rewrite the report of all reliably rated games, ranked by rating."""
     ranked = reports.top_rated(CatalogTables(spark, data_dir, warehouse).typed("games", GAME_FIELDS))
     return materialize(ranked, warehouse or Warehouse.scratch(spark), "report", "top_rated_games", key="source_id")
 
 
+@scratch_scope()
 def catalog_lookup_summaries(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Rewrite the reports of complete genres and platforms, numbered by name."""
     tables = CatalogTables(spark, data_dir, warehouse)
@@ -110,6 +114,7 @@ def catalog_lookup_summaries(spark: SparkSession, data_dir: str, *, warehouse: W
     return union_labelled(for_each(spark, LOOKUP_KINDS, rewrite), "kind")
 
 
+@scratch_scope()
 def catalog_platform_game_counts(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -120,9 +125,18 @@ def catalog_platform_game_counts(
 
 
 def catalog_quality_tests(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Test the key and not-null rules on the raw records and on the top-rated report."""
+    """Test the key and not-null rules on the raw records and on the top-rated report, as stored if it is."""
     tables = CatalogTables(spark, data_dir, warehouse)
-    return quality.catalog_test_results({kind: tables.raw(kind) for kind in KINDS})
+    is_stored = warehouse is not None and warehouse.holds("report", "top_rated_games")
+    report = warehouse.folder("report", "top_rated_games").read() if is_stored else None
+    return quality.catalog_test_results({kind: tables.raw(kind) for kind in KINDS}, report)
+
+
+def catalog_report_key_tests(
+    spark: SparkSession, warehouse_root: str, *, table: str = "top_rated_games"
+) -> DataFrame:
+    """Test the key of a report as it is stored in the warehouse at INPUT, without rebuilding or changing it."""
+    return quality.report_key_tests(Warehouse(spark, warehouse_root).folder("report", table).read())
 
 
 def catalog_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,11 +174,17 @@ def catalog_dashboard(
 
 
 def games_upsert_changes(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Upsert each landed run into a typed games table, keeping the ids of known games and numbering new ones on."""
+    """Upsert the landed runs into a typed games table, keeping the ids of known games and numbering new ones on."""
     tables = CatalogTables(spark, data_dir)
     return typed_layer.apply_game_changes(tables.pages(), tables.raw("games"), warehouse or Warehouse.scratch(spark))
 
 
+def games_version_history(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Keep every version of each game's name, rating and votes, with the times from and to which it held."""
+    tables = CatalogTables(spark, data_dir)
+    return history.update_history(tables.raw("games"), tables.pages(), warehouse or Warehouse.scratch(spark))
+
+
 def games_above_rating_threshold(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, threshold: float | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from terrace.operators.columns import union_labelled
 from terrace.operators.joins import densify
 from terrace.operators.loads import load_audit
 from terrace.plans.catalog.records import LANDING_ORDER, landed_fields, landed_records
-from terrace.runtime import pin, staged
+from terrace.runtime import pin, scratch_scope, stage
 from terrace.sources.inputs import SCHEMAS
 from terrace.sources.loading import SEED, store_new_keys
 from terrace.sources.warehouse import AppendTable, Warehouse
@@ -45,6 +45,7 @@ def as_raw_rows(landed: DataFrame) -> DataFrame:
     return rows.selectExpr("source_id", "raw_json", "run_at AS ingested_at", *LANDING_ORDER)
 
 
+@scratch_scope()
 def ingest_pages(pages: DataFrame, kind: str, table: AppendTable) -> IngestReport:
     """Append the records of an endpoint's pages, except those whose id was stored before their run.
 
@@ -54,13 +55,14 @@ def ingest_pages(pages: DataFrame, kind: str, table: AppendTable) -> IngestRepor
     if any(version.load != SEED for version in table.current()):
         page = ["run_at", "page_id"]
         pages = pages.join(table.read().select(*page).distinct(), page, "left_anti")
-    with staged(
+    landed, counts = stage(
         landed_records(pages, kind),
         unreadable=F.expr("count_if(NOT readable)"),
         received=F.count("page_position"),
         with_id=F.count("source_id"),
-    ) as (landed, counts):
-        inserted = store_new_keys(table, as_raw_rows(landed), "source_id", order_by=LANDING_ORDER, run="run_at")
+    )
+    rows = as_raw_rows(landed)
+    inserted = store_new_keys(table, rows, "source_id", LANDING_ORDER, run="run_at") if counts["with_id"] else 0
     report = IngestReport(
         counts["unreadable"], counts["received"] - counts["with_id"], inserted, counts["with_id"] - inserted
     )

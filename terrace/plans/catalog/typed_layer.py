@@ -3,18 +3,22 @@
 import logging
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.dates import plain_date
 from terrace.functions.names import Names
+from terrace.operators.columns import union_all
 from terrace.operators.loads import assign_surrogate_keys, dedupe_first, next_surrogate_key, upsert
 from terrace.operators.quality import require_key
 from terrace.plans.catalog import records
-from terrace.runtime import pin, pin_measured
-from terrace.sources.files import parquet_snapshot
-from terrace.sources.runs import pending_rows, split_runs
+from terrace.runtime import run_together, scratch_scope, stage
+from terrace.sources.keyed import KeyedTable
+from terrace.sources.loading import SEED
+from terrace.sources.runs import PendingRuns
+from terrace.sources.versions import VersionedFolder
 from terrace.sources.warehouse import SnapshotTable, Warehouse, layer_table
 
 log = logging.getLogger(__name__)
@@ -29,86 +33,145 @@ TYPED_SCHEMAS = {
     BRIDGE: "game_id bigint, platform_id bigint",
 }
 
+# Surrogate keys are dense and rise, so with partitions of so many of them, new rows touch only the last.
+_IDS_PER_PARTITION = 2**24
 
-def parse_raw_table(raw: DataFrame, kind: str, *further_fields: str) -> DataFrame:
-    """Parse a raw table once for the steps that follow, and report the rows that they will leave out."""
-    parsed, counts = pin_measured(
-        records.stored_records(raw, (*records.KINDS[kind], *further_fields)),
-        unreadable=F.expr("count_if(NOT readable)"),
-        without_id=F.expr("count_if(readable AND source_id IS NULL)"),
-    )
-    level = logging.WARNING if counts["unreadable"] or counts["without_id"] else logging.INFO
-    message = "%(kind)s: of %(rows)d raw rows, %(unreadable)d unreadable and %(without_id)d without id are left out"
-    log.log(level, message, {"kind": kind, **counts})
-    return parsed
 
+class _Extent(NamedTuple):
+    """How much of a raw table a load has covered."""
 
-def load_typed(parsed: DataFrame, kind: str, warehouse: Warehouse, loaded_at: datetime | None = None) -> DataFrame:
-    """Upsert the first record of each id into its typed table, created if absent, and return the table.
+    rows: int
+    highest_id: int
 
-    New ids are numbered on in the order of their raw rows. ``loaded_at`` defaults to now. A result
-    with a repeated or null key, or a null name, is not published.
+    @property
+    def load(self) -> str:
+        return f"raw-{self.rows}-{self.highest_id}"
+
+    @classmethod
+    def of_last_load(cls, table: VersionedFolder) -> "_Extent | None":
+        loads = [version.load for version in table.history() if version.load.startswith("raw-")]
+        return cls(*map(int, loads[-1].split("-", 2)[1:])) if loads else None
+
+
+@scratch_scope()
+def load_typed(
+    raw: DataFrame, kind: str, warehouse: Warehouse, loaded_at: datetime | None = None, bridge: SnapshotTable | None = None
+) -> DataFrame:
+    """Upsert the first raw record of each id into its typed table, created if absent, and return the table.
+
+    Only raw rows above those of the last load are parsed, unless rows have turned up among the earlier ones.
+    New ids are numbered on in the order of their raw rows, and written rows get ``loaded_at``, by default now.
+    A result with a repeated or null key, or a null name, is not published. A ``bridge`` gains the parsed pairs.
     """
-    table = layer_table(warehouse, "clean", kind, TYPED_SCHEMAS[kind])
+    table = _typed_table(warehouse, kind, TYPED_SCHEMAS[kind])
+    covered = _Extent.of_last_load(table)
+    earlier = F.col("id") <= covered.highest_id if covered else F.lit(False)
+    *figures, rows_before = raw.agg(F.count("*"), F.coalesce(F.max("id"), F.lit(0)), F.count_if(earlier)).first()
+    extent = _Extent(*figures)
+    if extent == covered and (bridge is None or _Extent.of_last_load(bridge) == extent):
+        return table.read()
+
+    only_new = covered is not None and rows_before == covered.rows
+    parsed = _parse(raw.where(~earlier) if only_new else raw, kind, ["platforms"] if bridge else [])
     firsts = records.entries(parsed, ("row_id", *records.KINDS[kind]))
     firsts = firsts.withColumn("updated_at", F.lit(loaded_at) if loaded_at else F.current_timestamp())
-    if table.current():
-        rows = _upserted(table, _with_new_ids(pin(firsts), table, "row_id"))
-    else:
-        rows = assign_surrogate_keys(firsts, "row_id").to(table.schema)
-    table.replace(rows, check=partial(require_key, keys="source_id", not_null="name"))
+    if only_new:
+        firsts = firsts.join(table.read(), "source_id", "left_anti")
+
+    def extend_bridge() -> None:
+        if bridge and only_new and _Extent.of_last_load(bridge) == covered:
+            bridge.replace(records.game_platforms(parsed).union(bridge.read()).distinct(), extent.load)
+        elif bridge:
+            rebuild_bridge(records.stored_records(raw, ["platforms"]) if only_new else parsed, bridge, extent.load)
+
+    # The typed table is published last, since its load tells the next run where to go on.
+    numbered, _ = run_together(warehouse.spark, lambda: _with_ids(firsts, table, "row_id"), extend_bridge)
+    table.update(numbered.to(table.schema), _upserted, extent.load, partial(require_key, keys="source_id", not_null="name"))
     return table.read()
 
 
-def rebuild_bridge(parsed_games: DataFrame, warehouse: Warehouse) -> DataFrame:
+def open_bridge(warehouse: Warehouse) -> SnapshotTable:
+    """The table of game and platform pairs."""
+    return layer_table(warehouse, "clean", BRIDGE, TYPED_SCHEMAS[BRIDGE])
+
+
+def rebuild_bridge(parsed_games: DataFrame, bridge: SnapshotTable, load: str = "") -> DataFrame:
     """Replace the table of game and platform pairs, and return it."""
-    table = layer_table(warehouse, "clean", BRIDGE, TYPED_SCHEMAS[BRIDGE])
-    written = table.replace(records.game_platforms(parsed_games))
-    log.info("the bridge holds %(rows)d game-platform pairs", written)
-    return table.read()
+    if written := bridge.replace(records.game_platforms(parsed_games), load):
+        log.info("the bridge holds %(rows)d game-platform pairs", written)
+    return bridge.read()
 
 
+@scratch_scope()
 def apply_game_changes(pages: DataFrame, raw_games: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Upsert each landed run into a games table that follows upstream changes, and return the table.
+    """Upsert the new, late and grown runs into a games table that follows upstream changes; returns the table.
 
-    It starts from the raw games, whose row ids become its keys. It is not the table of
-    :func:`load_typed`, which would put the first stored records back. Each run is published by itself.
+    It starts from the raw games, whose row ids become its keys. A game takes the first record of the newest
+    run that has it, in whatever pieces and order pages land, and new games are numbered by their first offer.
+    All waiting runs go in with one write. This is not the table of :func:`load_typed`, which keeps first records.
     """
-    table = layer_table(warehouse, "clean", "tracked_games", TYPED_SCHEMAS["games"])
-    if not table.current():
-        firsts = records.to_typed(records.first_per_id(records.stored_records(raw_games, records.GAME_FIELDS)))
-        table.replace(firsts.withColumnsRenamed({"row_id": "id", "ingested_at": "updated_at"}).to(table.schema))
-
-    landed = records.landed_games(pending_rows(pages, table.loads()), records.GAME_FIELDS)
-    offers = pin(records.to_typed(dedupe_first(landed, ["source_id", "run_at"], records.LANDING_ORDER)))
-    with split_runs(_with_new_ids(offers, table, records.LANDING_ORDER)) as runs:
-        for run, offered in runs.items():
-            table.replace(_upserted(table, offered.withColumnRenamed("run_at", "updated_at")), run.load)
-    return table.read()
+    landing = "run_at timestamp, page_id bigint, page_position int"
+    table = _typed_table(warehouse, "tracked_games", f"{TYPED_SCHEMAS['games']}, {landing}")
 
+    def seed() -> None:
+        if not table.history():
+            firsts = records.to_typed(records.first_per_id(records.stored_records(raw_games, records.GAME_FIELDS)))
+            rows = firsts.withColumnsRenamed({"row_id": "id", "ingested_at": "updated_at"}).to(table.schema)
+            table.update(rows, union_all, SEED)
 
-def export_typed(raw: DataFrame, kind: str, path: str) -> DataFrame:
-    """Replace a Parquet export with the first record of each id, and read it back.
+    _, pending = run_together(warehouse.spark, seed, lambda: PendingRuns(pages, "page_id", warehouse, "tracked_games"))
+    if pending:
+        landed, _ = stage(records.landed_games(pending.rows, records.GAME_FIELDS))
+        first_offers = landed.groupBy("source_id").agg(F.min(F.struct(*records.LANDING_ORDER)).alias("first_offer"))
+        newest = records.to_typed(dedupe_first(landed, "source_id", records.NEWEST_RUN_FIRST))
+        offers = _with_ids(newest.join(first_offers, "source_id"), table, "first_offer")
+        table.update(offers.withColumn("updated_at", F.col("run_at")).to(table.schema), _upserted_if_newer)
+        pending.mark_loaded()
+    return table.read().drop(*records.LANDING_ORDER)
+
+
+def export_rows(raw: DataFrame, kind: str) -> DataFrame:
+    """The first record of each id, as the exports hold it.
 
     Unlike the typed tables, an export leaves a missing name null and takes only ``yyyy-MM-dd`` as a date.
     """
     fields = records.KINDS[kind]
     firsts = records.first_per_id(records.stored_records(raw, fields)).select("source_id", *fields)
-    if "released" in fields:
-        firsts = firsts.withColumn("released", plain_date(F.col("released")))
-    exported, rows = parquet_snapshot(firsts, path, skip_empty=False)
-    log.info("exported %d %s to %s", rows, kind, path)
-    return exported
+    return firsts.withColumn("released", plain_date(F.col("released"))) if "released" in fields else firsts
+
+
+def _typed_table(warehouse: Warehouse, name: str, schema: str) -> KeyedTable:
+    return KeyedTable(warehouse, "clean", name, schema, partition=F.expr(f"id div {_IDS_PER_PARTITION}"))
+
+
+def _parse(raw: DataFrame, kind: str, further_fields: list[str]) -> DataFrame:
+    """Parse raw rows once for the steps that follow, and report those that they will leave out."""
+    parsed, counts = stage(
+        records.stored_records(raw, (*records.KINDS[kind], *further_fields)),
+        unreadable=F.expr("count_if(NOT readable)"),
+        without_id=F.expr("count_if(readable AND source_id IS NULL)"),
+    )
+    level = logging.WARNING if counts["unreadable"] or counts["without_id"] else logging.INFO
+    message = "%(kind)s: of %(rows)d raw rows, %(unreadable)d unreadable and %(without_id)d without id are left out"
+    log.log(level, message, {"kind": kind, **counts})
+    return parsed
 
 
-def _with_new_ids(offers: DataFrame, table: SnapshotTable, order_by: Names) -> DataFrame:
-    """Add the ``id`` that each key unknown to the table will get, in the order of its first offer."""
+def _with_ids(offers: DataFrame, table: KeyedTable, order_by: Names) -> DataFrame:
+    """Add to one row per key the ``id`` that the table has for it, or else the next free one in the given order."""
+    if not table.history():
+        return assign_surrogate_keys(offers, order_by)
     stored = table.read()
-    unknown = dedupe_first(offers, "source_id", order_by).join(stored, "source_id", "left_anti")
-    numbered = assign_surrogate_keys(unknown, order_by, next_surrogate_key(stored))
-    return offers.join(numbered.select("source_id", "id"), "source_id", "left")
+    matched, _ = stage(offers.join(stored.select("source_id", "id"), "source_id", "left"))
+    last = table.read_partitions([max(table.partitions(), key=int)]) if table.partitions() else stored
+    numbered = assign_surrogate_keys(matched.where("id IS NULL").drop("id"), order_by, next_surrogate_key(last))
+    return matched.where("id IS NOT NULL").unionByName(numbered)
+
+
+def _upserted(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    return upsert(stored, offered, "source_id", [name for name in stored.columns if name not in ("id", "source_id")])
 
 
-def _upserted(table: SnapshotTable, offered: DataFrame) -> DataFrame:
-    updated = [name for name in table.schema.names if name not in ("id", "source_id")]
-    return upsert(table.read(), offered, "source_id", updated)
+def _upserted_if_newer(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """An offer carries its game's stored id, so that choosing between whole rows keeps it."""
+    return dedupe_first(stored.unionByName(offered), "source_id", records.NEWEST_RUN_FIRST)

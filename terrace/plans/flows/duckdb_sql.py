@@ -135,3 +135,18 @@ CORRIDORS = """
 SELECT origin, destination, count(*) AS estimated_trips, (sum(count(*)) OVER ())::BIGINT AS total_trips
 FROM trips WHERE origin <> destination GROUP BY origin, destination QUALIFY 500 * estimated_trips >= total_trips
 """
+
+INFERRED_DESTINATIONS = """
+WITH journey AS (
+    SELECT scan_id, card_id, started_at, if(origin IN (SELECT zone_code FROM zones), origin, NULL) AS origin,
+        coalesce(destination IN (SELECT zone_code FROM zones), false) AS arrives
+    FROM (SELECT DISTINCT * FROM trips)
+    QUALIFY ticket_id IS NULL OR scan_id = min(scan_id) OVER (PARTITION BY ticket_id)),
+chained AS (
+    SELECT *, card_id IS NOT NULL AND epoch_us(lead(started_at) OVER onward) - epoch_us(started_at) <= 86400e6 AS goes_on,
+        lead(scan_id) OVER onward AS next_scan, lead(origin) OVER onward AS next_origin
+    FROM journey WINDOW onward AS (PARTITION BY card_id ORDER BY started_at NULLS LAST, scan_id))
+SELECT scan_id, card_id, origin, if(goes_on, next_scan, NULL) AS next_scan_id,
+    if(goes_on AND next_origin <> origin, next_origin, NULL) AS inferred_destination
+FROM chained WHERE origin IS NOT NULL AND NOT arrives
+"""

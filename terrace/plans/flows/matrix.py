@@ -14,7 +14,7 @@ from terrace.functions.names import Names
 from terrace.functions.values import band_label, percentage
 from terrace.operators.filters import drop_self_flows
 from terrace.operators.joins import densify, pair_grid
-from terrace.operators.matrices import flow_counts, pivot_matrix, sorted_labels
+from terrace.operators.matrices import MAX_WIDE_LABELS, flow_counts, pivot_matrix, sorted_labels
 
 PAIR = ["origin", "destination"]
 
@@ -53,15 +53,15 @@ def fill_grid(counts: DataFrame, zones: DataFrame) -> DataFrame:
     return densify(counts, pair_grid(zones.select("zone_code")), PAIR)
 
 
-def widen(counts: DataFrame, zones: DataFrame) -> DataFrame:
-    """Counts as a square table: ``origin``, then one column per zone, both sorted."""
-    return pivot_matrix(counts, *PAIR, "trips", sorted_labels(zones.select("zone_code")))
+def od_matrix(trips: DataFrame, zones: DataFrame, wide: bool = False, max_labels: int = MAX_WIDE_LABELS) -> DataFrame:
+    """The complete, zero-filled matrix with one row per cell.
 
-
-def od_matrix(trips: DataFrame, zones: DataFrame, wide: bool = False) -> DataFrame:
-    """The complete, zero-filled matrix, with one row per cell or in wide form."""
+    Its ``wide`` form has ``origin`` and then a column for each of up to ``max_labels`` zones, both sorted.
+    """
     counts = flow_counts(drop_self_flows(trips))
-    return widen(counts, zones) if wide else fill_grid(counts, zones)
+    if wide:
+        return pivot_matrix(counts, *PAIR, "trips", sorted_labels(zones.select("zone_code"), max_labels))
+    return fill_grid(counts, zones)
 
 
 def district_matrix(trips: DataFrame, zones: DataFrame, districts: Sequence[str] = DISTRICTS) -> DataFrame:

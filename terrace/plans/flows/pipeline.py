@@ -3,39 +3,43 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.dates import utc_date
-from terrace.operators.matrices import unpivot_matrix
-from terrace.plans.flows.matrix import PAIR, fill_grid, known_flows, widen
+from terrace.operators.filters import drop_self_flows
+from terrace.plans.flows.matrix import PAIR, fill_grid, known_flows
 from terrace.plans.flows.validation import FAULTS, rejected_rows, valid_rows, validate_trips
-from terrace.runtime import pin_measured, run_together, staged
-from terrace.sources.files import csv_export, matrix_csv_export
-from terrace.sources.merging import MergingTable
+from terrace.runtime import pin_measured, run_together, scratch_scope, staged
+from terrace.sources.files import csv_export
+from terrace.sources.keyed import KeyedTable, MergingTable
+from terrace.sources.matrix_file import TEXT_LINES, matrix_lines
 from terrace.sources.runs import Run
 from terrace.sources.warehouse import Warehouse, materialize
+from terrace.streaming.loads import require_checkpoint, run_batches
 
 log = logging.getLogger(__name__)
 
 
-def export_matrix(trips: DataFrame, zones: DataFrame, trips_path: str, matrix_path: str) -> DataFrame:
-    """Replace the CSV exports of the raw trips and of the wide matrix; returns the matrix file's cells."""
+@scratch_scope()
+def export_matrix(trips: DataFrame, zones: DataFrame, trips_path: str, matrix_path: str) -> list[str]:
+    """Replace the CSV exports of the raw trips and of the wide matrix; returns the two plain folders that hold them."""
 
-    def write_matrix() -> DataFrame:
+    def write_matrix() -> str:
         pairs, counts = pin_measured(
             trips.groupBy(*PAIR).agg(F.expr("count(*) AS trips")),
             raw=F.expr("coalesce(sum(trips), 0)"),
             cleaned=F.expr("coalesce(sum(if(origin != destination, trips, 0)), 0)"),
         )
         log.info("of %(raw)d raw trips, %(cleaned)d remain without same-zone and zoneless ones", counts)
-        return matrix_csv_export(widen(pairs, zones), matrix_path)
+        return csv_export(matrix_lines(fill_grid(drop_self_flows(pairs), zones)), matrix_path, TEXT_LINES).path
 
-    saved, _ = run_together(trips.sparkSession, write_matrix, lambda: csv_export(trips, trips_path))
-    return unpivot_matrix(saved, *PAIR, "trips")
+    return run_together(trips.sparkSession, lambda: csv_export(trips, trips_path).path, write_matrix)
 
 
+@scratch_scope()
 def build_validated_matrix(trips: DataFrame, zones: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Split the rows into valid trips and a quarantine, and return the matrix of valid and ``rejected`` rows."""
     tallies = {status: F.expr(f"count_if(status = '{status}')") for status in ("valid", *FAULTS)}
@@ -60,28 +64,33 @@ def build_validated_matrix(trips: DataFrame, zones: DataFrame, warehouse: Wareho
 def daily_flows(warehouse: Warehouse) -> MergingTable:
     """The stored trips per UTC day and pair, each with the last load that added to it."""
     schema = "trip_date date, origin string, destination string, trips bigint, last_load int"
-    folder = warehouse.folder("report", "daily_flows", schema)
-    return MergingTable.of_totals(folder, ["trip_date", *PAIR], last_load=F.max)
+    table = KeyedTable(warehouse, "report", "daily_flows", schema, partition=F.col("trip_date"))
+    return MergingTable.of_totals(table, ["trip_date", *PAIR], last_load=F.max)
 
 
 def update_daily_counts(
-    trips: DataFrame, zones: DataFrame, table: MergingTable, cutoffs: Sequence[datetime] = ()
+    landing: DataFrame, zones: DataFrame, counts: MergingTable, checkpoint: str, cutoffs: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Add the trips received since the last load to the :func:`daily_flows` table, and return it.
+    """Add the trips in newly landed files to the :func:`daily_flows` table, and return it.
 
-    Each cutoff ends a load, and the rest is one more. A load is published under the last instant of
-    receipt that it covers, and the next begins after that, so no run counts a trip again. A late trip
-    is added to its own day. Trips must land in the order of ``received_at`` from one run to the next.
+    ``landing`` streams the files, and its ``checkpoint`` records which are taken in, so a trip counts once whenever
+    it lands. The ``cutoffs`` only split the new trips into loads by their time of receipt. A load rewrites just
+    the days that it adds to, however old.
     """
-    if (newest := trips.agg(F.unix_micros(F.max("received_at"))).first()[0]) is None:
-        return table.read()
-
-    dated, received = trips.withColumn("trip_date", utc_date(F.col("started_at"))), F.col("received_at")
-    for end in sorted({Run(newest), *(Run(min(Run.of(cutoff).micros - 1, newest)) for cutoff in cutoffs)}):
-        done = table.folder.loads()
-        start = Run.latest(done)
-        if start is None or start < end:
-            waiting = dated.where(received > start.at) if start else dated
-            counts = known_flows(waiting.where(received <= end.at), zones, by="trip_date")
-            table.merge(counts.withColumn("last_load", F.lit(len(done) + 1)), end.load)
-    return table.read()
+    require_checkpoint(counts, checkpoint)
+    ends = sorted(set(map(Run.of, cutoffs)))
+    received = F.col("received_at")
+
+    def store(batch: DataFrame, name: str) -> None:
+        dated = batch.withColumn("trip_date", utc_date(F.col("started_at")))
+        for number, (start, end) in enumerate(pairwise([None, *ends, None]), 1):
+            load = dated.where(received >= start.at) if start else dated
+            load = load.where(received < end.at) if end else load
+            done = len(counts.table.loads())
+            # The loads up to the cutoffs keep their numbers even if they are empty.
+            if done < number <= len(ends) or not load.isEmpty():
+                flows = known_flows(load, zones, by="trip_date")
+                counts.merge(flows.withColumn("last_load", F.lit(done + 1)), f"{name}-{number}")
+
+    run_batches(landing.select(*PAIR, "started_at", "received_at"), checkpoint, store)
+    return counts.read()

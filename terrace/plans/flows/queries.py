@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators.filters import drop_self_flows
+from terrace.operators.matrices import MAX_WIDE_LABELS
 from terrace.operators.measures import value_counts
 from terrace.operators.quality import check_not_null
 from terrace.operators.ranking import rank_by_count
 from terrace.operators.sampling import oversample_stratum
 from terrace.plans.flows import estimates, matrix, models, network, pipeline
+from terrace.plans.flows.chaining import infer_destinations
 from terrace.plans.flows.matrix import PAIR
 from terrace.plans.flows.validation import upload_delays, validate_trips
+from terrace.runtime import scratch_scope
 from terrace.sources.files import csv_export, parquet_snapshot
-from terrace.sources.inputs import read_input
+from terrace.sources.inputs import read_input, stream_input
+from terrace.sources.matrix_file import read_matrix
 from terrace.sources.warehouse import Warehouse
 
 REQUIRED_COLUMNS = ("scan_id", "origin", "destination", "started_at", "ended_at", "received_at")
@@ -29,16 +33,17 @@ def od_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.od_matrix(*_inputs(spark, data_dir))
 
 
-def od_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_matrix_wide(spark: SparkSession, data_dir: str, *, max_columns: int = MAX_WIDE_LABELS) -> DataFrame:
     """The square matrix for reporting tools: one row and one column per zone, sorted and zero-filled."""
-    return matrix.od_matrix(*_inputs(spark, data_dir), wide=True)
+    return matrix.od_matrix(*_inputs(spark, data_dir), wide=True, max_labels=max_columns)
 
 
 def od_matrix_end_to_end(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the raw trips and their wide matrix as CSV; returns the cells of the matrix file."""
     warehouse = warehouse or Warehouse.scratch(spark)
     paths = warehouse.path("export", "trips"), warehouse.path("export", "od_matrix")
-    return pipeline.export_matrix(*_inputs(spark, data_dir), *paths)
+    _, published = pipeline.export_matrix(*_inputs(spark, data_dir), *paths)
+    return read_matrix(spark, published, *PAIR, "trips")
 
 
 def od_matrix_validated(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -53,9 +58,11 @@ def od_daily_incremental(
     warehouse: Warehouse | None = None,
     cutoffs: Sequence[datetime] = (INITIAL_LOAD_END,),
 ) -> DataFrame:
-    """Merge newly received trips, late ones included, into the stored counts per day and pair."""
-    table = pipeline.daily_flows(warehouse or Warehouse.scratch(spark))
-    return pipeline.update_daily_counts(*_inputs(spark, data_dir), table, cutoffs)
+    """Merge newly landed trips, late ones included, into the stored counts per day and pair."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    landing, zones = stream_input(spark, data_dir, "trips"), read_input(spark, data_dir, "zones")
+    checkpoint = warehouse.path("streams", "daily_flows")
+    return pipeline.update_daily_counts(landing, zones, pipeline.daily_flows(warehouse), checkpoint, cutoffs)
 
 
 def od_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +139,7 @@ def zones_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_csv_export(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the raw trips as CSV; returns them as read back, unchanged."""
     path = (warehouse or Warehouse.scratch(spark)).path("export", "trips")
-    exported, _ = csv_export(read_input(spark, data_dir, "trips", spread=True), path)
-    return exported
+    return csv_export(read_input(spark, data_dir, "trips", spread=True), path).content
 
 
 def trips_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +147,11 @@ def trips_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_trips(*_inputs(spark, data_dir)).select("scan_id", "copies", "status")
 
 
+def trips_infer_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journeys without a known destination, each with the zone where its card set out next."""
+    return infer_destinations(*_inputs(spark, data_dir))
+
+
 def trips_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the required trip columns for nulls."""
     return check_not_null(read_input(spark, data_dir, "trips"), REQUIRED_COLUMNS)
@@ -151,6 +162,7 @@ def trips_upload_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_delays(read_input(spark, data_dir, "trips"))
 
 
+@scratch_scope()
 def trips_oversample_hub(
     spark: SparkSession,
     data_dir: str,
@@ -164,8 +176,7 @@ def trips_oversample_hub(
     hub = [busiest.value for busiest in value_counts(trips, "destination").take(1)]
     weighted = oversample_stratum(trips, F.col("destination").isin(hub), fraction, "scan_id", seed)
     path = (warehouse or Warehouse.scratch(spark)).path("export", "weighted_trips")
-    saved, _ = parquet_snapshot(weighted, path, skip_empty=False)
-    scans = saved.groupBy("scan_id", *PAIR)
+    scans = parquet_snapshot(weighted, path, skip_empty=False).content.groupBy("scan_id", *PAIR)
     return scans.agg(F.expr("count_if(NOT added) AS copies"), F.expr("count_if(added) AS added"))
 
 

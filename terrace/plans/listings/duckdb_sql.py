@@ -1,6 +1,6 @@
 """The listings results in DuckDB SQL, over views named after the input tables."""
 
-from terrace.plans.duckdb_fragments import elements, json_integer, json_object, json_typed
+from terrace.plans.duckdb_fragments import elements, json_count, json_object, json_typed
 
 # The twenty attributes that the cleaned tables keep by default, with their types.
 _CONFIGURED = {
@@ -30,7 +30,7 @@ _CONFIGURED_COLUMNS = ["id", *(f"attributes_{name.lower()}" for name in _CONFIGU
 
 def _landed_attribute(name: str) -> str:
     path, sql_type = f"$.attributes.{name}", _CONFIGURED[name]
-    return json_integer("doc", path) if sql_type == "BIGINT" else json_typed("doc", path, sql_type, sql_type)
+    return json_count("doc", path) if sql_type == "BIGINT" else json_typed("doc", path, sql_type, sql_type)
 
 
 def _as_number(name: str) -> str:
@@ -263,3 +263,9 @@ WITH RECURSIVE
     grouped AS (SELECT id, min(reached) AS group_id FROM reach GROUP BY id)
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
 """
+
+DATA_SOURCES = f"""WITH {LANDED}
+SELECT shelter_id, arg_max(source, given.run_at) AS source, max(given.run_at) AS updated_at,
+    coalesce(arg_max(source, given.run_at) = 'mock', false) AS showing_sample
+FROM (SELECT DISTINCT shelter_id FROM page) LEFT JOIN given USING (shelter_id) GROUP BY shelter_id
+"""

@@ -9,11 +9,12 @@ from terrace.functions.documents import LOSSLESS_JSON
 from terrace.functions.values import constant
 from terrace.operators.joins import densify
 from terrace.operators.loads import MAX_AGE_HOURS, dedupe_first, freshness, load_audit
+from terrace.operators.ranking import global_row_number
 from terrace.operators.records import field_counts, parse_json_records
+from terrace.operators.skew import Lookup
 from terrace.plans.listings.settings import FIELDS
 from terrace.sources.crawls import crawl_outcomes, read_with_fallback
 from terrace.sources.pages import page_records
-from terrace.sources.runs import list_runs
 
 
 def feed_freshness(pages: DataFrame, max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
@@ -52,14 +53,11 @@ def run_changes(records: DataFrame) -> DataFrame:
 
     Attributes travel as a SHA-256 digest, so long descriptions are read whole but never shuffled.
     """
-    runs = constant([run.micros for run in list_runs(records)], "array<bigint>")
-    digests = records.where("id IS NOT NULL").select(
-        "id",
-        "record_no",
-        "shelter_id",
-        F.array_position(runs, F.unix_micros("run_at")).cast("int").alias("run"),
-        F.sha2(F.to_json(F.struct("attributes.*"), LOSSLESS_JSON), 256).alias("digest"),
-    )
+    runs = global_row_number(records.select("run_at").distinct(), "run_at", "run")
+    runs = Lookup(runs.join(runs.selectExpr("run - 1 AS run", "run_at AS next_run_at"), "run", "left"), "run_at")
+    digest = F.sha2(F.to_json(F.struct("attributes.*"), LOSSLESS_JSON), 256).alias("digest")
+    digests = records.where("id IS NOT NULL").select("id", "record_no", "shelter_id", "run_at", digest)
+    digests = runs.join(digests, "inner", spread_by="record_no")
     # With one row per run left, no listing's history is longer than the list of runs.
     history, run = Window.partitionBy("id").orderBy("run"), F.col("run")
     stayed, stays = F.lag(run).over(history).eqNullSafe(run - 1), F.lead(run).over(history).eqNullSafe(run + 1)
@@ -67,9 +65,8 @@ def run_changes(records: DataFrame) -> DataFrame:
     snapshots = dedupe_first(digests, ["id", "run"], "record_no").withColumns(
         {
             "on_arrival": F.when(~stayed & (run > 1), "new").when(edited, "changed"),
-            "afterwards": F.when(~stays & (run < F.size(runs)), "gone"),
+            "afterwards": F.when(~stays & F.isnotnull("next_run_at"), "gone"),
         }
     )
-    changes = snapshots.select("*", F.posexplode(F.array("on_arrival", "afterwards")).alias("later", "change"))
-    run_at = F.timestamp_micros(F.element_at(runs, run + F.col("later"))).alias("run_at")
-    return changes.where("change IS NOT NULL").select(run_at, "id", "change", "shelter_id")
+    changes = snapshots.selectExpr("id", "shelter_id", "stack(2, run_at, on_arrival, next_run_at, afterwards)")
+    return changes.toDF("id", "shelter_id", "run_at", "change").dropna(subset="change").select("run_at", "id", "change", "shelter_id")

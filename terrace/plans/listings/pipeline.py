@@ -1,6 +1,9 @@
 """The whole listings job, and its layers as separate jobs over stored records."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +11,25 @@ from pyspark.sql.types import StructType
 
 from terrace.errors import DataQualityError
 from terrace.functions.names import quoted
-from terrace.operators.columns import select_available, serialize_nested
+from terrace.operators.columns import select_available, serialize_nested, union_all
 from terrace.operators.loads import dedupe_first
-from terrace.plans.listings.cleaning import clean_listings, declared_columns, flatten_listings, parse_listings
+from terrace.operators.skew import Lookup
+from terrace.plans.listings import provenance
+from terrace.plans.listings.cleaning import (
+    NEWEST_FIRST,
+    clean_listings,
+    declared_columns,
+    flatten_listings,
+    parse_listings,
+)
 from terrace.plans.listings.settings import DEFAULTS, FIELDS, ListingsSettings
-from terrace.runtime import run_together
-from terrace.sources.crawls import RECORD_ORDER, read_with_fallback
-from terrace.sources.files import JSON_LINES, json_snapshot, read_json_snapshot
-from terrace.sources.loading import store_replacing
-from terrace.sources.runs import Run, RunFolder, list_runs, pending_rows, split_runs
+from terrace.runtime import run_together, scratch_scope, staged
+from terrace.sources.crawls import RECORD_ORDER, overtaken, read_with_fallback
+from terrace.sources.files import JSON_LINES
+from terrace.sources.keyed import KeyedTable, MergingTable
+from terrace.sources.runs import PendingRuns, Run, each_run, run_states
 from terrace.sources.versions import VersionedFolder
-from terrace.sources.warehouse import AppendTable, Warehouse, layer_table
+from terrace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,82 +37,115 @@ log = logging.getLogger(__name__)
 LIST_FIELDS = ("attributes_qualities", "relationships_carers_data")
 
 _RUN_ORDER = ["shelter_id", *RECORD_ORDER]
-_RUN_LOG = "run_at timestamp, source string, records bigint, loaded_at timestamp"
+_NEWEST_RUN_FIRST = ["run_at desc", *_RUN_ORDER]
+_ORIGIN = "source string, run_at timestamp, shelter_id bigint, page_no int, page_position bigint"
 
 
+@scratch_scope()
 def listings_pipeline(
     pages: DataFrame, fallback: DataFrame | None, warehouse: Warehouse, settings: ListingsSettings = DEFAULTS
 ) -> DataFrame:
-    """Take each waiting run from landed pages to the serving table, oldest first, and return the table.
+    """Take the new, late and grown runs from landed pages to the serving table, and return the table.
 
-    A run replaces the raw and the cleaned snapshot, replaces rows by id, and is then entered with its
-    sources in the table ``<table>_runs``. After a stop, the job takes up the first run not entered there
-    and passes over the steps that it had published.
+    Each id gets the first record of the newest run that has it, so the table is the same in whatever pieces
+    and order pages land, and all waiting runs go in with one write. The newest run with records replaces
+    the raw and the cleaned snapshot. The runs count as loaded only after all of that, so a restart repeats it.
     """
-    run_log = AppendTable(warehouse, "report", f"{settings.table}_runs", _RUN_LOG)
-    extraction = read_with_fallback(pending_rows(pages, run_log.loads()), fallback)
-    schema = StructType([*StructType.fromDDL("source string, run_at timestamp"), *declared_columns(settings.fields)])
-    table = layer_table(warehouse, "report", settings.table, schema)
-    snapshot = VersionedFolder(warehouse.spark, settings.clean_path or warehouse.path("clean", settings.table))
-    raw_path = settings.raw_path or warehouse.path("raw", settings.table)
-
-    def load(run: Run, landed: DataFrame) -> None:
-        _, cleaned = run_together(
-            warehouse.spark,
-            lambda: json_snapshot(landed, raw_path, run.load),
-            lambda: _save_cleaned(landed, snapshot, settings, run),
-        )
-        batch = cleaned if settings.deduplicate else dedupe_first(cleaned, "id", _RUN_ORDER)
-        store_replacing(table, batch.where("id IS NOT NULL").drop(*_RUN_ORDER), "id", run.load)
-        sources = landed.groupBy("run_at", "source").agg(F.expr("count(*) AS records"), F.expr("now() AS loaded_at"))
-        run_log.append(sources, run.load)
-
-    with split_runs(extraction.records) as runs:
-        for run in list_runs(extraction.crawls):
-            if run in runs:
-                load(run, runs[run])
+    schema = StructType([*StructType.fromDDL(_ORIGIN), *declared_columns(settings.fields)])
+    table = KeyedTable(warehouse, "report", settings.table, schema, hashed="id")
+    if pending := PendingRuns(pages, "page_id", warehouse, settings.table):
+        extraction = read_with_fallback(pending.rows, fallback)
+        with staged(extraction.records, newest=F.unix_micros(F.max("run_at"))) as (landed, figures):
+
+            def serve() -> None:
+                _withdraw(table, extraction.crawls, lambda: _served(read_with_fallback(pages, fallback).records, settings))
+                MergingTable.of_first_rows(table, "id", _NEWEST_RUN_FIRST).merge(_served(landed, settings))
+
+            snapshots = _snapshot_steps(landed, Run(figures["newest"]), warehouse, settings) if figures["rows"] else []
+            run_together(warehouse.spark, serve, *snapshots)
+            if figures["rows"] or table.history():
+                provenance.record_crawls(extraction._replace(records=landed), warehouse, settings.table)
+                pending.mark_loaded()
             else:
-                log.warning("%s gave no records; nothing is written for it", run.load)
-    return table.read()
+                log.warning("the landed runs gave no records; nothing is written")
+    return table.read().drop(*_RUN_ORDER)
 
 
 def snapshot_runs(records: DataFrame, path: str) -> DataFrame:
-    """Write each waiting run over the raw JSON snapshot, oldest first, and return what it holds in the end."""
+    """Write each new or grown run over the raw JSON snapshot, oldest first, and return what it holds in the end.
+
+    That is always the newest run, so one that lands after a newer one is not written.
+    """
     snapshot = VersionedFolder(records.sparkSession, path, records.schema, JSON_LINES)
-    for run in list_runs(pending_rows(records, snapshot.loads())):
-        snapshot.replace(records.where(F.col("run_at") == run.at), run.load)
-    return read_json_snapshot(records.sparkSession, path, records.schema)
+    held = Run.latest(snapshot.loads())
+    for run, load in each_run(run_states(records.where(F.col("run_at") >= held.at) if held else records, "record_no")):
+        snapshot.replace(records.where(F.col("run_at") == run.at), load)
+    return snapshot.read()
 
 
 def save_cleaned_runs(records: DataFrame, path: str, settings: ListingsSettings = DEFAULTS) -> DataFrame:
     """Clean each run of stored records by itself, replace its earlier output, and return all runs' output."""
     cleaned = clean_listings(flatten_listings(records), settings, ["record_no", "run_at"], "record_no")
-    folder = RunFolder(records.sparkSession, path, cleaned.schema)
-    kept = folder.append(cleaned)["rows"]
+    folder = VersionedFolder(records.sparkSession, path, cleaned.schema)
+    kept = folder.replace_partitions(cleaned, F.unix_micros("run_at"))["rows"]
     log.info("kept %d listing records and dropped %d duplicates", kept, records.count() - kept)
     return folder.read()
 
 
+@scratch_scope()
 def load_stored_runs(records: DataFrame, warehouse: Warehouse, name: str = "stored_listings") -> DataFrame:
-    """Replace rows of a serving table by id with each waiting run of stored records, and return the table."""
+    """Replace rows of a serving table by id with the new, late and grown runs of stored records; returns the table.
+
+    Each id gets the first record of the newest run that has it, in whatever pieces and order the records land.
+    """
     flat = select_available(flatten_listings(records), ["run_at", "record_no", *FIELDS, *LIST_FIELDS])
     if "id" not in flat.columns:
         raise DataQualityError("cannot replace listings by key: the records have no column id")
-    rows = serialize_nested(flat.where("id IS NOT NULL").selectExpr("id", "* EXCEPT (id)"))
-    table = layer_table(warehouse, "report", name, rows.drop("record_no").schema)
-    batches = dedupe_first(pending_rows(rows, table.loads()), ["run_at", "id"], "record_no").drop("record_no")
-    with split_runs(batches) as runs:
-        for run, batch in runs.items():
-            store_replacing(table, batch, "id", run.load)
-    return table.read()
+    rows = serialize_nested(flat.selectExpr("id", "* EXCEPT (id)"))
+    table = KeyedTable(warehouse, "report", name, rows.schema, hashed="id")
+    if pending := PendingRuns(rows, "record_no", warehouse, name):
+        MergingTable.of_first_rows(table, "id", NEWEST_FIRST).merge(pending.rows.where("id IS NOT NULL"))
+        pending.mark_loaded()
+    return table.read().drop("record_no")
 
 
-def _save_cleaned(landed: DataFrame, snapshot: VersionedFolder, settings: ListingsSettings, run: Run) -> DataFrame:
-    """Replace the cleaned snapshot and read it back, warning of configured fields that no record of the run has."""
+def _cleaned(landed: DataFrame, settings: ListingsSettings) -> DataFrame:
     flat = parse_listings(landed, settings.fields)
-    cleaned = clean_listings(flat, settings, ["source", "run_at", *_RUN_ORDER], _RUN_ORDER)
-    filled = {f"filled {name}": F.count(quoted(name)) for name in settings.fields if name in cleaned.columns}
-    figures = snapshot.replace(cleaned, run.load, measures=filled) or {}
-    if missing := [name for name in settings.fields if figures.get(f"filled {name}") == 0]:
-        log.warning("%s: configured fields are missing: %s", run.load, ", ".join(missing))
-    return snapshot.read(run.load)
+    return clean_listings(flat, settings, ["source", "run_at", *_RUN_ORDER], _RUN_ORDER)
+
+
+def _served(landed: DataFrame, settings: ListingsSettings) -> DataFrame:
+    """Every record with an id as a row of the serving table. Merging them drops the repeats."""
+    return serialize_nested(_cleaned(landed, replace(settings, deduplicate=False)).where("id IS NOT NULL"))
+
+
+def _withdraw(table: KeyedTable, crawls: DataFrame, all_records: Callable[[], DataFrame]) -> None:
+    """Settle anew, from all landed records, the ids whose stored rows came from pages that no longer count."""
+    if not table.partitions():
+        return
+    doubted = Lookup(overtaken(table.read().select("id", "source", "run_at", *_RUN_ORDER), crawls).select("id"), "id")
+    if doubted.rows:
+        standing = dedupe_first(doubted.join(all_records(), "left_semi", spread_by=_RUN_ORDER), "id", _NEWEST_RUN_FIRST)
+        table.update(doubted.table, lambda stored, ids: union_all(stored.join(ids, "id", "left_anti"), standing))
+
+
+def _snapshot_steps(
+    landed: DataFrame, run: Run, warehouse: Warehouse, settings: ListingsSettings
+) -> list[Callable[[], object]]:
+    """The writes that put a run into the raw and the cleaned snapshot, unless these hold a newer one."""
+    spark, rows = warehouse.spark, landed.where(F.col("run_at") == run.at)
+    raw = VersionedFolder(spark, settings.raw_path or warehouse.path("raw", settings.table), file_format=JSON_LINES)
+    clean = VersionedFolder(spark, settings.clean_path or warehouse.path("clean", settings.table))
+
+    def save_cleaned(load: str) -> None:
+        cleaned = _cleaned(rows, settings)
+        filled = {f"filled {name}": F.count(quoted(name)) for name in settings.fields if name in cleaned.columns}
+        figures = clean.replace(cleaned, load, measures=filled)
+        if missing := [name for name in settings.fields if figures.get(f"filled {name}") == 0]:
+            log.warning("%s: configured fields are missing: %s", run.load, ", ".join(missing))
+
+    return [
+        partial(save, f"{run.load}-{len(snapshot.history())}")
+        for snapshot, save in ((raw, partial(raw.replace, rows)), (clean, save_cleaned))
+        if (Run.latest(snapshot.loads()) or run) <= run
+    ]

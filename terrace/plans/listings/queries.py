@@ -16,8 +16,8 @@ from terrace.operators.filters import ALL
 from terrace.operators.loads import MAX_AGE_HOURS
 from terrace.operators.measures import facet_values
 from terrace.operators.ranking import global_row_number
-from terrace.operators.records import flatten_json, parse_json_records, raw_envelope
-from terrace.plans.listings import dashboard, insights, monitoring, pipeline
+from terrace.operators.records import MAX_INFERRED_COLUMNS, flatten_json, parse_json_records, raw_envelope
+from terrace.plans.listings import dashboard, insights, monitoring, pipeline, provenance
 from terrace.plans.listings.cleaning import current_listings, flatten_listings, in_field_order
 from terrace.plans.listings.refresh import refresh_stale_shelters
 from terrace.plans.listings.settings import DEFAULTS, ListingsSettings
@@ -43,7 +43,7 @@ _LOOSE_NUMBERS = {
 def listings_end_to_end(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, settings: ListingsSettings = DEFAULTS
 ) -> DataFrame:
-    """Take each landed run through a raw and a cleaned snapshot into the serving table; returns the table."""
+    """Load the landed runs into the serving table, and the newest into a raw and a cleaned snapshot."""
     warehouse = warehouse or Warehouse.scratch(spark)
     fallback = _fallback(spark, data_dir, settings)
     table = pipeline.listings_pipeline(_pages(spark, data_dir), fallback, warehouse, settings)
@@ -111,6 +111,25 @@ def listings_refresh_when_stale(
     return refresh_stale_shelters(*inputs, warehouse or Warehouse.scratch(spark), max_age_hours, now)
 
 
+def listings_data_source(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, settings: ListingsSettings = DEFAULTS
+) -> DataFrame:
+    """Load the landed runs; returns per shelter whether its last good load was live or the sample, and its time."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    pages = _pages(spark, data_dir)
+    pipeline.listings_pipeline(pages, _fallback(spark, data_dir, settings), warehouse, settings)
+    shelters = pages.select("shelter_id").distinct()
+    sources = shelters.join(provenance.stored_sources(warehouse, settings.table), "shelter_id", "full")
+    return sources.fillna({"showing_sample": False})
+
+
+def listings_stored_sources(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, table: str = DEFAULTS.table
+) -> DataFrame:
+    """Each shelter's source and time as stored, without loading anything; no rows before the first load."""
+    return provenance.stored_sources(warehouse or Warehouse.scratch(spark), table)
+
+
 def listings_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -184,10 +203,12 @@ def listings_flatten_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_field_order(flatten_listings(_records_as_stored(spark, data_dir)))
 
 
-def listings_flatten_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_flatten_inferred(
+    spark: SparkSession, data_dir: str, *, max_columns: int = MAX_INFERRED_COLUMNS
+) -> DataFrame:
     """Every landed record with its page and one column for each field that any record has."""
-    landed = page_records(_pages(spark, data_dir), "data")
-    return flatten_json(landed.select("page_id", "page_position", *CRAWL, "raw_json"), "raw_json")
+    landed = page_records(_pages(spark, data_dir), "data").select("page_id", "page_position", *CRAWL, "raw_json")
+    return flatten_json(landed, "raw_json", max_columns=max_columns)
 
 
 def listings_raw_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,17 @@ from terrace.operators.loads import MAX_AGE_HOURS, dedupe_first, freshness
 from terrace.operators.skew import Lookup
 from terrace.plans.listings.cleaning import NEWEST_FIRST, flatten_listings, parse_listings
 from terrace.plans.listings.settings import FIELDS
-from terrace.runtime import pin, run_together
+from terrace.runtime import pin, run_together, self_contained
 from terrace.sources.crawls import CRAWL, RECORD_ORDER, read_with_fallback
+from terrace.sources.keyed import KeyedTable
 from terrace.sources.loading import SEED, store_replacing
-from terrace.sources.runs import Run, list_runs
-from terrace.sources.warehouse import AppendTable, SnapshotTable, Warehouse, layer_table
+from terrace.sources.runs import Run
+from terrace.sources.warehouse import AppendTable, Warehouse
 
 _KEY = ["shelter_id", "id"]
 
 
+@self_contained
 def refresh_stale_shelters(
     records: DataFrame,
     pages: DataFrame,
@@ -30,16 +32,15 @@ def refresh_stale_shelters(
 ) -> DataFrame:
     """Reload the shelters whose listings are missing or too old from their pages of the run at ``now``.
 
-    ``now`` defaults to the earliest landed run, and the stored listings start from ``records``. A shelter
-    that is fresh, or whose reload gives nothing, keeps its rows. Returns each shelter's age and
-    status before the refresh, its ``outcome``, and its number of ``listings`` afterwards.
+    ``now`` defaults to the earliest landed run after the last one handled, or to that one again if there is
+    none. The stored listings start from ``records``. A shelter that is fresh, or whose reload gives nothing,
+    keeps its rows. Returns each shelter's age and status before the refresh, its ``outcome``, and its number
+    of ``listings`` afterwards.
     """
-    table, refreshes, run = run_together(
-        warehouse.spark,
-        lambda: _open_listings(records, warehouse),
-        lambda: _open_refresh_log(records, warehouse),
-        lambda: Run.of(now) if now else min(list_runs(pages), default=None),
+    table, refreshes = run_together(
+        warehouse.spark, lambda: _open_listings(records, warehouse), lambda: _open_refresh_log(records, warehouse)
     )
+    run = Run.of(now) if now else _next_run(pages, Run.latest(refreshes.loads()))
     at = run.at if run else F.lit(None).cast("timestamp")
     landed = pages.where(F.col("run_at") == at)
 
@@ -56,7 +57,7 @@ def refresh_stale_shelters(
     # The log comes last: after a stop in between, the shelters are still due and are reloaded alike.
     good = reloaded.selectExpr("shelter_id", "source", "run_at AS refreshed_at").distinct()
     store_replacing(table, reloaded, _KEY)
-    refreshes.append(good)
+    refreshes.append(good, run.load if run and run.load not in refreshes.loads() else "")
 
     outcomes = shelters.join(good, "shelter_id", "left").selectExpr(
         "shelter_id", "age_hours", "status", "if(status = 'fresh', 'skipped', coalesce(source, 'failed')) AS outcome"
@@ -64,12 +65,18 @@ def refresh_stale_shelters(
     return count_children(outcomes, table.read(), "shelter_id", "id", "listings")
 
 
-def _open_listings(records: DataFrame, warehouse: Warehouse) -> SnapshotTable:
-    """The listings by shelter and id, started from the stored records if new."""
+def _next_run(pages: DataFrame, handled: Run | None) -> Run | None:
+    waiting = pages.where(F.col("run_at") > handled.at) if handled else pages
+    earliest = waiting.agg(F.unix_micros(F.min("run_at"))).first()[0]
+    return handled if earliest is None else Run(earliest)
+
+
+def _open_listings(records: DataFrame, warehouse: Warehouse) -> KeyedTable:
+    """The listings by shelter and id, split by shelter and started from the stored records if new."""
     flat = select_available(flatten_listings(records), [*CRAWL, "record_no", *FIELDS]).where("id IS NOT NULL")
     newest = dedupe_first(flat, _KEY, NEWEST_FIRST).selectExpr("* EXCEPT (record_no)", "'stored' AS source")
-    table = layer_table(warehouse, "report", "shelter_listings", newest.schema)
-    table.replace(newest, SEED)
+    table = KeyedTable(warehouse, "report", "shelter_listings", newest.schema, hashed="shelter_id")
+    table.update(newest, union_all, SEED)
     return table
 
 

@@ -27,7 +27,7 @@ class Extraction(NamedTuple):
     """What crawls gave.
 
     ``records`` has the crawl, ``source`` (``live`` or ``mock``), ``page_no``, ``page_position`` and
-    ``raw_json``. ``crawls`` has each crawl with its ``outcome``: ``whole``, ``cut`` or ``mock``.
+    ``raw_json``. ``crawls`` is the result of :func:`crawl_outcomes`.
     """
 
     records: DataFrame
@@ -35,7 +35,7 @@ class Extraction(NamedTuple):
 
 
 def crawl_outcomes(pages: DataFrame) -> DataFrame:
-    """Each crawl with ``stop``, its first bad page if any, and its ``outcome``.
+    """Each crawl with its ``first_page``, its first bad page if any as ``stop``, and its ``outcome``.
 
     That is ``mock`` if its first page is bad, ``cut`` if a later one is, else ``whole``. A page is bad
     unless it came with a status below 400 and a readable body.
@@ -45,6 +45,7 @@ def crawl_outcomes(pages: DataFrame) -> DataFrame:
         pages.select(*CRAWL, "page_no", good.alias("good"))
         .groupBy(*CRAWL)
         .agg(
+            F.expr("min(page_no) AS first_page"),
             F.expr("min(page_no) FILTER (WHERE NOT good) AS stop"),
             F.expr("if(bool_and(good), 'whole', if(min_by(good, page_no), 'cut', 'mock')) AS outcome"),
         )
@@ -55,8 +56,8 @@ def read_sample_file(spark: SparkSession, path: str) -> DataFrame | None:
     """A fallback sample from a file that holds one JSON array of records; None if there is no such file."""
     if not StoragePath(spark, path).is_file():
         return None
-    text = spark.read.text(path, wholetext=True)
-    return text.selectExpr("posexplode(from_json(value, 'array<string>')) AS (record_no, raw_json)")
+    page = spark.read.text(path, wholetext=True).selectExpr("""'{"data":' || value || '}' AS body""")
+    return page_records(page, "data").selectExpr("page_position AS record_no", "raw_json")
 
 
 def read_with_fallback(pages: DataFrame, fallback: DataFrame | None, records_field: str = "data") -> Extraction:
@@ -75,11 +76,20 @@ def read_with_fallback(pages: DataFrame, fallback: DataFrame | None, records_fie
     if counts["mock"] and fallback is None:
         raise SourceError(f"{counts['mock']} crawls failed on their first page, and the fallback sample is missing")
 
-    broken = Lookup(crawls.where("stop IS NOT NULL").drop("outcome"), CRAWL)
+    broken = Lookup(crawls.where("stop IS NOT NULL").select(*CRAWL, "stop"), CRAWL)
     usable = broken.join(pages, "left", spread_by="page_no").where("stop IS NULL OR page_no < stop")
     records = page_records(usable.selectExpr(*CRAWL, "'live' AS source", "page_no", "body"), records_field)
     if counts["mock"]:
         sample = fallback.where(is_readable("raw_json")).selectExpr("record_no AS page_position", "raw_json")
         failed = crawls.where("outcome = 'mock'").selectExpr(*CRAWL, "'mock' AS source", "stop AS page_no")
         records = union_all(records, expand_over(failed, sample))
-    return Extraction(records, crawls.drop("stop"))
+    return Extraction(records, crawls)
+
+
+def overtaken(records: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Those earlier records that their crawls no longer give, now that more pages have landed.
+
+    A bad page may have turned up before a record's own, or a good first page before the bad one that called for the sample.
+    """
+    doubtful = Lookup(crawls.drop("outcome"), CRAWL).join(records, "inner", spread_by=RECORD_ORDER)
+    return doubtful.where("if(source = 'live', page_no > stop, page_no > first_page)").select(*records.columns)

@@ -1,11 +1,14 @@
 """The load operators applied to stored tables. Batch jobs and streams share these steps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.names import Names, listed
 from terrace.operators.columns import serialize_nested
-from terrace.operators.loads import append_new_keys, assign_surrogate_keys, next_surrogate_key, replace_by_key
+from terrace.operators.loads import append_new_keys, assign_surrogate_keys, replace_by_key
+from terrace.sources.keyed import KeyedTable
 from terrace.sources.versions import VersionedFolder
 
 # The load by which a new table takes over the rows of an earlier store.
@@ -20,19 +23,27 @@ def store_new_keys(
     With ``order_by``, columns that identify a row, they get an ``id`` in that order, counting on from
     the table's highest. Rows of a ``run`` that are offered again are then recognised, and not stored twice.
     """
-    stored = table.read()
-    new = append_new_keys(stored, batch, key, run=run, spread_by=order_by)
-    if run and order_by and any(version.load != SEED for version in table.current()):
+    stored, order = table.read(), listed(order_by)
+    # Rows are chosen and numbered by their keys alone, so that what they carry is neither sorted nor pinned.
+    offered = batch.select(*dict.fromkeys([*listed(key), *listed(run), *order])) if order else batch
+    new = append_new_keys(stored, offered, key, run=run, spread_by=order)
+    if run and order and any(version.load != SEED for version in table.current()):
         same_runs = stored.where(F.col(run) >= batch.agg(F.min(run)).scalar())
-        new = new.join(same_runs.select(*listed(order_by)), listed(order_by), "left_anti")
-    if order_by:
-        new = assign_surrogate_keys(new, order_by, next_surrogate_key(stored))
+        new = new.join(same_runs.select(*order), order, "left_anti")
+    if order:
+        new = batch.join(assign_surrogate_keys(new.select(*order), order, _next_id(table)), order)
     figures = table.append(new.to(table.schema), load)
     return figures["rows"] if figures else 0
 
 
-def store_replacing(table: VersionedFolder, batch: DataFrame, key: Names, load: str = "") -> None:
+def store_replacing(table: KeyedTable, batch: DataFrame, key: Names) -> None:
     """Replace whole rows by key, with nested values as JSON text. An empty batch changes nothing."""
-    merged = replace_by_key(table.read(), serialize_nested(batch), key)
-    if not batch.isEmpty():
-        table.replace(merged, load)
+    table.update(serialize_nested(batch), partial(replace_by_key, key=key))
+
+
+def _next_id(table: VersionedFolder) -> int:
+    """Ids rise from write to write, so only the last write with rows is read."""
+    for version in reversed(table.current()):
+        if highest := table.spark.read.schema("id bigint").parquet(version.path).orderBy(F.desc("id")).first():
+            return highest.id + 1
+    return 1

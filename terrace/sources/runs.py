@@ -1,23 +1,16 @@
 """Data that arrives in runs, each known by its instant in the column ``run_at``."""
 
-import logging
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from terrace.paths import StoragePath
-from terrace.runtime import scratch_folder
-from terrace.sources.versions import Version, VersionedFolder
-
-log = logging.getLogger(__name__)
+from terrace.operators.skew import Lookup
+from terrace.sources.warehouse import Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_PARTITION = "run_micros"
 _LOAD_PREFIX = "run-"
 
 
@@ -35,7 +28,7 @@ class Run:
     @classmethod
     def latest(cls, loads: Iterable[str]) -> "Run | None":
         """The latest run among the names of a table's loads."""
-        stamps = [load.removeprefix(_LOAD_PREFIX) for load in loads if load.startswith(_LOAD_PREFIX)]
+        stamps = [load.split("-")[1] for load in loads if load.startswith(_LOAD_PREFIX)]
         return cls.of(datetime.fromisoformat(max(stamps))) if stamps else None
 
     @property
@@ -45,59 +38,43 @@ class Run:
 
     @property
     def load(self) -> str:
-        """The name under which the run is published."""
+        """How the names of the run's loads begin."""
         return f"{_LOAD_PREFIX}{_EPOCH + timedelta(microseconds=self.micros):%Y%m%dT%H%M%S.%fZ}"
 
 
-def list_runs(df: DataFrame) -> list[Run]:
-    """The runs of a table, oldest first. Their number follows the schedule, not the volume."""
-    return sorted(Run(micros) for (micros,) in df.select(F.unix_micros("run_at")).distinct().collect())
-
-
-def pending_rows(df: DataFrame, loads: Collection[str]) -> DataFrame:
-    """The rows of runs after the latest one in ``loads``. A run must have landed whole before it is loaded.
-
-    An older run that was never loaded would undo newer values, so it is left out with a warning.
-    """
-    latest = Run.latest(loads)
-    if latest is None:
-        return df
-    if late := [run.load for run in list_runs(df) if run < latest and run.load not in loads]:
-        log.warning("%s is loaded already, so these older runs are left out: %s", latest.load, ", ".join(late))
-    return df.where(F.col("run_at") > latest.at)
-
+def run_states(df: DataFrame, row_key: str) -> DataFrame:
+    """Each ``run_at`` with a ``state`` that changes whenever rows of the run land. Only two columns are read."""
+    return df.groupBy("run_at").agg(F.expr(f"concat(count(*), 'x', hex(bit_xor(xxhash64({row_key})))) AS state"))
 
-@contextmanager
-def split_runs(df: DataFrame) -> Iterator[dict[Run, DataFrame]]:
-    """Each run's rows, oldest run first. ``df`` is computed once, into scratch files that last for the block."""
-    spark = df.sparkSession
-    with scratch_folder(spark, "runs") as scratch:
-        _write_by_run(df, scratch.path)
-        reader = spark.read.schema(df.schema)
-        yield {run: reader.parquet(folder) for run, folder in _run_folders(spark, scratch.path).items()}
 
+def each_run(states: DataFrame) -> Iterator[tuple[Run, str]]:
+    """Go through :func:`run_states` from the oldest run, with a load name for each. They are fetched as needed."""
+    for micros, state in states.select(F.unix_micros("run_at"), "state").orderBy("run_at").toLocalIterator():
+        yield Run(micros), f"{Run(micros).load}-{state}"
 
-class RunFolder(VersionedFolder):
-    """Parquet with a subfolder per run. Appending a run again replaces its earlier rows; other runs stay."""
 
-    def current(self) -> list[Version]:
-        """The writes that hold the newest rows of some run."""
-        versions = super().current()
-        newest = {run: version for version in versions for run in _run_folders(self.spark, version.path)}
-        return [version for version in versions if version in newest.values()]
-
-    def _save(self, df: DataFrame, folder: str) -> None:
-        _write_by_run(df, folder)
-
-    def _scan(self, folders: list[str], schema: StructType | None) -> DataFrame:
-        newest = {run: path for folder in folders for run, path in _run_folders(self.spark, folder).items()}
-        return super()._scan(list(newest.values()), schema)
-
-
-def _write_by_run(df: DataFrame, path: str) -> None:
-    df.withColumn(_PARTITION, F.unix_micros("run_at")).write.parquet(path, partitionBy=_PARTITION)
+class PendingRuns:
+    """The runs of a landed table that a job has not loaded as they now stand: new, late or grown ones.
 
+    ``rows`` holds all rows of these runs, also those that were loaded before, so the job has to settle each key
+    by the order of its rows and not by that of its loads. It calls :meth:`mark_loaded` after its last write.
+    """
 
-def _run_folders(spark: SparkSession, path: str) -> dict[Run, str]:
-    names = [name for name in StoragePath(spark, path).names() if name.startswith(f"{_PARTITION}=")]
-    return dict(sorted((Run(int(name.partition("=")[2])), f"{path}/{name}") for name in names))
+    def __init__(self, landed: DataFrame, row_key: str, warehouse: Warehouse, job: str):
+        self._ledger = warehouse.folder("ledger", job, "run_at timestamp, state string")
+        states = run_states(landed, row_key)
+        if is_known := bool(self._ledger.history()):
+            states = states.join(self._ledger.read(), states.columns, "left_anti")
+        self._runs = Lookup(states, "run_at")
+        self.rows = landed
+        if is_known:
+            # The bound lets the scan skip the files of old runs.
+            oldest = Run(self._runs.table.agg(F.unix_micros(F.min("run_at"))).first()[0] or 0)
+            self.rows = self._runs.join(landed.where(F.col("run_at") >= oldest.at), "left_semi", spread_by=row_key)
+
+    def __len__(self) -> int:
+        return self._runs.rows
+
+    def mark_loaded(self) -> None:
+        """Record the runs as they stood when they were found pending."""
+        self._ledger.append(self._runs.table)

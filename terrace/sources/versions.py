@@ -6,17 +6,18 @@ replaces. Here every write goes to a new subfolder and counts only once an empty
     games/_published/00000001.full.5f1c09ab77d2.seed        marker: number, kind, attempt and load
     games/00000001-5f1c09ab77d2/part-00000.parquet
 
-The content is the last full version plus the parts added since. Publishing renames nothing, so it is
-safe on object stores. One job writes a folder at a time.
+The content is the last full version plus the parts added since. A write may also be split into subfolders
+``part=<name>`` and take the place of just those partitions. Publishing renames nothing, so it is safe on
+object stores. One job writes a folder at a time.
 
 A writer that replaces a dataset several times removes its own older versions, sparing the one before
 the current for readers that are under way. What earlier runs wrote is never removed.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,14 @@ from pyspark.sql.types import StructType
 
 from terrace.errors import SourceError
 from terrace.paths import FreshFolder, StoragePath
-from terrace.runtime import Figures, measured
+from terrace.runtime import Figures, fit_partitions, measured
 
 log = logging.getLogger(__name__)
 
 Check = Callable[[DataFrame], None]
+Kind = Literal["full", "part", "partitions"]
+
+PARTITION = "part"
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class Version(NamedTuple):
     """One published write. ``load`` is the caller's name for it, or empty."""
 
     path: str
-    is_full: bool
+    kind: Kind
     load: str
 
 
@@ -69,6 +73,7 @@ class VersionedFolder:
         self._marker_folder = StoragePath(spark, f"{self.path}/_published")
         self._markers: list[str] = []
         self._own_folders: dict[str, FreshFolder] = {}
+        self._partition_names: dict[str, list[str]] = {}
 
     def history(self) -> list[Version]:
         """All published writes, oldest first."""
@@ -77,14 +82,29 @@ class VersionedFolder:
             self._markers = self._marker_folder.names()
         markers = (name.split(".", 3) for name in self._markers)
         return [
-            Version(f"{self.path}/{number}-{attempt}", kind == "full", unquote("".join(load)))
+            Version(f"{self.path}/{number}-{attempt}", kind, unquote("".join(load)))
             for number, kind, attempt, *load in markers
             if number.isdigit()
         ]
 
     def current(self) -> list[Version]:
         """The writes that make up the content."""
-        return _since_last_full(self.history())
+        versions = _since_last_full(self.history())
+        if not versions or versions[-1].kind != "partitions":
+            return versions
+        in_use = {folder.rpartition("/")[0] for folders in self.partitions().values() for folder in folders}
+        return [version for version in versions if version.path in in_use or version == versions[-1]]
+
+    def partitions(self) -> dict[str, list[str]]:
+        """The folders that make up each partition; none if the writes were not split."""
+        found: dict[str, list[str]] = {}
+        for path, kind, _ in _since_last_full(self.history()):
+            if path not in self._partition_names:
+                entries = (entry.partition("=") for entry in StoragePath(self.spark, path).names())
+                self._partition_names[path] = [name for column, _, name in entries if column == PARTITION]
+            for name in self._partition_names[path]:
+                found[name] = [*(found.get(name, ()) if kind == "part" else ()), f"{path}/{PARTITION}={name}"]
+        return found
 
     def superseded(self) -> list[Version]:
         """The writes whose folders a retention job may remove once their readers have ended."""
@@ -98,11 +118,14 @@ class VersionedFolder:
     def read(self, load: str | None = None) -> DataFrame:
         """The content, or only what one load wrote. Without any, an empty table of the schema."""
         versions = [version for version in self.history() if version.load == load] if load else self.current()
-        if versions:
-            return self._scan([version.path for version in versions], self.schema)
-        if self.schema is None:
-            raise SourceError(f"nothing is published in {self.path}")
-        return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
+        if not load and versions and versions[-1].kind == "partitions":
+            return self.read_partitions(self.partitions())
+        return self._scan([version.path for version in versions], self.schema)
+
+    def read_partitions(self, names: Iterable[str]) -> DataFrame:
+        """The content of some partitions. No file of the others is listed or opened."""
+        stored = self.partitions()
+        return self._scan(sorted(folder for name in names for folder in stored.get(name, ())), self.schema)
 
     def replace(
         self,
@@ -118,14 +141,32 @@ class VersionedFolder:
         ``check`` sees the written files first and keeps them from being published by raising. The result
         holds the ``rows`` written and the ``measures`` over them, or is None for a load that was done before.
         """
-        return self._write(df, "full", load, check, skip_empty, measures or {})
+        return self._write(df, "full", load, check=check, skip_empty=skip_empty, measures=measures)
+
+    def append(self, df: DataFrame, load: str = "", *, partition: Column | None = None) -> Figures | None:
+        """Add rows, leaving the earlier ones alone. The result is that of :meth:`replace`.
 
-    def append(self, df: DataFrame, load: str = "", *, measures: Mapping[str, Column] | None = None) -> Figures | None:
-        """Add rows, leaving the earlier ones alone. The result is that of :meth:`replace`."""
-        return self._write(df, "part", load, None, not load, measures or {})
+        ``partition`` gives each row's partition as a name of letters, digits and hyphens.
+        """
+        return self._write(df, "part", load, skip_empty=not load, partition=partition)
+
+    def replace_partitions(
+        self, df: DataFrame, partition: Column, load: str = "", *, also: Iterable[str] = (), check: Check | None = None
+    ) -> Figures | None:
+        """Make ``df`` the content of the partitions that it has rows for, and of those named in ``also``."""
+        return self._write(df, "partitions", load, check=check, skip_empty=not (load or also), partition=partition, also=also)
 
     def _write(
-        self, df: DataFrame, kind: str, load: str, check: Check | None, skip_empty: bool, measures: Mapping[str, Column]
+        self,
+        df: DataFrame,
+        kind: Kind,
+        load: str,
+        *,
+        skip_empty: bool,
+        check: Check | None = None,
+        measures: Mapping[str, Column] | None = None,
+        partition: Column | None = None,
+        also: Iterable[str] = (),
     ) -> Figures | None:
         history = self.history()
         if load and any(version.load == load for version in history):
@@ -133,38 +174,44 @@ class VersionedFolder:
             return None
         number = f"{len(history) + 1:08d}"
         folder = FreshFolder(self.spark, self.path, number)
-        observed, observation = measured(df, **measures)
-        self._save(observed, folder.path)
+        in_use = {version.path for version in self.current()}
+        observed, observation = measured(df, **(measures or {}))
+        writer = observed.write if partition is None else observed.withColumn(PARTITION, partition).write.partitionBy(PARTITION)
+        writer.save(folder.path, self.file_format.name, **self.file_format.write_options)
+        for name in also:
+            StoragePath(self.spark, f"{folder.path}/{PARTITION}={name}").make_folder()
         figures = observation.get
         if skip_empty and not figures["rows"]:
             folder.remove()
             log.info("no rows for %s; it stays as it is", self.path)
             return figures
         if check:
-            check(self._scan([folder.path], df.schema))
+            check(fit_partitions(self._scan([folder.path], df.schema), figures["rows"]))
 
         marker = ".".join(filter(None, (number, kind, folder.token, quote(load, safe=""))))
         StoragePath(self.spark, f"{self.path}/_published/{marker}").touch()
         self._markers.append(marker)
         self.schema = df.schema.toNullable()
-        self._published(Version(folder.path, kind == "full", load))
+        self._published(Version(folder.path, kind, load))
         log.info("published %d rows as %s", figures["rows"], folder.path)
 
-        if kind == "full":
-            for path in self._own_folders.keys() - {version.path for version in _since_last_full(history)}:
-                self._own_folders.pop(path).remove()
+        for path in self._own_folders.keys() - in_use:
+            self._own_folders.pop(path).remove()
         self._own_folders[folder.path] = folder
         return figures
 
-    def _save(self, df: DataFrame, folder: str) -> None:
-        df.write.save(folder, self.file_format.name, **self.file_format.write_options)
-
     def _scan(self, folders: list[str], schema: StructType | None) -> DataFrame:
-        return self.spark.read.load(folders, self.file_format.name, schema, **self.file_format.read_options)
+        """Folders in the order of their writes. Without a schema, that of the last one applies."""
+        reader = self.spark.read.format(self.file_format.name).options(recursiveFileLookup=True, **self.file_format.read_options)
+        if folders:
+            return reader.load(folders, schema=reader.load(folders[-1]).schema if schema is None else schema)
+        if schema is None:
+            raise SourceError(f"nothing is published in {self.path}")
+        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
     def _published(self, version: Version) -> None:
         """Called after each publication, for subclasses that announce it elsewhere."""
 
 
 def _since_last_full(history: list[Version]) -> list[Version]:
-    return history[max((at for at, version in enumerate(history) if version.is_full), default=0) :]
+    return history[max((at for at, version in enumerate(history) if version.kind == "full"), default=0) :]

@@ -17,16 +17,19 @@ from terrace.functions.names import Names, quoted, sql_text
 from terrace.operators.quality import require_key
 from terrace.paths import StoragePath
 from terrace.runtime import scratch_folder
-from terrace.sources.versions import Version, VersionedFolder
+from terrace.sources.versions import PARTITION, Version, VersionedFolder
 
 
 class Warehouse:
     """A root folder with a subfolder and a namespace ``<name>_<layer>`` for each layer.
 
     Without a ``name``, one is made from the root, so that two warehouses never share a namespace.
+    New tables that are split by hash get ``buckets`` partitions, by default one for each core of the cluster.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None, buckets: int | None = None):
+        if buckets is not None and buckets < 1:
+            raise SettingsError("a table needs at least one bucket")
         if not root.strip():
             raise SettingsError("a warehouse needs a root folder")
         if name is not None and not re.fullmatch(r"\w+", name, re.ASCII):
@@ -35,6 +38,7 @@ class Warehouse:
         self.root = StoragePath(spark, root).uri()
         folder = re.sub(r"\W", "_", self.root.rpartition("/")[2], flags=re.ASCII)
         self.name = name or f"{folder}_{zlib.crc32(self.root.encode()):08x}"
+        self.buckets = buckets or spark.sparkContext.defaultParallelism
         self._namespaces: set[str] = set()
         self._lock = threading.Lock()
 
@@ -66,39 +70,50 @@ class Warehouse:
         return namespace
 
 
-class SnapshotTable(VersionedFolder):
-    """A table that is replaced as a whole. Its catalog entry points at the current version."""
+class CatalogTable(VersionedFolder):
+    """A dataset with an entry in the catalog, which points at a folder without rows until there are some."""
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType | str):
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType | str, partitioned: bool = False):
         super().__init__(warehouse.spark, warehouse.path(layer, name), schema)
         self.name = f"{quoted(warehouse.namespace(layer))}.{quoted(name)}"
         current = self.current()
-        # Earlier loads may have brought columns that the caller does not know of.
-        self.schema = self._scan([current[0].path], None).schema if current else self.schema.toNullable()
-        _create_table(self, self.name)
-        for version in current:
-            self._published(version)
+        self.schema = self.schema.toNullable()
+        if current and current[-1].kind != "part":
+            # Earlier loads may have brought columns that the caller does not know of.
+            written = sorted(sum(self.partitions().values(), [])) or [v.path for v in current if v.kind == "full"]
+            stored = self._scan(written[-1:], None).schema if written else ()
+            self.schema = StructType([*self.schema, *(field for field in stored if field.name not in self.schema.names)])
+
+        StoragePath(self.spark, empty := f"{self.path}/empty").make_folder()
+        layout = f"PARTITIONED BY ({PARTITION} string)" if partitioned else ""
+        definition = f"({self.schema.toDDL()}) USING parquet {layout} LOCATION {sql_text(empty)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
+        if current:
+            self._published(*current)
+
+    def _register_columns(self) -> None:
+        known = self.spark.table(self.name).columns
+        if added := [field for field in self.schema if field.name not in known]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+
+
+class SnapshotTable(CatalogTable):
+    """A table that is replaced as a whole. Its catalog entry points at the current version."""
 
     def append(self, *_args, **_options):
         """Refused: the catalog entry can point at only one folder."""
         raise TypeError(f"{self.name} is replaced as a whole; use an AppendTable to add rows")
 
     def _published(self, version: Version) -> None:
-        known = self.spark.table(self.name).columns
-        if added := [field for field in self.schema if field.name not in known]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+        self._register_columns()
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(version.path)}")
 
 
-class AppendTable(VersionedFolder):
+class AppendTable(CatalogTable):
     """A table that only grows. In the catalog, each write is a partition under the column ``part``."""
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType | str):
-        super().__init__(warehouse.spark, warehouse.path(layer, name), schema)
-        self.name = f"{quoted(warehouse.namespace(layer))}.{quoted(name)}"
-        _create_table(self, self.name, "PARTITIONED BY (part string)")
-        if current := self.current():
-            self._published(*current)
+        super().__init__(warehouse, layer, name, schema, partitioned=True)
 
     def replace(self, *_args, **_options):
         """Refused: stored rows never change."""
@@ -117,19 +132,11 @@ def layer_table(warehouse: Warehouse, layer: str, name: str, schema: StructType
     return SnapshotTable(warehouse, layer, name, schema)
 
 
-def materialize(df: DataFrame, warehouse: Warehouse, layer: str, name: str, key: Names = ()) -> DataFrame:
+def materialize(df: DataFrame, warehouse: Warehouse, layer: str, name: str, key: Names = (), load: str = "") -> DataFrame:
     """Rewrite a table in full, emptying it if ``df`` is empty, and read it back.
 
     If ``key`` turns out repeated or null, this raises and the table keeps its earlier content.
     """
     table = layer_table(warehouse, layer, name, df.schema)
-    table.replace(df, check=partial(require_key, keys=key) if key else None)
+    table.replace(df, load, check=partial(require_key, keys=key) if key else None)
     return table.read()
-
-
-def _create_table(folder: VersionedFolder, name: str, partitioning: str = "") -> None:
-    """Enter a table in the catalog if absent, pointing at a folder without rows until there are some."""
-    empty = f"{folder.path}/empty"
-    StoragePath(folder.spark, empty).make_folder()
-    definition = f"({folder.schema.toNullable().toDDL()}) USING parquet {partitioning} LOCATION {sql_text(empty)}"
-    folder.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")

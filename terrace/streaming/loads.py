@@ -12,20 +12,18 @@ from pyspark.sql import functions as F
 from terrace.errors import SourceError
 from terrace.functions.names import Names
 from terrace.paths import StoragePath
-from terrace.runtime import pin, staged
+from terrace.runtime import scratch_scope, stage
+from terrace.sources.keyed import MergingTable
 from terrace.sources.loading import store_new_keys
-from terrace.sources.merging import MergingTable
 from terrace.sources.versions import VersionedFolder
 
-# The record of delivered rows gains a part per batch, and is rewritten as one beyond this many.
-MAX_SEEN_PARTS = 256
-
 
 def run_batches(
     stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], object], every: str | None = None
 ) -> None:
     """Call ``store(batch, load)`` for each batch. The load name is the same whenever a batch is replayed."""
 
+    @scratch_scope()
     def store_batch(batch: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint. Batch numbers alone would start over with a new one.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -49,8 +47,7 @@ def stream_append_new_keys(
     """Append the rows with new keys, as :func:`store_new_keys` does, and return the table."""
 
     def store(batch: DataFrame, load: str) -> None:
-        with staged(batch) as (rows, _):
-            store_new_keys(target, rows, key, order_by, run, load)
+        store_new_keys(target, stage(batch)[0], key, order_by, run, load)
 
     run_batches(stream, checkpoint, store, every)
     return target.read()
@@ -58,25 +55,28 @@ def stream_append_new_keys(
 
 def stream_upsert(stream: DataFrame, target: MergingTable, checkpoint: str, every: str | None = None) -> DataFrame:
     """Merge each batch into a keyed table by the table's own rule, and return the table."""
-    if target.counts_repeats and target.folder.loads() and not StoragePath(stream.sparkSession, checkpoint).exists():
-        raise SourceError(f"without its checkpoint {checkpoint}, the stream would count every landed row again")
+    require_checkpoint(target, checkpoint)
     run_batches(stream, checkpoint, target.merge, every)
     return target.read()
 
 
-def first_deliveries(batch: DataFrame, seen: VersionedFolder, key: str, load: str) -> DataFrame:
+def require_checkpoint(target: MergingTable, checkpoint: str) -> None:
+    """Refuse to add to stored totals if the record of what they include is gone."""
+    if target.counts_repeats and target.table.loads() and not StoragePath(target.table.spark, checkpoint).exists():
+        raise SourceError(f"without its checkpoint {checkpoint}, the job would count every landed row again")
+
+
+def first_deliveries(batch: DataFrame, seen: VersionedFolder, key: str, period: str, load: str) -> DataFrame:
     """One copy of each row that no earlier batch had, recorded in ``seen``. A replay gives the same rows.
 
-    Rows that are equal in ``key`` must be copies. They collapse before the shuffle, which Spark's
-    streaming deduplication does not do, and only the batch's range of keys is read from ``seen``.
+    Rows that are equal in ``key`` must be copies. They collapse before the shuffle, which Spark's streaming
+    deduplication does not do. ``seen`` is split by the column ``period``, such as the day of receipt, and a
+    batch reads only the periods that it has.
     """
-    new = batch.distinct()
-    parts = len(seen.current())
-    if parts > MAX_SEEN_PARTS:
-        seen.replace(seen.read().orderBy(key))
-    if parts:
-        new = pin(new)
-        lowest, highest = new.agg(F.min(key), F.max(key)).first()
-        new = new.join(seen.read().select(key).where(F.col(key).between(lowest, highest)), key, "left_anti")
-    seen.append(new.sortWithinPartitions(key), load)
+    with scratch_scope():
+        new, partition = batch.distinct(), F.col(period).cast("string")
+        if seen.current():
+            new, figures = stage(new, periods=F.collect_set(partition))
+            new = new.join(seen.read_partitions(figures["periods"]).select(key), key, "left_anti")
+        seen.append(new.hint("rebalance", period), load, partition=partition)
     return seen.read(load)

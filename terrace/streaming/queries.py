@@ -4,12 +4,14 @@ Given the same ``warehouse`` again, a stream resumes with the files that have la
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from terrace.functions.dates import utc_date
 from terrace.operators.columns import select_available
-from terrace.operators.matrices import flow_counts
+from terrace.operators.filters import drop_self_flows
 from terrace.plans.catalog import raw_layer, records
 from terrace.plans.catalog.tables import CatalogTables
-from terrace.plans.flows.matrix import PAIR, fill_grid, hourly_movements, known_trips
+from terrace.plans.flows.matrix import PAIR, fill_grid, hourly_movements, known_flows, known_trips
 from terrace.plans.listings.cleaning import flatten_listings
 from terrace.plans.listings.settings import FIELDS
 from terrace.sources.inputs import read_input, stream_input
@@ -85,11 +87,12 @@ def stream_od_matrix(
     """Keep a running origin-destination matrix in which each scan counts once, however late a copy comes."""
     warehouse = warehouse or Warehouse.scratch(spark)
     zones = read_input(spark, data_dir, "zones")
-    scans = known_trips(stream_input(spark, data_dir, "trips", files_per_batch), zones).select("scan_id", *PAIR)
+    scans = drop_self_flows(stream_input(spark, data_dir, "trips", files_per_batch))
+    scans = scans.select("scan_id", *PAIR, utc_date(F.col("received_at")).alias("day"))
     seen, matrix = warehouse.folder("clean", "counted_scans", scans.schema), tables.running_matrix(warehouse)
 
     def store(batch: DataFrame, load: str) -> None:
-        matrix.merge(flow_counts(loads.first_deliveries(batch, seen, "scan_id", load)), load)
+        matrix.merge(known_flows(loads.first_deliveries(batch, seen, "scan_id", "day", load), zones), load)
 
     loads.run_batches(scans, warehouse.path("streams", "running_matrix"), store, every)
     return fill_grid(matrix.read(), zones)

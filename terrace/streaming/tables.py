@@ -1,12 +1,14 @@
 """The tables that the streams keep current. Open one here to ``read()`` it while its stream runs."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from terrace.functions.dates import utc_date
 from terrace.plans.catalog.records import NEWEST_RUN_FIRST
 from terrace.plans.flows.matrix import PAIR
 from terrace.plans.listings.cleaning import NEWEST_FIRST, declared_columns
 from terrace.plans.listings.settings import FIELDS
-from terrace.sources.merging import MergingTable
+from terrace.sources.keyed import KeyedTable, MergingTable
 from terrace.sources.warehouse import Warehouse
 
 
@@ -16,23 +18,26 @@ def latest_games(warehouse: Warehouse) -> MergingTable:
         source_id bigint, name string, rating double, ratings_count bigint, released date,
         run_at timestamp, page_id bigint, page_position int
     """
-    return MergingTable.of_first_rows(warehouse.folder("clean", "latest_games", schema), "source_id", NEWEST_RUN_FIRST)
+    table = KeyedTable(warehouse, "clean", "latest_games", schema, hashed="source_id")
+    return MergingTable.of_first_rows(table, "source_id", NEWEST_RUN_FIRST)
 
 
 def latest_listings(warehouse: Warehouse) -> MergingTable:
     """Each listing's default fields from its latest run."""
     key, *attributes = declared_columns(FIELDS)
     schema = StructType([key, *StructType.fromDDL("run_at timestamp, record_no bigint"), *attributes])
-    return MergingTable.of_first_rows(warehouse.folder("report", "latest_listings", schema), "id", NEWEST_FIRST)
+    table = KeyedTable(warehouse, "report", "latest_listings", schema, hashed="id")
+    return MergingTable.of_first_rows(table, "id", NEWEST_FIRST)
 
 
 def running_matrix(warehouse: Warehouse) -> MergingTable:
     """The distinct scans so far, for each pair of zones that has any."""
-    folder = warehouse.folder("report", "running_matrix", "origin string, destination string, trips bigint")
-    return MergingTable.of_totals(folder, PAIR)
+    schema = "origin string, destination string, trips bigint"
+    return MergingTable.of_totals(KeyedTable(warehouse, "report", "running_matrix", schema, hashed=PAIR), PAIR)
 
 
 def zone_hours(warehouse: Warehouse) -> MergingTable:
     """Departures and arrivals so far, per zone and UTC hour."""
     schema = "zone_code string, hour_start timestamp, departures bigint, arrivals bigint"
-    return MergingTable.of_totals(warehouse.folder("report", "zone_hours", schema), ["zone_code", "hour_start"])
+    table = KeyedTable(warehouse, "report", "zone_hours", schema, partition=utc_date(F.col("hour_start")))
+    return MergingTable.of_totals(table, ["zone_code", "hour_start"])

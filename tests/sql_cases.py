@@ -35,6 +35,7 @@ SQL_CASES = {
     catalog.catalog_missed_updates: catalog_sql.MISSED_UPDATES,
     catalog.catalog_unlisted_platforms: catalog_sql.UNLISTED_PLATFORMS,
     catalog.catalog_dashboard: catalog_sql.DASHBOARD_FIGURES,
+    catalog.games_version_history: catalog_sql.GAME_VERSIONS,
     catalog.games_upsert_changes: catalog_sql.GAMES_AFTER_UPSERTS,
     catalog.games_above_rating_threshold: catalog_sql.GAMES_ABOVE_THRESHOLD,
     catalog.games_rating_histogram: catalog_sql.RATING_HISTOGRAM,
@@ -50,6 +51,7 @@ SQL_CASES = {
     listings.listings_silver_clean: listings_sql.CLEANED_RUNS,
     listings.listings_gold_replace: listings_sql.SERVED_FROM_RECORDS,
     listings.listings_refresh_when_stale: listings_sql.REFRESH_OUTCOMES,
+    listings.listings_data_source: listings_sql.DATA_SOURCES,
     listings.listings_dashboard: listings_sql.DASHBOARD_FIGURES,
     listings.listings_facet_search: listings_sql.ADULT_FEMALES,
     listings.listings_facet_values: listings_sql.FACET_VALUES,
@@ -75,6 +77,7 @@ SQL_CASES = {
     flows.od_flow_map_lines: flows_sql.FLOW_MAP_LINES,
     flows.od_travel_areas: flows_sql.TRAVEL_AREAS,
     flows.od_heavy_pairs_approx: flows_sql.CORRIDORS,
+    flows.trips_infer_destinations: flows_sql.INFERRED_DESTINATIONS,
     flows.trips_csv_export: flows_sql.ALL_TRIPS,
     flows.trips_validation: flows_sql.SCAN_STATUSES,
     flows.trips_upload_delays: flows_sql.UPLOAD_DELAYS,
@@ -94,6 +97,7 @@ SQL_CASES = {
     care.care_missing_by_age: care_sql.MISSING_BY_AGE,
     care.care_missing_with_placement: care_sql.ABSENCES_WITH_PLACEMENT,
     care.care_placement_moves: care_sql.PLACEMENT_MOVES,
+    care.care_year_end_census: care_sql.YEAR_END_CENSUS,
     overview.layer_row_counts: overview_sql.LAYER_ROW_COUNTS,
     streams.stream_catalog_append_new_keys: streams_sql.APPENDED_GAMES,
     streams.stream_games_upsert: streams_sql.LATEST_GAMES,

@@ -1,16 +1,19 @@
 """What the catalog jobs do beyond one run's result. The cut-off JSON is made up for the tests."""
 
 import json
+import logging
 from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
+from terrace.cli import main
 from terrace.plans.catalog import duckdb_sql, queries, raw_layer
 from terrace.plans.catalog.pipeline import catalog_pipeline
 from terrace.sources.inputs import SCHEMAS
 from terrace.sources.pages import read_page_files
 from tests.building import frame, land, march, page_body, stopped_at
 from tests.comparison import assert_same, bag, rows, run_sql
+from tests.odd_tables import odd_tables
 
 
 def raw_row(row_id, **record):
@@ -49,7 +52,34 @@ def test_layers_run_as_separate_jobs_and_keep_ids(spark, warehouse, tmp_path, ca
     assert rows(games.drop("updated_at")) == bag(
         (1, 70, "Kept", 4.66, 5000, date(2015, 5, 19)), (2, 8, "day 3", None, None, None)
     )
-    assert set(games.toArrow()["updated_at"].to_pylist()) == {march(4)}
+    kept_at, added_at = games.toArrow().sort_by("id")["updated_at"].to_pylist()
+    assert kept_at > started and added_at == march(4)
+
+
+def test_raw_rows_are_parsed_once_unless_earlier_ones_turn_up(spark, warehouse, tmp_path, caplog):
+    def run(**landing):
+        caplog.clear()
+        data_dir = land(tmp_path, **landing)
+        return rows(queries.catalog_silver_games(spark, data_dir, warehouse=warehouse).select("id", "source_id", "name"))
+
+    caplog.set_level(logging.INFO, "terrace")
+    run(raw_games=[raw_row(5, id=70, name="five")])
+    assert run(raw_games=[raw_row(6, id=70, name="six"), raw_row(7, id=71, name="seven")]) == bag((1, 70, "five"), (2, 71, "seven"))
+    assert "of 2 raw rows" in caplog.text
+    late = run(raw_games=[raw_row(1, id=71, name="one"), raw_row(2, id=72, name="two")])
+    assert late == bag((1, 70, "five"), (2, 71, "one"), (3, 72, "two")) == run()
+    assert "raw rows" not in caplog.text
+
+
+def test_the_whole_job_goes_on_from_its_last_run_and_a_rerun_writes_nothing(spark, warehouse, tmp_path, caplog):
+    tables = odd_tables()
+    pages = sorted(tables.pop("catalog_pages"), key=lambda page: page[1::-1])
+    for landing in ({**tables, "catalog_pages": pages[: len(pages) // 2]}, {"catalog_pages": pages[len(pages) // 2 :]}):
+        queries.catalog_end_to_end(spark, land(tmp_path, **landing), warehouse=warehouse)
+    caplog.clear()
+    caplog.set_level(logging.INFO, "terrace")
+    assert_same(queries.catalog_end_to_end(spark, str(tmp_path), warehouse=warehouse), run_sql(tmp_path, duckdb_sql.REPORT_STANDINGS))
+    assert "raw rows" not in caplog.text and "published" not in caplog.text
 
 
 def test_a_failed_layer_stops_the_job_and_a_restart_completes_it(spark, warehouse, odd_dir):
@@ -64,9 +94,10 @@ def test_a_failed_layer_stops_the_job_and_a_restart_completes_it(spark, warehous
 
 
 def test_a_stop_during_an_upsert_leaves_the_earlier_run(spark, warehouse, tmp_path):
-    pages = [games_page(1, 3, 2), games_page(2, 10, 3, 1)]
-    data_dir = land(tmp_path, raw_games=[raw_row(40, id=1)], catalog_pages=pages)
-    with stopped_at("tracked_games", publication=3):
+    data_dir = land(tmp_path, raw_games=[raw_row(40, id=1)], catalog_pages=[games_page(1, 3, 2)])
+    queries.games_upsert_changes(spark, data_dir, warehouse=warehouse)
+    land(tmp_path, catalog_pages=[games_page(2, 10, 3, 1)])
+    with stopped_at("clean/tracked_games"):
         queries.games_upsert_changes(spark, data_dir, warehouse=warehouse)
     table = spark.table(f"{warehouse.name}_clean.tracked_games")
     assert rows(table.select("id", "name")) == bag((40, ""), (41, "day 3"))
@@ -76,6 +107,68 @@ def test_a_stop_during_an_upsert_leaves_the_earlier_run(spark, warehouse, tmp_pa
         assert rows(games) == bag((40, 1, "day 10"), (41, 2, "day 3"), (42, 3, "day 10"))
 
 
+def test_split_and_late_runs_are_upserted_like_one_load_and_ids_stay(spark, warehouse, tmp_path):
+    def named_page(page_id, day, name, *ids):
+        return page_id, march(day), "games", page_body("results", *({"id": key, "name": name} for key in ids))
+
+    data_dir = land(tmp_path, raw_games=[raw_row(40, id=1)])
+    for page in [(5, 10, "second page", 2, 3), (4, 10, "first page", 3, 4), (6, 10, "third page", 4), (1, 3, "older", 1, 2, 5)]:
+        games = queries.games_upsert_changes(spark, land(tmp_path, catalog_pages=[named_page(*page)]), warehouse=warehouse)
+    assert rows(games.select("id", "source_id", "name")) == bag(
+        (40, 1, "older"), (41, 2, "second page"), (42, 3, "first page"), (43, 4, "first page"), (44, 5, "older")
+    )
+    assert_same(games.drop("id"), queries.games_upsert_changes(spark, data_dir).drop("id"))
+    assert queries.games_upsert_changes(spark, data_dir, warehouse=warehouse).inputFiles() == games.inputFiles()
+
+
+def test_a_late_run_splits_a_version_also_across_a_stop(spark, warehouse, tmp_path):
+    def update(*sightings):
+        pages = [(day, march(day), "games", page_body("results", {"id": 1, "name": name})) for day, name in sightings]
+        history = queries.games_version_history(spark, land(tmp_path, catalog_pages=pages), warehouse=warehouse)
+        return [tuple(row.values()) for row in history.drop("rating", "ratings_count").sort("source_id", "version").toArrow().to_pylist()]
+
+    land(tmp_path, raw_games=[raw_row(1, id=1, name="a"), raw_row(2, id=2)])
+    other = (2, 1, None, march(1), None)
+    assert update((1, "same time"), (9, "a")) == [(1, 1, "a", march(1), None), other]
+    with stopped_at("clean/game_versions"):
+        update((5, "b"))
+    expected = [(1, 1, "a", march(1), march(5)), (1, 2, "b", march(5), march(9)), (1, 3, "a", march(9), None), other]
+    assert update() == update() == expected
+
+
+def test_a_doubled_stored_report_fails_its_tests(spark, warehouse, odd_dir):
+    report = queries.catalog_top_rated_games(spark, odd_dir, warehouse=warehouse)
+    assert main(["catalog_report_key_tests", warehouse.root], spark) == 0
+    warehouse.folder("report", "top_rated_games").append(report)
+    assert main(["catalog_report_key_tests", warehouse.root], spark) == 1
+    results = queries.catalog_quality_tests(spark, odd_dir, warehouse=warehouse).where("subject = 'top_rated_games'")
+    assert rows(results.select("test", "failures")) == bag(("id_not_null", 0), ("id_unique", report.count()))
+
+
+def test_strings_are_no_records_and_the_ingest_agrees_with_its_audit(spark, tmp_path):
+    body = page_body("results", '{"id":7}', {"id": 8}, "hello")
+    data_dir = land(tmp_path, catalog_pages=[(1, march(3), "games", body)], raw_games=[], raw_genres=[], raw_platforms=[])
+    assert rows(queries.catalog_bronze_ingest(spark, data_dir).select("source_id")) == bag((8,))
+    assert rows(queries.catalog_load_audit(spark, data_dir).select("inserted", "rejected")) == bag((1, 2))
+    assert rows(queries.catalog_capped_read(spark, data_dir).select("seq", "source_id")) == bag((1, None), (2, 8), (3, None))
+
+
+def test_counts_go_by_value_ids_by_spelling_and_text_has_to_be_one_object(spark, tmp_path):
+    texts = [
+        '{"id":1,"ratings_count":150.0}',
+        '{"id":2,"ratings_count":1.5e2}',
+        '{"id":3,"ratings_count":150.5}',
+        '{"id":4.0}',
+        '{"id":5,"name":"a"}],"x":[1',
+        '{"id":6},{"id":7}',
+        '{"id":8}]}',
+    ]
+    data_dir = land(tmp_path, raw_games=[(n, n, text, march(1)) for n, text in enumerate(texts)])
+    assert rows(queries.catalog_silver_games(spark, data_dir).select("source_id", "ratings_count")) == bag((1, 150), (2, 150), (3, None))
+    land(tmp_path, catalog_pages=[(1, march(3), "games", page_body("results", {"id": 1, "ratings_count": 150}))])
+    assert queries.catalog_missed_updates(spark, data_dir).collect() == []
+
+
 def test_the_cap_can_be_off(spark, tmp_path):
     data_dir = land(tmp_path, catalog_pages=[games_page(1, 3, *range(1_200)), games_page(2, 10, 1)])
     assert queries.catalog_capped_read(spark, data_dir).count() == 1_001

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from terrace.plans.flows import duckdb_sql, queries
+from terrace.plans.flows.pipeline import daily_flows
 from terrace.sources.inputs import read_input
 from terrace.sources.versions import VersionedFolder
 from tests.building import land, march, stopped_at
@@ -20,7 +21,7 @@ def trip(scan_id, origin, destination, started=3, received=3):
 
 def exported_files(warehouse, name):
     (version,) = VersionedFolder(warehouse.spark, warehouse.path("export", name)).current()
-    return [list(csv.reader(file.read_text().splitlines())) for file in Path(urlparse(version.path).path).glob("*.csv")]
+    return [list(csv.reader(file.read_text().splitlines())) for file in Path(urlparse(version.path).path).glob("part-*")]
 
 
 def test_the_matrix_file_is_square_and_sorted_and_a_rerun_replaces_it(spark, warehouse, tmp_path, caplog):
@@ -69,6 +70,33 @@ def test_daily_counts_take_each_trip_once_across_stops_and_later_loads(spark, wa
     land(tmp_path, trips=[trip(4, "A", "B", started=4, received=20)])
     assert update() == bag((3, 2, 2), (4, 2, 3))
 
+    # Received before the cutoff, before the newest so far, at the same instant, and later.
+    land(tmp_path, trips=[trip(5 + n, "A", "B", started=4, received=day) for n, day in enumerate((5, 18, 20, 21))])
+    with stopped_at("daily_flows", publication=2):
+        update()
+    assert update() == update() == bag((3, 2, 2), (4, 6, 5))
+    untouched, _ = sorted(daily_flows(warehouse).read().inputFiles())
+    assert "/00000002-" in untouched
+
+
+def test_the_next_journey_of_a_card_gives_the_destination(spark, tmp_path):
+    def journey(scan_id, card, origin, destination, started, ticket=None):
+        return scan_id, ticket, card, origin, destination, started, None, march(9)
+
+    journeys = [
+        *[journey(1, 7, "A", None, march(3))] * 2,
+        journey(2, 7, "B", "nowhere", march(4), ticket=1),
+        journey(3, 7, "C", None, march(4), ticket=1),
+        journey(4, 7, "B", None, march(4, 1)),
+        journey(5, 7, "A", None, march(5, 1, 1)),
+        journey(6, 8, "C", None, march(5, 2)),
+        journey(7, 8, "c", None, march(5, 2)),
+        journey(8, None, "A", None, march(3)),
+        journey(9, 7, "A", None, None),
+    ]
+    inferred = queries.trips_infer_destinations(spark, land(tmp_path, zones=ZONES, trips=journeys)).drop("card_id", "origin")
+    assert rows(inferred) == bag((1, 2, "B"), (2, 4, None), (6, 7, None), *((scan_id, None, None) for scan_id in (4, 5, 8, 9)))
+
 
 def test_the_hub_gains_exactly_three_fifths(spark, warehouse, odd_dir):
     scans = queries.trips_oversample_hub(spark, odd_dir, warehouse=warehouse)

@@ -13,7 +13,6 @@ from terrace.plans.listings.dashboard import listings_report
 from terrace.plans.listings.settings import ListingsSettings
 from terrace.sources.files import read_json_snapshot
 from terrace.sources.inputs import SCHEMAS, read_input
-from terrace.sources.runs import RunFolder
 from terrace.sources.versions import VersionedFolder
 from tests.building import frame, land, march, page_body, stopped_at
 from tests.comparison import assert_same, bag, rows, run_sql
@@ -31,11 +30,12 @@ def record(number, day, key, name, shelter=1):
     return number, march(day), shelter, "cats", key, {"name": name}
 
 
-@pytest.mark.parametrize("dataset", ["raw/listings", "clean/listings", "report/listings", "report/listings_runs"])
+@pytest.mark.parametrize("dataset", ["raw/listings", "clean/listings", "report/listings", "report/listings_runs", "ledger/listings"])
 def test_a_restart_completes_the_run_that_was_stopped(spark, warehouse, tmp_path, dataset):
-    pages = [page(6, 1, cat("a", "old"), cat("b", "stays")), page(7, 1, cat("a", "new"), cat("a", "repeat"))]
-    data_dir = land(tmp_path, listing_pages=pages)
-    with stopped_at(dataset, publication=2):
+    data_dir = land(tmp_path, listing_pages=[page(6, 1, cat("a", "old"), cat("b", "stays"))])
+    queries.listings_end_to_end(spark, data_dir, warehouse=warehouse)
+    land(tmp_path, listing_pages=[page(7, 1, cat("a", "new"), cat("a", "repeat"))])
+    with stopped_at(dataset):
         queries.listings_end_to_end(spark, data_dir, warehouse=warehouse)
 
     served = queries.listings_end_to_end(spark, data_dir, warehouse=warehouse)
@@ -46,6 +46,55 @@ def test_a_restart_completes_the_run_that_was_stopped(spark, warehouse, tmp_path
     assert rows(runs.select("source", "records")) == bag(("live", 2), ("live", 2))
 
 
+def test_split_and_late_runs_give_the_tables_of_one_load(spark, warehouse, tmp_path):
+    def numbered(page_no, day, shelter, *records, status=200):
+        return day * 100 + shelter * 10 + page_no, march(day), shelter, page_no, status, page_body("data", *records)
+
+    landings = [
+        [numbered(1, 7, 2, cat("a", "second shelter")), numbered(3, 7, 2, cat("c", "after a hole"), cat("d", "after a hole"))],
+        [numbered(1, 7, 1, cat("a", "first shelter"), cat("b", "rest of the run")), numbered(2, 7, 3, status=500)],
+        [numbered(1, 6, 1, cat("a", "older"), cat("c", "older"))],
+        [numbered(2, 7, 2, status=500), numbered(1, 7, 3, cat("e", "no sample after all"))],
+    ]
+    data_dir = land(tmp_path, listing_fallback=[(1, json.dumps(cat("s", "sample")))])
+    for pages in landings:
+        served = queries.listings_end_to_end(spark, land(tmp_path, listing_pages=pages), warehouse=warehouse)
+        assert_same(served, run_sql(data_dir, duckdb_sql.SERVED_FROM_PAGES))
+        assert_same(queries.listings_stored_sources(spark, "", warehouse=warehouse), run_sql(data_dir, duckdb_sql.DATA_SOURCES))
+    assert rows(served.select("id", "attributes_name")) == bag(
+        ("a", "first shelter"), ("b", "rest of the run"), ("c", "older"), ("e", "no sample after all")
+    )
+    assert rows(warehouse.folder("clean", "listings").read().select("id")) == bag(("a",), ("b",), ("e",))
+
+
+def test_split_and_late_runs_of_stored_records_lose_nothing(spark, warehouse, tmp_path):
+    landings = [[record(5, 2, "a", "later")], [record(4, 2, "a", "first"), record(6, 2, "b", "rest")], [record(1, 1, "b", "old"), record(2, 1, "c", "old")], []]
+    for records in landings:
+        data_dir = land(tmp_path, listing_records=records)
+        served = queries.listings_gold_replace(spark, data_dir, warehouse=warehouse)
+        snapshot = queries.listings_json_snapshot(spark, data_dir, warehouse=warehouse)
+    assert rows(served.select("id", "attributes_name")) == bag(("a", "first"), ("b", "rest"), ("c", "old"))
+    assert rows(snapshot.select("record_no")) == bag((4,), (5,), (6,))
+    assert len(warehouse.folder("report", "stored_listings").history()) == 3
+
+
+def test_no_source_is_reported_before_the_first_load(spark, warehouse):
+    assert queries.listings_stored_sources(spark, "", warehouse=warehouse).collect() == []
+
+
+def test_of_a_repeated_key_the_last_counts_in_any_session(spark, tmp_path):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    record_text = r"""{"id":"a","attributes":{"sex":{"x":1},"name":"{\"sex\":","s\u0065x" : "Male"},"sex":"own"}"""
+    data_dir = land(tmp_path, listing_pages=[(1, march(6), 1, 1, 200, f'{{"data":[{record_text},"hello"]}}')])
+    drift = queries.listings_field_drift(spark, data_dir).where("records > 0").select("field", "records")
+    assert rows(drift) == bag(("id", 1), ("attributes_name", 1), ("attributes_sex", 1), ("sex", 1))
+    flat = queries.listings_flatten_inferred(spark, data_dir).drop("page_id", "run_at", "shelter_id")
+    assert rows(flat) == bag((1, '{"sex":', "Male", "a", "own"), (2, None, None, None, None))
+    assert rows(queries.listings_coerce_numbers(spark, data_dir).select("id")) == bag(("a",), (None,))
+    extracted = queries.listings_extract_with_fallback(spark, data_dir).sort("seq").collect()
+    assert [json.loads(row.raw_json) for row in extracted] == [json.loads(record_text), "hello"]
+
+
 def test_empty_and_repeated_runs_write_nothing(spark, warehouse, tmp_path, caplog):
     data_dir = land(tmp_path, listing_pages=[page(6, 1, cat("a", "Ada")), page(7, 1)])
     for _ in range(2):
@@ -129,14 +178,16 @@ def test_cleaning_replaces_only_the_runs_it_is_given(spark, tmp_path, caplog):
     assert "kept 2 listing records and dropped 1 duplicates" in caplog.text
     assert clean(record(4, 2, "b", "corrected")) == clean() == bag((1, "first"), (4, "corrected"))
 
-    folder = RunFolder(spark, str(tmp_path))
+    folder = VersionedFolder(spark, str(tmp_path))
     assert folder.superseded() == []
     assert clean(record(5, 1, "a", "again")) == bag((5, "again"), (4, "corrected"))
     assert folder.superseded() == folder.history()[:1]
 
 
 def test_stored_runs_load_wholly_or_not_at_all(spark, warehouse, odd_dir):
-    with stopped_at("stored_listings", publication=2):
+    records = read_input(spark, odd_dir, "listing_records")
+    pipeline.load_stored_runs(records.where(records.run_at == records.agg({"run_at": "min"}).scalar()), warehouse)
+    with stopped_at("report/stored_listings"):
         queries.listings_gold_replace(spark, odd_dir, warehouse=warehouse)
     assert spark.table(f"{warehouse.name}_report.stored_listings").select("run_at").distinct().count() == 1
     for _ in range(2):
@@ -163,6 +214,10 @@ def test_refresh_touches_only_stale_shelters_that_answer(spark, warehouse, tmp_p
     refreshes = spark.table(f"{warehouse.name}_report.shelter_refreshes").where("source != 'stored'")
     assert rows(refreshes.select("shelter_id", "source")) == bag((2, "live"), (4, "mock"))
 
+    land(tmp_path, listing_pages=[page(9, 1, cat("a", "newer")), page(12, 2, cat("a", "newest"))])
+    assert refresh() == ["live", "failed", "failed", "failed"]
+    assert refresh() == ["failed", "live", "failed", "failed"]
+
 
 def test_refresh_without_a_sample_fails_only_the_silent_shelter(spark, tmp_path):
     data_dir = land(tmp_path, listing_records=[], listing_pages=[page(6, 1, cat("a", "Ada")), page(6, 2, status=500)])

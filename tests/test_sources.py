@@ -1,5 +1,6 @@
 """Readers and all-or-nothing writers. The broken pages and awkward text here are made up for the tests."""
 
+import csv
 import json
 from datetime import UTC, datetime
 from itertools import product
@@ -8,17 +9,17 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from terrace import runtime
 from terrace.errors import DataQualityError, SettingsError, SourceError
 from terrace.sources import files
 from terrace.sources.crawls import read_with_fallback
 from terrace.sources.inputs import SCHEMAS
+from terrace.sources.keyed import KeyedTable, MergingTable
 from terrace.sources.loading import store_replacing
-from terrace.sources.merging import MergingTable
+from terrace.sources.matrix_file import TEXT_LINES, matrix_lines, read_matrix
 from terrace.sources.pages import read_paged_json
-from terrace.sources.runs import Run, list_runs, pending_rows
+from terrace.sources.runs import PendingRuns
 from terrace.sources.versions import VersionedFolder
 from terrace.sources.warehouse import AppendTable, Warehouse, layer_table, materialize
 from tests.building import column, frame, march, page_body, stopped_at
@@ -46,7 +47,7 @@ def test_crawls_stop_at_a_bad_page_or_fall_back(spark, caplog):
     assert rows(extraction.records.select("shelter_id", "source", "raw_json")) == bag(
         (1, "live", '{"id":"live"}'), (2, "mock", "{}")
     )
-    assert rows(extraction.crawls.drop("run_at")) == bag((1, "cut"), (2, "mock"), (3, "whole"))
+    assert rows(extraction.crawls.select("shelter_id", "outcome")) == bag((1, "cut"), (2, "mock"), (3, "whole"))
     assert "1 were cut short and 1 fell back" in caplog.text
 
     assert read_with_fallback(pages.where("shelter_id != 2"), None).records.count() == 1
@@ -59,7 +60,7 @@ def test_csv_loses_nothing(spark, tmp_path):
     content = [(2**63 - 1 - at, text, instants[at % 3], text) for at, text in enumerate(AWKWARD_TEXT)]
     df = frame(spark, "id bigint, a string, t timestamp, b string", [*content, content[1], ()])
     files.csv_export(df, str(tmp_path))
-    read, count = files.csv_export(df, str(tmp_path))
+    read, count, _ = files.csv_export(df, str(tmp_path))
     assert count == len(content) + 2
     assert_same(read, df)
 
@@ -79,7 +80,7 @@ def test_a_snapshot_may_be_one_array_file(spark, tmp_path):
 
 def test_an_empty_parquet_snapshot_is_skipped_unless_wanted(spark, tmp_path):
     def write(count, **options):
-        content, written = files.parquet_snapshot(spark.range(count), str(tmp_path), **options)
+        content, written, _ = files.parquet_snapshot(spark.range(count), str(tmp_path), **options)
         return content.count(), written
 
     assert [write(0), write(2), write(0), write(0, skip_empty=False)] == [(0, 0), (2, 2), (2, 0), (0, 0)]
@@ -111,10 +112,53 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_run_that_lands_after_a_newer_one_is_left_out_with_a_warning(spark, caplog):
-    waiting = pending_rows(column(spark, "run_at timestamp", [march(1), march(2), march(3)]), {Run.of(march(2)).load})
-    assert list_runs(waiting) == [Run.of(march(3))]
-    assert "left out: run-20250301T000000.000000Z" in caplog.text
+def test_new_late_and_grown_runs_are_pending_until_they_are_marked(spark, warehouse):
+    def pending_keys(*landed, mark=True):
+        table = frame(spark, "key int, run_at timestamp", [(key, march(day)) for key, day in landed])
+        pending = PendingRuns(table, "key", warehouse, "job")
+        if mark:
+            pending.mark_loaded()
+        return sorted(row.key for row in pending.rows.collect())
+
+    assert pending_keys((1, 2), (2, 3), mark=False) == pending_keys((1, 2), (2, 3)) == [1, 2]
+    assert pending_keys((1, 2), (2, 3)) == []
+    assert pending_keys((1, 2), (2, 3), (3, 1), (4, 2), (5, 4)) == [1, 3, 4, 5]
+
+
+def test_the_path_of_an_export_is_a_plain_folder_with_the_latest_rows(spark, tmp_path):
+    for size in (3, 2):
+        text, columnar = files.csv_export(spark.range(size), f"{tmp_path}/a"), files.parquet_snapshot(spark.range(size), f"{tmp_path}/b")
+    assert rows(spark.read.csv(text.path, header=True)) == bag(("0",), ("1",))
+    assert rows(spark.read.parquet(columnar.path)) == bag((0,), (1,))
+
+
+def test_a_handover_replaces_its_own_files_and_refuses_those_of_others(spark, tmp_path):
+    folder = files.HandoverFolder(spark, str(tmp_path), files.CSV)
+    folder.publish(spark.range(8))
+    folder.publish(spark.range(1))
+    with pytest.raises(Exception, match="disk on fire"):
+        folder.publish(spark.range(8).selectExpr("if(id < 7, id, raise_error('disk on fire')) AS id"))
+    with pytest.raises(SettingsError, match="from before this run"):
+        files.HandoverFolder(spark, str(tmp_path), files.CSV)
+    assert rows(spark.read.csv(str(tmp_path), header=True)) == bag(("0",))
+
+
+def test_a_matrix_file_keeps_awkward_labels(spark, tmp_path):
+    labels = sorted(["", " ", "a", "A", "a,b", '"', 'x"\n"y', "\n", "\r\n\n", "é𝄞", "origin"])
+    cells = [(a, b, 100 * i + j) for i, a in enumerate(labels) for j, b in enumerate(labels)]
+    lines = matrix_lines(frame(spark, "origin string, destination string, n bigint", cells))
+    path = files.csv_export(lines, str(tmp_path), TEXT_LINES).path
+    assert rows(read_matrix(spark, path, "origin", "destination", "n")) == bag(*cells)
+    (file,) = Path(path).glob("part-*")
+    with file.open(newline="") as text:
+        header, *body = csv.reader(text)
+    assert [(line[0], label, int(n)) for line in body for label, n in zip(header[1:], line[1:], strict=True)] == cells
+
+
+def test_a_matrix_file_may_be_wider_than_a_table(spark, tmp_path):
+    numbers = ",".join(map(str, range(30_000)))
+    (tmp_path / "matrix.csv").write_text(f"origin,{numbers}\n0,{numbers}\n")
+    assert read_matrix(spark, str(tmp_path), "a", "b", "n").where("b = string(n)").count() == 30_000
 
 
 def test_sql_sees_what_is_published_even_after_the_catalog_is_lost(spark, tmp_path):
@@ -148,26 +192,53 @@ def test_a_report_with_a_bad_key_is_not_published_and_an_empty_one_is(spark, war
 
 def test_a_keyed_table_keeps_columns_that_come_and_go(spark, warehouse):
     def load(schema, content):
-        table = layer_table(warehouse, "report", "cats", "id string")
+        table = KeyedTable(warehouse, "report", "cats", "id string", hashed="id")
         store_replacing(table, frame(spark, schema, content), "id")
         return table
 
     load("id string, tags array<string>", [("a", ["x"]), ("b", ["y"])])
     load("age int, id string", [(3, "a")])
     table = load("id string, never int", [])
-    assert rows(table.read()) == rows(spark.table(table.name)) == bag(("a", None, 3), ("b", '["y"]', None))
-
-
-def test_a_large_merging_table_stores_parts_and_folds_them(spark, tmp_path):
-    folder = VersionedFolder(spark, str(tmp_path), "key string, n bigint")
-    table = MergingTable(folder, lambda df: df.groupBy("key").agg(F.sum("n").alias("n")), rewrite_bytes=0, max_parts=3)
-    parts, totals = [], []
-    for load in "aabcda":
-        table.merge(frame(spark, "key string, n bigint", [("k", 1), ("k", 1)]), load)
-        parts.append(len(folder.current()))
-        totals += table.read().collect()
-    assert parts == [1, 1, 2, 3, 1, 1]
-    assert [total.n for total in totals] == [2, 2, 4, 6, 8, 8]
+    assert rows(table.read()) == rows(spark.table(table.name).drop("part")) == bag(("a", None, 3), ("b", '["y"]', None))
+
+
+def test_a_load_rewrites_only_its_partitions_and_every_reader_sees_each_key_once(spark, tmp_path):
+    def merge(keys, load, buckets):
+        table = KeyedTable(Warehouse(spark, str(tmp_path), buckets=buckets), "report", "sums", "id bigint, n bigint", hashed="id")
+        MergingTable.of_totals(table, "id").merge(spark.range(keys).selectExpr("id", "1L AS n"), load)
+        return table
+
+    before = set(merge(40, "all", buckets=4).read().inputFiles())
+    for _ in range(2):
+        table = merge(1, "one", buckets=7)
+    replaced = before - set(table.read().inputFiles())
+    assert len({Path(file).parent for file in replaced}) == 1 and len(table.partitions()) == 4
+    for reader in (table.read(), VersionedFolder(spark, table.path).read(), spark.table(table.name).drop("part")):
+        assert rows(reader) == bag((0, 2), *((key, 1) for key in range(1, 40)))
+
+
+def test_a_table_that_was_written_as_a_whole_is_split_by_its_next_load(spark, warehouse):
+    warehouse.folder("report", "ids").replace(spark.range(20))
+    table = KeyedTable(warehouse, "report", "ids", "id bigint", hashed="id")
+    store_replacing(table, spark.range(19, 21), "id")
+    assert rows(table.read()) == rows(spark.range(21))
+
+
+def test_a_scope_frees_all_that_was_pinned_in_it_but_the_result(spark):
+    def scratch():
+        folder = Path(runtime.shared_folder(spark).removeprefix("file:"))
+        return {*folder.glob("**/rdd-*"), *folder.glob("stage-*")}
+
+    @runtime.self_contained
+    def step():
+        pinned = runtime.run_together(spark, lambda: runtime.pin(spark.range(2)), lambda: runtime.stage(spark.range(1))[0])
+        return pinned[0].union(pinned[1])
+
+    before, result = scratch(), step()
+    assert len(scratch() - before) == 1
+    with runtime.scratch_scope():
+        step()
+    assert len(scratch() - before) == 1 and result.count() == 3
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):

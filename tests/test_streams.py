@@ -45,15 +45,17 @@ def test_batches_replays_and_late_files_give_the_batch_result(spark, warehouse,
     assert_same(drain(), expected)
 
 
-def test_a_copy_is_recognised_after_the_record_of_deliveries_is_rewritten(spark, tmp_path, monkeypatch):
+def test_a_copy_is_recognised_by_the_deliveries_of_its_own_period(spark, tmp_path):
     def deliver(load, *keys):
-        firsts = loads.first_deliveries(column(spark, "key int", keys), seen, "key", load)
-        return sorted(key for (key,) in firsts.collect())
+        batch = column(spark, "key int", keys).selectExpr("key", "key div 10 AS period")
+        return sorted(row.key for row in loads.first_deliveries(batch, seen, "key", "period", load).collect())
 
-    monkeypatch.setattr(loads, "MAX_SEEN_PARTS", 1)
-    seen = VersionedFolder(spark, str(tmp_path), "key int")
-    assert [deliver("a", 1, 1, 5), deliver("b", 5, 9), deliver("c", 1, 9, 3)] == [[1, 5], [9], [3]]
-    assert deliver("c", 1, 9, 3) == [3]
+    seen = VersionedFolder(spark, str(tmp_path), "key int, period bigint")
+    assert [deliver("a", 1, 1, 15), deliver("b", 15, 19, 25), deliver("c", 1, 19, 3)] == [[1, 15], [19, 25], [3]]
+    assert deliver("c", 1, 19, 3) == [3]
+    for file in tmp_path.glob("*/part=1/*.parquet"):
+        file.write_text("unreadable on purpose: the next batch has no business in this period")
+    assert deliver("d", 1, 2, 25) == [2]
 
 
 def test_a_stream_can_take_over_a_raw_table_from_the_batch_job(spark, warehouse, odd_dir):
