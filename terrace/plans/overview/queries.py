@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators.columns import union_labelled
-from terrace.plans.catalog.records import RATING_FIELDS, stored_records
+from terrace.plans.catalog.records import KINDS, RATING_FIELDS, stored_records
 from terrace.plans.catalog.reports import is_top_game
 from terrace.plans.flows.matrix import with_zone_column
+from terrace.plans.overview.handover import Handover
+from terrace.runtime import scratch_folder
 from terrace.sources.inputs import read_input
 
 
@@ -20,6 +22,19 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(layers, "workload").unpivot("workload", None, "layer", "row_count").fillna(0)
 
 
+def exports_publish(spark: SparkSession, data_dir: str, *, folder: str | None = None, publications: int = 2) -> DataFrame:
+    """Hand the flow and catalog exports over at fixed paths; returns a manifest of what readers find there.
+
+    By default they are published twice, so that the manifest also shows that a repeat leaves one copy.
+    """
+    handover = Handover(spark, folder or scratch_folder(spark, "handover").path)
+    trips, zones = read_input(spark, data_dir, "trips", spread=True), read_input(spark, data_dir, "zones")
+    raw = {kind: read_input(spark, data_dir, f"raw_{kind}", spread=True) for kind in KINDS}
+    for _ in range(max(1, publications)):
+        handover.publish(trips, zones, raw)
+    return handover.manifest()
+
+
 def _catalog_layers(raw_games: DataFrame) -> DataFrame:
     records = stored_records(raw_games, RATING_FIELDS).withColumn("top", is_top_game())
     games = records.groupBy("source_id").agg(F.expr("count(*) AS rows"), F.expr("min_by(top, row_id) AS top"))
