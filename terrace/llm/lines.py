@@ -19,7 +19,7 @@ from terrace.runtime import self_contained, stage
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A sum counts two bits of the word hashes at once, one in each half of a long.
-_HALF = 32
+_HALF, _GUARD = 32, 30
 _LOW_BIT_OF_EACH_HALF = 2**_HALF + 1
 
 
@@ -113,11 +113,10 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     )
     sums = [F.expr(f"sum(shiftright(hash, {bit}) & {_LOW_BIT_OF_EACH_HALF}) AS votes_{bit}") for bit in range(_HALF)]
     votes = hashes.groupBy(*identity, "digest").agg(F.count("word").alias("voters"), *sums)
-    majority = " | ".join(
-        f"shiftleft(bigint(2 * (shiftright(votes_{bit}, {half}) & {2**_HALF - 1}) > voters), {bit + half})"
-        for bit in range(_HALF)
-        for half in (0, _HALF)
-    )
+    # Taking the votes from half the voters borrows from a guard bit exactly where they are more.
+    votes = votes.selectExpr("*", f"(voters div 2 + {2**_GUARD}) * {_LOW_BIT_OF_EACH_HALF} AS halves")
+    outvoted = (f"shiftleft(shiftright(halves - votes_{bit}, {_GUARD}) & {_LOW_BIT_OF_EACH_HALF}, {bit})" for bit in range(_HALF))
+    majority = f"~aggregate(array({', '.join(outvoted)}), 0L, (bits, more) -> bits | more)"
     return votes.selectExpr(
         "struct(struct(no_id, doc_id, content) AS key, number) AS place",
         f"if(voters = 0, NULL, {majority}) AS fingerprint",
