@@ -3,8 +3,9 @@
 This is the construction of Bauer, Cox and Rosone (2013), with the common prefixes of Cox, Garofalo,
 Rosone and Sciortino (2016). Each pass inserts one more symbol of every string, from the right. It streams
 the Burrows-Wheeler transform and the common prefixes of the pass before from files, merges the new
-suffixes in, and learns on the way where the next ones go. Suffixes are never compared or sorted, and
-beside the strings only a few numbers per string and one block of the files are in memory.
+suffixes in, and learns on the way where the next ones go. Suffixes are never compared, and beside the
+strings a pass holds only a few numbers per string and one block of the files. At the end, walking the
+transform backwards tells which suffix each entry is.
 """
 
 import uuid
@@ -16,17 +17,28 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-_SYMBOLS = np.arange(256, dtype=np.uint8)
+# A block is ordered by symbol with one sort of 32-bit keys: the symbol, the place, and whether the entry is new.
+_PLACE_BITS = 23
+_FIRST_KEYS = np.arange(256, dtype=np.uint32) << (_PLACE_BITS + 1)
 
 
-class Block(NamedTuple):
-    """Consecutive entries of the sorted suffixes."""
+class SortedSuffixes(NamedTuple):
+    """An entry for every suffix of every string, in their order and with the empty ones first."""
 
     symbols: np.ndarray  # The transform: the symbol before the suffix, or 0 before a whole string.
     common: np.ndarray  # The length of the prefix that the suffix shares with the one before it.
     cells: np.ndarray  # Where the suffix starts, as an index into the flattened matrix of strings.
 
 
+class _Block(NamedTuple):
+    """Consecutive entries of a pass, with the places and the cells of the new ones."""
+
+    symbols: np.ndarray
+    common: np.ndarray
+    new_places: np.ndarray
+    new_cells: np.ndarray
+
+
 class _Insertion(NamedTuple):
     """What a pass changes, by ascending position in its output."""
 
@@ -36,34 +48,35 @@ class _Insertion(NamedTuple):
     changed_common: np.ndarray
 
 
-def sorted_suffixes(strings: np.ndarray, lengths: np.ndarray, scratch: str, block_size: int = 2**17) -> Iterator[Block]:
-    """All suffixes of the strings in order, the empty ones first.
+def sort_suffixes(strings: np.ndarray, lengths: np.ndarray, scratch: str, block_size: int = 2**17) -> SortedSuffixes:
+    """Sort the suffixes of a matrix of bytes with a string per row, padded with zeros beyond the longest.
 
-    ``strings`` is a matrix of bytes with a string per row, padded so that it is wider than the longest.
     The files of the passes lie in a new folder in ``scratch``, which is removed at the end.
     """
     width = strings.shape[1]
-    types = Block(np.dtype(np.uint8), np.min_scalar_type(width), np.min_scalar_type(strings.size))
     longest_first = np.argsort(-lengths.astype(np.int64), kind="stable")
     ends = longest_first * width + lengths[longest_first]
+    reaching = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1]
     insertion = _Insertion(*[np.zeros(0, np.int64)] * 4)
     started = size = 0
+    finished = [(np.zeros(0, np.uint8), np.zeros(0, np.min_scalar_type(width)))]
     with _Files.within(scratch) as files:
-        for column in range(int(lengths.max(initial=0)), -1, -1):
-            active = int((lengths >= column).sum())
+        for column in reversed(range(len(reaching))):
+            active = int(reaching[column])
             insertion = _with_empty_suffixes(insertion, started, ends[started:active])
-            started, size = active, size + active
+            started, size, extension = active, size + active, _Extension(min(block_size, size + active))
             with files.next_pass() as (sources, sinks):
-                blocks = _merge(sources, types, insertion, strings.ravel(), size, block_size)
-                if column == 0:
-                    yield from (block for block, _ in blocks)
-                    return
-                extension = _Extension()
-                for block, is_new in blocks:
-                    extension.read(block, is_new)
+                for block in _merge(sources, insertion, strings, size, block_size):
+                    if column == 0:
+                        finished.append(block[:2])
+                        continue
+                    extension.read(block)
                     for sink, values in zip(sinks, block):
                         sink.write(values)
+            if column:
                 insertion = extension.result()
+    symbols, common = map(np.concatenate, zip(*finished))
+    return SortedSuffixes(symbols, common, _cells(symbols, insertion.places, ends, reaching, block_size))
 
 
 def _with_empty_suffixes(insertion: _Insertion, started: int, cells: np.ndarray) -> _Insertion:
@@ -79,23 +92,42 @@ def _with_empty_suffixes(insertion: _Insertion, started: int, cells: np.ndarray)
 
 
 def _merge(
-    sources: list[pa.NativeFile], types: Block, insertion: _Insertion, symbols: np.ndarray, size: int, block_size: int
-) -> Iterator[tuple[Block, np.ndarray]]:
-    """The blocks of the last pass with the insertion applied, each with a mask of its new entries."""
+    sources: list[pa.NativeFile], insertion: _Insertion, strings: np.ndarray, size: int, block_size: int
+) -> Iterator[_Block]:
+    """The blocks of the last pass with the insertion applied."""
     for start in range(0, size, block_size):
         stop = min(start + block_size, size)
         new = slice(*np.searchsorted(insertion.places, [start, stop]))
         changed = slice(*np.searchsorted(insertion.changed_places, [start, stop]))
-        places = insertion.places[new] - start
+        places, cells = insertion.places[new] - start, insertion.cells[new]
         is_old = np.ones(stop - start, bool)
         is_old[places] = False
-        block = Block(*(np.empty(len(is_old), kind) for kind in types))
-        for values, source in zip(block, sources):
+        symbols, common = np.empty(len(is_old), np.uint8), np.empty(len(is_old), np.min_scalar_type(strings.shape[1]))
+        for values, source in zip((symbols, common), sources):
             values[is_old] = np.frombuffer(source.read((len(values) - len(places)) * values.itemsize), values.dtype)
-        block.cells[places] = insertion.cells[new]
-        block.symbols[places] = symbols[insertion.cells[new] - 1]
-        block.common[insertion.changed_places[changed] - start] = insertion.changed_common[changed]
-        yield block, ~is_old
+        symbols[places] = strings.take(cells - 1)
+        common[insertion.changed_places[changed] - start] = insertion.changed_common[changed]
+        yield _Block(symbols, common, places, cells)
+
+
+def _cells(symbols: np.ndarray, whole: np.ndarray, ends: np.ndarray, reaching: np.ndarray, block_size: int) -> np.ndarray:
+    """Follow each string from its empty suffix to ever longer ones. The places ``whole`` have no longer one."""
+    extensible = np.ones(len(symbols), bool)
+    extensible[whole] = False
+    parts = [slice(start, start + block_size) for start in range(0, len(symbols), block_size)]
+    counts = np.reshape([np.bincount(symbols[part][extensible[part]], minlength=256) for part in parts], (-1, 256))
+    firsts = len(ends) + np.cumsum(counts.T).reshape(256, -1).T - counts
+    longer = np.empty(len(symbols), np.min_scalar_type(len(symbols)))
+    for part, count, first in zip(parts, counts, firsts):
+        places = part.start + np.flatnonzero(extensible[part])
+        shifts = np.repeat(first - np.cumsum(count) + count, count)
+        longer[places[np.argsort(symbols[places], kind="stable")]] = shifts + np.arange(len(places))
+
+    cells, places = np.empty(len(symbols), np.min_scalar_type(ends.max(initial=0))), np.arange(len(ends))
+    for length, count in enumerate(reaching):
+        cells[places[:count]] = ends[:count] - length
+        places = longer[places[:count]]
+    return cells
 
 
 class _Extension:
@@ -106,44 +138,54 @@ class _Extension:
     occurrences of ``c``. That value changes only beside a new suffix.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, block_size: int):
+        self._place_keys = np.arange(block_size, dtype=np.uint32) << 1
+        self._cell_at = np.empty(block_size, np.int64)
         self._counts = np.zeros(256, np.int64)
         self._least_since_last = np.full(256, -1)
         self._last_was_new = np.zeros(256, bool)
         self._found: list[tuple[np.ndarray, ...]] = []
 
-    def read(self, block: Block, is_new: np.ndarray) -> None:
+    def read(self, block: _Block) -> None:
         """Take the next block into account."""
-        by_symbol = np.argsort(block.symbols, kind="stable")
-        firsts = np.searchsorted(block.symbols, _SYMBOLS, sorter=by_symbol)
-        counts = np.diff(firsts, append=len(by_symbol))
+        keys = np.left_shift(block.symbols, _PLACE_BITS + 1, dtype=np.uint32)
+        keys |= self._place_keys[: len(keys)]
+        keys[block.new_places] |= 1
+        keys.sort()
+        firsts = np.searchsorted(keys, _FIRST_KEYS)
+        counts = np.diff(firsts, append=len(keys))
         present = np.flatnonzero(counts)
-        new = is_new.take(by_symbol)
+        new = (keys.astype(np.uint8) & 1).view(bool)
         after_new = np.roll(new, 1)
         after_new[firsts[present]] = self._last_was_new[present]
 
+        def places_at(indices: np.ndarray) -> np.ndarray:
+            return (keys.take(indices) >> 1 & 2**_PLACE_BITS - 1).astype(np.int64)
+
         chosen = np.flatnonzero(new | after_new)
-        places = by_symbol[chosen]
-        symbols = block.symbols[places]
-        ranks = chosen - firsts[symbols]
-        opening = ranks == 0
-        least = _least_within(block.common, np.where(opening, 0, by_symbol[chosen - 1] + 1), places + 1)
+        places, chosen_new = places_at(chosen), new.take(chosen)
+        symbols = block.symbols.take(places)
+        ranks = chosen - firsts.take(symbols)
+        opening, starts = np.flatnonzero(ranks == 0), places_at(chosen - 1) + 1
+        starts[opening] = 0
+        least = _least_within(block.common, starts, places + 1)
         least[opening] = np.minimum(least[opening], self._least_since_last[symbols[opening]])
-        self._found.append((symbols, ranks + self._counts[symbols], least + 1, new[chosen], block.cells[places]))
+        self._cell_at[block.new_places] = block.new_cells
+        self._found.append((symbols, ranks + self._counts.take(symbols), least + 1, chosen_new, self._cell_at.take(places)))
 
         lasts = firsts[present] + counts[present] - 1
         self._least_since_last = np.minimum(self._least_since_last, block.common.min())
-        self._least_since_last[present] = _least_within(block.common, by_symbol[lasts] + 1, len(by_symbol))
+        self._least_since_last[present] = _least_within(block.common, places_at(lasts) + 1, len(keys))
         self._last_was_new[present] = new[lasts]
         self._counts += counts
 
     def result(self) -> _Insertion:
         """The insertion of the next pass, with positions counted from after the empty suffixes."""
         symbols, ranks, common, new, cells = map(np.concatenate, zip(*self._found))
-        places = (np.cumsum(self._counts) - self._counts)[symbols] + ranks
+        places = (np.cumsum(self._counts) - self._counts).take(symbols) + ranks
         ascending = np.argsort(symbols, kind="stable")
         inserted = ascending[new[ascending]]
-        return _Insertion(places[inserted], cells[inserted].astype(np.int64) - 1, places[ascending], common[ascending])
+        return _Insertion(places[inserted], cells[inserted] - 1, places[ascending], common[ascending])
 
 
 def _least_within(values: np.ndarray, starts: np.ndarray, stops: np.ndarray | int) -> np.ndarray:
@@ -178,7 +220,7 @@ class _Files:
     def next_pass(self) -> Iterator[tuple[list[pa.NativeFile], list[pa.NativeFile]]]:
         """Streams from the latest files, and into those that replace them."""
         self._passes += 1
-        old, self._latest = self._latest, [f"{self._folder}/{name}-{self._passes}" for name in Block._fields]
+        old, self._latest = self._latest, [f"{self._folder}/{name}-{self._passes}" for name in ("symbols", "common")]
         with ExitStack() as streams:
             sources = [streams.enter_context(self._system.open_input_stream(path)) for path in old]
             sinks = [streams.enter_context(self._system.open_output_stream(path)) for path in self._latest]

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from terrace.llm.batches import expand, flat_bytes, grouped, octets, runs, scramble
-from terrace.llm.bwt import sorted_suffixes
+from terrace.llm.bwt import sort_suffixes
 from terrace.paths import StoragePath
 from terrace.runtime import shared_folder
 
@@ -261,18 +261,14 @@ class _Steps:
 
     def _earliest_documents(self, strings: np.ndarray, windows: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """For each string and window, the lowest owner of any string that holds this window."""
-        cells, intervals, opened = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], 0
-        starts_window = (np.arange(self._width) < windows[:, None]).ravel()
-        for block in sorted_suffixes(strings, windows + self.window - 1, self.scratch):
-            # A suffix that is shorter than a window shares less than one with both of its neighbours.
-            whole = starts_window.take(block.cells)
-            cells.append(block.cells[whole])
-            intervals.append(opened + np.flatnonzero(block.common[whole] < self.window))
-            opened += len(cells[-1])
-        (rows, columns), intervals = np.divmod(np.concatenate(cells), self._width), np.concatenate(intervals)
+        _, common, cells = sort_suffixes(strings, windows + self.window - 1, self.scratch)
+        # A suffix that is shorter than a window shares less than one with both of its neighbours.
+        whole = (np.arange(self._width) < windows[:, None]).ravel()[cells]
+        rows, columns = np.divmod(cells[whole], np.uint32(self._width))
+        intervals = np.flatnonzero(common[whole] < self.window)
         earliest = np.full((len(strings), self._most_windows), _NO_ID, order="F")
         lowest = np.minimum.reduceat(owners[rows], intervals)
-        earliest[rows, columns] = np.repeat(lowest, np.diff(intervals, append=opened))
+        earliest[rows, columns] = np.repeat(lowest, np.diff(intervals, append=len(rows)))
         return earliest
 
     def _repeated_windows(self, bucket: _Bucket, parcels: pa.Table) -> np.ndarray:

@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from terrace.llm.bwt import sorted_suffixes
+from terrace.llm.bwt import sort_suffixes
 from terrace.llm.queries import suffix_array_dedup
 from terrace.llm.substrings import remove_repeated_substrings
 from tests.comparison import bag, rows
@@ -38,8 +38,8 @@ def test_suffixes_their_transform_and_their_common_prefixes(tmp_path, alphabet,
     draw = Random(block_size)
     texts = [bytes(draw.choices(alphabet, k=draw.randint(0, 11))) for _ in range(25)]
     matrix = np.array([list(text.ljust(12, b"\0")) for text in texts], np.uint8)
-    blocks = list(sorted_suffixes(matrix, np.array(list(map(len, texts))), tmp_path.as_uri(), block_size))
-    symbols, common, cells = (np.concatenate(parts).tolist() for parts in zip(*blocks))
+    found = sort_suffixes(matrix, np.array(list(map(len, texts))), tmp_path.as_uri(), block_size)
+    symbols, common, cells = (values.tolist() for values in found)
 
     places = [divmod(cell, 12) for cell in cells]
     suffixes = [texts[row][column:] for row, column in places]
