@@ -128,7 +128,7 @@ class _Steps:
         """Tell the shard of each anchor how often a bucket has it."""
         bucket = _Bucket(docs)
         anchors, counts = np.unique(self._pieces(bucket).anchors, return_counts=True)
-        return _pack(anchors % self.parts, _records(_ANCHOR_COUNT, anchors, bucket.number, counts))
+        return _pack(anchors >> 32, _records(_ANCHOR_COUNT, anchors, bucket.number, counts))
 
     def find_shared_anchors(self, parcels: pa.Table) -> pa.Table:
         """Tell the buckets which of their anchors occur more than once, and which are hot."""
@@ -219,12 +219,17 @@ class _Steps:
             lowest = self._lowest_hashes(bucket.data[first : first + _HASHED_AT_ONCE + self.window - 1])
             opens = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]) | forced[first : first + len(lowest)])
             starts.append(opens + first)
-            anchors.append(scramble(lowest[opens]))
+            anchors.append(self._key(lowest[opens]))
         starts = np.concatenate(starts)
         pieces = _Pieces(starts, np.diff(starts, append=count), np.concatenate(anchors))
         within = starts + self.window <= bucket.bounds[bucket.row_at(starts) + 1]
         return _split(pieces.take(within), self._most_windows)
 
+    def _key(self, hashes: np.ndarray) -> np.ndarray:
+        """A shard in the upper half, and a key within that in the lower. Collisions add work but lose nothing."""
+        hashes = scramble(hashes)
+        return (hashes >> 32) * self.parts >> 32 << 32 | hashes & 2**32 - 1
+
     def _lowest_hashes(self, data: np.ndarray) -> np.ndarray:
         """For each window of ``data``, the lowest hash of a substring of the anchor's size."""
         size, words = self._anchor_bytes, octets(data) & (256 ** min(8, self._anchor_bytes) - 1)
@@ -255,8 +260,9 @@ class _Steps:
         if by_content:
             for word in strings.view(np.uint64).T:
                 keys = scramble(keys + word)
+            keys = self._key(keys)
         records = _records(self._piece_type, starts, windows, bucket.number, bucket.id_at(starts), strings)
-        yield _pack(keys % self.parts, records)
+        yield _pack(keys >> 32, records)
         yield aliases
 
     def _earliest_documents(self, strings: np.ndarray, windows: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -310,12 +316,17 @@ def _records(record_type: np.dtype, *fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
+def _layout(record_type: np.dtype) -> str:
+    """Text compresses best record by record, and numbers byte column by byte column."""
+    return "C" if "bytes" in record_type.names else "F"
+
+
 def _pack(addresses: np.ndarray, records: np.ndarray, kind: int = _MAIN) -> pa.Table:
-    """One row per address with its records, stored byte column by byte column so that they compress."""
+    """One row per address with its records."""
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     addresses, rows = addresses[order].astype(np.int32), records.view(np.uint8).reshape(-1, records.itemsize)
     firsts = np.flatnonzero(np.diff(addresses, prepend=-1))
-    parts = (rows.take(order[start:stop], axis=0).T.tobytes() for start, stop in pairwise([*firsts, len(order)]))
+    parts = (rows.take(order[start:stop], axis=0).tobytes(_layout(records.dtype)) for start, stop in pairwise([*firsts, len(order)]))
     payloads = [pa.compress(part, "zstd", asbytes=True) for part in parts]
     sizes = np.diff(firsts, append=len(order)) * records.itemsize
     return pa.table([addresses[firsts], [kind] * len(firsts), sizes, payloads], schema=_ARROW_PARCEL)
@@ -326,7 +337,8 @@ def _unpack(parcels: pa.Table, record_type: np.dtype, kind: int = _MAIN) -> np.n
     sizes = parcels["size"].to_pylist()
     rows, filled = np.empty((sum(sizes) // record_type.itemsize, record_type.itemsize), np.uint8), 0
     for size, payload in zip(sizes, parcels["records"]):
-        part = np.frombuffer(pa.decompress(payload.as_buffer(), size, "zstd"), np.uint8).reshape(rows.shape[1], -1).T
+        part = np.frombuffer(pa.decompress(payload.as_buffer(), size, "zstd"), np.uint8)
+        part = part.reshape(-1, record_type.itemsize, order=_layout(record_type))
         rows[filled : filled + len(part)] = part
         filled += len(part)
     return rows.ravel().view(record_type)
