@@ -9,6 +9,7 @@ Items of nearly the same length share one window size, and a longer one among th
 its offsets. The cost thus grows with the logarithm of the range of lengths, and a copy still matches at distance 0.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from terrace.llm.columns import wrapped
 from terrace.llm.words import Words
 from terrace.runtime import pin
 
-_MATCHES = "array<struct<item_id: bigint, similarity: double, start: bigint, end: bigint>>"
+_MATCHES = "array<struct<item_id: bigint, whole: boolean, similarity: double, start: bigint, end: bigint>>"
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _WINDOWS_AT_ONCE = 2**13
 
@@ -37,12 +38,16 @@ class Matching:
     shingles of ``shingle_words`` is at least ``min_similarity``, where a shingle weighs its bytes each time
     it occurs, so that short function words count little. An item is up to ``size_step`` times as long
     as its windows; with 1, every length has windows of its own.
+
+    A line of an item is enough if it has ``min_line_words``. That finds a question without its answer,
+    and what the removal of repeated lines has left of an item.
     """
 
     radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
     size_step: float = 1.125
+    min_line_words: float = 13
 
 
 def find_contamination(
@@ -51,9 +56,9 @@ def find_contamination(
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``contaminated`` and its ``matches``.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Words are compared without case and punctuation.
-    ``matches`` has each found item once, ordered by ``item_id``, with the ``similarity`` of its best
-    stretch and that stretch's ``start`` and exclusive ``end`` in characters. Items travel to the tasks in
-    measured portions of about ``index_bytes``, and each portion takes one pass over the documents.
+    ``matches`` has each found item once, ordered by ``item_id``: whether it is there ``whole`` or only a line
+    of it, the ``similarity`` of the best stretch, and that one's ``start`` and exclusive ``end`` in characters.
+    Items travel to the tasks in measured portions of about ``index_bytes``, each in one pass over the documents.
 
     An item with fewer words than a shingle is one shingle. Items without words match nothing, and neither do
     null texts or texts shorter than an item's window. Repeated items count once, and a null ``item_id`` is
@@ -139,28 +144,38 @@ class _Scanner:
     def __init__(self, items: pa.Table, matching: Matching):
         self._items, self._matching = items, matching
         self._words: Words | None = None
+        self._item_of_passage = list(range(len(items)))
         self._indexes: dict[int, tuple[MultiIndex, np.ndarray]] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._words is None:
-            self._index_items()
+            self._index_passages()
         words = Words(texts)
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for text, item, first, stop in self._candidates(words):
-            so_far = best[text, item][0] if (text, item) in best else -1
-            if so_far < 1:
-                similarity = self._similarity(item, words.spelled(first, stop))
-                if similarity >= self._matching.min_similarity and similarity > so_far:
-                    best[text, item] = similarity, first, stop
-        found = np.array([(*key, *value) for key, value in best.items()], float).reshape(-1, 5)
-        owners, items, _, firsts, stops = found.T.astype(np.int64)
+        best: dict[tuple[int, int], tuple[bool, float, int, int]] = {}
+        for text, passage, first, stop in self._candidates(words):
+            key, whole = (text, self._item_of_passage[passage]), passage < len(self._items)
+            so_far = best.get(key, ())[:2]
+            if (whole, 1) > so_far:
+                similarity = self._similarity(passage, words.spelled(first, stop))
+                if similarity >= self._matching.min_similarity and (whole, similarity) > so_far:
+                    best[key] = whole, similarity, first, stop
+        found = np.array([(*key, *value) for key, value in best.items()], float).reshape(-1, 6)
+        owners, items, wholes, _, firsts, stops = found.T.astype(np.int64)
         starts, ends = words.offsets(firsts, stops)
         item_ids = self._items["item_id"].take(items).combine_chunks()
-        return grouped(owners, len(texts), item_id=item_ids, similarity=found[:, 2], start=starts, end=ends)
-
-    def _index_items(self) -> None:
-        """Per window size, the index of the items' windows and the word at which each of these begins."""
-        self._words = words = Words(self._items["text"].combine_chunks())
+        return grouped(
+            owners, len(texts), item_id=item_ids, whole=wholes == 1, similarity=found[:, 3], start=starts, end=ends
+        )
+
+    def _index_passages(self) -> None:
+        """Per window size, an index of the windows of the items and their long lines, and where each begins."""
+        passages = self._items["text"].to_pylist()
+        for item, text in enumerate(passages.copy()):
+            for line in text.split("\n"):
+                if len(re.findall(r"[^\W_]+", line)) >= self._matching.min_line_words and line != text:
+                    passages.append(line)
+                    self._item_of_passage.append(item)
+        self._words = words = Words(pa.array(passages, pa.string()))
         lengths = np.diff(words.bounds)[words.texts]
         waiting = np.arange(len(words))
         while len(waiting):
@@ -173,22 +188,23 @@ class _Scanner:
             self._indexes[size] = MultiIndex(fingerprints[within], self._matching.radius), firsts[within]
 
     def _candidates(self, words: Words) -> list[tuple[int, int, int, int]]:
-        """Sorted stretches to verify: the text, the item, and the words that line up with the whole item."""
+        """Sorted stretches to verify: the text, the passage, and the words that line up with all of that."""
         found = set()
         for size, offset, fingerprints in window_fingerprints(words.hashes, list(self._indexes)):
-            index, item_firsts = self._indexes[size]
+            index, indexed_firsts = self._indexes[size]
             places, entries = index.search(fingerprints)
             if len(places):
-                places, item_places = places + offset, item_firsts[entries]
-                texts, items = words.texts[places], self._words.texts[item_places]
-                firsts = np.maximum(places - item_places + self._words.bounds[items], words.bounds[texts])
-                stops = np.minimum(places - item_places + self._words.bounds[items + 1], words.bounds[texts + 1])
-                stretches = np.column_stack([texts, items, firsts, stops])[places + size <= stops]
+                places, indexed = places + offset, indexed_firsts[entries]
+                texts, passages = words.texts[places], self._words.texts[indexed]
+                firsts = np.maximum(places - indexed + self._words.bounds[passages], words.bounds[texts])
+                stops = np.minimum(places - indexed + self._words.bounds[passages + 1], words.bounds[texts + 1])
+                stretches = np.column_stack([texts, passages, firsts, stops])[places + size <= stops]
                 found.update(map(tuple, stretches.tolist()))
         return sorted(found)
 
-    def _similarity(self, item: int, stretch: list[bytes]) -> float:
-        ours, theirs = self._shingles(self._words.spelled(*self._words.bounds[item : item + 2])), self._shingles(stretch)
+    def _similarity(self, passage: int, stretch: list[bytes]) -> float:
+        ours = self._shingles(self._words.spelled(*self._words.bounds[passage : passage + 2]))
+        theirs = self._shingles(stretch)
         common = _weight(ours & theirs)
         return common / (_weight(ours) + _weight(theirs) - common)
 

@@ -70,6 +70,13 @@ def test_copies_light_edits_and_awkward_rows(spark, size_step, index_bytes):
     assert 0.8 < matches[3][0].similarity < matches[1][0].similarity == 1
 
 
+def test_a_long_line_of_an_item_is_enough_and_a_short_one_is_not(spark):
+    question, answer = prose("question", 13), prose("answer", 12)
+    docs = documents(spark, [(1, f"Q: {question}"), (2, f"A: {answer}"), (3, f"{question} {answer}")])
+    found = sorted(find_contamination(docs, benchmark(spark, [(7, f"{question}\n{answer}")])).collect())
+    assert [[(match.item_id, match.whole) for match in row.matches] for row in found] == [[(7, False)], [], [(7, True)]]
+
+
 def test_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(documents(spark, [(1, ITEMS[1][1]), (2, None), (3, "clean")]), benchmark(spark, ITEMS))
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
