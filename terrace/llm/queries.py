@@ -13,7 +13,7 @@ from terrace.llm.simhash import near_duplicate_groups
 from terrace.llm.substrings import remove_repeated_substrings
 from terrace.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from terrace.llm.training import in_fold
-from terrace.llm.url_filter import Rule, filter_urls
+from terrace.llm.url_filter import Rule, filter_urls, mentions
 from terrace.runtime import pin
 from terrace.sources.inputs import read_input
 
@@ -24,6 +24,8 @@ URL_RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
+# Words that are common in the URLs of gambling, adult, pharmacy and advertising sites.
+SUSPECT_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 SOURCE_WEIGHTS = (1, 2, 3)
 QUALITY_THRESHOLD = 0.7
 
@@ -45,8 +47,13 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: that of its rule, or else that of the path templates, which learn from the ruled pages."""
-    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Each page's verdict: that of its rule, or else that of its path template.
+
+    The templates learn from the rules and from suspect words in the URLs. So a stray word blocks no page,
+    while a template that is full of them is blocked as a whole.
+    """
+    pages = read_table(spark, data_dir, "pages").withColumn("suspect", mentions("url", SUSPECT_TERMS))
+    return filter_urls(pages, URL_RULES, label="suspect")
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

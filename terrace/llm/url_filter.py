@@ -1,9 +1,9 @@
 """Judging URLs by explicit rules and by a learned tree of path templates. All of it runs in Spark SQL.
 
 Each host has a tree with one level per path segment. Numbers and long hexadecimal ids within a segment
-become ``{n}`` and ``{id}``. Then, level by level, a branch keeps its name only if it is an only child or
-if its labels differ significantly from those of its siblings. All other siblings, among them every rare
-value, merge into the wildcard ``*``, and their subtrees are pooled before the next level is judged.
+become ``{n}`` and ``{id}``. Then siblings merge, level by level. Those whose labels do not differ significantly
+from the rest, among them every rare value, become the wildcard ``*``. The others merge if their shares of
+bad pages are alike, under a name such as ``{blog,…}``. Merged subtrees are pooled before the next level is judged.
 """
 
 from collections.abc import Sequence
@@ -37,7 +37,8 @@ class TemplateTree:
     """How templates are learned and judged.
 
     A branch differs from its siblings if it has ``min_labelled`` labels and the z-score of the two shares
-    of bad pages reaches ``min_z``. What a path has beyond ``max_depth`` segments is part of the last one.
+    of bad pages reaches ``min_z``. Shares are alike if they round to the same multiple of ``share_step``. An only
+    child keeps its name, and what a path has beyond ``max_depth`` segments is part of the last one.
 
     A template's purity is its share of bad pages among the labelled, after adding ``smoothing`` pages at
     the rate of the rest of its host, which is smoothed towards ``prior`` in turn. It is rejected from ``max_purity``.
@@ -45,6 +46,7 @@ class TemplateTree:
 
     min_labelled: int = 3
     min_z: float = 2.0
+    share_step: float = 0.2
     max_depth: int = 8
     smoothing: float = 2.0
     prior: float = 0.1
@@ -58,8 +60,8 @@ def filter_urls(
     followed by the ``template`` of its path and that template's ``purity``.
 
     The longest rule that fits decides, and the first given of equally long ones. Without one, a page is
-    blocked if its template is rejected. The tree learns from the boolean column ``label``, true for a bad
-    page, and from the verdicts of the rules where that is null or not given.
+    blocked if its template is rejected. The tree learns from the pages that have a rule or a value in the boolean
+    column ``label``: such a page is bad if its rule blocks it or its label is true.
 
     A null URL or one without ``://`` has an empty host and path. A host without labels has the prior as its
     purity. Repeated rows all count and get repeated results, other columns are ignored, and no rows give no rows.
@@ -69,7 +71,7 @@ def filter_urls(
     parsed = (
         pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"), given.cast("boolean").alias("bad"))
         .withColumns({"rule": _longest_rule(rules), "shape": _shape(F.col("path"))})
-        .withColumn("bad", F.expr("coalesce(bad, rule.verdict = 'block')"))
+        .withColumn("bad", F.expr("greatest(bad, rule.verdict = 'block')"))
     )
     templates = Lookup(_templates(parsed, tree), ["host", "shape"])
     judged = templates.join(parsed, "inner", spread_by=["page_id", "path"])
@@ -78,6 +80,11 @@ def filter_urls(
     return judged.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), "template", "purity")
 
 
+def mentions(url: str | Column, terms: Sequence[str]) -> Column:
+    """Whether a URL has one of the lower-case terms as a whole run of letters: a rough label to learn from."""
+    return F.arrays_overlap(F.split(F.lower(url), "[^a-z]+"), constant(list(terms), "array<string>"))
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     table = constant([rule._asdict() for rule in longest_first], "array<struct<verdict string, host string, path string>>")
@@ -123,9 +130,14 @@ def _descend(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
                 all_bad / all_labelled * (1 - all_bad / all_labelled) * (1 / labelled + 1 / (all_labelled - labelled)))
             END"""
     )
-    named = branches.where(differs | (F.col("pages") == F.col("all_pages"))).selectExpr(*node, "segment AS name")
+    distinct = branches.where(differs | (F.col("pages") == F.col("all_pages")))
+    level = f"coalesce(round(try_divide(bad, labelled) / {tree.share_step}), 0) AS level"
+    distinct, _ = stage(distinct.selectExpr(*node, level))
+    alike = ["host", "template", "level"]
+    names = distinct.groupBy(*alike).agg(F.expr("if(count(*) = 1, min(segment), '{' || min(segment) || ',…}') AS name"))
+    named = Lookup(Lookup(names, alike).join(distinct, "inner", spread_by="segment").drop("level"), node)
     extended = F.expr("if(segment IS NULL, template, concat(template, '/', coalesce(name, '*')))")
-    return Lookup(named, node).join(shapes, "left", spread_by="shape").withColumn("template", extended).drop("segment", "name")
+    return named.join(shapes, "left", spread_by="shape").withColumn("template", extended).drop("segment", "name")
 
 
 def _summed(counts: DataFrame, *keys: str, prefix: str = "") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.duckdb_sql import RULE_VERDICTS
 from terrace.llm.queries import URL_RULES, url_filters
-from terrace.llm.url_filter import Rule, TemplateTree, filter_urls
+from terrace.llm.url_filter import Rule, TemplateTree, filter_urls, mentions
 from tests.comparison import assert_same, bag, rows
 from tests.llm.sql import run_on
 from tests.llm.texts import prose, table, with_clashes
@@ -59,6 +59,17 @@ def test_labels_carry_over_to_unseen_pages_of_a_template(either_spark):
     assert found["other.net/user/newcomer/offers"].purity == pytest.approx(0.1)
 
 
+def test_branches_with_like_shares_merge_and_stray_words_block_nothing(spark):
+    sections = {"blog": 0, "news": 1, "promo": 29, "win": 30}
+    urls = [
+        (n, f"http://a.net/{section}/{n}?about={'casino' if n < hits else 'occasinos'}")
+        for section, hits in sections.items()
+        for n in range(30)
+    ]
+    judged = filter_urls(pages(spark, urls).withColumn("spam", mentions("url", ["casino"])), label="spam")
+    assert rows(judged.select("template", "verdict")) == bag(*[("/{blog,…}/{n}", "allow"), ("/{promo,…}/{n}", "block")] * 60)
+
+
 def test_one_bad_page_does_not_condemn_its_template(spark):
     judged = filter_urls(pages(spark, [(1, "http://a.net/p/1", True), (2, "http://a.net/p/2")]), label="spam")
     assert rows(judged.select("template", "verdict")) == bag(*[("/p/{n}", "allow")] * 2)
