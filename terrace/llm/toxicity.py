@@ -4,6 +4,7 @@ The field learns from tagged words. Where the labels mark whole documents only,
 by *cues*: spellings or stems that occur in toxic documents far more often than chance allows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,7 +72,8 @@ def train_toxicity(
 
     ``spans`` may name a column of ``labels`` that lists the ``start`` and ``end`` of the offending
     characters; without it, words are tagged by cues. Of each class, the sample has at most ``rows_per_class``
-    whole documents and ``bytes_per_class``. Without toxic examples, no text scores above one half.
+    whole documents and ``bytes_per_class``. The fit takes about 25 times its bytes in memory, so it runs in a
+    task. Without toxic examples, no text scores above one half.
     """
     with scratch_scope():
         sample = labelled_sample(docs, labels, label, rows_per_class)
@@ -84,8 +86,12 @@ def train_toxicity(
         sample = sample.where(f"lot IN ({', '.join(lots or ['NULL'])})")
         if spans:
             sample = sample.join(labels.groupBy("doc_id").agg(F.max(spans).alias("spans")), "doc_id")
-        examples = sample.toArrow().sort_by("lot")
-    return fit_toxicity(examples)
+        schema = "weights binary, bias double, coupling double, coefficients array<double>"
+        fitted = sample.repartition(1).mapInArrow(_fit_in_task, schema).collect()
+    if not fitted:
+        return ToxicityModel(ChainCrf(np.zeros(2**_FEATURE_BITS, np.float32), -np.inf, 0.0), np.zeros(3))
+    ((weights, bias, coupling, coefficients),) = fitted
+    return ToxicityModel(ChainCrf(np.frombuffer(weights, np.float32), bias, coupling), np.array(coefficients))
 
 
 def fit_toxicity(examples: pa.Table) -> ToxicityModel:
@@ -124,6 +130,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.assess("text").score < threshold)
 
 
+def _fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if sample := list(batches):
+        model = fit_toxicity(pa.Table.from_batches(sample).sort_by("lot"))
+        fields = {**vars(model.tagger), "weights": model.tagger.weights.tobytes(), "coefficients": model.coefficients}
+        yield pa.RecordBatch.from_pylist([fields])
+
+
 def _tokens(words: Words) -> Tokens:
     """Hashed features of each word: itself, its prefixes, its ending, and itself together with the word before."""
     follows = words.follows()
