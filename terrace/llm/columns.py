@@ -15,7 +15,9 @@ def ascii_lower(text: Column) -> Column:
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A key that sorts by id with nulls last, and that tells apart different texts with the same id or none."""
-    return F.struct(F.isnull(doc_id).alias("no_id"), F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("content"))
+    # All fields are nullable, as they are once stored. Joining the two forms would else take a cast and a shuffle.
+    no_id, content = F.when(F.isnull(doc_id), True), F.when(F.isnotnull(text), F.xxhash64(text))
+    return F.struct(no_id.alias("no_id"), F.col(doc_id).alias("doc_id"), content.alias("content"))
 
 
 def wrapped(df: DataFrame, **columns: Column) -> DataFrame:

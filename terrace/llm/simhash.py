@@ -83,7 +83,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns, and only one of repeated rows."""
     leaders = _members(docs, shingle_words, max_distance).where("key = leader").select("key")
-    rows = dedupe_first(wrapped(docs, key=document_key()).withColumn("lot", F.xxhash64(F.to_json("row"))), "key", "lot")
+    others = F.to_json(F.col("row").dropFields("text"))
+    rows = dedupe_first(wrapped(docs, key=document_key()).withColumn("others", others), "key", "others")
     return rows.join(leaders.distinct(), "key", "left_semi").select("row.*")
 
 
