@@ -17,10 +17,17 @@ from terrace.operators.graphs import linked_components
 from terrace.operators.skew import Lookup
 from terrace.runtime import self_contained, stage
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-# A sum counts two bits of the word hashes at once, one in each half of a long.
-_HALF, _GUARD = 32, 30
-_LOW_BIT_OF_EACH_HALF = 2**_HALF + 1
+_WORD = r"[\p{Alnum}\p{L}\p{M}\p{N}]+"
+
+# A sum counts the votes for four bits at once, each in a lane of a long. That takes up to so many words.
+_LANE, _GUARD = 16, 14
+_LOW_BIT_OF_EACH_LANE = 0x0001_0001_0001_0001
+_MAX_VOTERS = 2 ** (_GUARD + 1) - 1
+# The same majority bit by bit, for the rare lines with more.
+_PLAIN_MAJORITY = """
+aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | shiftleft(
+    bigint(2 * size(filter(features, word -> getbit(xxhash64(word), bit) = 1)) > size(features)), bit))
+"""
 
 
 def dedupe_lines(
@@ -49,6 +56,35 @@ def drop_repeated_lines(
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def line_fingerprints(texts: DataFrame) -> DataFrame:
+    """For each line of ``texts`` (document ``key``, ``text``): its ``place``, its ``fingerprint`` and a ``digest``.
+
+    The digest tells apart the variants of one fingerprint. A line without words has no fingerprint and is a
+    variant of its own.
+    """
+    lines = texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    place = ["no_id", "doc_id", "content", "number"]
+    line, is_huge = [*place, "digest", "plain"], f"size(features) > {_MAX_VOTERS}"
+    hashes = (
+        lines.select(*place, _words(F.col("line")).alias("words"))
+        .selectExpr(*place, "xxhash64(words) AS digest", "array_distinct(words) AS features")
+        .selectExpr("*", f"if({is_huge}, {_PLAIN_MAJORITY}, NULL) AS plain")
+        .selectExpr(*line, f"explode_outer(if({is_huge}, NULL, features)) AS word")
+        .selectExpr(*line, "word", "xxhash64(word) AS hash")
+    )
+    sums = [F.expr(f"sum(shiftright(hash, {bit}) & {_LOW_BIT_OF_EACH_LANE}) AS votes_{bit}") for bit in range(_LANE)]
+    votes = hashes.groupBy(*line).agg(F.count("word").alias("voters"), *sums)
+    # Taking the votes from half the voters borrows from a guard bit exactly where they are more.
+    votes = votes.selectExpr("*", f"(voters div 2 + {2**_GUARD}) * {_LOW_BIT_OF_EACH_LANE} AS halves")
+    guards = (f"shiftright(halves - votes_{bit}, {_GUARD}) & {_LOW_BIT_OF_EACH_LANE}" for bit in range(_LANE))
+    majority = f"~({' | '.join(f'shiftleft({guard}, {bit})' for bit, guard in enumerate(guards))})"
+    return votes.selectExpr("*", f"if(voters = 0, plain, {majority}) AS fingerprint").selectExpr(
+        "struct(struct(no_id, doc_id, content) AS key, number) AS place",
+        "fingerprint",
+        f"if(fingerprint IS NULL, xxhash64({', '.join(place)}), digest) AS digest",
+    )
+
+
 def _rewritten(docs: DataFrame, max_distance: int, min_similarity: float, cell_size: int) -> DataFrame:
     kept = _kept_lines(docs.select(document_key().alias("key"), "text"), max_distance, min_similarity, cell_size)
     return (
@@ -67,7 +103,7 @@ def _rewritten(docs: DataFrame, max_distance: int, min_similarity: float, cell_s
 @self_contained
 def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float, cell_size: int) -> DataFrame:
     """The ``key`` of each document that keeps lines, with their ascending ``numbers``."""
-    variants, _ = stage(_occurrences(texts).groupBy("fingerprint", "digest").agg(F.min("place").alias("place")))
+    variants, _ = stage(line_fingerprints(texts).groupBy("fingerprint", "digest").agg(F.min("place").alias("place")))
     fingerprints, _ = stage(variants.where("fingerprint IS NOT NULL").groupBy("fingerprint").count())
     near, _ = stage(
         cell_mates(fingerprints.select("fingerprint"), max_distance, cell_size)
@@ -98,32 +134,6 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """Each line's ``place``, its ``fingerprint`` and a ``digest`` that tells apart the variants with that one.
-
-    A line without words has no fingerprint and is a variant of its own.
-    """
-    lines = texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    identity = ["no_id", "doc_id", "content", "number"]
-    hashes = (
-        lines.select(*identity, _words(F.col("line")).alias("words"))
-        .selectExpr(*identity, "xxhash64(words) AS digest", "array_distinct(words) AS features")
-        .selectExpr(*identity, "digest", "explode_outer(features) AS word")
-        .selectExpr(*identity, "digest", "word", "xxhash64(word) AS hash")
-    )
-    sums = [F.expr(f"sum(shiftright(hash, {bit}) & {_LOW_BIT_OF_EACH_HALF}) AS votes_{bit}") for bit in range(_HALF)]
-    votes = hashes.groupBy(*identity, "digest").agg(F.count("word").alias("voters"), *sums)
-    # Taking the votes from half the voters borrows from a guard bit exactly where they are more.
-    votes = votes.selectExpr("*", f"(voters div 2 + {2**_GUARD}) * {_LOW_BIT_OF_EACH_HALF} AS halves")
-    outvoted = (f"shiftleft(shiftright(halves - votes_{bit}, {_GUARD}) & {_LOW_BIT_OF_EACH_HALF}, {bit})" for bit in range(_HALF))
-    majority = f"~aggregate(array({', '.join(outvoted)}), 0L, (bits, more) -> bits | more)"
-    return votes.selectExpr(
-        "struct(struct(no_id, doc_id, content) AS key, number) AS place",
-        f"if(voters = 0, NULL, {majority}) AS fingerprint",
-        f"if(voters = 0, xxhash64({', '.join(identity)}), digest) AS digest",
-    )
-
-
 def _spelled(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The lines at ``places``, with a ``spelling`` of one character per word for Spark's edit distance to count.
 

@@ -6,7 +6,9 @@ from random import Random
 import regex
 import xxhash
 
-from terrace.llm.lines import dedupe_lines, drop_repeated_lines
+from terrace.llm.columns import document_key
+from terrace.llm.hamming import signed
+from terrace.llm.lines import dedupe_lines, drop_repeated_lines, line_fingerprints
 from terrace.llm.queries import line_dedup
 from tests.comparison import bag, rows
 from tests.llm.texts import AWKWARD_TEXTS, assert_clashes_intact, components, documents, edited, prose, stored_rows
@@ -66,6 +68,13 @@ def test_awkward_rows_near_copies_and_shuffled_words(large_spark):
     assert rows(dedupe_lines(documents(large_spark, docs), cell_size=30)) == expected_texts(docs)
 
 
+def test_fingerprints_on_both_sides_of_the_capacity_of_a_lane(spark):
+    lines = {size: [f"w{n}" for n in range(size)] for size in (1, 2, 32_767, 32_768)}
+    texts = documents(spark, [(size, " ".join(words)) for size, words in lines.items()])
+    found = line_fingerprints(texts.select(document_key().alias("key"), "text")).select("place.key.doc_id", "fingerprint")
+    assert dict(found.collect()) == {size: signed(fingerprint(words)) for size, words in lines.items()}
+
+
 def test_other_columns_are_handed_on(spark):
     docs = documents(spark, [(2, "b\na"), (1, "a"), (3, "A."), (4, None)])
     cleaned = drop_repeated_lines(docs)
