@@ -1,5 +1,6 @@
 """Column expressions that several operators share."""
 
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -29,3 +30,8 @@ def wrapped(df: DataFrame, **columns: Column) -> DataFrame:
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, tasks: float, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` to the tasks that the work on them calls for, which their size in bytes does not show."""
+    return df.repartition(max(1, min(ceil(tasks), shuffle_partitions(df))), *keys)

@@ -12,11 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.llm.columns import spread
 from terrace.llm.projection_forest import Forest, grow_leaves
 from terrace.operators.graphs import linked_components
 from terrace.operators.skew import Lookup
 from terrace.runtime import self_contained, stage
 
+_MEMBERS_PER_TASK = 25_000
+
 
 @self_contained
 def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, forest: Forest = Forest()) -> DataFrame:
@@ -38,8 +41,10 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, forest: Fo
     )
     content = f"if({usable}, struct(xxhash64(label, embedding) AS a, xxhash64(1, embedding, label) AS b), NULL)"
     rows = vectors.selectExpr("vec_id", "embedding", "label", f"{content} AS content")
-    points, _ = stage(_points(rows))
-    links, _ = stage(_links(points, grow_leaves(points, forest, threshold), threshold, forest.leaf_size))
+    points, figures = stage(_points(rows))
+    tasks = figures["rows"] * forest.trees / _MEMBERS_PER_TASK
+    leaves = grow_leaves(spread(points, tasks, "point"), forest, threshold)
+    links, _ = stage(_links(points, leaves, threshold, forest.leaf_size, tasks))
 
     components = linked_components(links.select("point", "partner")).selectExpr("node AS point", "component")
     linked, _ = stage(
@@ -77,7 +82,7 @@ def _points(rows: DataFrame) -> DataFrame:
     )
 
 
-def _links(points: DataFrame, leaves: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _links(points: DataFrame, leaves: DataFrame, threshold: float, tile_size: int, tasks: float) -> DataFrame:
     """Rows of a ``point``, a part of its number of ``links``, and a ``partner`` that it is connected to."""
     memberships = leaves.groupBy("point").agg(
         F.collect_list("node").alias("leaves"), F.min(F.when(F.col("core"), F.col("node"))).alias("clique")
@@ -91,7 +96,8 @@ def _links(points: DataFrame, leaves: DataFrame, threshold: float, tile_size: in
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
         return _compare(*(part.as_py() for part in key), tile, threshold)
 
-    compared = _tiles(placed, tile_size).groupBy("node", "low", "high").applyInArrow(compare, "point long, links long, partner long")
+    tiles = spread(_tiles(spread(placed, tasks, "point"), tile_size), tasks, "node", "low", "high")
+    compared = tiles.groupBy("node", "low", "high").applyInArrow(compare, "point long, links long, partner long")
     return compared.unionByName(counted.selectExpr("point", "size - copies AS links", "partner"))
 
 

@@ -6,6 +6,7 @@ the angle to its centre instead: within half the linking angle lies a *core* in
 and what is over one and a half of it away links to nothing in the core and goes on down the tree.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from math import acos, cos, pi, sqrt
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.skew import Lookup
-from terrace.runtime import stage
+from terrace.runtime import fit_partitions, stage, staged
 
 # A node is cut along the widest of this many projections.
 _CHOICES = 3
 # A tight node is cut only if its core has at least this share of it.
 _MIN_CORE_SHARE = 0.25
 _ROUNDING_MARGIN = 1e-9
+# Projections travel as single bytes, with this many steps to their standard deviation.
+_STEPS = 32
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ def grow_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFram
     that may be linked. A leaf exceeds the leaf size only if no cut can divide it. Needs a scratch scope.
     """
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("array<tinyint>")
     def project(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
         return _projections(forest, vectors, lengths)
 
@@ -61,7 +64,7 @@ def grow_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFram
     )
     leaves = []
     while True:
-        small, tight = _cut_by_projections(members, forest, reach=sqrt(2 - 2 * threshold))
+        small, tight = _cut_by_projections(members, forest, reach=_STEPS * sqrt(2 - 2 * threshold))
         leaves.append(small.withColumn("core", F.lit(False)))
         if tight is None:
             return reduce(DataFrame.unionByName, leaves)
@@ -72,42 +75,46 @@ def grow_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFram
 def _projections(forest: Forest, vectors: pa.Array, lengths: pa.Array) -> pa.Array:
     """The unit vectors times the Gaussian directions of all trees and levels."""
     count = forest.trees * (forest.max_depth + _CHOICES)
-    sizes, projections = pc.list_value_length(vectors).to_numpy(), np.empty((len(vectors), count), np.float32)
+    sizes, projections = pc.list_value_length(vectors).to_numpy(), np.empty((len(vectors), count), np.int8)
     for size in np.unique(sizes):
         chosen = sizes == size
         units = vectors.filter(chosen).flatten().to_numpy().reshape(-1, size) / lengths.to_numpy()[chosen, None]
-        projections[chosen] = units @ np.random.default_rng([forest.seed, size]).standard_normal((size, count))
-    return pa.FixedSizeListArray.from_arrays(projections.ravel(), count).cast(pa.list_(pa.float32()))
+        directions = np.random.default_rng([forest.seed, size]).normal(0, _STEPS, (size, count))
+        projections[chosen] = np.rint(units @ directions).clip(-127, 127)
+    return pa.FixedSizeListArray.from_arrays(projections.ravel(), count).cast(pa.list_(pa.int8()))
 
 
 def _cut_by_projections(members: DataFrame, forest: Forest, reach: float) -> tuple[DataFrame, DataFrame | None]:
     """Cut until every node is small or tight. Returns the members of both kinds, or None for no tight ones."""
-    # Rounding keeps the order of summation from moving a cut.
+    # Rounding keeps the order of summation from changing a choice.
     options = ", ".join(
-        f"struct(round(stddev_pop(get(ahead, {k})), 6) AS spread, {k} AS choice, round(avg(get(ahead, {k})), 6) AS at)"
+        f"struct(round(stddev_pop(get(ahead, {k})), 4) AS spread, {k} AS choice, avg(get(ahead, {k})) AS at)"
         for k in range(_CHOICES)
     )
     margin = forest.spill * reach
     sides = f"CASE WHEN offset < {-margin}D THEN array(0) WHEN offset > {margin}D THEN array(1) ELSE array(0, 1) END"
     small, tight = [], []
-    while True:
-        nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.expr(f"greatest({options}) AS cut"))
-        large, figures = stage(
-            nodes.where(F.col("size") > forest.leaf_size).selectExpr("node", "cut", f"cut.spread > {reach}D IS TRUE AS wide"),
-            wide=F.count_if("wide"),
-        )
-        judged = Lookup(large, "node").join(members, "left", spread_by="point")
-        small.append(judged.where("wide IS NULL").select("point", "node"))
-        if figures["wide"] < figures["rows"]:
-            tight.append(judged.where("NOT wide").select("point", "node", "ahead"))
-        if not figures["wide"]:
-            return reduce(DataFrame.union, small), reduce(DataFrame.union, tight) if tight else None
-        members, _ = stage(
-            judged.where("wide")
-            .selectExpr("*", "ahead[cut.choice] - cut.at AS offset")
-            .selectExpr("*", f"explode({sides}) AS side")
-            .selectExpr("point", "xxhash64(node, side) AS node", "slice(ahead, 2, size(ahead)) AS ahead")
-        )
+    with ExitStack() as level:
+        while True:
+            nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.expr(f"greatest({options}) AS cut"))
+            wide = F.when(F.col("size") > forest.leaf_size, F.expr(f"cut.spread > {reach}D IS TRUE"))
+            nodes, counts = stage(nodes.withColumn("wide", wide), large=F.count("wide"), wide=F.count_if("wide"))
+            judged = Lookup(nodes.where("wide IS NOT NULL"), "node").join(members, "left", spread_by="point")
+            if counts["large"] < counts["rows"] or not counts["wide"]:
+                small.append(stage(judged.where("wide IS NULL").select("point", "node"))[0])
+            if counts["wide"] < counts["large"]:
+                tight.append(stage(judged.where("NOT wide").select("point", "node", "ahead"))[0])
+            if not counts["wide"]:
+                return reduce(DataFrame.union, small), reduce(DataFrame.union, tight) if tight else None
+            children = (
+                judged.where("wide")
+                .selectExpr("*", "ahead[cut.choice] - cut.at AS offset")
+                .selectExpr("*", f"explode({sides}) AS side")
+                .selectExpr("point", "xxhash64(node, side) AS node", "slice(ahead, 2, size(ahead)) AS ahead")
+            )
+            with level.pop_all():
+                members, figures = level.enter_context(staged(children))
+            members = fit_partitions(members, figures["rows"])
 
 
 def _cut_by_angle(tight: DataFrame, points: DataFrame, angle: float) -> tuple[DataFrame, DataFrame]:
