@@ -82,7 +82,8 @@ def json_fields(column: str, fields: T.StructType) -> Column:
     :func:`loose_type`. A struct or array is null where the text has something else.
     """
     # Reading by schema is the fast way, but gives up on a misplaced value as it does on broken text.
-    return F.coalesce(F.expr(_whole_object(column, fields)), F.expr(_checked_variant(column)).try_cast(_closable(fields)))
+    by_schema, as_variant = F.expr(_whole_object(column, fields)), F.expr(_checked_variant(column))
+    return F.coalesce(by_schema, as_variant.try_cast(_closable(fields)))
 
 
 def is_readable(column: str) -> Column:

@@ -56,7 +56,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         raise ValueError(f"damping lies from 0 to below 1, not at {damping}")
     edges = edges.toDF("node", "target", "weight")
     # The links of a node with very many are cut into pieces, each of which gets a copy of its score.
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / ROWS_PER_TASK).alias("pieces"))
+    outgoing = edges.groupBy("node").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / ROWS_PER_TASK).alias("pieces")
+    )
     outgoing = Lookup(outgoing, "node")
     links, _ = stage(
         outgoing.join(edges, "inner", spread_by="target").selectExpr(
@@ -68,7 +70,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     count = max(1, figures["rows"])
     state = state.withColumns({"results": F.array(F.lit(1 / count)), "changes": F.array().cast("array<double>")})
 
-    products = {f"product {age}": F.expr(f"sum(changes[0] * get(changes, {age}))") for age in range(_EXTRAPOLATION_MEMORY)}
+    products = {
+        f"product {age}": F.expr(f"sum(changes[0] * get(changes, {age}))") for age in range(_EXTRAPOLATION_MEMORY)
+    }
     totals = {"moved": F.expr("sum(abs(changes[0]))"), "sending": F.expr("sum(if(pieces IS NULL, 0, results[0]))")}
     mixture, sending, gram = np.ones(1), [figures["sending"] / count], np.zeros((0, 0))
     with ExitStack() as latest:
@@ -118,8 +122,12 @@ def _final_labels(merges: list[Lookup]) -> DataFrame:
 def _walk(state: DataFrame, links: DataFrame, mixture: np.ndarray, jump: float) -> DataFrame:
     """One step from a mixture of each node's ``results``, which puts a new result and change before the others."""
     terms = F.zip_with("results", constant(mixture.tolist(), "array<double>"), lambda result, weight: result * weight)
-    guessed = state.withColumn("guess", F.aggregate(F.array_compact(terms), F.lit(0.0), lambda total, term: total + term))
-    sent = guessed.selectExpr("node", "guess", "explode(sequence(1, pieces)) AS piece").join(links.hint("merge"), ["node", "piece"])
+    guessed = state.withColumn(
+        "guess", F.aggregate(F.array_compact(terms), F.lit(0.0), lambda total, term: total + term)
+    )
+    sent = guessed.selectExpr("node", "guess", "explode(sequence(1, pieces)) AS piece").join(
+        links.hint("merge"), ["node", "piece"]
+    )
     received = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(guess * share) AS received"))
     result = F.coalesce("received", F.lit(0.0)) + float(jump)
     return guessed.join(received.hint("merge"), "node", "left").select(

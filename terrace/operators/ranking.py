@@ -34,6 +34,19 @@ def global_rank(df: DataFrame, order_by: Names, name: str = "rank") -> DataFrame
     return ranges.with_column(name, ranges.rows_before_run() + 1)
 
 
+def total_before(df: DataFrame, keys: Names, position: str, amount: str, name: str = "before") -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of each group, whose ``position`` is a unique 32-bit integer.
+
+    A group is summed in blocks of positions and then over the blocks' totals, so no window holds over 65,536 rows.
+    """
+    block = [*listed(keys), "_block"]
+    blocked = df.withColumn("_block", F.shiftright(position, 16))
+    totals = blocked.groupBy(*block).agg(F.sum(amount).alias("_total"))
+    starts = totals.select(*block, _sum_before("_total", listed(keys), "_block").alias("_start"))
+    before = F.col("_start") + _sum_before(amount, block, position)
+    return blocked.join(starts.hint("merge"), block).withColumn(name, before).drop("_block", "_start")
+
+
 def rank_by_count(df: DataFrame, keys: Names, counted: str = "*", name: str = "rank") -> DataFrame:
     """Per group, the ``count`` of its rows or non-null ``counted`` values, and its rank from the largest."""
     return global_rank(df.groupBy(*listed(keys)).agg(F.count(counted).alias("count")), "count desc", name)
@@ -117,5 +130,9 @@ class _SortedRanges:
         return offsets, first_run_offsets
 
 
+def _sum_before(amount: str, keys: list[str], order: str) -> Column:
+    return F.sum(amount).over(Window.partitionBy(*keys).orderBy(order)) - F.col(amount)
+
+
 def _of_range(values: list[int]) -> Column:
     return F.get(constant(values, "array<bigint>"), "_range")

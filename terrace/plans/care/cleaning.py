@@ -74,7 +74,9 @@ def judge_faults(totals: Mapping[str, int], table_name: str, strict: bool) -> di
 def fault_conditions(cleaned: DataFrame) -> dict[str, tuple[str, Column]]:
     """For each source column that can be at fault, the reason and the condition."""
     columns = cleaned.columns
-    faults = {name: is_bad_date(F.col(name), F.col(f"{name}_dt")) for name in columns if name in definitions.DATE_COLUMNS}
+    faults = {
+        name: is_bad_date(F.col(name), F.col(f"{name}_dt")) for name in columns if name in definitions.DATE_COLUMNS
+    }
     if "ethnic" in columns:
         faults["ethnic"] = F.isnull("ethnicity")
     return {name: (_reason(name), offends) for name, offends in faults.items()}

@@ -29,7 +29,9 @@ def case_measures(header: DataFrame, episodes: DataFrame, missing: DataFrame) ->
     entries = union_all(
         _listed_under(header, ethnicity=("'all'", "ethnicity"), age_buckets=("'all'", "age_buckets")),
         _listed_under(
-            with_year(episodes, "decom_dt"), starts_per_year=("'all'", "decom_year"), placements_by_year=("decom_year", "place")
+            with_year(episodes, "decom_dt"),
+            starts_per_year=("'all'", "decom_year"),
+            placements_by_year=("decom_year", "place"),
         ),
         _listed_under(
             children.where("stays > 0"),
@@ -42,7 +44,7 @@ def case_measures(header: DataFrame, episodes: DataFrame, missing: DataFrame) ->
 
 
 def year_end_census(episodes: DataFrame, last_year: int) -> DataFrame:
-    """Per authority and ``collection_year``: the periods of care that ``started`` and ``ceased``, and those ``in_care``.
+    """Per authority and ``collection_year``: the periods ``started``, ``ceased`` and still ``in_care``.
 
     A child's episodes that share a day join into one period, and one without an end never ends. A collection year
     ends on 31 March. An authority's years run from that of its first start to ``last_year``.
@@ -55,7 +57,9 @@ def year_end_census(episodes: DataFrame, last_year: int) -> DataFrame:
     reach = daily.withColumn("reach", F.max("ends").over(history))
     opens = F.coalesce(F.col("decom_dt") > F.lag("reach").over(history), F.lit(True))
     closes = F.coalesce(F.lead("decom_dt").over(history) > F.col("reach"), F.col("reach") < never)
-    turns = reach.select("authority", F.when(opens, F.col("decom_dt")).alias("started"), F.when(closes, F.col("reach")).alias("ceased"))
+    turns = reach.select(
+        "authority", F.when(opens, F.col("decom_dt")).alias("started"), F.when(closes, F.col("reach")).alias("ceased")
+    )
 
     events = turns.unpivot("authority", ["started", "ceased"], "event", "day").dropna()
     counts = events.groupBy("authority", F.year(F.add_months("day", 9)).alias("collection_year")).agg(
@@ -63,7 +67,10 @@ def year_end_census(episodes: DataFrame, last_year: int) -> DataFrame:
     )
     years = Window.partitionBy("authority").orderBy("collection_year")
     eventful = counts.where(F.col("collection_year") <= last_year).withColumns(
-        {"in_care": F.sum(F.expr("started - ceased")).over(years), "next": F.lead("collection_year", 1, last_year + 1).over(years)}
+        {
+            "in_care": F.sum(F.expr("started - ceased")).over(years),
+            "next": F.lead("collection_year", 1, last_year + 1).over(years),
+        }
     )
     return eventful.withColumn("year", F.expr("explode(sequence(collection_year, next - 1))")).selectExpr(
         "authority",

@@ -48,7 +48,7 @@ def update_history(raw_games: DataFrame, pages: DataFrame, warehouse: Warehouse)
 
 
 def versions(sightings: DataFrame) -> DataFrame:
-    """A numbered version for each sighting that differs from the one before. The number of loads bounds a game's rows."""
+    """A version for each sighting that differs from the one before. The number of loads bounds a game's rows."""
     in_time, values = Window.partitionBy("source_id").orderBy("run_at"), F.struct(*RATING_FIELDS)
     changes = sightings.withColumn("repeats", F.lag(values).over(in_time).eqNullSafe(values)).where("NOT repeats")
     return changes.select(

@@ -28,7 +28,8 @@ def catalog_test_results(raw: Mapping[str, DataFrame], stored_report: DataFrame
     games = pin(stored_records(raw["games"], RATING_FIELDS))
     subjects = {kind: games if kind == "games" else stored_records(table, ["name"]) for kind, table in raw.items()}
     results = {f"raw_{kind}": _run_tests(rows, _RAW_TESTS) for kind, rows in subjects.items()}
-    results["top_rated_games"] = report_key_tests(top_games(first_per_id(games)) if stored_report is None else stored_report)
+    report = top_games(first_per_id(games)) if stored_report is None else stored_report
+    results["top_rated_games"] = report_key_tests(report)
     return union_labelled(results, "subject").drop("row_count")
 
 

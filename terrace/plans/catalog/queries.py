@@ -18,7 +18,7 @@ from terrace.plans.catalog.tables import CatalogTables
 from terrace.runtime import for_each, pin, scratch_scope
 from terrace.sources.files import parquet_snapshot
 from terrace.sources.inputs import read_input
-from terrace.sources.pages import first_records
+from terrace.sources.pages import first_records, read_paged_json
 from terrace.sources.warehouse import Warehouse, materialize
 
 # Games that a capped read takes from one run.
@@ -132,9 +132,7 @@ def catalog_quality_tests(spark: SparkSession, data_dir: str, *, warehouse: Ware
     return quality.catalog_test_results({kind: tables.raw(kind) for kind in KINDS}, report)
 
 
-def catalog_report_key_tests(
-    spark: SparkSession, warehouse_root: str, *, table: str = "top_rated_games"
-) -> DataFrame:
+def catalog_report_key_tests(spark: SparkSession, warehouse_root: str, *, table: str = "top_rated_games") -> DataFrame:
     """Test the key of a report as it is stored in the warehouse at INPUT, without rebuilding or changing it."""
     return quality.report_key_tests(Warehouse(spark, warehouse_root).folder("report", table).read())
 
@@ -152,6 +150,11 @@ def catalog_capped_read(spark: SparkSession, data_dir: str, *, max_records: int
     return kept.select("run_at", "seq", "page_id", "page_position", "source_id", "name")
 
 
+def catalog_page_files(spark: SparkSession, folder: str, *, max_records: int | None = MAX_RECORDS) -> DataFrame:
+    """The records of a fetcher's folder at INPUT, with one file per page, in page order and up to a limit."""
+    return records.parse_fields(read_paged_json(spark, folder, "results", max_records), ["name"])
+
+
 def catalog_missed_updates(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored games that have changed upstream, which the append-only load never picks up."""
     tables = CatalogTables(spark, data_dir, warehouse)

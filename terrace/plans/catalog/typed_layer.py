@@ -55,7 +55,11 @@ class _Extent(NamedTuple):
 
 @scratch_scope()
 def load_typed(
-    raw: DataFrame, kind: str, warehouse: Warehouse, loaded_at: datetime | None = None, bridge: SnapshotTable | None = None
+    raw: DataFrame,
+    kind: str,
+    warehouse: Warehouse,
+    loaded_at: datetime | None = None,
+    bridge: SnapshotTable | None = None,
 ) -> DataFrame:
     """Upsert the first raw record of each id into its typed table, created if absent, and return the table.
 
@@ -86,7 +90,9 @@ def load_typed(
 
     # The typed table is published last, since its load tells the next run where to go on.
     numbered, _ = run_together(warehouse.spark, lambda: _with_ids(firsts, table, "row_id"), extend_bridge)
-    table.update(numbered.to(table.schema), _upserted, extent.load, partial(require_key, keys="source_id", not_null="name"))
+    table.update(
+        numbered.to(table.schema), _upserted, extent.load, partial(require_key, keys="source_id", not_null="name")
+    )
     return table.read()
 
 

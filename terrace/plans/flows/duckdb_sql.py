@@ -143,7 +143,8 @@ WITH journey AS (
     FROM (SELECT DISTINCT * FROM trips)
     QUALIFY ticket_id IS NULL OR scan_id = min(scan_id) OVER (PARTITION BY ticket_id)),
 chained AS (
-    SELECT *, card_id IS NOT NULL AND epoch_us(lead(started_at) OVER onward) - epoch_us(started_at) <= 86400e6 AS goes_on,
+    SELECT *,
+        card_id IS NOT NULL AND epoch_us(lead(started_at) OVER onward) - epoch_us(started_at) <= 86400e6 AS goes_on,
         lead(scan_id) OVER onward AS next_scan, lead(origin) OVER onward AS next_origin
     FROM journey WINDOW onward AS (PARTITION BY card_id ORDER BY started_at NULLS LAST, scan_id))
 SELECT scan_id, card_id, origin, if(goes_on, next_scan, NULL) AS next_scan_id,

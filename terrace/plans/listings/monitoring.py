@@ -69,4 +69,6 @@ def run_changes(records: DataFrame) -> DataFrame:
         }
     )
     changes = snapshots.selectExpr("id", "shelter_id", "stack(2, run_at, on_arrival, next_run_at, afterwards)")
-    return changes.toDF("id", "shelter_id", "run_at", "change").dropna(subset="change").select("run_at", "id", "change", "shelter_id")
+    return changes.toDF("id", "shelter_id", "run_at", "change").dropna(subset="change").select(
+        "run_at", "id", "change", "shelter_id"
+    )

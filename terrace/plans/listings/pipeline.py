@@ -24,7 +24,7 @@ from terrace.plans.listings.cleaning import (
 )
 from terrace.plans.listings.settings import DEFAULTS, FIELDS, ListingsSettings
 from terrace.runtime import run_together, scratch_scope, staged
-from terrace.sources.crawls import RECORD_ORDER, overtaken, read_with_fallback
+from terrace.sources.crawls import RECORD_ORDER, Extraction, overtaken, read_with_fallback
 from terrace.sources.files import JSON_LINES
 from terrace.sources.keyed import KeyedTable, MergingTable
 from terrace.sources.runs import PendingRuns, Run, each_run, run_states
@@ -54,20 +54,17 @@ def listings_pipeline(
     schema = StructType([*StructType.fromDDL(_ORIGIN), *declared_columns(settings.fields)])
     table = KeyedTable(warehouse, "report", settings.table, schema, hashed="id")
     if pending := PendingRuns(pages, "page_id", warehouse, settings.table):
-        extraction = read_with_fallback(pending.rows, fallback)
-        with staged(extraction.records, newest=F.unix_micros(F.max("run_at"))) as (landed, figures):
-
-            def serve() -> None:
-                _withdraw(table, extraction.crawls, lambda: _served(read_with_fallback(pages, fallback).records, settings))
-                MergingTable.of_first_rows(table, "id", _NEWEST_RUN_FIRST).merge(_served(landed, settings))
-
-            snapshots = _snapshot_steps(landed, Run(figures["newest"]), warehouse, settings) if figures["rows"] else []
-            run_together(warehouse.spark, serve, *snapshots)
-            if figures["rows"] or table.history():
-                provenance.record_crawls(extraction._replace(records=landed), warehouse, settings.table)
-                pending.mark_loaded()
-            else:
+        records, crawls = read_with_fallback(pending.rows, fallback)
+        with staged(records, newest=F.unix_micros(F.max("run_at"))) as (landed, figures):
+            if not figures["rows"] and not table.history():
                 log.warning("the landed runs gave no records; nothing is written")
+                return table.read().drop(*_RUN_ORDER)
+            _withdraw(table, crawls, lambda: _served(read_with_fallback(pages, fallback).records, settings))
+            serving = MergingTable.of_first_rows(table, "id", _NEWEST_RUN_FIRST)
+            snapshots = _snapshot_steps(landed, Run(figures["newest"]), warehouse, settings) if figures["rows"] else []
+            run_together(warehouse.spark, lambda: serving.merge(_served(landed, settings)), *snapshots)
+            provenance.record_crawls(Extraction(landed, crawls), warehouse, settings.table)
+        pending.mark_loaded()
     return table.read().drop(*_RUN_ORDER)
 
 

@@ -15,13 +15,12 @@ from terrace.operators.columns import union_labelled
 from terrace.operators.filters import ALL
 from terrace.operators.loads import MAX_AGE_HOURS
 from terrace.operators.measures import facet_values
-from terrace.operators.ranking import global_row_number
 from terrace.operators.records import MAX_INFERRED_COLUMNS, flatten_json, parse_json_records, raw_envelope
 from terrace.plans.listings import dashboard, insights, monitoring, pipeline, provenance
 from terrace.plans.listings.cleaning import current_listings, flatten_listings, in_field_order
 from terrace.plans.listings.refresh import refresh_stale_shelters
 from terrace.plans.listings.settings import DEFAULTS, ListingsSettings
-from terrace.sources.crawls import CRAWL, RECORD_ORDER, read_sample_file, read_with_fallback
+from terrace.sources.crawls import CRAWL, number_records, read_sample_file, read_with_fallback
 from terrace.sources.files import read_json_snapshot
 from terrace.sources.inputs import SCHEMAS, has_input, read_input
 from terrace.sources.pages import page_records, typed_page_records
@@ -53,8 +52,7 @@ def listings_end_to_end(
 def listings_extract_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of each crawl up to its first bad page, or the offline sample if that is its first."""
     extraction = read_with_fallback(_pages(spark, data_dir), _fallback(spark, data_dir))
-    numbered = global_row_number(extraction.records, RECORD_ORDER, "seq", partition_by=CRAWL)
-    named = parse_json_records(numbered, "raw_json", _ID_AND_NAME)
+    named = parse_json_records(number_records(extraction.records), "raw_json", _ID_AND_NAME)
     return named.select(*CRAWL, "seq", "source", "id", "attributes.name", "raw_json")
 
 

@@ -25,7 +25,9 @@ class Handover:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folders = {name: HandoverFolder(spark, f"{folder.rstrip('/')}/{name}", kind) for name, kind in _FORMATS.items()}
+        self._folders = {
+            name: HandoverFolder(spark, f"{folder.rstrip('/')}/{name}", kind) for name, kind in _FORMATS.items()
+        }
 
     @scratch_scope()
     def publish(self, trips: DataFrame, zones: DataFrame, raw: Mapping[str, DataFrame]) -> None:
@@ -36,7 +38,7 @@ class Handover:
 
     @self_contained
     def manifest(self) -> DataFrame:
-        """Each ``dataset`` with its ``format`` and relative ``path``, and the ``column_names`` and ``row_count`` found there."""
+        """Each ``dataset``, its ``format`` and relative ``path``, and the ``column_names`` and ``row_count`` there."""
         return union_labelled(for_each(self._spark, self._folders, self._describe), "dataset")
 
     def _describe(self, name: str) -> DataFrame:

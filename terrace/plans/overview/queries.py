@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.functions.values import constant
 from terrace.operators.columns import union_labelled
+from terrace.paths import StoragePath
 from terrace.plans.catalog.records import KINDS, RATING_FIELDS, stored_records
 from terrace.plans.catalog.reports import is_top_game
 from terrace.plans.flows.matrix import with_zone_column
 from terrace.plans.overview.handover import Handover
 from terrace.runtime import scratch_folder
 from terrace.sources.inputs import read_input
+from terrace.sources.warehouse import Warehouse
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +25,9 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(layers, "workload").unpivot("workload", None, "layer", "row_count").fillna(0)
 
 
-def exports_publish(spark: SparkSession, data_dir: str, *, folder: str | None = None, publications: int = 2) -> DataFrame:
+def exports_publish(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, publications: int = 2
+) -> DataFrame:
     """Hand the flow and catalog exports over at fixed paths; returns a manifest of what readers find there.
 
     By default they are published twice, so that the manifest also shows that a repeat leaves one copy.
@@ -35,6 +40,14 @@ def exports_publish(spark: SparkSession, data_dir: str, *, folder: str | None =
     return handover.manifest()
 
 
+def exports_paths(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """For each export of the warehouse at INPUT, the plain folder that holds exactly its latest rows."""
+    warehouse = Warehouse(spark, warehouse_root)
+    names = StoragePath(spark, f"{warehouse.root}/export").names()
+    paths = {name: version.path for name in names for version in warehouse.folder("export", name).current()}
+    return spark.tvf.explode(constant(paths, "map<string, string>")).toDF("dataset", "path")
+
+
 def _catalog_layers(raw_games: DataFrame) -> DataFrame:
     records = stored_records(raw_games, RATING_FIELDS).withColumn("top", is_top_game())
     games = records.groupBy("source_id").agg(F.expr("count(*) AS rows"), F.expr("min_by(top, row_id) AS top"))

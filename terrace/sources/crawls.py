@@ -10,9 +10,10 @@ from terrace.errors import SourceError
 from terrace.functions.documents import is_readable
 from terrace.operators.columns import union_all
 from terrace.operators.joins import expand_over
+from terrace.operators.ranking import total_before
 from terrace.operators.skew import Lookup
 from terrace.paths import StoragePath
-from terrace.runtime import pin_measured
+from terrace.runtime import pin_measured, pin_working_set
 from terrace.sources.pages import page_records
 
 log = logging.getLogger(__name__)
@@ -89,7 +90,19 @@ def read_with_fallback(pages: DataFrame, fallback: DataFrame | None, records_fie
 def overtaken(records: DataFrame, crawls: DataFrame) -> DataFrame:
     """Those earlier records that their crawls no longer give, now that more pages have landed.
 
-    A bad page may have turned up before a record's own, or a good first page before the bad one that called for the sample.
+    A bad page may have turned up before a record's own, or a good first page before the bad one that
+    called for the sample.
     """
     doubtful = Lookup(crawls.drop("outcome"), CRAWL).join(records, "inner", spread_by=RECORD_ORDER)
     return doubtful.where("if(source = 'live', page_no > stop, page_no > first_page)").select(*records.columns)
+
+
+def number_records(records: DataFrame) -> DataFrame:
+    """Add ``seq``, which numbers the records of each crawl from 1. Only their counts per page are sorted for it."""
+    page = [*CRAWL, "page_no"]
+    # The sample's positions may have gaps, unlike those of a page.
+    sample_positions = F.expr("sort_array(collect_list(if(source = 'mock', page_position, NULL))) AS positions")
+    counts = pin_working_set(records.groupBy(*page).agg(F.expr("count(*) AS count"), sample_positions))
+    place = "if(source = 'mock', array_position(positions, page_position), page_position)"
+    offsets = total_before(counts, CRAWL, "page_no", "count")
+    return records.join(offsets, page).selectExpr(*records.columns, f"before + {place} AS seq")

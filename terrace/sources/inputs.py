@@ -75,7 +75,8 @@ def read_input(
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's files as a stream, oldest first, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would ignore a file that lands with a date over a week before the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern with one match.

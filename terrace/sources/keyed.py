@@ -35,8 +35,10 @@ class KeyedTable(CatalogTable):
         hashed: Names = (),
         partition: Column | None = None,
     ):
-        self._registered: dict[str, str] = {}
+        # Where the catalog has each partition, which is unknown until the table is open.
+        self._registered: dict[str, str] | None = None
         super().__init__(warehouse, layer, name, schema, partitioned=True)
+        self._registered = self._registered or {}
         self._is_hashed = partition is None
         if self._is_hashed:
             buckets = next((int(stored.partition("-of-")[2]) for stored in self.partitions()), warehouse.buckets)
@@ -66,14 +68,15 @@ class KeyedTable(CatalogTable):
     def _published(self, *_versions: Version) -> None:
         locations = {name: folders[-1] for name, folders in self.partitions().items()}
         moved = {
-            f"PARTITION ({PARTITION} = {sql_text(name)})": f"LOCATION {sql_text(folder)}"
-            for name, folder in locations.items() - self._registered.items()
+            name: (f"PARTITION ({PARTITION} = {sql_text(name)})", f"LOCATION {sql_text(folder)}")
+            for name, folder in locations.items() - (self._registered or {}).items()
         }
         if moved:
-            # The table is external, so this drops catalog entries and no files.
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(moved)}")
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(map(' '.join, moved.items()))}")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(' '.join, moved.values()))}")
             self._register_columns()
+        for name, (partition, location) in moved.items():
+            if self._registered is None or name in self._registered:
+                self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
         self._registered = locations
 
 

@@ -103,7 +103,9 @@ class VersionedFolder:
                 entries = (entry.partition("=") for entry in StoragePath(self.spark, path).names())
                 self._partition_names[path] = [name for column, _, name in entries if column == PARTITION]
             for name in self._partition_names[path]:
-                found[name] = [*(found.get(name, ()) if kind == "part" else ()), f"{path}/{PARTITION}={name}"]
+                if kind != "part":
+                    found.pop(name, None)
+                found.setdefault(name, []).append(f"{path}/{PARTITION}={name}")
         return found
 
     def superseded(self) -> list[Version]:
@@ -148,13 +150,17 @@ class VersionedFolder:
 
         ``partition`` gives each row's partition as a name of letters, digits and hyphens.
         """
+        if any(version.kind == "partitions" for version in self.history()[-1:]):
+            raise TypeError(f"{self.path} is replaced partition by partition, so nothing can be appended to it")
         return self._write(df, "part", load, skip_empty=not load, partition=partition)
 
     def replace_partitions(
         self, df: DataFrame, partition: Column, load: str = "", *, also: Iterable[str] = (), check: Check | None = None
     ) -> Figures | None:
         """Make ``df`` the content of the partitions that it has rows for, and of those named in ``also``."""
-        return self._write(df, "partitions", load, check=check, skip_empty=not (load or also), partition=partition, also=also)
+        return self._write(
+            df, "partitions", load, check=check, skip_empty=not (load or also), partition=partition, also=also
+        )
 
     def _write(
         self,
@@ -176,7 +182,9 @@ class VersionedFolder:
         folder = FreshFolder(self.spark, self.path, number)
         in_use = {version.path for version in self.current()}
         observed, observation = measured(df, **(measures or {}))
-        writer = observed.write if partition is None else observed.withColumn(PARTITION, partition).write.partitionBy(PARTITION)
+        writer = observed.write
+        if partition is not None:
+            writer = observed.withColumn(PARTITION, partition).write.partitionBy(PARTITION)
         writer.save(folder.path, self.file_format.name, **self.file_format.write_options)
         for name in also:
             StoragePath(self.spark, f"{folder.path}/{PARTITION}={name}").make_folder()
@@ -202,7 +210,9 @@ class VersionedFolder:
 
     def _scan(self, folders: list[str], schema: StructType | None) -> DataFrame:
         """Folders in the order of their writes. Without a schema, that of the last one applies."""
-        reader = self.spark.read.format(self.file_format.name).options(recursiveFileLookup=True, **self.file_format.read_options)
+        reader = self.spark.read.format(self.file_format.name).options(
+            recursiveFileLookup=True, **self.file_format.read_options
+        )
         if folders:
             return reader.load(folders, schema=reader.load(folders[-1]).schema if schema is None else schema)
         if schema is None:

@@ -73,16 +73,17 @@ class Warehouse:
 class CatalogTable(VersionedFolder):
     """A dataset with an entry in the catalog, which points at a folder without rows until there are some."""
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType | str, partitioned: bool = False):
+    def __init__(
+        self, warehouse: Warehouse, layer: str, name: str, schema: StructType | str, partitioned: bool = False
+    ):
         super().__init__(warehouse.spark, warehouse.path(layer, name), schema)
         self.name = f"{quoted(warehouse.namespace(layer))}.{quoted(name)}"
         current = self.current()
         self.schema = self.schema.toNullable()
-        if current and current[-1].kind != "part":
+        if current and current[-1].kind != "part" and (current[-1].kind == "full" or self.partitions()):
             # Earlier loads may have brought columns that the caller does not know of.
-            written = sorted(sum(self.partitions().values(), [])) or [v.path for v in current if v.kind == "full"]
-            stored = self._scan(written[-1:], None).schema if written else ()
-            self.schema = StructType([*self.schema, *(field for field in stored if field.name not in self.schema.names)])
+            stored = VersionedFolder(self.spark, self.path).read().schema
+            self.schema = StructType([*self.schema, *(f for f in stored if f.name not in self.schema.names)])
 
         StoragePath(self.spark, empty := f"{self.path}/empty").make_folder()
         layout = f"PARTITIONED BY ({PARTITION} string)" if partitioned else ""
@@ -132,7 +133,9 @@ def layer_table(warehouse: Warehouse, layer: str, name: str, schema: StructType
     return SnapshotTable(warehouse, layer, name, schema)
 
 
-def materialize(df: DataFrame, warehouse: Warehouse, layer: str, name: str, key: Names = (), load: str = "") -> DataFrame:
+def materialize(
+    df: DataFrame, warehouse: Warehouse, layer: str, name: str, key: Names = (), load: str = ""
+) -> DataFrame:
     """Rewrite a table in full, emptying it if ``df`` is empty, and read it back.
 
     If ``key`` turns out repeated or null, this raises and the table keeps its earlier content.

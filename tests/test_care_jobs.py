@@ -4,7 +4,10 @@ import pytest
 
 from terrace.errors import DataQualityError, SourceError
 from terrace.plans.care import queries
+from terrace.plans.care.cleaning import clean_case_table
+from terrace.plans.care.measures import case_measures
 from terrace.sources import database
+from terrace.sources.inputs import read_input
 from tests.building import frame, land
 from tests.comparison import bag, rows
 
@@ -80,3 +83,26 @@ def test_faults_are_reported_or_stop_a_strict_job(spark, odd_dir, caplog, job, f
 def test_an_incomplete_return_is_refused(spark, tmp_path):
     with pytest.raises(SourceError, match="episodes, missing"):
         queries.care_measures_end_to_end(spark, land(tmp_path, care_header=[]))
+
+
+def test_episodes_that_share_a_day_are_one_period_of_care(spark, tmp_path):
+    stays = [
+        ("a", "1/4/2009", "1/1/2011"),
+        ("a", "2/4/2009", "3/4/2009"),
+        *[("a", "1/1/2011", "31/3/2011")] * 2,
+        ("a", "1/4/2011", None),
+        ("a", "5/5/2011", "6/5/2011"),
+        ("b", "31/3/2013", "1/4/2013"),
+        ("c", "2/1/2008", "1/1/2008"),
+    ]
+    data_dir = land(tmp_path, care_episodes=[(n, child, "X", *days) for n, (child, *days) in enumerate(stays)])
+    census = queries.care_year_end_census(spark, data_dir, collection_year=2015).drop("authority")
+    assert rows(census) == bag(
+        (2010, 1, 0, 1), (2011, 0, 1, 0), (2012, 1, 0, 1), (2013, 1, 0, 2), (2014, 0, 1, 1), (2015, 0, 0, 1)
+    )
+
+
+def test_the_measures_scan_the_episodes_twice_and_the_other_tables_once(spark, odd_dir, capsys):
+    tables = [clean_case_table(read_input(spark, odd_dir, f"care_{name}")) for name in RETURN]
+    case_measures(*tables).explain()
+    assert capsys.readouterr().out.count("FileScan") == 4

@@ -60,11 +60,15 @@ def test_raw_rows_are_parsed_once_unless_earlier_ones_turn_up(spark, warehouse,
     def run(**landing):
         caplog.clear()
         data_dir = land(tmp_path, **landing)
-        return rows(queries.catalog_silver_games(spark, data_dir, warehouse=warehouse).select("id", "source_id", "name"))
+        return rows(
+            queries.catalog_silver_games(spark, data_dir, warehouse=warehouse).select("id", "source_id", "name")
+        )
 
     caplog.set_level(logging.INFO, "terrace")
     run(raw_games=[raw_row(5, id=70, name="five")])
-    assert run(raw_games=[raw_row(6, id=70, name="six"), raw_row(7, id=71, name="seven")]) == bag((1, 70, "five"), (2, 71, "seven"))
+    assert run(raw_games=[raw_row(6, id=70, name="six"), raw_row(7, id=71, name="seven")]) == bag(
+        (1, 70, "five"), (2, 71, "seven")
+    )
     assert "of 2 raw rows" in caplog.text
     late = run(raw_games=[raw_row(1, id=71, name="one"), raw_row(2, id=72, name="two")])
     assert late == bag((1, 70, "five"), (2, 71, "one"), (3, 72, "two")) == run()
@@ -78,7 +82,10 @@ def test_the_whole_job_goes_on_from_its_last_run_and_a_rerun_writes_nothing(spar
         queries.catalog_end_to_end(spark, land(tmp_path, **landing), warehouse=warehouse)
     caplog.clear()
     caplog.set_level(logging.INFO, "terrace")
-    assert_same(queries.catalog_end_to_end(spark, str(tmp_path), warehouse=warehouse), run_sql(tmp_path, duckdb_sql.REPORT_STANDINGS))
+    assert_same(
+        queries.catalog_end_to_end(spark, str(tmp_path), warehouse=warehouse),
+        run_sql(tmp_path, duckdb_sql.REPORT_STANDINGS),
+    )
     assert "raw rows" not in caplog.text and "published" not in caplog.text
 
 
@@ -112,8 +119,12 @@ def test_split_and_late_runs_are_upserted_like_one_load_and_ids_stay(spark, ware
         return page_id, march(day), "games", page_body("results", *({"id": key, "name": name} for key in ids))
 
     data_dir = land(tmp_path, raw_games=[raw_row(40, id=1)])
-    for page in [(5, 10, "second page", 2, 3), (4, 10, "first page", 3, 4), (6, 10, "third page", 4), (1, 3, "older", 1, 2, 5)]:
-        games = queries.games_upsert_changes(spark, land(tmp_path, catalog_pages=[named_page(*page)]), warehouse=warehouse)
+    for page in [
+        (5, 10, "second page", 2, 3), (4, 10, "first page", 3, 4), (6, 10, "third page", 4), (1, 3, "older", 1, 2, 5)
+    ]:
+        games = queries.games_upsert_changes(
+            spark, land(tmp_path, catalog_pages=[named_page(*page)]), warehouse=warehouse
+        )
     assert rows(games.select("id", "source_id", "name")) == bag(
         (40, 1, "older"), (41, 2, "second page"), (42, 3, "first page"), (43, 4, "first page"), (44, 5, "older")
     )
@@ -125,7 +136,10 @@ def test_a_late_run_splits_a_version_also_across_a_stop(spark, warehouse, tmp_pa
     def update(*sightings):
         pages = [(day, march(day), "games", page_body("results", {"id": 1, "name": name})) for day, name in sightings]
         history = queries.games_version_history(spark, land(tmp_path, catalog_pages=pages), warehouse=warehouse)
-        return [tuple(row.values()) for row in history.drop("rating", "ratings_count").sort("source_id", "version").toArrow().to_pylist()]
+        return [
+            tuple(row.values())
+            for row in history.drop("rating", "ratings_count").sort("source_id", "version").toArrow().to_pylist()
+        ]
 
     land(tmp_path, raw_games=[raw_row(1, id=1, name="a"), raw_row(2, id=2)])
     other = (2, 1, None, march(1), None)
@@ -147,10 +161,14 @@ def test_a_doubled_stored_report_fails_its_tests(spark, warehouse, odd_dir):
 
 def test_strings_are_no_records_and_the_ingest_agrees_with_its_audit(spark, tmp_path):
     body = page_body("results", '{"id":7}', {"id": 8}, "hello")
-    data_dir = land(tmp_path, catalog_pages=[(1, march(3), "games", body)], raw_games=[], raw_genres=[], raw_platforms=[])
+    data_dir = land(
+        tmp_path, catalog_pages=[(1, march(3), "games", body)], raw_games=[], raw_genres=[], raw_platforms=[]
+    )
     assert rows(queries.catalog_bronze_ingest(spark, data_dir).select("source_id")) == bag((8,))
     assert rows(queries.catalog_load_audit(spark, data_dir).select("inserted", "rejected")) == bag((1, 2))
-    assert rows(queries.catalog_capped_read(spark, data_dir).select("seq", "source_id")) == bag((1, None), (2, 8), (3, None))
+    assert rows(queries.catalog_capped_read(spark, data_dir).select("seq", "source_id")) == bag(
+        (1, None), (2, 8), (3, None)
+    )
 
 
 def test_counts_go_by_value_ids_by_spelling_and_text_has_to_be_one_object(spark, tmp_path):
@@ -164,7 +182,9 @@ def test_counts_go_by_value_ids_by_spelling_and_text_has_to_be_one_object(spark,
         '{"id":8}]}',
     ]
     data_dir = land(tmp_path, raw_games=[(n, n, text, march(1)) for n, text in enumerate(texts)])
-    assert rows(queries.catalog_silver_games(spark, data_dir).select("source_id", "ratings_count")) == bag((1, 150), (2, 150), (3, None))
+    assert rows(queries.catalog_silver_games(spark, data_dir).select("source_id", "ratings_count")) == bag(
+        (1, 150), (2, 150), (3, None)
+    )
     land(tmp_path, catalog_pages=[(1, march(3), "games", page_body("results", {"id": 1, "ratings_count": 150}))])
     assert queries.catalog_missed_updates(spark, data_dir).collect() == []
 
@@ -193,6 +213,7 @@ def test_page_files_start_a_catalog_and_reports_read_its_stored_tables(spark, wa
         (folder / "page-1.json").write_text(page_body("results", game))
         pages = read_page_files(spark, str(folder)).selectExpr("page_no AS page_id", "'games' AS endpoint", "body")
         catalog_pipeline(pages.withColumn("run_at", F.lit(march(day))), warehouse)
+        assert rows(queries.catalog_page_files(spark, str(folder)).select("seq", "source_id")) == bag((1, day))
 
     best = queries.platform_top_games(spark, str(tmp_path / "nothing landed"), warehouse=warehouse)
     assert rows(best.select("platform_id", "place", "source_id")) == bag((1, 1, 10), (1, 2, 3))

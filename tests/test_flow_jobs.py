@@ -2,11 +2,13 @@
 
 import csv
 import logging
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 
 from terrace.plans.flows import duckdb_sql, queries
 from terrace.plans.flows.pipeline import daily_flows
+from terrace.plans.overview.queries import exports_paths
 from terrace.sources.inputs import read_input
 from terrace.sources.versions import VersionedFolder
 from tests.building import land, march, stopped_at
@@ -20,8 +22,8 @@ def trip(scan_id, origin, destination, started=3, received=3):
 
 
 def exported_files(warehouse, name):
-    (version,) = VersionedFolder(warehouse.spark, warehouse.path("export", name)).current()
-    return [list(csv.reader(file.read_text().splitlines())) for file in Path(urlparse(version.path).path).glob("part-*")]
+    folder = Path(urlparse(dict(exports_paths(warehouse.spark, warehouse.root).collect())[name]).path)
+    return [list(csv.reader(file.read_text().splitlines())) for file in folder.glob("part-*")]
 
 
 def test_the_matrix_file_is_square_and_sorted_and_a_rerun_replaces_it(spark, warehouse, tmp_path, caplog):
@@ -70,8 +72,9 @@ def test_daily_counts_take_each_trip_once_across_stops_and_later_loads(spark, wa
     land(tmp_path, trips=[trip(4, "A", "B", started=4, received=20)])
     assert update() == bag((3, 2, 2), (4, 2, 3))
 
-    # Received before the cutoff, before the newest so far, at the same instant, and later.
+    # Received before the cutoff, before the newest so far, at the same instant, and later; in an old file.
     land(tmp_path, trips=[trip(5 + n, "A", "B", started=4, received=day) for n, day in enumerate((5, 18, 20, 21))])
+    os.utime(tmp_path / "trips.parquet" / "part-2.parquet", (10**9, 10**9))
     with stopped_at("daily_flows", publication=2):
         update()
     assert update() == update() == bag((3, 2, 2), (4, 6, 5))
@@ -94,8 +97,12 @@ def test_the_next_journey_of_a_card_gives_the_destination(spark, tmp_path):
         journey(8, None, "A", None, march(3)),
         journey(9, 7, "A", None, None),
     ]
-    inferred = queries.trips_infer_destinations(spark, land(tmp_path, zones=ZONES, trips=journeys)).drop("card_id", "origin")
-    assert rows(inferred) == bag((1, 2, "B"), (2, 4, None), (6, 7, None), *((scan_id, None, None) for scan_id in (4, 5, 8, 9)))
+    inferred = queries.trips_infer_destinations(spark, land(tmp_path, zones=ZONES, trips=journeys)).drop(
+        "card_id", "origin"
+    )
+    assert rows(inferred) == bag(
+        (1, 2, "B"), (2, 4, None), (6, 7, None), *((scan_id, None, None) for scan_id in (4, 5, 8, 9))
+    )
 
 
 def test_the_hub_gains_exactly_three_fifths(spark, warehouse, odd_dir):

@@ -30,7 +30,9 @@ def record(number, day, key, name, shelter=1):
     return number, march(day), shelter, "cats", key, {"name": name}
 
 
-@pytest.mark.parametrize("dataset", ["raw/listings", "clean/listings", "report/listings", "report/listings_runs", "ledger/listings"])
+@pytest.mark.parametrize(
+    "dataset", ["raw/listings", "clean/listings", "report/listings", "report/listings_runs", "ledger/listings"]
+)
 def test_a_restart_completes_the_run_that_was_stopped(spark, warehouse, tmp_path, dataset):
     data_dir = land(tmp_path, listing_pages=[page(6, 1, cat("a", "old"), cat("b", "stays"))])
     queries.listings_end_to_end(spark, data_dir, warehouse=warehouse)
@@ -51,7 +53,10 @@ def test_split_and_late_runs_give_the_tables_of_one_load(spark, warehouse, tmp_p
         return day * 100 + shelter * 10 + page_no, march(day), shelter, page_no, status, page_body("data", *records)
 
     landings = [
-        [numbered(1, 7, 2, cat("a", "second shelter")), numbered(3, 7, 2, cat("c", "after a hole"), cat("d", "after a hole"))],
+        [
+            numbered(1, 7, 2, cat("a", "second shelter")),
+            numbered(3, 7, 2, cat("c", "after a hole"), cat("d", "after a hole")),
+        ],
         [numbered(1, 7, 1, cat("a", "first shelter"), cat("b", "rest of the run")), numbered(2, 7, 3, status=500)],
         [numbered(1, 6, 1, cat("a", "older"), cat("c", "older"))],
         [numbered(2, 7, 2, status=500), numbered(1, 7, 3, cat("e", "no sample after all"))],
@@ -60,7 +65,9 @@ def test_split_and_late_runs_give_the_tables_of_one_load(spark, warehouse, tmp_p
     for pages in landings:
         served = queries.listings_end_to_end(spark, land(tmp_path, listing_pages=pages), warehouse=warehouse)
         assert_same(served, run_sql(data_dir, duckdb_sql.SERVED_FROM_PAGES))
-        assert_same(queries.listings_stored_sources(spark, "", warehouse=warehouse), run_sql(data_dir, duckdb_sql.DATA_SOURCES))
+        assert_same(
+            queries.listings_stored_sources(spark, "", warehouse=warehouse), run_sql(data_dir, duckdb_sql.DATA_SOURCES)
+        )
     assert rows(served.select("id", "attributes_name")) == bag(
         ("a", "first shelter"), ("b", "rest of the run"), ("c", "older"), ("e", "no sample after all")
     )
@@ -68,7 +75,12 @@ def test_split_and_late_runs_give_the_tables_of_one_load(spark, warehouse, tmp_p
 
 
 def test_split_and_late_runs_of_stored_records_lose_nothing(spark, warehouse, tmp_path):
-    landings = [[record(5, 2, "a", "later")], [record(4, 2, "a", "first"), record(6, 2, "b", "rest")], [record(1, 1, "b", "old"), record(2, 1, "c", "old")], []]
+    landings = [
+        [record(5, 2, "a", "later")],
+        [record(4, 2, "a", "first"), record(6, 2, "b", "rest")],
+        [record(1, 1, "b", "old"), record(2, 1, "c", "old")],
+        [],
+    ]
     for records in landings:
         data_dir = land(tmp_path, listing_records=records)
         served = queries.listings_gold_replace(spark, data_dir, warehouse=warehouse)

@@ -78,7 +78,9 @@ def test_page_rank_of_a_ring_a_hub_and_dead_ends_under_the_plan_for_large_graphs
     weights = np.zeros((20, 20), int)
     weights[np.arange(8), (np.arange(8) + 1) % 8] = 3
     weights[8, 7:19] = weights[9:12, 8] = 1
-    edges = frame(large_spark, "a bigint, b bigint, weight bigint", [(a, b, weights[a, b]) for a, b in np.argwhere(weights)])
+    edges = frame(
+        large_spark, "a bigint, b bigint, weight bigint", [(a, b, weights[a, b]) for a, b in np.argwhere(weights)]
+    )
     scores = local(page_rank(large_spark.range(20), edges), "id")
     np.testing.assert_allclose(scores.score, exact_page_rank(weights, 0.85), rtol=0, atol=1e-10)
 

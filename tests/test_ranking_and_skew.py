@@ -145,3 +145,10 @@ def test_oversampling_appends_only_within_the_stratum(spark):
     weighted = rows(oversample_stratum(spark.range(20), F.col("id") < 9, 0.6, "id"))
     assert sorted(key for key, added in weighted if not added) == list(range(20))
     assert [key < 9 for key, added in weighted.elements() if added] == [True] * 5
+
+
+def test_totals_run_across_blocks_of_positions(either_spark):
+    positions = [-(2**31), -1, 0, 5, 2**16 - 1, 2**16, 2**31 - 1]
+    amounts = frame(either_spark, "key string, at int, n bigint", [(key, at, 3) for key in "ab" for at in positions])
+    totals = ranking.total_before(amounts, "key", "at", "n").select("key", "at", "before")
+    assert rows(totals) == bag(*((key, at, 3 * place) for key in "ab" for place, at in enumerate(positions)))

@@ -127,7 +127,9 @@ def test_new_late_and_grown_runs_are_pending_until_they_are_marked(spark, wareho
 
 def test_the_path_of_an_export_is_a_plain_folder_with_the_latest_rows(spark, tmp_path):
     for size in (3, 2):
-        text, columnar = files.csv_export(spark.range(size), f"{tmp_path}/a"), files.parquet_snapshot(spark.range(size), f"{tmp_path}/b")
+        text, columnar = files.csv_export(spark.range(size), f"{tmp_path}/a"), files.parquet_snapshot(
+            spark.range(size), f"{tmp_path}/b"
+        )
     assert rows(spark.read.csv(text.path, header=True)) == bag(("0",), ("1",))
     assert rows(spark.read.parquet(columnar.path)) == bag((0,), (1,))
 
@@ -204,7 +206,9 @@ def test_a_keyed_table_keeps_columns_that_come_and_go(spark, warehouse):
 
 def test_a_load_rewrites_only_its_partitions_and_every_reader_sees_each_key_once(spark, tmp_path):
     def merge(keys, load, buckets):
-        table = KeyedTable(Warehouse(spark, str(tmp_path), buckets=buckets), "report", "sums", "id bigint, n bigint", hashed="id")
+        table = KeyedTable(
+            Warehouse(spark, str(tmp_path), buckets=buckets), "report", "sums", "id bigint, n bigint", hashed="id"
+        )
         MergingTable.of_totals(table, "id").merge(spark.range(keys).selectExpr("id", "1L AS n"), load)
         return table
 
@@ -231,7 +235,9 @@ def test_a_scope_frees_all_that_was_pinned_in_it_but_the_result(spark):
 
     @runtime.self_contained
     def step():
-        pinned = runtime.run_together(spark, lambda: runtime.pin(spark.range(2)), lambda: runtime.stage(spark.range(1))[0])
+        pinned = runtime.run_together(
+            spark, lambda: runtime.pin(spark.range(2)), lambda: runtime.stage(spark.range(1))[0]
+        )
         return pinned[0].union(pinned[1])
 
     before, result = scratch(), step()
