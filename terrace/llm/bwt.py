@@ -8,10 +8,12 @@ strings a pass holds only a few numbers per string and one block of the files. A
 transform backwards tells which suffix each entry is.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -65,14 +67,12 @@ def sort_suffixes(strings: np.ndarray, lengths: np.ndarray, scratch: str, block_
             active = int(reaching[column])
             insertion = _with_empty_suffixes(insertion, started, ends[started:active])
             started, size, extension = active, size + active, _Extension(min(block_size, size + active))
-            with files.next_pass() as (sources, sinks):
-                for block in _merge(sources, insertion, strings, size, block_size):
-                    if column == 0:
+            with files.next_pass() as (source, sink):
+                for block in _merge(source, sink, insertion, strings, size, block_size):
+                    if column:
+                        extension.read(block)
+                    else:
                         finished.append(block[:2])
-                        continue
-                    extension.read(block)
-                    for sink, values in zip(sinks, block):
-                        sink.write(values)
             if column:
                 insertion = extension.result()
     symbols, common = map(np.concatenate, zip(*finished))
@@ -92,22 +92,24 @@ def _with_empty_suffixes(insertion: _Insertion, started: int, cells: np.ndarray)
 
 
 def _merge(
-    sources: list[pa.NativeFile], insertion: _Insertion, strings: np.ndarray, size: int, block_size: int
+    source: pa.NativeFile, sink: pa.NativeFile, insertion: _Insertion, strings: np.ndarray, size: int, block_size: int
 ) -> Iterator[_Block]:
-    """The blocks of the last pass with the insertion applied."""
+    """Copy the last pass's entries with the insertion applied. An entry is its common prefix above its symbol."""
+    common_type = np.min_scalar_type(strings.shape[1])
+    entry_type = np.dtype(f"u{2 * common_type.itemsize}")
     for start in range(0, size, block_size):
         stop = min(start + block_size, size)
         new = slice(*np.searchsorted(insertion.places, [start, stop]))
         changed = slice(*np.searchsorted(insertion.changed_places, [start, stop]))
         places, cells = insertion.places[new] - start, insertion.cells[new]
-        is_old = np.ones(stop - start, bool)
+        entries, is_old = np.empty(stop - start, entry_type), np.ones(stop - start, bool)
         is_old[places] = False
-        symbols, common = np.empty(len(is_old), np.uint8), np.empty(len(is_old), np.min_scalar_type(strings.shape[1]))
-        for values, source in zip((symbols, common), sources):
-            values[is_old] = np.frombuffer(source.read((len(values) - len(places)) * values.itemsize), values.dtype)
-        symbols[places] = strings.take(cells - 1)
-        common[insertion.changed_places[changed] - start] = insertion.changed_common[changed]
-        yield _Block(symbols, common, places, cells)
+        entries[is_old] = np.frombuffer(source.read((len(entries) - len(places)) * entries.itemsize), entry_type)
+        entries[places] = strings.take(cells - 1)
+        changed_places = insertion.changed_places[changed] - start
+        entries[changed_places] = insertion.changed_common[changed] << 8 | entries.take(changed_places) & 0xFF
+        sink.write(entries)
+        yield _Block(entries.astype(np.uint8), (entries >> 8).astype(common_type), places, cells)
 
 
 def _cells(symbols: np.ndarray, whole: np.ndarray, ends: np.ndarray, reaching: np.ndarray, block_size: int) -> np.ndarray:
@@ -192,23 +194,23 @@ def _least_within(values: np.ndarray, starts: np.ndarray, stops: np.ndarray | in
     """The minimum of each range. The empty range at the very end gives the largest value of the type."""
     closed = np.append(values, values.dtype.type(np.iinfo(values.dtype).max))
     # Backwards, since reduceat also scans from each stop to the next start if that lies ahead.
-    bounds = np.column_stack(np.broadcast_arrays(starts, stops))[::-1].ravel()
+    bounds = np.empty(2 * len(starts), np.int64)
+    bounds[-2::-2], bounds[::-2] = starts, stops
     return np.minimum.reduceat(closed, bounds)[::2][::-1].astype(np.int32)
 
 
 class _Files:
-    """The files of the latest pass, one per array, in a folder of this task attempt's own."""
+    """The file of the latest pass, in a folder of this task attempt's own."""
 
     def __init__(self, system: fs.FileSystem, folder: str):
         self._system, self._folder = system, folder
         self._passes = 0
-        self._latest: list[str] = []
 
     @classmethod
     @contextmanager
     def within(cls, scratch: str) -> Iterator["_Files"]:
-        """Make the folder, and remove it after the block."""
-        system, parent = fs.FileSystem.from_uri(scratch)
+        """Make the folder in one that is named as Hadoop does, and remove it after the block."""
+        system, parent = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", scratch), safe=":/@"))
         folder = f"{parent}/suffixes-{uuid.uuid4().hex}"
         system.create_dir(folder)
         try:
@@ -217,13 +219,12 @@ class _Files:
             system.delete_dir(folder)
 
     @contextmanager
-    def next_pass(self) -> Iterator[tuple[list[pa.NativeFile], list[pa.NativeFile]]]:
-        """Streams from the latest files, and into those that replace them."""
+    def next_pass(self) -> Iterator[tuple[pa.NativeFile, pa.NativeFile]]:
+        """Streams from the latest file, and into the one that replaces it."""
+        old, new = (f"{self._folder}/pass-{self._passes + step}" for step in (0, 1))
+        source = self._system.open_input_stream(old) if self._passes else pa.BufferReader(b"")
+        with source, self._system.open_output_stream(new) as sink:
+            yield source, sink
+        if self._passes:
+            self._system.delete_file(old)
         self._passes += 1
-        old, self._latest = self._latest, [f"{self._folder}/{name}-{self._passes}" for name in ("symbols", "common")]
-        with ExitStack() as streams:
-            sources = [streams.enter_context(self._system.open_input_stream(path)) for path in old]
-            sinks = [streams.enter_context(self._system.open_output_stream(path)) for path in self._latest]
-            yield sources or [pa.BufferReader(b"")] * len(sinks), sinks
-        for path in old:
-            self._system.delete_file(path)

@@ -6,8 +6,9 @@ every window of ``min_bytes`` once, and the pieces are dealt to shards such that
 
 1. A window's *anchor* is the lowest hash among its substrings of about half its length. A piece is a run
    of windows with one anchor. Anchors are counted over the corpus; one that occurs once is in no repeat.
-2. The other pieces go to the shard of their anchor. Of equal pieces, each bucket of documents sends
-   one. The pieces of a hot anchor are split into single windows, which spread by their own hashes.
+2. Every other anchor is given a shard. Rare anchors that the same buckets hold get the same one, so that the
+   pieces of a copied passage can be joined and overlap less. The pieces of a hot anchor are split into single
+   windows instead, which spread by their own hashes. Of equal pieces, each bucket of documents sends one.
 3. Each shard sorts the suffixes of its pieces (:mod:`terrace.llm.bwt`). Neighbours with a common prefix
    of ``min_bytes`` start the same window, which is repeated in all but the earliest of their documents.
 4. The answers return to the buckets, where repeated windows are merged into spans and cut out.
@@ -39,11 +40,14 @@ _RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigin
 _MAIN, _ALIASES = 0, 1
 
 _ANCHOR_COUNT = np.dtype([("anchor", "u8"), ("bucket", "i4"), ("count", "u4")])
-_SHARED_ANCHOR = np.dtype([("anchor", "u8"), ("hot", "?")])
+_SHARED_ANCHOR = np.dtype([("anchor", "u8"), ("shard", "i4")])
 # A piece that was not sent because it equals the one at ``source``, and whether its document is a later one.
 _ALIAS = np.dtype([("start", "u4"), ("source", "u4"), ("windows", "u2"), ("later", "?")])
 
 _NO_ID = np.iinfo(np.int64).max
+_HOT, _UNSHARED = -1, -2
+# An anchor is rare up to so many pieces, and one in so many rare anchors starts a new joined piece.
+_RARE_COUNT, _JOINED_PIECES = 6, 4
 _HASHED_AT_ONCE = 2**15
 _SPLIT_AT_ONCE = 2**14
 
@@ -63,8 +67,8 @@ def remove_repeated_substrings(
     ``bucket_bytes`` is the amount of text that a task holds at a time, and an anchor with more than
     ``hot_count`` pieces is split. Neither affects the result.
     """
-    if not 2 <= min_bytes < 2**16:
-        raise ValueError(f"min_bytes lies from 2 to 65,535, not at {min_bytes}")
+    if not 2 <= min_bytes <= 2_000:
+        raise ValueError(f"min_bytes lies from 2 to 2,000, not at {min_bytes}")
     spark = docs.sparkSession
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
     total = texts.selectExpr("sum(octet_length(text) + 16L)").first()[0] or 0
@@ -89,11 +93,11 @@ def remove_repeated_substrings(
 
 
 class _Pieces(NamedTuple):
-    """Runs of windows in a bucket."""
+    """Runs of windows in a bucket. Their ``keys`` are their anchors at first, and their shards once they have one."""
 
     starts: np.ndarray
     windows: np.ndarray
-    anchors: np.ndarray
+    keys: np.ndarray
 
     def take(self, chosen: np.ndarray | slice) -> "_Pieces":
         return _Pieces(*(values[chosen] for values in self))
@@ -127,24 +131,28 @@ class _Steps:
     def count_anchors(self, docs: pa.Table) -> pa.Table:
         """Tell the shard of each anchor how often a bucket has it."""
         bucket = _Bucket(docs)
-        anchors, counts = np.unique(self._pieces(bucket).anchors, return_counts=True)
+        anchors, counts = np.unique(self._pieces(bucket).keys, return_counts=True)
         return _pack(anchors >> 32, _records(_ANCHOR_COUNT, anchors, bucket.number, counts))
 
     def find_shared_anchors(self, parcels: pa.Table) -> pa.Table:
-        """Tell the buckets which of their anchors occur more than once, and which are hot."""
+        """Tell the buckets which of their anchors occur more than once, and where the pieces of each are to go."""
         counts = _unpack(parcels, _ANCHOR_COUNT)
         codes = pa.array(counts["anchor"].copy()).dictionary_encode().indices.to_numpy()
         totals = np.bincount(codes, counts["count"])[codes]
-        counts, totals = counts[totals > 1], totals[totals > 1]
-        return _pack(counts["bucket"], _records(_SHARED_ANCHOR, counts["anchor"], totals > self.hot_count))
+        holders = np.zeros(len(counts), np.uint64)
+        np.add.at(holders, codes, scramble(counts["bucket"].astype(np.uint64) + 1))
+        shards = self._key(np.where(totals <= _RARE_COUNT, holders[codes], counts["anchor"])) >> 32
+        shards = np.where(totals > self.hot_count, _HOT, shards.astype(np.int32))
+        return _pack(counts["bucket"][totals > 1], _records(_SHARED_ANCHOR, counts["anchor"], shards)[totals > 1])
 
     def send_pieces(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
         """Send a bucket's pieces with shared anchors to their shards."""
         bucket, shared = _Bucket(docs), _unpack(parcels, _SHARED_ANCHOR)
         pieces = self._pieces(bucket)
-        cold, hot = (pieces.take(_among(pieces.anchors, shared["anchor"][shared["hot"] == is_hot])) for is_hot in (0, 1))
-        sent = list(self._send(bucket, cold, by_content=False))
-        hot, _, aliases = self._distinct(bucket, hot)
+        found = pc.index_in(pa.array(pieces.keys), pa.array(shared["anchor"].copy()))
+        shards = pa.array(shared["shard"].copy()).take(found).fill_null(_UNSHARED).to_numpy()
+        sent = list(self._send(bucket, self._joined(pieces.take(shards >= 0), shards[shards >= 0]), by_content=False))
+        hot, _, aliases = self._distinct(bucket, pieces.take(shards == _HOT))
         for first in range(0, len(hot.starts), _SPLIT_AT_ONCE):
             windows = _split(hot.take(slice(first, first + _SPLIT_AT_ONCE)), 1)
             sent.extend(self._send(bucket, windows, by_content=True))
@@ -191,13 +199,13 @@ class _Steps:
         return max(1, self.window // 2 - 1)
 
     @property
-    def _most_windows(self) -> int:
-        return self.window - self._anchor_bytes + 1
+    def _width(self) -> int:
+        """Room for a piece, in whole 64-bit words. The passes cost least per window at about two windows' length."""
+        return ceil(self.window * 2.2 / 8) * 8
 
     @property
-    def _width(self) -> int:
-        """Room for the longest piece and a byte more, in whole 64-bit words."""
-        return ceil((self._most_windows + self.window) / 8) * 8
+    def _most_windows(self) -> int:
+        return self._width - self.window
 
     @property
     def _piece_type(self) -> np.dtype:
@@ -238,12 +246,20 @@ class _Steps:
             hashes ^= hashes >> 29
             hashes += words[offset : offset + len(hashes)]
             hashes *= 0x9E3779B97F4A7C15
-        covered = 1
-        while covered < self._most_windows:
-            step = min(covered, self._most_windows - covered)
+        covered, per_window = 1, self.window - size + 1
+        while covered < per_window:
+            step = min(covered, per_window - covered)
             hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
         return hashes
 
+    def _joined(self, pieces: _Pieces, shards: np.ndarray) -> _Pieces:
+        """Join neighbours that go to one shard. The cuts depend on the anchors, so copies are cut alike."""
+        opens = pieces.keys % _JOINED_PIECES == 0
+        opens[:1] = True
+        opens[1:] |= (pieces.starts[1:] != (pieces.starts + pieces.windows)[:-1]) | (shards[1:] != shards[:-1])
+        windows = np.add.reduceat(pieces.windows, np.flatnonzero(opens))
+        return _split(_Pieces(pieces.starts[opens], windows, shards[opens]), self._most_windows)
+
     def _distinct(self, bucket: _Bucket, pieces: _Pieces) -> tuple[_Pieces, np.ndarray, pa.Table]:
         """The first of each set of equal pieces, the bytes of those, and a parcel with aliases for the others."""
         padded = np.concatenate([bucket.data, np.zeros(self._width, np.uint8)])
@@ -260,9 +276,9 @@ class _Steps:
         if by_content:
             for word in strings.view(np.uint64).T:
                 keys = scramble(keys + word)
-            keys = self._key(keys)
+            keys = self._key(keys) >> 32
         records = _records(self._piece_type, starts, windows, bucket.number, bucket.id_at(starts), strings)
-        yield _pack(keys >> 32, records)
+        yield _pack(keys, records)
         yield aliases
 
     def _earliest_documents(self, strings: np.ndarray, windows: np.ndarray, owners: np.ndarray) -> np.ndarray:
