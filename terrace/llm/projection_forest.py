@@ -25,8 +25,8 @@ _CHOICES = 3
 # A tight node is cut only if its core has at least this share of it.
 _MIN_CORE_SHARE = 0.25
 _ROUNDING_MARGIN = 1e-9
-# Projections travel as single bytes, with this many steps to their standard deviation.
-_STEPS = 32
+# Projections travel as text, which costs less than an array: one ASCII code each, at so many steps to a deviation.
+_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def grow_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFram
     that may be linked. A leaf exceeds the leaf size only if no cut can divide it. Needs a scratch scope.
     """
 
-    @F.arrow_udf("array<tinyint>")
+    @F.arrow_udf("string")
     def project(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
         return _projections(forest, vectors, lengths)
 
@@ -60,7 +60,7 @@ def grow_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFram
     members, _ = stage(
         points.select("point", "root", project("vector", "length").alias("projections"))
         .selectExpr("*", f"explode(sequence(0, {forest.trees - 1})) AS tree")
-        .selectExpr("point", "xxhash64(root, tree) AS node", f"slice(projections, tree * {per_tree} + 1, {per_tree}) AS ahead")
+        .selectExpr("point", "xxhash64(root, tree) AS node", f"substr(projections, tree * {per_tree} + 1, {per_tree}) AS ahead")
     )
     leaves = []
     while True:
@@ -80,16 +80,21 @@ def _projections(forest: Forest, vectors: pa.Array, lengths: pa.Array) -> pa.Arr
         chosen = sizes == size
         units = vectors.filter(chosen).flatten().to_numpy().reshape(-1, size) / lengths.to_numpy()[chosen, None]
         directions = np.random.default_rng([forest.seed, size]).normal(0, _STEPS, (size, count))
-        projections[chosen] = np.rint(units @ directions).clip(-127, 127)
-    return pa.FixedSizeListArray.from_arrays(projections.ravel(), count).cast(pa.list_(pa.int8()))
+        projections[chosen] = np.rint(units @ directions + 64).clip(0, 127)
+    return pa.array(map(bytes, projections), pa.string())
+
+
+def _ahead(place: int | str) -> str:
+    """SQL for one of a member's unused projections, from 1. It is 0 once they have run out, which ends the cuts."""
+    return f"ascii(substr(ahead, {place}, 1))"
 
 
 def _cut_by_projections(members: DataFrame, forest: Forest, reach: float) -> tuple[DataFrame, DataFrame | None]:
     """Cut until every node is small or tight. Returns the members of both kinds, or None for no tight ones."""
     # Rounding keeps the order of summation from changing a choice.
     options = ", ".join(
-        f"struct(round(stddev_pop(get(ahead, {k})), 4) AS spread, {k} AS choice, avg(get(ahead, {k})) AS at)"
-        for k in range(_CHOICES)
+        f"struct(round(stddev_pop({_ahead(k)}), 4) AS spread, {k} AS choice, avg({_ahead(k)}) AS at)"
+        for k in range(1, _CHOICES + 1)
     )
     margin = forest.spill * reach
     sides = f"CASE WHEN offset < {-margin}D THEN array(0) WHEN offset > {margin}D THEN array(1) ELSE array(0, 1) END"
@@ -108,9 +113,9 @@ def _cut_by_projections(members: DataFrame, forest: Forest, reach: float) -> tup
                 return reduce(DataFrame.union, small), reduce(DataFrame.union, tight) if tight else None
             children = (
                 judged.where("wide")
-                .selectExpr("*", "ahead[cut.choice] - cut.at AS offset")
+                .selectExpr("*", f"{_ahead('cut.choice')} - cut.at AS offset")
                 .selectExpr("*", f"explode({sides}) AS side")
-                .selectExpr("point", "xxhash64(node, side) AS node", "slice(ahead, 2, size(ahead)) AS ahead")
+                .selectExpr("point", "xxhash64(node, side) AS node", "substr(ahead, 2) AS ahead")
             )
             with level.pop_all():
                 members, figures = level.enter_context(staged(children))
