@@ -57,10 +57,12 @@ def close_fingerprints(
         cut_pivots = (block.bitwiseAND(pivot) for pivot in references[:_PIVOTS_PER_CELL_KEY])
         return [F.bit_count(fingerprint.bitwiseXOR(pivot)) - F.bit_count(fingerprint) for pivot in cut_pivots]
 
-    differences = ", ".join(f"abs(a.distances[{index}] - b.distances[{index}])" for index in range(pivots))
+    # Each pivot rules out about two in three distant pairs, so a few of them leave little for the whole table.
+    leading = [f"abs(a.distances[{index}] - b.distances[{index}]) <= {max_distance}" for index in range(min(4, pivots))]
     return (
         cell_mates(tables, max_distance, cell_size, distances_within)
-        .where(f"greatest(0, {differences}) <= {max_distance}")
+        .where(" AND ".join(leading))
+        .where(f"array_max(zip_with(a.distances, b.distances, (x, y) -> abs(x - y))) <= {max_distance}")
         .where(f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}")
         .selectExpr("a.fingerprint AS a", "b.fingerprint AS b")
         .distinct()
