@@ -22,7 +22,7 @@ from terrace.llm.license_notices import PHRASES, TEMPLATES
 from terrace.operators.skew import Lookup
 from terrace.runtime import self_contained, stage
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 # A line feed after the end of a sentence, or a blank line. A sentence that is wrapped stays in one block.
 _BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*+\n)"
 _PREFIX_ENTRIES = "array<struct<word int, template_place int, label string, template array<int>, needed int>>"
@@ -73,7 +73,7 @@ def scan_licenses(
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(_WORD, text.encode().lower().decode())
+    return re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.encode().lower().decode())
 
 
 def _digests(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str]) -> DataFrame:
