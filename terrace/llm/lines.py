@@ -18,6 +18,7 @@ from terrace.operators.skew import Lookup
 from terrace.runtime import self_contained, stage
 
 _WORD = r"[\p{Alnum}\p{L}\p{M}\p{N}]+"
+_STRETCH = 512
 
 # A sum counts the votes for four bits at once, each in a lane of a long. That takes up to so many words.
 _LANE, _GUARD = 16, 14
@@ -38,7 +39,7 @@ def dedupe_lines(
     Lines end at line feeds. Two are linked if their fingerprints differ in at most ``max_distance`` bits,
     and if 1 minus their edit distance over the longer one's words is at least ``min_similarity``. Of each
     connected group, the occurrence with the lowest id and line number stays, also within one document.
-    ``cell_size`` affects only the cost, and verifying a pair is quadratic in its words.
+    ``cell_size`` affects only the cost.
 
     Lines without words always stay. A null text stays null and has no lines, and a text that loses all
     its lines becomes empty. A null id sorts after all others. Repeated rows are one document and get
@@ -183,5 +184,11 @@ def _similar(pairs: DataFrame, spellings: Lookup, min_similarity: float) -> Data
     """The groups of those pairs of lines ``a`` and ``b`` that pass the edit similarity."""
     for end, other in ("ab", "ba"):
         pairs = spellings.join(pairs, "inner", on=end, spread_by=other).withColumnRenamed("spelling", f"words_{end}")
-    allowed = f"int({1 - min_similarity}D * greatest(length(words_a), length(words_b)) + 1e-9)"
-    return pairs.where(f"levenshtein(words_a, words_b, {allowed}) >= 0").select("group_a", "group_b")
+    longer = "greatest(length(words_a), length(words_b))"
+    allowed = f"int({1 - min_similarity}D * {longer} + 1e-9)"
+    # Editing stretch by stretch is one way to edit, so its cost is an upper bound, and it takes linear time.
+    stretch = f"levenshtein(substr(words_a, at, {_STRETCH}), substr(words_b, at, {_STRETCH}))"
+    bound = f"aggregate(sequence(1, {longer}, {_STRETCH}), 0, (edits, at) -> edits + {stretch})"
+    exact = f"levenshtein(words_a, words_b, {allowed}) >= 0"
+    passes = f"if({longer} > {2 * _STRETCH} AND {bound} <= {allowed}, true, {exact})"
+    return pairs.where(passes).select("group_a", "group_b")

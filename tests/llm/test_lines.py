@@ -71,10 +71,18 @@ def test_awkward_rows_near_copies_and_shuffled_words(large_spark):
 def test_fingerprints_on_both_sides_of_the_capacity_of_a_lane(spark):
     lines = {size: [f"w{n}" for n in range(size)] for size in (1, 2, 32_767, 32_768)}
     texts = documents(spark, [(size, " ".join(words)) for size, words in lines.items()])
-    found = line_fingerprints(texts.select(document_key().alias("key"), "text")).select("place.key.doc_id", "fingerprint")
+    found = line_fingerprints(texts.select(document_key().alias("key"), "text")).select(
+        "place.key.doc_id", "fingerprint"
+    )
     assert dict(found.collect()) == {size: signed(fingerprint(words)) for size, words in lines.items()}
 
 
+def test_a_near_copy_of_a_very_long_line(spark):
+    line = prose("long", 150_000)
+    found = dedupe_lines(documents(spark, [(1, line), (2, f"inserted {edited(line, 0, 5)}")]))
+    assert rows(found.select("doc_id", "n_removed")) == bag((1, 0), (2, 1))
+
+
 def test_other_columns_are_handed_on(spark):
     docs = documents(spark, [(2, "b\na"), (1, "a"), (3, "A."), (4, None)])
     cleaned = drop_repeated_lines(docs)
