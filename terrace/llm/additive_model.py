@@ -78,7 +78,8 @@ class _Booster:
         scores = sigmoid(self._log_odds)
         shape = tuple(int(last) + 1 for last in _cells(self._last_bins, term))
         cells = np.ravel_multi_index(_cells(self._bins, term), shape)
-        sums = [np.bincount(cells, self._weights * part, np.prod(shape)) for part in (self._labels - scores, scores - scores**2)]
+        slopes, curvatures = self._labels - scores, scores - scores**2
+        sums = [np.bincount(cells, self._weights * part, np.prod(shape)) for part in (slopes, curvatures)]
         return np.reshape(sums, (2, *shape))
 
 

@@ -11,7 +11,7 @@ transform backwards tells which suffix each entry is.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -112,7 +112,9 @@ def _merge(
         yield _Block(entries.astype(np.uint8), (entries >> 8).astype(common_type), places, cells)
 
 
-def _cells(symbols: np.ndarray, whole: np.ndarray, ends: np.ndarray, reaching: np.ndarray, block_size: int) -> np.ndarray:
+def _cells(
+    symbols: np.ndarray, whole: np.ndarray, ends: np.ndarray, reaching: np.ndarray, block_size: int
+) -> np.ndarray:
     """Follow each string from its empty suffix to ever longer ones. The places ``whole`` have no longer one."""
     extensible = np.ones(len(symbols), bool)
     extensible[whole] = False
@@ -173,7 +175,9 @@ class _Extension:
         least = _least_within(block.common, starts, places + 1)
         least[opening] = np.minimum(least[opening], self._least_since_last[symbols[opening]])
         self._cell_at[block.new_places] = block.new_cells
-        self._found.append((symbols, ranks + self._counts.take(symbols), least + 1, chosen_new, self._cell_at.take(places)))
+        self._found.append(
+            (symbols, ranks + self._counts.take(symbols), least + 1, chosen_new, self._cell_at.take(places))
+        )
 
         lasts = firsts[present] + counts[present] - 1
         self._least_since_last = np.minimum(self._least_since_last, block.common.min())

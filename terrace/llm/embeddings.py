@@ -23,7 +23,9 @@ _MEMBERS_PER_TASK = 25_000
 
 @self_contained
 def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, forest: Forest = Forest()) -> DataFrame:
-    """For each row of ``vectors`` (``vec_id``, ``embedding``, ``label``): ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+    """For each row of ``vectors``: its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
+
+    The input has the columns ``vec_id``, ``embedding`` and ``label``.
 
     Two rows are linked if their labels are equal, they meet in a leaf, and their cosine in double precision
     is at least ``threshold``. ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest
@@ -122,7 +124,9 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
         .fillna({"main_blocks": 0, "other_blocks": 1})
         .where("other_blocks > 0")
         .selectExpr("*", f"{block} AS block")
-        .selectExpr("*", "explode(sequence(if(clique = main, main_blocks, 0), main_blocks + other_blocks - 1)) AS other")
+        .selectExpr(
+            "*", "explode(sequence(if(clique = main, main_blocks, 0), main_blocks + other_blocks - 1)) AS other"
+        )
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("main", "main_blocks", "other_blocks", "other")
     )

@@ -44,7 +44,8 @@ def cell_mates(fingerprints: DataFrame, radius: int, cell_size: int, key: BlockK
         if not crowded.rows:
             break
         settled.append(crowded.join(members, "left_anti", spread_by="fingerprint"))
-        members, figures = stage(crowded.join(members, "left_semi", spread_by="fingerprint"), free=F.collect_set("free"))
+        unsettled = crowded.join(members, "left_semi", spread_by="fingerprint")
+        members, figures = stage(unsettled, free=F.collect_set("free"))
         masks = figures["free"]
     cells = reduce(DataFrame.unionByName, settled, members).drop("free")
     return cells.alias("a").join(cells.alias("b"), F.expr("a.cell = b.cell AND a.fingerprint < b.fingerprint"))
@@ -63,7 +64,8 @@ def _divide(members: DataFrame, masks: Iterable[int], parts: int, key: BlockKey)
         "cell": F.xxhash64("cell", block, *key(F.col("fingerprint"), block)),
         "free": F.col("free").bitwiseXOR(block),
     }
-    return members.withColumn("block", F.explode(blocks[F.col("free").cast("string")])).withColumns(narrowed).drop("block")
+    per_block = members.withColumn("block", F.explode(blocks[F.col("free").cast("string")]))
+    return per_block.withColumns(narrowed).drop("block")
 
 
 def _blocks(mask: int, parts: int) -> list[int]:

@@ -69,7 +69,9 @@ def mix_documents(
     return copies.select(row.alias("row")).select("row.*")
 
 
-def _planned(rows: DataFrame, size: Column, key: Column, weights: Weights, share: float, max_epochs: float) -> DataFrame:
+def _planned(
+    rows: DataFrame, size: Column, key: Column, weights: Weights, share: float, max_epochs: float
+) -> DataFrame:
     if share < 0 or not 0 < max_epochs < inf:
         raise ValueError("the share cannot be negative, and the number of epochs has to be positive and finite")
     range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
@@ -109,6 +111,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, DataFrame):
         table = weights.groupBy(F.array("source").alias("origin")).agg(F.sum("weight").cast("double").alias("weight"))
         return sources.join(table, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    if not weights:
+        raise ValueError("the list of weights is empty")
     numbered = global_row_number(sources.withColumn("name", F.col("origin")[0]), "name", "number", start=0)
     cycle = F.lit([float(weight) for weight in weights])
     return numbered.withColumn("weight", F.get(cycle, (F.col("number") % len(weights)).cast("int")))

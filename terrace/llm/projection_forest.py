@@ -60,7 +60,9 @@ def grow_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFram
     members, _ = stage(
         points.select("point", "root", project("vector", "length").alias("projections"))
         .selectExpr("*", f"explode(sequence(0, {forest.trees - 1})) AS tree")
-        .selectExpr("point", "xxhash64(root, tree) AS node", f"substr(projections, tree * {per_tree} + 1, {per_tree}) AS ahead")
+        .selectExpr(
+            "point", "xxhash64(root, tree) AS node", f"substr(projections, tree * {per_tree} + 1, {per_tree}) AS ahead"
+        )
     )
     leaves = []
     while True:
@@ -125,7 +127,8 @@ def _cut_by_projections(members: DataFrame, forest: Forest, reach: float) -> tup
 def _cut_by_angle(tight: DataFrame, points: DataFrame, angle: float) -> tuple[DataFrame, DataFrame]:
     """The members of each tight node that its core can link to, as a leaf, and those outside the core as a new node."""
     members, _ = stage(tight.join(points.selectExpr("point", "transform(vector, x -> x / length) AS unit"), "point"))
-    sums = members.selectExpr("node", "posexplode(unit) AS (axis, x)").groupBy("node", "axis").agg(F.sum("x").alias("x"))
+    coordinates = members.selectExpr("node", "posexplode(unit) AS (axis, x)")
+    sums = coordinates.groupBy("node", "axis").agg(F.sum("x").alias("x"))
     centres = sums.groupBy("node").agg(
         F.expr("sort_array(collect_list(struct(axis, x))).x AS centre"), F.expr("sqrt(sum(x * x)) AS norm")
     )

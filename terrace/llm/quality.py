@@ -5,7 +5,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from terrace.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from terrace.llm.batches import flat_bytes, map_texts
@@ -52,7 +51,9 @@ class QualityModel:
 
     def influence(self) -> dict[tuple[str, ...], float]:
         """For each feature and pair, by how much its table can move the log odds, from the most to the least."""
-        spreads = {tuple(FEATURES[i] for i in term): float(np.ptp(table)) for term, table in self.additive.tables.items()}
+        spreads = {
+            tuple(FEATURES[i] for i in term): float(np.ptp(table)) for term, table in self.additive.tables.items()
+        }
         return dict(sorted(spreads.items(), key=lambda entry: -entry[1]))
 
 
@@ -63,12 +64,14 @@ def train_quality(
     rows_per_class: int = 10_000,
     boosting: Boosting = Boosting(),
 ) -> QualityModel:
-    """Fit a model to ``docs`` (``doc_id``, ``text``) that ``labels`` marks with 0 or 1, at most ``rows_per_class`` of each.
+    """Fit a model to ``docs`` (``doc_id``, ``text``) that ``labels`` marks with 0 or 1.
 
-    The features are computed in tasks, and only they are collected. Without labels, texts score one half.
+    It learns from at most ``rows_per_class`` of each. Their features are computed in tasks, and only these are
+    collected. Without labels, texts score one half.
     """
     features = map_texts(_feature_lists, "array<double>", "text").alias("features")
-    examples = labelled_sample(docs, labels, label, rows_per_class).select("lot", "label", features).toArrow().sort_by("lot")
+    sample = labelled_sample(docs, labels, label, rows_per_class)
+    examples = sample.select("lot", "label", features).toArrow().sort_by("lot")
     matrix = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return QualityModel(fit_additive_model(matrix, examples["label"].to_numpy(), boosting))
 

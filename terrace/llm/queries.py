@@ -115,7 +115,8 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. A quarter of the labels are held out to judge the model."""
     held_out = in_fold("doc_id", 4, 2)
-    model = train_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = train_quality(read_table(spark, data_dir, "documents"), labels)
     return score_quality(_documents(spark, data_dir), model).select(*_prediction(held_out, QUALITY_THRESHOLD))
 
 

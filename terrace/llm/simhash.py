@@ -94,7 +94,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the lowest key of its group as ``leader``."""
     rows, _ = stage(docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
-    components = linked_components(close_fingerprints(rows, max_distance)).selectExpr("node AS fingerprint", "component")
+    links = close_fingerprints(rows, max_distance)
+    components = linked_components(links).selectExpr("node AS fingerprint", "component")
     copies = rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
     shared, _ = stage(
         copies.join(components, "fingerprint", "left")

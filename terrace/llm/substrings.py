@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.batches import expand, flat_bytes, grouped, octets, runs, scramble
 from terrace.llm.bwt import sort_suffixes
+from terrace.llm.columns import shuffle_partitions
 from terrace.paths import StoragePath
 from terrace.runtime import shared_folder
 
@@ -78,7 +79,7 @@ def remove_repeated_substrings(
     steps = _Steps(min_bytes, parts, hot_count, StoragePath(spark, shared_folder(spark)).uri())
 
     def delivered(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(parts, "address").groupBy("address")
+        return parcels.repartitionById(min(parts, shuffle_partitions(docs)), "address").groupBy("address")
 
     def at_each(parcels: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
         return delivered(parcels).applyInArrow(lambda table: step(table), _PARCEL_SCHEMA)
@@ -264,10 +265,12 @@ class _Steps:
         """The first of each set of equal pieces, the bytes of those, and a parcel with aliases for the others."""
         padded = np.concatenate([bucket.data, np.zeros(self._width, np.uint8)])
         strings = sliding_window_view(padded, self._width)[pieces.starts]
-        strings *= (np.arange(self._width) < np.arange(self._most_windows + 1)[:, None] + self.window - 1)[pieces.windows]
+        within = np.arange(self._width) < np.arange(self._most_windows + 1)[:, None] + self.window - 1
+        strings *= within[pieces.windows]
         codes, firsts = _distinct_rows(strings, pieces.windows)
         sources = pieces.starts[firsts[codes]]
-        aliases = _records(_ALIAS, pieces.starts, sources, pieces.windows, bucket.id_at(pieces.starts) > bucket.id_at(sources))
+        later = bucket.id_at(pieces.starts) > bucket.id_at(sources)
+        aliases = _records(_ALIAS, pieces.starts, sources, pieces.windows, later)
         aliases = aliases[pieces.starts != sources]
         return pieces.take(firsts), strings[firsts], _pack(np.full(len(aliases), bucket.number), aliases, _ALIASES)
 
@@ -309,12 +312,8 @@ class _Steps:
 
 def _split(pieces: _Pieces, most_windows: int) -> _Pieces:
     owners, numbers = expand(-(-pieces.windows // most_windows))
-    starts, windows, anchors = pieces.take(owners)
-    return _Pieces(starts + numbers * most_windows, np.minimum(windows - numbers * most_windows, most_windows), anchors)
-
-
-def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
+    starts, windows, keys = pieces.take(owners)
+    return _Pieces(starts + numbers * most_windows, np.minimum(windows - numbers * most_windows, most_windows), keys)
 
 
 def _distinct_rows(strings: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -342,8 +341,8 @@ def _pack(addresses: np.ndarray, records: np.ndarray, kind: int = _MAIN) -> pa.T
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     addresses, rows = addresses[order].astype(np.int32), records.view(np.uint8).reshape(-1, records.itemsize)
     firsts = np.flatnonzero(np.diff(addresses, prepend=-1))
-    parts = (rows.take(order[start:stop], axis=0).tobytes(_layout(records.dtype)) for start, stop in pairwise([*firsts, len(order)]))
-    payloads = [pa.compress(part, "zstd", asbytes=True) for part in parts]
+    parts = (rows.take(order[start:stop], axis=0) for start, stop in pairwise([*firsts, len(order)]))
+    payloads = [pa.compress(part.tobytes(_layout(records.dtype)), "zstd", asbytes=True) for part in parts]
     sizes = np.diff(firsts, append=len(order)) * records.itemsize
     return pa.table([addresses[firsts], [kind] * len(firsts), sizes, payloads], schema=_ARROW_PARCEL)
 

@@ -168,7 +168,9 @@ def _within_spans(words: Words, spans: pa.Array) -> np.ndarray:
     return tags
 
 
-def _tags_by_cues(batches: list[Tokens], contexts: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+def _tags_by_cues(
+    batches: list[Tokens], contexts: np.ndarray, sizes: np.ndarray, labels: np.ndarray
+) -> list[np.ndarray]:
     """Tag the words of toxic documents that have a cue.
 
     A word counts once per pair of neighbours, or every word of a much-copied toxic text would become a cue.

@@ -87,7 +87,9 @@ def mentions(url: str | Column, terms: Sequence[str]) -> Column:
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    table = constant([rule._asdict() for rule in longest_first], "array<struct<verdict string, host string, path string>>")
+    table = constant(
+        [rule._asdict() for rule in longest_first], "array<struct<verdict string, host string, path string>>"
+    )
     host, path = F.concat(F.lit("."), "host"), F.col("path")
     return F.get(F.filter(table, lambda r: host.endswith(F.concat(F.lit("."), r.host)) & path.startswith(r.path)), 0)
 

@@ -51,7 +51,9 @@ def test_a_pair_table_learns_what_single_features_cannot():
     assert accuracy(pairs=0) < 0.6 and accuracy(pairs=1) > 0.95
 
 
-@pytest.mark.parametrize(("query", "label", "folds", "fold"), [(toxicity, "toxic", 3, 1), (quality_classifier, "quality", 4, 2)])
+@pytest.mark.parametrize(
+    ("query", "label", "folds", "fold"), [(toxicity, "toxic", 3, 1), (quality_classifier, "quality", 4, 2)]
+)
 def test_held_out_accuracy_on_the_sample_without_its_labels(spark, sample_dir, tmp_path, query, label, folds, fold):
     scored = query(spark, sample_dir).select("doc_id", "held_out", "score", "predicted")
     truth, found = dict(stored_rows(sample_dir, "labels", "doc_id", label)), scored.collect()
@@ -59,7 +61,9 @@ def test_held_out_accuracy_on_the_sample_without_its_labels(spark, sample_dir, t
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % folds == fold) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
     for value, least in ((0, 0.95), (1, 0.85)):
-        assert np.mean([row.predicted == value for row in found if row.held_out and truth.get(row.doc_id) == value]) >= least
+        assert np.mean(
+            [row.predicted == value for row in found if row.held_out and truth.get(row.doc_id) == value]
+        ) >= least
 
     flipped = [(row.doc_id, truth[row.doc_id] ^ row.held_out) for row in found if row.doc_id in truth]
     table(spark, f"doc_id bigint, {label} int", flipped).write.parquet(str(tmp_path / "labels.parquet"))
@@ -87,7 +91,9 @@ def test_toxicity_from_document_labels_points_at_unseen_insults(spark):
 def test_toxicity_from_marked_spans_joins_the_words_of_a_phrase(spark):
     phrase = "soggy turnip face"  # An insult that is made up for the test.
     docs = [(n, f"{prose(n, 9)} {phrase if n % 2 else 'turnip'} {prose(-n, 9)}") for n in range(60)]
-    marks = [(n, n % 2, [{"start": text.find(phrase), "end": text.find(phrase) + len(phrase)}] * (n % 2)) for n, text in docs]
+    marks = [
+        (n, n % 2, [{"start": text.find(phrase), "end": text.find(phrase) + len(phrase)}] * (n % 2)) for n, text in docs
+    ]
     labels = table(spark, "doc_id bigint, toxic int, marks array<struct<start: int, end: int>>", marks)
     model = train_toxicity(documents(spark, docs), labels, spans="marks")
     found = sorted(score_toxicity(documents(spark, [(1, f"You {phrase}!"), (2, "a fine turnip")]), model).collect())
@@ -97,7 +103,9 @@ def test_toxicity_from_marked_spans_joins_the_words_of_a_phrase(spark):
 
 def test_quality_of_awkward_rows(spark):
     docs = [(n, prose(n, 40) if n % 3 else noisy(n)) for n in range(90)] + [(90, None), (93, "")]
-    model = train_quality(documents(spark, docs), table(spark, "doc_id bigint, quality int", [(n, min(1, n % 3)) for n, _ in docs]))
+    model = train_quality(
+        documents(spark, docs), table(spark, "doc_id bigint, quality int", [(n, min(1, n % 3)) for n, _ in docs])
+    )
     texts = [prose("long", 60_000), noisy("new"), *AWKWARD_TEXTS]
     found = score_quality(documents(spark, [*enumerate(texts), (0, texts[0]), (None, "one")]), model).collect()
     scores = dict(found)

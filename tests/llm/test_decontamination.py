@@ -36,7 +36,10 @@ def test_the_index_finds_exactly_what_is_within_the_radius(radius):
 
 def test_sample_documents_are_flagged_for_the_items_that_they_hold(spark, sample_dir):
     def normalised(name, key):
-        return {id_: f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} " for id_, text in stored_rows(sample_dir, name, key, "text")}
+        return {
+            id_: f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
+            for id_, text in stored_rows(sample_dir, name, key, "text")
+        }
 
     docs, items = normalised("documents", "doc_id"), normalised("benchmark", "item_id")
     expected = {doc_id: sorted(item for item in items if items[item] in text) for doc_id, text in docs.items()}
@@ -86,4 +89,6 @@ def test_contaminated_rows_are_dropped(spark):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     for items in ([], [(1, "...")]):
-        assert find_contamination(documents(spark, [(1, "text")]), benchmark(spark, items)).collect() == [(1, False, [])]
+        assert find_contamination(documents(spark, [(1, "text")]), benchmark(spark, items)).collect() == [
+            (1, False, [])
+        ]

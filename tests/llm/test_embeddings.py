@@ -19,7 +19,9 @@ def exact_links(records):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     groups = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(own, count, min(groups[own]), own == min(groups[own])) for own, count in zip(ids.tolist(), linked.sum(axis=1))]
+    return [
+        (own, count, min(groups[own]), own == min(groups[own])) for own, count in zip(ids.tolist(), linked.sum(axis=1))
+    ]
 
 
 def test_sample_vectors(spark, sample_dir):
@@ -34,7 +36,9 @@ def test_recall_at_the_very_threshold_in_deep_trees(spark):
     matrix = np.vstack([pairs[..., 0], cosines * pairs[..., 0] + np.sqrt(1 - cosines**2) * pairs[..., 1]])
     records = [(n, vector, 0) for n, vector in enumerate(matrix.tolist())]
     exact = {own: count for own, count, *_ in exact_links(records)}
-    found = dict(embedding_duplicates(vectors(spark, records), forest=Forest(leaf_size=32)).select("vec_id", "n_links").collect())
+    found = dict(
+        embedding_duplicates(vectors(spark, records), forest=Forest(leaf_size=32)).select("vec_id", "n_links").collect()
+    )
     assert all(found[own] <= exact[own] for own in exact)
     assert sum(found.values()) >= 0.99 * sum(exact.values()) == 0.99 * 1_600
 
@@ -59,8 +63,20 @@ def test_large_groups_of_copies_tight_and_loose_near_copies(either_spark):
 def test_awkward_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     loners = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
-    loners += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1), (24, [-1.0, -1.0], 1)]
-    group = [(31, [1.0, 1.0], 1), (31, [1.0, 1.0], 1), (30, [1e300, 1e300], 1), (32, [1e-300, 1e-300], 1), (None, [2.0, 1.9], 1)]
+    loners += [
+        (20, [1.0, 1.0], None),
+        (21, [1.0, 1.0], None),
+        (22, [1.0, 1.0], 2),
+        (23, [1.0, 1.0, 0.0], 1),
+        (24, [-1.0, -1.0], 1),
+    ]
+    group = [
+        (31, [1.0, 1.0], 1),
+        (31, [1.0, 1.0], 1),
+        (30, [1e300, 1e300], 1),
+        (32, [1e-300, 1e-300], 1),
+        (None, [2.0, 1.9], 1),
+    ]
     assert rows(embedding_duplicates(vectors(spark, loners + group))) == bag(
         *((own, 0, own, True) for own, *_ in loners), *((own, 4, 30, own == 30) for own, *_ in group)
     )

@@ -40,7 +40,9 @@ def assert_exact_mix(plan):
 def test_sample_documents(spark, sample_dir):
     plan = source_mixing(spark, sample_dir)
     docs = stored_rows(sample_dir, "documents", "doc_id", "text")
-    assert dict(plan.select("doc_id", "size").collect()) == {doc_id: len(text.encode().split()) for doc_id, text in docs}
+    assert dict(plan.select("doc_id", "size").collect()) == {
+        doc_id: len(text.encode().split()) for doc_id, text in docs
+    }
     assert_exact_mix(plan)
 
 
@@ -60,7 +62,10 @@ def test_weights_from_a_table(spark, share, taken):
 
 
 def test_the_mix_holds_exactly_the_planned_words(spark):
-    docs = [(n, "ab"[n % 4 == 0], text) for n, text in enumerate([*AWKWARD_TEXTS, *(f" {prose(n, 90)}\n" for n in range(9))])]
+    docs = [
+        (n, "ab"[n % 4 == 0], text)
+        for n, text in enumerate([*AWKWARD_TEXTS, *(f" {prose(n, 90)}\n" for n in range(9))])
+    ]
     docs.append((99, None, prose("long", 50_000)))
     mixed = mix_documents(with_clashes(table(spark, "doc_id bigint, source string, text string", docs)), (1, 2, 3))
     texts, sizes, taken = {doc_id: text for doc_id, _, text in docs}, Counter(), Counter()

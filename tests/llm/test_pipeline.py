@@ -26,7 +26,9 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     item, article = prose("item", 30), prose("article", 400)
     # "zzyx" is an insult that is made up for the test.
     texts = {n: prose(n, 30) if n % 4 else " zzyx ".join(prose((n, part), 8) for part in range(4)) for n in range(80)}
-    texts |= {100: f"{prose(100, 20)}\n{texts[1]}", 101: article, 102: fill(article), 103: f"Solve: {item}, {texts[0][:9]}"}
+    texts |= {
+        100: f"{prose(100, 20)}\n{texts[1]}", 101: article, 102: fill(article), 103: f"Solve: {item}, {texts[0][:9]}"
+    }
     texts |= {104: None, 105: "", None: prose("no id", 20)}
     records = [(n, text, None, None, text and len(text) or 0) for n, text in texts.items()]
     data_dir = land(spark, tmp_path, records + [records[2]], [(n, 1, int(n % 4 == 0)) for n in range(80)], [(1, item)])

@@ -11,7 +11,16 @@ from terrace.llm.hamming import signed
 from terrace.llm.queries import simhash_near_dedup
 from terrace.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from tests.comparison import bag, rows
-from tests.llm.texts import AWKWARD_TEXTS, assert_clashes_intact, components, documents, edited, prose, stored_rows, table
+from tests.llm.texts import (
+    AWKWARD_TEXTS,
+    assert_clashes_intact,
+    components,
+    documents,
+    edited,
+    prose,
+    stored_rows,
+    table,
+)
 
 
 def fingerprint(text):
@@ -52,7 +61,9 @@ def test_crowded_cells_are_divided_without_losing_a_pair(spark, radius):
     centre = draw.getrandbits(64)
     values = {centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 3))) for _ in range(300)}
     values |= {draw.getrandbits(64) for _ in range(100)}
-    expected = [sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= radius]
+    expected = [
+        sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= radius
+    ]
     fingerprints = table(spark, "fingerprint bigint", [(signed(value),) for value in values])
     assert rows(close_fingerprints(fingerprints, radius, cell_size=30)) == bag(*map(tuple, expected))
 

@@ -29,7 +29,9 @@ def expected_removals(docs, window):
 
 
 def removals(found):
-    return bag(*((doc_id, size, tuple(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in found.collect()))
+    return bag(
+        *((doc_id, size, tuple(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in found.collect())
+    )
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 10_000])
@@ -53,7 +55,10 @@ def test_suffixes_their_transform_and_their_common_prefixes(tmp_path, alphabet,
 def test_sample_documents(spark, sample_dir):
     expected = expected_removals(stored_rows(sample_dir, "documents", "doc_id", "text"), 50)
     assert rows(suffix_array_dedup(spark, sample_dir)) == bag(
-        *((doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for doc_id, size, spans, kept in expected)
+        *(
+            (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+            for doc_id, size, spans, kept in expected
+        )
     )
 
 

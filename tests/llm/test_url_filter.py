@@ -35,7 +35,9 @@ def test_awkward_urls(spark):
         ("x://c.com?next=http://d.com/de/", "c.com", "", None, "allow"),
         (f"://e.com/de/\n{deep}", "e.com", f"/de/\n{deep}", "com/de/", "block"),
     ]
-    judged = filter_urls(pages(spark, [(None, case[0]) for case in cases] * 2), URL_RULES, tree=TemplateTree(max_depth=3))
+    judged = filter_urls(
+        pages(spark, [(None, case[0]) for case in cases] * 2), URL_RULES, tree=TemplateTree(max_depth=3)
+    )
     assert rows(judged.select("host", "path", "rule", "verdict")) == bag(*[case[1:] for case in cases] * 2)
 
 
@@ -50,7 +52,9 @@ def test_labels_carry_over_to_unseen_pages_of_a_template(either_spark):
         "other.net/user/newcomer/offers": ("/user/newcomer/offers", "allow"),
         "ids.net/123e4567-e89b-12d3-a456-426614174000/deadbeef01/p17": ("/{id}/{id}/p{n}", "allow"),
     }
-    urls = [(0, f"https://site.net/{path}", spam) for path, spam in labelled] + [(1, f"https://{url}") for url in unseen]
+    urls = [(0, f"https://site.net/{path}", spam) for path, spam in labelled] + [
+        (1, f"https://{url}") for url in unseen
+    ]
     judged = filter_urls(pages(either_spark, urls), [Rule("allow", "site.net", "/user/trusted/")], "spam")
     found = {row.host + row.path: row for row in judged.where("page_id = 1").collect()}
     assert {url: (row.template, row.verdict) for url, row in found.items()} == unseen
@@ -67,7 +71,9 @@ def test_branches_with_like_shares_merge_and_stray_words_block_nothing(spark):
         for n in range(30)
     ]
     judged = filter_urls(pages(spark, urls).withColumn("spam", mentions("url", ["casino"])), label="spam")
-    assert rows(judged.select("template", "verdict")) == bag(*[("/{blog,…}/{n}", "allow"), ("/{promo,…}/{n}", "block")] * 60)
+    assert rows(judged.select("template", "verdict")) == bag(
+        *[("/{blog,…}/{n}", "allow"), ("/{promo,…}/{n}", "block")] * 60
+    )
 
 
 def test_one_bad_page_does_not_condemn_its_template(spark):

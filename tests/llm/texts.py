@@ -17,7 +17,9 @@ CLASHING_NAMES = (
     *("fingerprint", "content", "address", "host", "template", "point", "taken", "a.b"),
 )
 
-AWKWARD_TEXTS = [None, "", " \t\n", "one", "two words", "\n\n", "ÄÖÜ İstanbul ǅ 𝄞 中文\u00a0no-break", "a\x00b\x1fc\x0bd\x85e"]
+AWKWARD_TEXTS = [
+    None, "", " \t\n", "one", "two words", "\n\n", "ÄÖÜ İstanbul ǅ 𝄞 中文\u00a0no-break", "a\x00b\x1fc\x0bd\x85e"
+]
 
 
 def prose(seed: Hashable, words: int) -> str:
@@ -59,7 +61,9 @@ def assert_clashes_intact(df: DataFrame) -> None:
 
 def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of an input table."""
-    return list(zip(*pq.read_table(os.path.join(data_dir, f"{name}.parquet"), columns=list(columns)).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(os.path.join(data_dir, f"{name}.parquet"), columns=list(columns)).to_pydict().values())
+    )
 
 
 def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
