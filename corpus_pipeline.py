@@ -4,6 +4,8 @@
 empty texts, null ids, repeated rows and empty tables, and hands on all columns that it does not mention.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from terrace.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_model
 from terrace.llm.simhash import drop_near_duplicates
 from terrace.llm.toxicity import drop_toxic
 from terrace.runtime import scratch_folder, scratch_scope
+from terrace.session import build_session
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.input).write.parquet(arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()
