@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.values import constant
+from terrace.operators.columns import union_all
 from terrace.operators.skew import Lookup
 from terrace.runtime import ROWS_PER_TASK, fit_partitions, self_contained, stage, staged
 
@@ -122,15 +123,14 @@ def _final_labels(merges: list[Lookup]) -> DataFrame:
 def _walk(state: DataFrame, links: DataFrame, mixture: np.ndarray, jump: float) -> DataFrame:
     """One step from a mixture of each node's ``results``, which puts a new result and change before the others."""
     terms = F.zip_with("results", constant(mixture.tolist(), "array<double>"), lambda result, weight: result * weight)
-    guessed = state.withColumn(
-        "guess", F.aggregate(F.array_compact(terms), F.lit(0.0), lambda total, term: total + term)
-    )
-    sent = guessed.selectExpr("node", "guess", "explode(sequence(1, pieces)) AS piece").join(
-        links.hint("merge"), ["node", "piece"]
-    )
+    guessed = state.withColumn("guess", F.aggregate(F.array_compact(terms), F.lit(0.0), lambda a, b: a + b))
+    copies = guessed.selectExpr("node", "guess", "explode(sequence(1, pieces)) AS piece")
+    sent = copies.join(links.hint("merge"), ["node", "piece"])
     received = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(guess * share) AS received"))
+    both = union_all(guessed, received)
+    nodes = both.groupBy("node").agg(*(F.first(name, ignorenulls=True).alias(name) for name in both.columns[1:]))
     result = F.coalesce("received", F.lit(0.0)) + float(jump)
-    return guessed.join(received.hint("merge"), "node", "left").select(
+    return nodes.select(
         "node",
         "pieces",
         F.slice(F.array_prepend("results", result), 1, _EXTRAPOLATION_MEMORY).alias("results"),

@@ -15,7 +15,7 @@ from terrace.operators.ranking import global_row_number, ordered_slice
 from terrace.plans.catalog import analysis, history, pipeline, quality, raw_layer, records, reports, typed_layer
 from terrace.plans.catalog.records import GAME_FIELDS, KINDS, LOOKUP_FIELDS, LOOKUP_KINDS, RATING_FIELDS
 from terrace.plans.catalog.tables import CatalogTables
-from terrace.runtime import for_each, pin, scratch_scope
+from terrace.runtime import for_each, pin, scratch_scope, self_contained
 from terrace.sources.files import parquet_snapshot
 from terrace.sources.inputs import read_input
 from terrace.sources.pages import first_records, read_paged_json
@@ -137,6 +137,7 @@ def catalog_report_key_tests(spark: SparkSession, warehouse_root: str, *, table:
     return quality.report_key_tests(Warehouse(spark, warehouse_root).folder("report", table).read())
 
 
+@self_contained
 def catalog_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and endpoint, the records that a load receives, rejects, skips, inserts and sees twice."""
     stored = {kind: read_input(spark, data_dir, f"raw_{kind}") for kind in KINDS}
@@ -167,6 +168,7 @@ def catalog_unlisted_platforms(spark: SparkSession, data_dir: str, *, warehouse:
     return analysis.unlisted_platforms(tables.bridge(), tables.typed("platforms", ()))
 
 
+@self_contained
 def catalog_dashboard(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, top: int = 15
 ) -> DataFrame:
@@ -196,6 +198,7 @@ def games_above_rating_threshold(
     return filter_at_least(reports.top_rated(games), "rating", threshold)
 
 
+@self_contained
 def games_rating_histogram(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, bins: int = 20
 ) -> DataFrame:
@@ -231,6 +234,7 @@ def platform_top_games(
     return analysis.best_per_platform(*CatalogTables(spark, data_dir, warehouse).games_and_bridge(RATING_FIELDS), top)
 
 
+@self_contained
 def platform_release_year_share(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Each platform's share of the releases of each year."""
     return analysis.release_year_shares(*CatalogTables(spark, data_dir, warehouse).games_and_bridge(["released"]))

@@ -14,7 +14,7 @@ from terrace.operators.columns import union_all
 from terrace.operators.loads import assign_surrogate_keys, dedupe_first, next_surrogate_key, upsert
 from terrace.operators.quality import require_key
 from terrace.plans.catalog import records
-from terrace.runtime import run_together, scratch_scope, stage
+from terrace.runtime import fit_partitions, run_together, scratch_scope, stage
 from terrace.sources.keyed import KeyedTable
 from terrace.sources.loading import SEED
 from terrace.sources.runs import PendingRuns
@@ -63,37 +63,38 @@ def load_typed(
 ) -> DataFrame:
     """Upsert the first raw record of each id into its typed table, created if absent, and return the table.
 
-    Only raw rows above those of the last load are parsed, unless rows have turned up among the earlier ones.
-    New ids are numbered on in the order of their raw rows, and written rows get ``loaded_at``, by default now.
-    A result with a repeated or null key, or a null name, is not published. A ``bridge`` gains the parsed pairs.
+    Only raw rows above those of the last load are parsed, unless rows have turned up among the earlier ones or
+    that load was stopped halfway. New ids are numbered on in the order of their raw rows, and written rows get
+    ``loaded_at``, by default now. A result with a repeated or null key, or a null name, is not published.
+    A ``bridge`` gains the parsed pairs.
     """
     table = _typed_table(warehouse, kind, TYPED_SCHEMAS[kind])
     covered = _Extent.of_last_load(table)
-    earlier = F.col("id") <= covered.highest_id if covered else F.lit(False)
-    *figures, rows_before = raw.agg(F.count("*"), F.coalesce(F.max("id"), F.lit(0)), F.count_if(earlier)).first()
-    extent = _Extent(*figures)
-    if extent == covered and (bridge is None or _Extent.of_last_load(bridge) == extent):
-        return table.read()
-
-    only_new = covered is not None and rows_before == covered.rows
-    parsed = _parse(raw.where(~earlier) if only_new else raw, kind, ["platforms"] if bridge else [])
+    if covered and (bridge is None or _Extent.of_last_load(bridge) == covered):
+        rows, rows_before = raw.agg(F.count("*"), F.count_if(F.col("id") <= covered.highest_id)).first()
+        if rows == rows_before == covered.rows:
+            return table.read()
+        covered = covered if rows_before == covered.rows else None
+    else:
+        covered = None
+
+    parsed, extent = _parse(raw, covered, kind, ["platforms"] if bridge else [])
     firsts = records.entries(parsed, ("row_id", *records.KINDS[kind]))
     firsts = firsts.withColumn("updated_at", F.lit(loaded_at) if loaded_at else F.current_timestamp())
-    if only_new:
-        firsts = firsts.join(table.read(), "source_id", "left_anti")
 
-    def extend_bridge() -> None:
-        if bridge and only_new and _Extent.of_last_load(bridge) == covered:
+    def load_entries() -> None:
+        offered = _with_ids(firsts.join(table.read(), "source_id", "left_anti") if covered else firsts, table, "row_id")
+        check = partial(require_key, keys="source_id", not_null="name")
+        table.update(offered.to(table.schema), _upserted, extent.load, check)
+
+    def load_pairs() -> None:
+        if bridge and covered:
             bridge.replace(records.game_platforms(parsed).union(bridge.read()).distinct(), extent.load)
         elif bridge:
-            rebuild_bridge(records.stored_records(raw, ["platforms"]) if only_new else parsed, bridge, extent.load)
+            rebuild_bridge(parsed, bridge, extent.load)
 
-    # The typed table is published last, since its load tells the next run where to go on.
-    numbered, _ = run_together(warehouse.spark, lambda: _with_ids(firsts, table, "row_id"), extend_bridge)
-    table.update(
-        numbered.to(table.schema), _upserted, extent.load, partial(require_key, keys="source_id", not_null="name")
-    )
-    return table.read()
+    run_together(warehouse.spark, load_entries, load_pairs)
+    return fit_partitions(table.read(), extent.rows)
 
 
 def open_bridge(warehouse: Warehouse) -> SnapshotTable:
@@ -150,17 +151,19 @@ def _typed_table(warehouse: Warehouse, name: str, schema: str) -> KeyedTable:
     return KeyedTable(warehouse, "clean", name, schema, partition=F.expr(f"id div {_IDS_PER_PARTITION}"))
 
 
-def _parse(raw: DataFrame, kind: str, further_fields: list[str]) -> DataFrame:
-    """Parse raw rows once for the steps that follow, and report those that they will leave out."""
+def _parse(raw: DataFrame, covered: _Extent | None, kind: str, further_fields: list[str]) -> tuple[DataFrame, _Extent]:
+    """Parse the raw rows above ``covered`` once, and report those that are left out. Returns the new extent too."""
+    waiting = raw.where(F.col("id") > covered.highest_id) if covered else raw
     parsed, counts = stage(
-        records.stored_records(raw, (*records.KINDS[kind], *further_fields)),
+        records.stored_records(waiting, (*records.KINDS[kind], *further_fields)),
+        highest=F.max("row_id"),
         unreadable=F.expr("count_if(NOT readable)"),
         without_id=F.expr("count_if(readable AND source_id IS NULL)"),
     )
     level = logging.WARNING if counts["unreadable"] or counts["without_id"] else logging.INFO
     message = "%(kind)s: of %(rows)d raw rows, %(unreadable)d unreadable and %(without_id)d without id are left out"
     log.log(level, message, {"kind": kind, **counts})
-    return parsed
+    return parsed, _Extent(counts["rows"] + (covered.rows if covered else 0), counts["highest"] or 0)
 
 
 def _with_ids(offers: DataFrame, table: KeyedTable, order_by: Names) -> DataFrame:

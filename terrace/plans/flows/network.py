@@ -7,7 +7,7 @@ from terrace.operators.graphs import connected_components, page_rank
 from terrace.operators.joins import densify
 from terrace.operators.ranking import global_rank
 from terrace.plans.flows.matrix import known_flows, with_zone_column
-from terrace.runtime import pin
+from terrace.runtime import pin_working_set
 
 
 def zone_totals(flows: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def flow_map_lines(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def hub_scores(trips: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
     """Every zone with its ``arrivals`` and its PageRank over the trips, which also credits indirect flows."""
-    flows = pin(known_flows(trips, zones))
+    flows = pin_working_set(known_flows(trips, zones))
     scores = page_rank(zones.select("zone_code"), flows, damping)
     arrivals = zone_totals(flows).select("zone_code", "arrivals")
     return densify(arrivals, scores, "zone_code").select("zone_code", "arrivals", "score")
@@ -67,7 +67,7 @@ def travel_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Containment is the share of the trips starting in an area that also end in it.
     """
-    flows = pin(known_flows(trips, zones))
+    flows = pin_working_set(known_flows(trips, zones))
     links = zone_totals(flows).select("zone_code", "main_destination")
     areas = connected_components(zones.select("zone_code"), links).toDF("zone_code", "area", "area_zones")
     containment = (

@@ -16,7 +16,7 @@ from terrace.plans.flows import estimates, matrix, models, network, pipeline
 from terrace.plans.flows.chaining import infer_destinations
 from terrace.plans.flows.matrix import PAIR
 from terrace.plans.flows.validation import upload_delays, validate_trips
-from terrace.runtime import scratch_scope
+from terrace.runtime import scratch_scope, self_contained
 from terrace.sources.files import csv_export, parquet_snapshot
 from terrace.sources.inputs import read_input, stream_input
 from terrace.sources.matrix_file import read_matrix
@@ -96,11 +96,13 @@ def od_flow_map_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.flow_map_lines(*_inputs(spark, data_dir))
 
 
+@self_contained
 def od_hub_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each zone is in the network of trips."""
     return network.hub_scores(*_inputs(spark, data_dir))
 
 
+@self_contained
 def od_travel_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commuting areas found by following each zone's main flow, and how self-contained they are."""
     return network.travel_areas(*_inputs(spark, data_dir))
@@ -121,6 +123,7 @@ def od_heavy_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_pairs(read_input(spark, data_dir, "trips"))
 
 
+@self_contained
 def od_matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix scaled up to each zone's counted departures and arrivals."""
     return models.balanced_matrix(*_inputs(spark, data_dir))
@@ -131,6 +134,7 @@ def od_gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.gravity_model(*_inputs(spark, data_dir))
 
 
+@self_contained
 def zones_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones clustered by the hours at which their trips start."""
     return models.profile_clusters(*_inputs(spark, data_dir))

@@ -20,6 +20,7 @@ from terrace.plans.listings import dashboard, insights, monitoring, pipeline, pr
 from terrace.plans.listings.cleaning import current_listings, flatten_listings, in_field_order
 from terrace.plans.listings.refresh import refresh_stale_shelters
 from terrace.plans.listings.settings import DEFAULTS, ListingsSettings
+from terrace.runtime import self_contained
 from terrace.sources.crawls import CRAWL, number_records, read_sample_file, read_with_fallback
 from terrace.sources.files import read_json_snapshot
 from terrace.sources.inputs import SCHEMAS, has_input, read_input
@@ -128,6 +129,7 @@ def listings_stored_sources(
     return provenance.stored_sources(warehouse or Warehouse.scratch(spark), table)
 
 
+@self_contained
 def listings_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -176,6 +178,7 @@ def listings_facet_cube(
     return cube.withColumnsRenamed({"ageGroup": "age_group", "activityLevel": "activity_level"})
 
 
+@self_contained
 def listings_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed run, its sources and the records that it receives, drops, inserts and replaces."""
     return monitoring.audit_runs(_pages(spark, data_dir), _fallback(spark, data_dir), _records(spark, data_dir))
@@ -240,6 +243,7 @@ def listings_coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_numeric(loose, list(_LOOSE_NUMBERS.values()))
 
 
+@self_contained
 def listings_relisted_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ids that shared pictures show to be one cat listed again."""
     return insights.relisted_groups(_records(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Reports against results worked out by hand, as a check that does not go through the reference SQL.
+"""Reports against results worked out by hand, as a check that does not go through the DuckDB SQL.
 
 The games, cats and children here are made up for the tests.
 """
