@@ -76,11 +76,11 @@ class FreshFolder(OwnPath):
         self._spark = spark
         super().__init__(spark, self.path)
 
-    def hand_over(self, name: str, folder: str) -> OwnPath:
-        """Move a file from here into another folder, which must not have one of that name."""
-        source, target = StoragePath(self._spark, f"{self.path}/{name}"), OwnPath(self._spark, f"{folder}/{name}")
+    def move(self, name: str, path: str) -> OwnPath:
+        """Move a file from here to a path where there is none."""
+        source, target = StoragePath(self._spark, f"{self.path}/{name}"), OwnPath(self._spark, path)
         if target.exists() or not self._system.rename(source._path, target._path):
-            raise OSError(f"cannot move {name} to {folder}")
+            raise OSError(f"cannot move {name} to {path}")
         return target
 
 

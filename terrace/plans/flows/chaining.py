@@ -35,9 +35,8 @@ def infer_destinations(trips: DataFrame, zones: DataFrame, max_gap_hours: float
     following = chained.selectExpr("number - 1 AS number", "struct(scan_id, card_id, started_at, origin) AS next")
     gap = elapsed_micros(F.col("started_at"), F.col("next.started_at"))
     continues = (F.col("next.card_id") == F.col("card_id")) & (gap <= max_gap_hours * MICROS_PER_HOUR)
-    found = chained.where("is_open").join(following, "number", "left").withColumn(
-        "next", F.when(continues, F.col("next"))
-    )
+    found = chained.where("is_open").join(following, "number", "left")
+    found = found.withColumn("next", F.when(continues, F.col("next")))
     return union_all(found, journeys.where(F.col("is_open") & ~chainable)).selectExpr(
         "scan_id",
         "card_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from terrace.runtime import self_contained, stage
 from terrace.sources.versions import FileFormat
 
-TEXT_LINES = FileFormat("text", {"lineSep": "\n"}, {"lineSep": "\n"})
+TEXT_LINES = FileFormat("text", {"lineSep": "\n"}, {"lineSep": "\n"}, suffix=".csv")
 
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -56,9 +56,8 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     turns = lines.where("""regexp_count(value, '"') % 2 = 1""").agg(F.sort_array(F.collect_list("place"))).scalar()
     earlier = lines.withColumn("turns", turns).selectExpr("*", "filter(turns, turn -> turn < place) AS earlier")
     records = earlier.groupBy(F.expr("if(size(earlier) % 2 = 1, element_at(earlier, -1), place) AS start"))
-    return records.agg(F.expr(r"array_join(sort_array(collect_list(struct(place, value))).value, '\n')")).toDF(
-        "place", "value"
-    )
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(place, value))).value, '\n')")
+    return records.agg(joined).toDF("place", "value")
 
 
 def _quoted(label: Column) -> Column:

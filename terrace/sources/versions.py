@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from typing import Literal, NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,14 @@ class FileFormat:
     name: str
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    suffix: str | None = None
+
+    def save(self, writer: DataFrameWriter, folder: FreshFolder) -> None:
+        """Write files into the folder, and give them the ``suffix`` if that is not the one that Spark uses."""
+        writer.save(folder.path, self.name, **self.write_options)
+        for name in folder.names() if self.suffix else ():
+            if name.startswith("part-"):
+                folder.move(name, f"{folder.path}/{name.rpartition('.')[0]}{self.suffix}")
 
 
 PARQUET = FileFormat("parquet")
@@ -185,7 +193,7 @@ class VersionedFolder:
         writer = observed.write
         if partition is not None:
             writer = observed.withColumn(PARTITION, partition).write.partitionBy(PARTITION)
-        writer.save(folder.path, self.file_format.name, **self.file_format.write_options)
+        self.file_format.save(writer, folder)
         for name in also:
             StoragePath(self.spark, f"{folder.path}/{PARTITION}={name}").make_folder()
         figures = observation.get

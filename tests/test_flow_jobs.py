@@ -23,7 +23,7 @@ def trip(scan_id, origin, destination, started=3, received=3):
 
 def exported_files(warehouse, name):
     folder = Path(urlparse(dict(exports_paths(warehouse.spark, warehouse.root).collect())[name]).path)
-    return [list(csv.reader(file.read_text().splitlines())) for file in folder.glob("part-*")]
+    return [list(csv.reader(file.read_text().splitlines())) for file in folder.glob("*.csv")]
 
 
 def test_the_matrix_file_is_square_and_sorted_and_a_rerun_replaces_it(spark, warehouse, tmp_path, caplog):

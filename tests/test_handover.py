@@ -12,7 +12,7 @@ from tests.comparison import run_sql
 
 def read_csv_folder(folder):
     headers, count = set(), 0
-    for file in folder.glob("part-*"):
+    for file in folder.glob("*.csv"):
         with file.open(newline="") as text:
             header, *lines = csv.reader(text)
         headers.add(tuple(header))

@@ -151,7 +151,7 @@ def test_a_matrix_file_keeps_awkward_labels(spark, tmp_path):
     lines = matrix_lines(frame(spark, "origin string, destination string, n bigint", cells))
     path = files.csv_export(lines, str(tmp_path), TEXT_LINES).path
     assert rows(read_matrix(spark, path, "origin", "destination", "n")) == bag(*cells)
-    (file,) = Path(path).glob("part-*")
+    (file,) = Path(path).glob("*.csv")
     with file.open(newline="") as text:
         header, *body = csv.reader(text)
     assert [(line[0], label, int(n)) for line in body for label, n in zip(header[1:], line[1:], strict=True)] == cells
