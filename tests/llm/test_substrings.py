@@ -52,6 +52,11 @@ def test_suffixes_their_transform_and_their_common_prefixes(tmp_path, alphabet,
     assert list(tmp_path.iterdir()) == []
 
 
+def test_no_strings_have_no_suffixes(tmp_path):
+    found = sort_suffixes(np.zeros((0, 8), np.uint8), np.zeros(0, np.int64), tmp_path.as_uri())
+    assert [len(values) for values in found] == [0, 0, 0]
+
+
 def test_sample_documents(spark, sample_dir):
     expected = expected_removals(stored_rows(sample_dir, "documents", "doc_id", "text"), 50)
     assert rows(suffix_array_dedup(spark, sample_dir)) == bag(
