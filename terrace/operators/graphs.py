@@ -11,6 +11,8 @@ from terrace.operators.columns import union_all
 from terrace.operators.skew import Lookup
 from terrace.runtime import ROWS_PER_TASK, fit_partitions, self_contained, stage, staged
 
+# Under the same lots, a star is gone after two passes. New lots for each pass would only halve it.
+_PASSES_PER_DRAW = 4
 _EXTRAPOLATION_MEMORY = 24
 _MAX_STEPS = 2_000
 
@@ -29,7 +31,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def linked_components(edges: DataFrame) -> DataFrame:
     """The ``component`` and ``component_size`` of each ``node`` that has an edge to another one.
 
-    Every pass merges each node into the neighbour that draws the lowest lot. That removes a fixed
+    Every pass merges each node into the neighbour that draws the lowest lot. Each new draw removes a fixed
     share of the nodes in expectation, so even a long chain takes a logarithmic number of passes over
     ever fewer edges (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
@@ -99,7 +101,7 @@ def _shrink(edges: DataFrame) -> list[Lookup]:
         edges, figures = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if not figures["rows"]:
             return merges
-        merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges)), "node"))
+        merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges) // _PASSES_PER_DRAW), "node"))
         for end, other in ("ab", "ba"):
             edges = merges[-1].join(edges, "inner", on=end, spread_by=other).selectExpr(f"label AS {end}", other)
 
