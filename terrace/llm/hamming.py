@@ -26,11 +26,10 @@ def block_bits(fingerprint: Column, block: Column) -> list[Column]:
     return [fingerprint.bitwiseAND(block)]
 
 
-def cell_mates(fingerprints: DataFrame, radius: int, cell_size: int, key: BlockKey = block_bits) -> DataFrame:
-    """Rows ``a`` and ``b`` that share a cell, as a join that the caller filters. Needs a scratch scope.
+def hamming_cells(fingerprints: DataFrame, radius: int, cell_size: int, key: BlockKey = block_bits) -> DataFrame:
+    """Each row once for every ``cell`` that it is in. Any two within ``radius`` share one. Needs a scratch scope.
 
-    ``fingerprints`` has one row per distinct ``fingerprint``. Every pair within ``radius`` occurs at
-    least once, with the lower fingerprint in ``a``. ``key`` gives the columns that name a cell; they
+    ``fingerprints`` has one row per distinct ``fingerprint``. ``key`` gives the columns that name a cell; they
     must be equal for fingerprints that agree on the block.
     """
     if not 0 <= radius < BITS:
@@ -47,8 +46,12 @@ def cell_mates(fingerprints: DataFrame, radius: int, cell_size: int, key: BlockK
         unsettled = crowded.join(members, "left_semi", spread_by="fingerprint")
         members, figures = stage(unsettled, free=F.collect_set("free"))
         masks = figures["free"]
-    cells = reduce(DataFrame.unionByName, settled, members).drop("free")
-    return cells.alias("a").join(cells.alias("b"), F.expr("a.cell = b.cell AND a.fingerprint < b.fingerprint"))
+    return reduce(DataFrame.unionByName, settled, members).drop("free")
+
+
+def cell_mates(cells: DataFrame, condition: str, how: str = "inner") -> DataFrame:
+    """The join of the members ``a`` and ``b`` of each cell that meet a SQL condition."""
+    return cells.alias("a").join(cells.alias("b"), F.expr(f"a.cell = b.cell AND {condition}"), how)
 
 
 def signed(bits: int) -> int:

@@ -4,15 +4,15 @@ A line is compared by its *words*: runs of letters and digits, in lower case. Li
 are one *variant*. Two variants are linked if the SimHashes of their sets of words differ in few bits
 and their edit similarity, counted in words, is high enough. Each connected group keeps its first occurrence.
 
-Only connections matter, so a group of near copies is not verified pair by pair. A first step tries one or
-two promising partners per variant. A second one tries every candidate pair that is still unconnected.
+Only connections matter, so the pairs within a group of near copies are never listed. A first step tries a
+few promising partners per variant. A second one tries every candidate pair that is still unconnected.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.columns import document_key, wrapped
-from terrace.llm.hamming import cell_mates
+from terrace.llm.hamming import cell_mates, hamming_cells
 from terrace.operators.graphs import linked_components
 from terrace.operators.skew import Lookup
 from terrace.runtime import self_contained, stage
@@ -106,21 +106,21 @@ def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float, cell
     """The ``key`` of each document that keeps lines, with their ascending ``numbers``."""
     variants, _ = stage(line_fingerprints(texts).groupBy("fingerprint", "digest").agg(F.min("place").alias("place")))
     fingerprints, _ = stage(variants.where("fingerprint IS NOT NULL").groupBy("fingerprint").count())
-    near, _ = stage(
-        cell_mates(fingerprints.select("fingerprint"), max_distance, cell_size)
-        .where(f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}")
-        .selectExpr("a.fingerprint AS a", "b.fingerprint AS b")
-        .distinct()
-    )
-    contested = near.selectExpr("explode(array(a, b))").union(fingerprints.where("count > 1").select("fingerprint"))
-    candidates = Lookup(contested.distinct().toDF("fingerprint"), "fingerprint")
+    near = f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}"
+    cells = hamming_cells(fingerprints.select("fingerprint"), max_distance, cell_size)
+    cells, _ = stage(cell_mates(cells, f"{near} AND a.fingerprint != b.fingerprint", "left_semi"))
+    contested = cells.select("fingerprint").union(fingerprints.where("count > 1").select("fingerprint"))
+    candidates = Lookup(contested.distinct(), "fingerprint")
     places = candidates.join(variants.where("fingerprint IS NOT NULL"), "left_semi", spread_by="digest")
     lines, _ = stage(_spelled(texts, places).withColumn("line", F.monotonically_increasing_id()))
 
     groups = lines.selectExpr("line", "fingerprint", "place", "line AS group")
     spellings = Lookup(lines.select("line", "spelling"), "line")
     for pairs_to_try in (_promising_pairs, _unconnected_pairs):
-        links = _similar(stage(pairs_to_try(groups, near))[0], spellings, min_similarity)
+        pairs, figures = stage(pairs_to_try(groups, cells, near))
+        if not figures["rows"]:
+            continue
+        links = _similar(pairs, spellings, min_similarity)
         merged = Lookup(linked_components(links).selectExpr("node AS group", "component"), "group")
         if merged.rows:
             regrouped = merged.join(groups, "left", spread_by="line")
@@ -151,28 +151,35 @@ def _spelled(texts: DataFrame, places: DataFrame) -> DataFrame:
     return holders.selectExpr(f"inline({picked})").select("place", "fingerprint", spelling.alias("spelling"))
 
 
-def _promising_pairs(groups: DataFrame, near: DataFrame) -> DataFrame:
-    """Each line with the leader of its fingerprint, and each leader with that of its most central neighbour."""
+def _promising_pairs(groups: DataFrame, cells: DataFrame, near: str) -> DataFrame:
+    """Each line with the leader of its fingerprint, and each leader with its most central neighbour in each cell."""
     leaders = groups.groupBy("fingerprint").agg(F.min("line").alias("leader"), F.count("*").alias("lines"))
     leaders = Lookup(leaders, "fingerprint")
-    neighbours = near.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    degrees = neighbours.groupBy("b").count()
-    centrality = leaders.table.withColumnRenamed("fingerprint", "b").join(degrees, "b")
-    best = neighbours.join(centrality, "b").groupBy("a").agg(F.expr("max(struct(lines, count, leader)).leader AS best"))
-    across = leaders.table.join(best, F.col("fingerprint") == F.col("a")).select("leader", "best")
+    members = F.expr("collect_list(struct(lines, fingerprint, leader)) AS members")
+    centrality = f"struct(a.lines, size(filter(members, b -> {near})) AS neighbours, a.fingerprint, a.leader)"
+    across = (
+        cells.join(leaders.table, "fingerprint")
+        .groupBy("cell")
+        .agg(members)
+        .selectExpr(f"sort_array(transform(members, a -> {centrality}), false) AS members")
+        .selectExpr(
+            f"""inline(transform(members, a -> struct(
+                a.leader, filter(members, b -> {near} AND a.leader != b.leader)[0].leader AS best)))"""
+        )
+    )
     within = leaders.join(groups, "inner", spread_by="line").where("line != leader").select("line", "leader")
     pairs = across.union(within).selectExpr("least(leader, best) AS a", "greatest(leader, best) AS b").distinct()
     return pairs.selectExpr("a", "b", "a AS group_a", "b AS group_b")
 
 
-def _unconnected_pairs(groups: DataFrame, near: DataFrame) -> DataFrame:
+def _unconnected_pairs(groups: DataFrame, cells: DataFrame, near: str) -> DataFrame:
     """All lines of different groups whose fingerprints are equal or near."""
     parts = groups.select("fingerprint", "group").distinct()
-    adjacent = near.union(groups.selectExpr("fingerprint AS a", "fingerprint AS b").distinct()).toDF("in_a", "in_b")
+    members = parts.join(cells, "fingerprint").unionByName(parts.withColumn("cell", F.col("fingerprint")))
     pairs = (
-        adjacent.join(parts.toDF("in_a", "group_a"), "in_a")
-        .join(parts.toDF("in_b", "group_b"), "in_b")
-        .where("if(in_a = in_b, group_a < group_b, group_a != group_b)")
+        cell_mates(members, f"a.group < b.group AND {near}")
+        .selectExpr("a.fingerprint AS in_a", "a.group AS group_a", "b.fingerprint AS in_b", "b.group AS group_b")
+        .distinct()
     )
     for end in "ab":
         keys = [f"in_{end}", f"group_{end}"]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.batches import map_texts
 from terrace.llm.columns import document_key, wrapped
-from terrace.llm.hamming import BITS, cell_mates, signed
+from terrace.llm.hamming import BITS, cell_mates, hamming_cells, signed
 from terrace.operators.graphs import linked_components
 from terrace.operators.loads import dedupe_first
 from terrace.operators.skew import Lookup
@@ -60,7 +60,7 @@ def close_fingerprints(
     # Each pivot rules out about two in three distant pairs, so a few of them leave little for the whole table.
     leading = [f"abs(a.distances[{index}] - b.distances[{index}]) <= {max_distance}" for index in range(min(4, pivots))]
     return (
-        cell_mates(tables, max_distance, cell_size, distances_within)
+        cell_mates(hamming_cells(tables, max_distance, cell_size, distances_within), "a.fingerprint < b.fingerprint")
         .where(" AND ".join(leading))
         .where(f"array_max(zip_with(a.distances, b.distances, (x, y) -> abs(x - y))) <= {max_distance}")
         .where(f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}")
