@@ -25,7 +25,7 @@ from terrace.plans.listings.cleaning import (
 from terrace.plans.listings.settings import DEFAULTS, FIELDS, ListingsSettings
 from terrace.runtime import run_together, scratch_scope, staged
 from terrace.sources.crawls import RECORD_ORDER, Extraction, overtaken, read_with_fallback
-from terrace.sources.files import JSON_LINES
+from terrace.sources.files import JSON_LINES, json_snapshot
 from terrace.sources.keyed import KeyedTable, MergingTable
 from terrace.sources.runs import PendingRuns, Run, each_run, run_states
 from terrace.sources.versions import VersionedFolder
@@ -143,6 +143,6 @@ def _snapshot_steps(
 
     return [
         partial(save, f"{run.load}-{len(snapshot.history())}")
-        for snapshot, save in ((raw, partial(raw.replace, rows)), (clean, save_cleaned))
+        for snapshot, save in ((raw, partial(json_snapshot, rows, raw.path)), (clean, save_cleaned))
         if (Run.latest(snapshot.loads()) or run) <= run
     ]
