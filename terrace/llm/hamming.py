@@ -46,7 +46,9 @@ def hamming_cells(fingerprints: DataFrame, radius: int, cell_size: int, key: Blo
         unsettled = crowded.join(members, "left_semi", spread_by="fingerprint")
         members, figures = stage(unsettled, free=F.collect_set("free"))
         masks = figures["free"]
-    return reduce(DataFrame.unionByName, settled, members).drop("free")
+    cells = reduce(DataFrame.unionByName, settled, members).drop("free")
+    # Spark would push a semi-join below the union, and so sort all cells once for every level.
+    return stage(cells)[0] if settled else cells
 
 
 def cell_mates(cells: DataFrame, condition: str, how: str = "inner") -> DataFrame:
