@@ -60,8 +60,8 @@ def find_contamination(
     of it, the ``similarity`` of the best stretch, and that one's ``start`` and exclusive ``end`` in characters.
     Items travel to the tasks in measured portions of about ``index_bytes``, each in one pass over the documents.
 
-    An item with fewer words than a shingle is one shingle. Items without words match nothing, and neither do
-    null texts or texts shorter than an item's window. Repeated items count once, and a null ``item_id`` is
+    An item with fewer words than a shingle is one shingle, and a text with fewer words than a window is one window.
+    Items and texts that are null or without words match nothing. Repeated items count once, and a null ``item_id`` is
     reported as null. Repeated rows get repeated results, other columns are ignored, and no rows give no rows.
     """
     found = _with_matches(docs.select("doc_id", "text"), benchmark, matching, index_bytes)
@@ -91,6 +91,15 @@ def window_fingerprints(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[
             yield size, first, np.packbits(votes > size // 2).view(np.uint64)
 
 
+def text_fingerprints(words: Words, texts: np.ndarray) -> np.ndarray:
+    """The SimHash of all words of each of the given texts, which have at least one."""
+    sizes = np.diff(words.bounds)[texts]
+    owners, numbers = expand(sizes)
+    bits = np.unpackbits(words.hashes[words.bounds[texts[owners]] + numbers].view(np.uint8)).reshape(-1, 64)
+    votes = np.add.reduceat(bits, np.cumsum(sizes) - sizes, dtype=np.min_scalar_type(sizes.max(initial=0)))
+    return np.packbits(votes > sizes[:, None] // 2).view(np.uint64)
+
+
 class MultiIndex:
     """Fingerprints sorted by each of their blocks, for searches within a Hamming radius."""
 
@@ -189,7 +198,7 @@ class _Scanner:
 
     def _candidates(self, words: Words) -> list[tuple[int, int, int, int]]:
         """Sorted stretches to verify: the text, the passage, and the words that line up with all of that."""
-        found = set()
+        found = set(self._short_candidates(words))
         for size, offset, fingerprints in window_fingerprints(words.hashes, list(self._indexes)):
             index, indexed_firsts = self._indexes[size]
             places, entries = index.search(fingerprints)
@@ -202,6 +211,18 @@ class _Scanner:
                 found.update(map(tuple, stretches.tolist()))
         return sorted(found)
 
+    def _short_candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Whole texts that are too short for a window, such as an item that stands alone and lacks a word."""
+        lengths = np.diff(words.bounds)
+        short = np.flatnonzero((lengths > 0) & (lengths < max(self._indexes, default=0)))
+        fingerprints = text_fingerprints(words, short)
+        for size, (index, indexed_firsts) in self._indexes.items():
+            shorter = lengths[short] < size
+            places, entries = index.search(fingerprints[shorter])
+            texts, passages = short[shorter][places], self._words.texts[indexed_firsts[entries]]
+            stretches = np.column_stack([texts, passages, words.bounds[texts], words.bounds[texts + 1]])
+            yield from map(tuple, stretches.tolist())
+
     def _similarity(self, passage: int, stretch: list[bytes]) -> float:
         ours = self._shingles(self._words.spelled(*self._words.bounds[passage : passage + 2]))
         theirs = self._shingles(stretch)

@@ -73,6 +73,15 @@ def test_copies_light_edits_and_awkward_rows(spark, size_step, index_bytes):
     assert 0.8 < matches[3][0].similarity < matches[1][0].similarity == 1
 
 
+@pytest.mark.parametrize("size_step", [1, 1.125])
+def test_an_item_that_stands_alone_and_lacks_a_word(spark, size_step):
+    words = ITEMS[5][1].split()
+    texts = [words[1:], words[:-1], words[:150] + words[151:], words[:200], words[:0:-1]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = sorted(find_contamination(docs, benchmark(spark, ITEMS), Matching(size_step=size_step)).collect())
+    assert [[match.item_id for match in row.matches] for row in found] == [[5], [5], [5], [], []]
+
+
 def test_a_long_line_of_an_item_is_enough_and_a_short_one_is_not(spark):
     question, answer = prose("question", 13), prose("answer", 12)
     docs = documents(spark, [(1, f"Q: {question}"), (2, f"A: {answer}"), (3, f"{question} {answer}")])
