@@ -6,8 +6,14 @@ and their edit similarity, counted in words, is high enough. Each connected grou
 
 Only connections matter, so the pairs within a group of near copies are never listed. A first step tries a
 few promising partners per variant. A second one tries every candidate pair that is still unconnected.
+
+A fingerprint ignores word order, so very many different lines may share one. Among these, a candidate pair must
+also share a *segment*: ``k`` edits leave one of any ``k + 1`` disjoint runs of words intact, so no link is lost.
 """
 
+from functools import partial
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +25,8 @@ from terrace.runtime import self_contained, stage
 
 _WORD = r"[\p{Alnum}\p{L}\p{M}\p{N}]+"
 _STRETCH = 512
+# Two fingerprints are crowded if they make more unconnected pairs than this for each of their lines.
+_PAIRS_PER_LINE = 8
 
 # A sum counts the votes for four bits at once, each in a lane of a long. That takes up to so many words.
 _LANE, _GUARD = 16, 14
@@ -114,23 +122,44 @@ def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float, cell
     places = candidates.join(variants.where("fingerprint IS NOT NULL"), "left_semi", spread_by="digest")
     lines, _ = stage(_spelled(texts, places).withColumn("line", F.monotonically_increasing_id()))
 
-    groups = lines.selectExpr("line", "fingerprint", "place", "line AS group")
-    spellings = Lookup(lines.select("line", "spelling"), "line")
-    for pairs_to_try in (_promising_pairs, _unconnected_pairs):
-        pairs, figures = stage(pairs_to_try(groups, cells, near))
-        if not figures["rows"]:
-            continue
-        links = _similar(pairs, spellings, min_similarity)
-        merged = Lookup(linked_components(links).selectExpr("node AS group", "component"), "group")
-        if merged.rows:
-            regrouped = merged.join(groups, "left", spread_by="line")
-            groups, _ = stage(regrouped.withColumn("group", F.coalesce("component", "group")).drop("component"))
-
+    groups = _grouped(lines, cells, near, min_similarity)
     firsts = groups.groupBy("group").agg(F.min("place").alias("place")).select("place")
     kept = variants.select("place").join(lines, "place", "left_anti").union(firsts)
     return kept.groupBy("place.key").agg(F.sort_array(F.collect_list("place.number")).alias("numbers"))
 
 
+def _grouped(lines: DataFrame, cells: DataFrame, near: str, min_similarity: float) -> DataFrame:
+    """Each ``line`` with its ``fingerprint``, its ``place`` and its connected ``group``."""
+    spellings = Lookup(lines.select("line", "spelling"), "line")
+    merged = partial(_merged, spellings=spellings, min_similarity=min_similarity)
+    groups = lines.selectExpr("line", "fingerprint", "place", "line AS group")
+    groups = merged(groups, _promising_pairs(groups, cells, near))
+
+    neighbours, figures = stage(_unsettled_neighbours(groups, cells, near), crowded=F.count_if("crowded"))
+    if figures["crowded"] < figures["rows"]:
+        sparse = neighbours.where("NOT crowded AND fingerprint <= neighbour")
+        asking = groups.join(sparse, "fingerprint").withColumnRenamed("neighbour", "key")
+        groups = merged(groups, _unconnected_pairs(asking, groups.withColumnRenamed("fingerprint", "key")))
+    if figures["crowded"]:
+        sides = _segment_keys(lines, neighbours.where("crowded"), min_similarity)
+        for pairs_to_try in (_pairs_with_leaders, _unconnected_pairs):
+            groups = merged(groups, pairs_to_try(*(side.join(groups, "line") for side in sides)))
+    return groups
+
+
+def _merged(groups: DataFrame, pairs: DataFrame, spellings: Lookup, min_similarity: float) -> DataFrame:
+    """``groups`` after joining those that a similar pair of lines connects."""
+    pairs, figures = stage(pairs)
+    if not figures["rows"]:
+        return groups
+    links = _similar(pairs, spellings, min_similarity)
+    components = Lookup(linked_components(links).selectExpr("node AS group", "component"), "group")
+    if not components.rows:
+        return groups
+    regrouped = components.join(groups, "left", spread_by="line")
+    return stage(regrouped.withColumn("group", F.coalesce("component", "group")).drop("component"))[0]
+
+
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
@@ -172,19 +201,64 @@ def _promising_pairs(groups: DataFrame, cells: DataFrame, near: str) -> DataFram
     return pairs.selectExpr("a", "b", "a AS group_a", "b AS group_b")
 
 
-def _unconnected_pairs(groups: DataFrame, cells: DataFrame, near: str) -> DataFrame:
-    """All lines of different groups whose fingerprints are equal or near."""
-    parts = groups.select("fingerprint", "group").distinct()
-    members = parts.join(cells, "fingerprint").unionByName(parts.withColumn("cell", F.col("fingerprint")))
-    pairs = (
-        cell_mates(members, f"a.group < b.group AND {near}")
-        .selectExpr("a.fingerprint AS in_a", "a.group AS group_a", "b.fingerprint AS in_b", "b.group AS group_b")
-        .distinct()
+def _unsettled_neighbours(groups: DataFrame, cells: DataFrame, near: str) -> DataFrame:
+    """Each ``fingerprint`` with every equal or near ``neighbour`` unless all their lines are in one group."""
+    parts = groups.groupBy("fingerprint", "group").count()
+    sizes = parts.groupBy("fingerprint").agg(F.expr("sum(count) AS lines"), F.expr("max(struct(count, group)) AS main"))
+    members = sizes.join(cells, "fingerprint").unionByName(sizes.withColumn("cell", F.col("fingerprint")))
+    pairs = "a.lines * b.lines - if(a.main.group = b.main.group, a.main.count * b.main.count, 0)"
+    crowded = f"{pairs} > {_PAIRS_PER_LINE} * (a.lines + b.lines) AS crowded"
+    mates = cell_mates(members, f"{near} AND {pairs} > 0")
+    return mates.selectExpr("a.fingerprint AS fingerprint", "b.fingerprint AS neighbour", crowded).distinct()
+
+
+def _segment_keys(lines: DataFrame, neighbours: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` of each segment that a ``line`` asks its neighbours for, and of each run of words that it offers.
+
+    Of two similar lines, the longer asks for a key that the shorter offers. Segments are as long as they can
+    be while a line has one more of them than it may have edits. One that is cut short matches only a line's end.
+    """
+    words = max(1, ceil(1 / max(1 - min_similarity, 1e-3) - 1e-9) - 1)
+    edits = _allowed_edits("length(spelling)", min_similarity)
+
+    def keys(holders: DataFrame, fingerprint: str, starts: str) -> DataFrame:
+        hashes = f"transform({starts}, at -> xxhash64({fingerprint}, slice(words, at, {words})))"
+        split = holders.selectExpr("*", "split(spelling, '') AS words")
+        return stage(split.selectExpr("line", f"explode(array_distinct({hashes})) AS key"))[0]
+
+    return (
+        keys(lines.join(neighbours, "fingerprint"), "neighbour", f"sequence(1, 1 + {words} * {edits}, {words})"),
+        keys(lines.join(neighbours, "fingerprint", "left_semi"), "fingerprint", "sequence(1, size(words) + 1)"),
     )
-    for end in "ab":
-        keys = [f"in_{end}", f"group_{end}"]
-        pairs = pairs.join(groups.select("fingerprint", "group", "line").toDF(*keys, end), keys)
-    return pairs.select("a", "b", "group_a", "group_b")
+
+
+def _pairs_with_leaders(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each asking line with the first line that offers its ``key``, if that is in another group."""
+    leaders = Lookup(offered.groupBy("key").agg(F.expr("min(struct(line, group)) AS leader")), "key")
+    pairs = leaders.join(asking, "inner", spread_by="line").where("group != leader.group")
+    return _each_once(pairs.select("line", "leader.line", "group", "leader.group").toDF("a", "b", "group_a", "group_b"))
+
+
+def _unconnected_pairs(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each asking line with all lines of other groups that offer its ``key``. Groups are paired before their lines."""
+    sides = [
+        side.select("key", "group", "line").toDF("key", f"group_{end}", end)
+        for end, side in zip("ab", (asking, offered))
+    ]
+    ours, theirs = (side.drop("a", "b").distinct() for side in sides)
+    pairs = ours.join(theirs, "key").where("group_a != group_b")
+    for end, side in zip("ab", sides):
+        pairs = pairs.join(side, ["key", f"group_{end}"])
+    return _each_once(pairs)
+
+
+def _each_once(pairs: DataFrame) -> DataFrame:
+    ends = ["least(a, b)", "greatest(a, b)", "least(group_a, group_b)", "greatest(group_a, group_b)"]
+    return pairs.selectExpr(*ends).toDF("a", "b", "group_a", "group_b").distinct()
+
+
+def _allowed_edits(words: str, min_similarity: float) -> str:
+    return f"int({1 - min_similarity}D * {words} + 1e-9)"
 
 
 def _similar(pairs: DataFrame, spellings: Lookup, min_similarity: float) -> DataFrame:
@@ -192,7 +266,7 @@ def _similar(pairs: DataFrame, spellings: Lookup, min_similarity: float) -> Data
     for end, other in ("ab", "ba"):
         pairs = spellings.join(pairs, "inner", on=end, spread_by=other).withColumnRenamed("spelling", f"words_{end}")
     longer = "greatest(length(words_a), length(words_b))"
-    allowed = f"int({1 - min_similarity}D * {longer} + 1e-9)"
+    allowed = _allowed_edits(longer, min_similarity)
     # Editing stretch by stretch is one way to edit, so its cost is an upper bound, and it takes linear time.
     stretch = f"levenshtein(substr(words_a, at, {_STRETCH}), substr(words_b, at, {_STRETCH}))"
     bound = f"aggregate(sequence(1, {longer}, {_STRETCH}), 0, (edits, at) -> edits + {stretch})"

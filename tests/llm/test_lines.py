@@ -6,6 +6,7 @@ from random import Random
 import regex
 import xxhash
 
+from terrace.llm import lines as line_dedup_steps
 from terrace.llm.columns import document_key
 from terrace.llm.hamming import signed
 from terrace.llm.lines import dedupe_lines, drop_repeated_lines, line_fingerprints
@@ -68,6 +69,29 @@ def test_awkward_rows_near_copies_and_shuffled_words(large_spark):
     assert rows(dedupe_lines(documents(large_spark, docs), cell_size=30)) == expected_texts(docs)
 
 
+def test_many_lines_with_one_set_of_words_are_not_compared_pair_by_pair(either_spark, monkeypatch):
+    draw, texts = Random(0), []
+    for size in (5, 11, 20):
+        words = prose(size, size).split()
+        for _ in range(20 if size == 5 else 80):
+            order = draw.sample(words, size)
+            texts.append(" ".join(order))
+            for _ in range(draw.randint(1, size // 4 + 1)):
+                order.insert(draw.randint(0, len(order)), draw.choice(words))
+            texts.append(" ".join(order))
+    # A family of near copies among them, none of which is the first line of its fingerprint.
+    texts += [" ".join([*words[: n % 20], words[n // 20], *words[n % 20 :]]) for n in range(200)]
+    docs, tried, similar_pairs = list(enumerate(texts)), [], line_dedup_steps._similar
+
+    def counted(pairs, *settings):
+        tried.append(pairs.count())
+        return similar_pairs(pairs, *settings)
+
+    monkeypatch.setattr(line_dedup_steps, "_similar", counted)
+    assert rows(dedupe_lines(documents(either_spark, docs))) == expected_texts(docs)
+    assert sum(tried) < 10 * len(docs)
+
+
 def test_fingerprints_on_both_sides_of_the_capacity_of_a_lane(spark):
     lines = {size: [f"w{n}" for n in range(size)] for size in (1, 2, 32_767, 32_768)}
     texts = documents(spark, [(size, " ".join(words)) for size, words in lines.items()])
