@@ -49,7 +49,8 @@ def grow_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFram
     """Each ``point`` with every leaf that it reaches as ``node``, and whether it is in that one's ``core``.
 
     ``points`` has a unique ``point``, a ``vector``, its ``length``, and a ``root`` that is equal for those
-    that may be linked. A leaf exceeds the leaf size only if no cut can divide it. Needs a scratch scope.
+    that may be linked. A leaf exceeds the leaf size only if no cut can divide it. A root that needs no cut
+    is the same leaf in every tree, and comes once. Needs a scratch scope.
     """
 
     @F.arrow_udf("string")
@@ -57,14 +58,17 @@ def grow_leaves(points: DataFrame, forest: Forest, threshold: float) -> DataFram
         return _projections(forest, vectors, lengths)
 
     per_tree = forest.max_depth + _CHOICES
+    large = Lookup(points.groupBy("root").count().where(F.col("count") > forest.leaf_size), "root")
     members, _ = stage(
-        points.select("point", "root", project("vector", "length").alias("projections"))
+        large.join(points, "left_semi", spread_by="point")
+        .select("point", "root", project("vector", "length").alias("projections"))
         .selectExpr("*", f"explode(sequence(0, {forest.trees - 1})) AS tree")
         .selectExpr(
             "point", "xxhash64(root, tree) AS node", f"substr(projections, tree * {per_tree} + 1, {per_tree}) AS ahead"
         )
     )
-    leaves = []
+    uncut = large.join(points.select("point", "root"), "left_anti", spread_by="point")
+    leaves = [uncut.selectExpr("point", "root AS node", "false AS core")]
     while True:
         small, tight = _cut_by_projections(members, forest, reach=_STEPS * sqrt(2 - 2 * threshold))
         leaves.append(small.withColumn("core", F.lit(False)))

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from terrace.llm.embeddings import embedding_duplicates
-from terrace.llm.projection_forest import Forest
+from terrace.llm.projection_forest import Forest, grow_leaves
 from terrace.llm.queries import embedding_near_dedup
+from terrace.runtime import scratch_scope
 from tests.comparison import bag, rows
 from tests.llm.texts import components, stored_rows, table, with_clashes
 
@@ -60,6 +61,15 @@ def test_large_groups_of_copies_tight_and_loose_near_copies(either_spark):
     assert rows(found) == bag(*exact_links(records))
 
 
+def test_a_label_that_fits_one_leaf_is_not_repeated_for_each_tree(either_spark):
+    matrix = np.random.default_rng(2).standard_normal((65, 16))
+    records = [(n, n // 33, vector.tolist(), float(np.linalg.norm(vector))) for n, vector in enumerate(matrix)]
+    points = table(either_spark, "point bigint, root bigint, vector array<double>, length double", records)
+    with scratch_scope():
+        leaves = dict(grow_leaves(points, Forest(trees=4, leaf_size=32), 0.93).groupBy("point").count().collect())
+    assert all(leaves[n] >= 4 for n in range(33)) and all(leaves[n] == 1 for n in range(33, 65))
+
+
 def test_awkward_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     loners = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
