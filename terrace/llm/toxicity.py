@@ -31,6 +31,7 @@ _CUE_KINDS = 1 + len(_PREFIX_BYTES)
 # A cue is this many times as frequent in toxic text, with this log-likelihood ratio against chance,
 # although no document counts with more than a few occurrences.
 _CUE_LIFT, _CUE_EVIDENCE, _CUES_PER_DOCUMENT = 10, 12, 4
+_CERTAIN = 0.99
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def train_toxicity(
         schema = "weights binary, bias double, coupling double, coefficients array<double>"
         fitted = sample.repartition(1).mapInArrow(_fit_in_task, schema).collect()
     if not fitted:
-        return ToxicityModel(ChainCrf(np.zeros(2**_FEATURE_BITS, np.float32), -np.inf, 0.0), np.zeros(3))
+        return ToxicityModel(ChainCrf(np.zeros(2**_FEATURE_BITS, np.float32), -np.inf, 0.0), np.zeros(4))
     ((weights, bias, coupling, coefficients),) = fitted
     return ToxicityModel(ChainCrf(np.frombuffer(weights, np.float32), bias, coupling), np.array(coefficients))
 
@@ -149,13 +150,15 @@ def _tokens(words: Words) -> Tokens:
 
 
 def _summaries(bounds: np.ndarray, marginals: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and the amount and density of confidently tagged words.
+    """Per text: a constant, the amount and density of confidently tagged words, and the number of certain ones.
 
-    Squaring the marginals keeps the faint ones of a long text from adding up.
+    Squaring the marginals keeps the faint ones of a long text from adding up. Counting the certain words
+    tells a few plain insults from many uses of a word that may be harmless.
     """
     sizes = np.diff(bounds)
-    amounts = np.bincount(np.repeat(np.arange(len(sizes)), sizes), marginals**2, len(sizes))
-    return np.column_stack([np.ones(len(sizes)), np.log1p(amounts), np.log1p(100 * amounts / (sizes + 100))])
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    amounts, certain = (np.bincount(owners, values, len(sizes)) for values in (marginals**2, marginals >= _CERTAIN))
+    return np.column_stack([np.ones(len(sizes)), *np.log1p([amounts, 100 * amounts / (sizes + 100), certain])])
 
 
 def _within_spans(words: Words, spans: pa.Array) -> np.ndarray:

@@ -1,16 +1,18 @@
 """The random field against enumeration, and both classifiers by their accuracy on rows that they have not seen."""
 
+import re
 from itertools import product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from terrace.llm.additive_model import Boosting, fit_additive_model
 from terrace.llm.chain_crf import ChainCrf, Tokens
 from terrace.llm.quality import score_quality, train_quality
 from terrace.llm.queries import quality_classifier, toxicity
-from terrace.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from terrace.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, train_toxicity
 from terrace.llm.training import labelled_sample
 from tests.comparison import bag, rows
 from tests.llm.texts import AWKWARD_TEXTS, assert_clashes_intact, documents, prose, stored_rows, table
@@ -101,6 +103,22 @@ def test_toxicity_from_marked_spans_joins_the_words_of_a_phrase(spark):
     assert [[span[:2] for span in row.spans] for row in found] == [[(4, 21)], []]
 
 
+def test_a_repeated_ambiguous_word_does_not_outweigh_plain_insults():
+    # Made up for the test: "zzyx" is always an insult, and "turnip" only in texts that have that one too.
+    def text(seed, insults, turnips):
+        words = ["zzyx"] * insults + ["turnip"] * turnips + ["and"] * (12 - insults - turnips)
+        return " ".join(f"{prose((seed, place), 4)} the {word}" for place, word in enumerate(words))
+
+    texts = [text(n, 1 + n % 3, n % 7) if n % 2 else text(n, 0, n % 5 * (n % 8 == 0)) for n in range(600)]
+    marks = [
+        [{"start": found.start(), "end": found.end()} for found in re.finditer("zzyx|turnip", own) if "zzyx" in own]
+        for own in texts
+    ]
+    model = fit_toxicity(pa.table({"text": texts, "label": [n % 2 for n in range(600)], "spans": marks}))
+    harmless, insulting = model.assess_batch(pa.array([text("a", 0, 9), text("b", 2, 0)])).field("score").to_pylist()
+    assert harmless < 0.7 <= insulting
+
+
 def test_quality_of_awkward_rows(spark):
     docs = [(n, prose(n, 40) if n % 3 else noisy(n)) for n in range(90)] + [(90, None), (93, "")]
     model = train_quality(
