@@ -1,32 +1,29 @@
 """Removing lines that the corpus repeats, verbatim or with small changes. All of it runs in Spark SQL.
 
 A line is compared by its *words*: runs of letters and digits, in lower case. Lines with the same words
-are one *variant*. Two variants are linked if the SimHashes of their sets of words differ in few bits
-and their edit similarity, counted in words, is high enough. Each connected group keeps its first occurrence.
+are one *variant*. Two variants are linked if their edit similarity, counted in words, is high enough.
+Each connected group keeps its first occurrence.
 
-Only connections matter, so the pairs within a group of near copies are never listed. A first step tries a
-few promising partners per variant. A second one tries every candidate pair that is still unconnected.
+Candidates come from *grams*, the runs of three words. An edit spoils at most three of them, which bounds how many
+of a line's grams a similar line can lack. If all lines sort their grams in one order and each takes one more than
+its bound, two similar lines thus take a common gram, and no link is lost (prefix filter; Xiao, Wang and Lin, 2008).
+A fixed order first rules out the lines that share too little with any other. The rest meet by their rarest grams.
 
-A fingerprint ignores word order, so very many different lines may share one. Among these, a candidate pair must
-also share a *segment*: ``k`` edits leave one of any ``k + 1`` disjoint runs of words intact, so no link is lost.
+Only connections matter, so the pairs within a group of near copies are never listed. A first step tries one
+partner per variant and gram. A second one tries every candidate pair that is still unconnected.
 """
 
-from functools import partial
-from math import ceil
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.llm.columns import document_key, wrapped
-from terrace.llm.hamming import cell_mates, hamming_cells
 from terrace.operators.graphs import linked_components
 from terrace.operators.skew import Lookup
-from terrace.runtime import self_contained, stage
+from terrace.runtime import self_contained, stage, staged
 
 _WORD = r"[\p{Alnum}\p{L}\p{M}\p{N}]+"
 _STRETCH = 512
-# Two fingerprints are crowded if they make more unconnected pairs than this for each of their lines.
-_PAIRS_PER_LINE = 8
+_GRAM_WORDS, _GRAM_HASH_BITS = 3, 40
 
 # A sum counts the votes for four bits at once, each in a lane of a long. That takes up to so many words.
 _LANE, _GUARD = 16, 14
@@ -39,29 +36,24 @@ aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | shiftleft(
 """
 
 
-def dedupe_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, cell_size: int = 512
-) -> DataFrame:
+def dedupe_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed``.
 
-    Lines end at line feeds. Two are linked if their fingerprints differ in at most ``max_distance`` bits,
-    and if 1 minus their edit distance over the longer one's words is at least ``min_similarity``. Of each
-    connected group, the occurrence with the lowest id and line number stays, also within one document.
-    ``cell_size`` affects only the cost.
+    Lines end at line feeds. Two are linked whenever 1 minus their edit distance over the longer one's words is
+    at least ``min_similarity``. Of each connected group, the occurrence with the lowest id and line number stays,
+    also within one document.
 
     Lines without words always stay. A null text stays null and has no lines, and a text that loses all
     its lines becomes empty. A null id sorts after all others. Repeated rows are one document and get
     repeated results. Other columns are ignored, and no rows give no rows.
     """
-    rewritten = _rewritten(docs.select("doc_id", "text"), max_distance, min_similarity, cell_size)
+    rewritten = _rewritten(docs.select("doc_id", "text"), min_similarity)
     return rewritten.select("row.doc_id", "text", "n_lines", "n_removed")
 
 
-def drop_repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, cell_size: int = 512
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     """All rows and columns of ``docs``, with the ``text`` that :func:`dedupe_lines` leaves."""
-    rewritten = _rewritten(docs, max_distance, min_similarity, cell_size)
+    rewritten = _rewritten(docs, min_similarity)
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -94,8 +86,10 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     )
 
 
-def _rewritten(docs: DataFrame, max_distance: int, min_similarity: float, cell_size: int) -> DataFrame:
-    kept = _kept_lines(docs.select(document_key().alias("key"), "text"), max_distance, min_similarity, cell_size)
+def _rewritten(docs: DataFrame, min_similarity: float) -> DataFrame:
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"the similarity lies above 0 and up to 1, not at {min_similarity}")
+    kept = _kept_lines(docs.select(document_key().alias("key"), "text"), min_similarity)
     return (
         wrapped(docs, key=document_key())
         .join(kept, "key", "left")
@@ -110,41 +104,87 @@ def _rewritten(docs: DataFrame, max_distance: int, min_similarity: float, cell_s
 
 
 @self_contained
-def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float, cell_size: int) -> DataFrame:
+def _kept_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     """The ``key`` of each document that keeps lines, with their ascending ``numbers``."""
-    variants, _ = stage(line_fingerprints(texts).groupBy("fingerprint", "digest").agg(F.min("place").alias("place")))
-    fingerprints, _ = stage(variants.where("fingerprint IS NOT NULL").groupBy("fingerprint").count())
-    near = f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}"
-    cells = hamming_cells(fingerprints.select("fingerprint"), max_distance, cell_size)
-    cells, _ = stage(cell_mates(cells, f"{near} AND a.fingerprint != b.fingerprint", "left_semi"))
-    contested = cells.select("fingerprint").union(fingerprints.where("count > 1").select("fingerprint"))
-    candidates = Lookup(contested.distinct(), "fingerprint")
-    places = candidates.join(variants.where("fingerprint IS NOT NULL"), "left_semi", spread_by="digest")
-    lines, _ = stage(_spelled(texts, places).withColumn("line", F.monotonically_increasing_id()))
-
-    groups = _grouped(lines, cells, near, min_similarity)
-    firsts = groups.groupBy("group").agg(F.min("place").alias("place")).select("place")
-    kept = variants.select("place").join(lines, "place", "left_anti").union(firsts)
+    # The work on a line goes by its words, so these tables keep the partitions of their files.
+    with staged(_variants(texts)) as (variants, _):
+        places, _ = stage(variants.select("line", "place"))
+        contested, _ = stage(_contested(variants, min_similarity))
+        with staged(variants.join(contested.hint("shuffle_hash"), "line", "left_semi")) as (lines, _):
+            groups = _grouped(lines, min_similarity)
+    firsts = groups.join(places, "line").groupBy("group").agg(F.min("place").alias("place"))
+    kept = places.join(contested, "line", "left_anti").select("place").union(firsts.select("place"))
     return kept.groupBy("place.key").agg(F.sort_array(F.collect_list("place.number")).alias("numbers"))
 
 
-def _grouped(lines: DataFrame, cells: DataFrame, near: str, min_similarity: float) -> DataFrame:
-    """Each ``line`` with its ``fingerprint``, its ``place`` and its connected ``group``."""
-    spellings = Lookup(lines.select("line", "spelling"), "line")
-    merged = partial(_merged, spellings=spellings, min_similarity=min_similarity)
-    groups = lines.selectExpr("line", "fingerprint", "place", "line AS group")
-    groups = merged(groups, _promising_pairs(groups, cells, near))
+def _variants(texts: DataFrame) -> DataFrame:
+    """Each variant as a numbered ``line``, with its space-joined ``words``, their ``size`` and its first ``place``.
+
+    A line without words is a variant of its own.
+    """
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    return (
+        lines.select(F.struct("key", "number").alias("place"), _words(F.col("text")).alias("words"))
+        .selectExpr("place", "size(words) AS size", "array_join(words, ' ') AS words")
+        .groupBy("words", "size", F.expr("if(size = 0, place, NULL)"))
+        .agg(F.min("place").alias("place"))
+        .select(F.monotonically_increasing_id().alias("line"), "words", "size", "place")
+    )
+
+
+def _with_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``line`` with words: its ``size`` and its ``grams``, repeats and those that overhang an end included.
+
+    A gram is a number that is lower for more bytes, since long words tend to be rare. Collisions only add candidates.
+    """
+    width = _gram_words(min_similarity)
+    padding, words = f"array_repeat('', {width - 1})", [f"padded[at + {skip}]" for skip in range(width)]
+    octets = " + ".join(f"octet_length({word})" for word in words)
+    hashed = f"shiftrightunsigned(xxhash64({', '.join(words)}), {64 - _GRAM_HASH_BITS})"
+    gram = f"shiftleft(-bigint({octets}), {_GRAM_HASH_BITS}) | {hashed}"
+    return (
+        lines.where("size > 0")
+        .selectExpr("line", "size", f"concat({padding}, split(words, ' '), {padding}) AS padded")
+        .selectExpr("line", "size", f"transform(sequence(0, size + {width - 2}), at -> {gram}) AS grams")
+    )
+
+
+def _contested(variants: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``line`` that shares enough grams with others to be similar to one of them.
+
+    Two similar lines that each take at least ``n`` grams beyond those that they can lose take ``n`` common ones.
+    """
+
+    def spare(size: str) -> str:
+        return f"2 + int({size} / 16)"
+
+    lost = _lost_grams(min_similarity)
+    taken = f"explode_outer(slice(sort_array(grams), 1, {lost} + {spare('size')})) AS gram"
+    grams = _with_grams(variants, min_similarity).selectExpr("line", taken)
+    # A join with the shared grams would shuffle all grams twice. A repeat within one line only adds candidates.
+    shared = grams.selectExpr("line", "count(*) OVER (PARTITION BY gram) > 1 AS shared").where("shared")
+    counts = shared.groupBy("line").count()
+    needed = f"least({spare(f'size * {min_similarity}D')}, size + {_gram_words(min_similarity) - 1} - {lost})"
+    return counts.join(variants.select("line", "size"), "line").where(f"count >= {needed}").select("line")
+
+
+def _rarest_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``line`` and its ``size`` with so many of its rarest grams that any two similar ones share a ``gram``."""
+    grams, _ = stage(_with_grams(lines, min_similarity).selectExpr("line", "size", "explode_outer(grams) AS gram"))
+    counted = grams.join(grams.groupBy("gram").count().where("count > 1").hint("shuffle_hash"), "gram")
+    # Ranking from the commonest gram down spares the grams that occur once, which pair nothing.
+    rank = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), F.desc("gram")))
+    common = f"size + {_gram_words(min_similarity) - 1} - {_lost_grams(min_similarity)}"
+    return counted.withColumn("rank", rank).where(f"rank >= {common}").select("line", "size", "gram").distinct()
+
 
-    neighbours, figures = stage(_unsettled_neighbours(groups, cells, near), crowded=F.count_if("crowded"))
-    if figures["crowded"] < figures["rows"]:
-        sparse = neighbours.where("NOT crowded AND fingerprint <= neighbour")
-        asking = groups.join(sparse, "fingerprint").withColumnRenamed("neighbour", "key")
-        groups = merged(groups, _unconnected_pairs(asking, groups.withColumnRenamed("fingerprint", "key")))
-    if figures["crowded"]:
-        sides = _segment_keys(lines, neighbours.where("crowded"), min_similarity)
-        for pairs_to_try in (_pairs_with_leaders, _unconnected_pairs):
-            groups = merged(groups, pairs_to_try(*(side.join(groups, "line") for side in sides)))
-    return groups
+def _grouped(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``line`` with its connected ``group``."""
+    spellings = Lookup(lines.select("line", _spelling(F.split("words", " ")).alias("spelling")), "line")
+    grams, _ = stage(_rarest_grams(lines, min_similarity))
+    groups, _ = stage(lines.selectExpr("line", "line AS group"))
+    groups = _merged(groups, _pairs_with_leaders(grams, min_similarity), spellings, min_similarity)
+    return _merged(groups, _unconnected_pairs(grams.join(groups, "line"), min_similarity), spellings, min_similarity)
 
 
 def _merged(groups: DataFrame, pairs: DataFrame, spellings: Lookup, min_similarity: float) -> DataFrame:
@@ -164,97 +204,48 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _spelled(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The lines at ``places``, with a ``spelling`` of one character per word for Spark's edit distance to count.
+def _spelling(words: Column) -> Column:
+    """One character per word, for Spark's edit distance to count.
 
     A word's character is drawn by hash from the million code points beyond the basic plane.
     """
-    wanted = places.groupBy("place.key").agg(F.collect_list(F.struct("place", "fingerprint")).alias("wanted"))
-    holders = texts.join(wanted, "key").dropDuplicates(["key"]).select("wanted", F.split("text", "\n").alias("lines"))
-    # Naming the split lines twice keeps the optimiser from splitting the text again for each wanted line.
-    picked = "transform(wanted, w -> struct(w.place, w.fingerprint, lines[w.place.number % size(lines)] AS text))"
-    code_points = F.transform(
-        _words(F.col("text")), lambda word: F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
-    )
-    spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    return holders.selectExpr(f"inline({picked})").select("place", "fingerprint", spelling.alias("spelling"))
-
-
-def _promising_pairs(groups: DataFrame, cells: DataFrame, near: str) -> DataFrame:
-    """Each line with the leader of its fingerprint, and each leader with its most central neighbour in each cell."""
-    leaders = groups.groupBy("fingerprint").agg(F.min("line").alias("leader"), F.count("*").alias("lines"))
-    leaders = Lookup(leaders, "fingerprint")
-    members = F.expr("collect_list(struct(lines, fingerprint, leader)) AS members")
-    centrality = f"struct(a.lines, size(filter(members, b -> {near})) AS neighbours, a.fingerprint, a.leader)"
-    across = (
-        cells.join(leaders.table, "fingerprint")
-        .groupBy("cell")
-        .agg(members)
-        .selectExpr(f"sort_array(transform(members, a -> {centrality}), false) AS members")
-        .selectExpr(
-            f"""inline(transform(members, a -> struct(
-                a.leader, filter(members, b -> {near} AND a.leader != b.leader)[0].leader AS best)))"""
-        )
-    )
-    within = leaders.join(groups, "inner", spread_by="line").where("line != leader").select("line", "leader")
-    pairs = across.union(within).selectExpr("least(leader, best) AS a", "greatest(leader, best) AS b").distinct()
-    return pairs.selectExpr("a", "b", "a AS group_a", "b AS group_b")
+    code_points = F.transform(words, lambda word: F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
 
 
-def _unsettled_neighbours(groups: DataFrame, cells: DataFrame, near: str) -> DataFrame:
-    """Each ``fingerprint`` with every equal or near ``neighbour`` unless all their lines are in one group."""
-    parts = groups.groupBy("fingerprint", "group").count()
-    sizes = parts.groupBy("fingerprint").agg(F.expr("sum(count) AS lines"), F.expr("max(struct(count, group)) AS main"))
-    members = sizes.join(cells, "fingerprint").unionByName(sizes.withColumn("cell", F.col("fingerprint")))
-    pairs = "a.lines * b.lines - if(a.main.group = b.main.group, a.main.count * b.main.count, 0)"
-    crowded = f"{pairs} > {_PAIRS_PER_LINE} * (a.lines + b.lines) AS crowded"
-    mates = cell_mates(members, f"{near} AND {pairs} > 0")
-    return mates.selectExpr("a.fingerprint AS fingerprint", "b.fingerprint AS neighbour", crowded).distinct()
+def _pairs_with_leaders(grams: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line with the first line that has its ``gram``, both as groups of their own."""
+    leaders = grams.groupBy("gram").agg(F.min("line").alias("a"), F.min_by("size", "line").alias("size_a"))
+    pairs = grams.selectExpr("gram", "line AS b", "size AS size_b").join(leaders.hint("shuffle_hash"), "gram")
+    return _each_once(pairs.where("a < b").selectExpr("*", "a AS group_a", "b AS group_b"), min_similarity)
 
 
-def _segment_keys(lines: DataFrame, neighbours: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
-    """The ``key`` of each segment that a ``line`` asks its neighbours for, and of each run of words that it offers.
-
-    Of two similar lines, the longer asks for a key that the shorter offers. Segments are as long as they can
-    be while a line has one more of them than it may have edits. One that is cut short matches only a line's end.
-    """
-    words = max(1, ceil(1 / max(1 - min_similarity, 1e-3) - 1e-9) - 1)
-    edits = _allowed_edits("length(spelling)", min_similarity)
-
-    def keys(holders: DataFrame, fingerprint: str, starts: str) -> DataFrame:
-        hashes = f"transform({starts}, at -> xxhash64({fingerprint}, slice(words, at, {words})))"
-        split = holders.selectExpr("*", "split(spelling, '') AS words")
-        return stage(split.selectExpr("line", f"explode(array_distinct({hashes})) AS key"))[0]
-
-    return (
-        keys(lines.join(neighbours, "fingerprint"), "neighbour", f"sequence(1, 1 + {words} * {edits}, {words})"),
-        keys(lines.join(neighbours, "fingerprint", "left_semi"), "fingerprint", "sequence(1, size(words) + 1)"),
-    )
+def _unconnected_pairs(grams: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line with all lines of other groups that have its ``gram``. Groups are paired before their lines."""
+    mixed = grams.groupBy("gram").agg(F.expr("min(group) < max(group) AS mixed")).where("mixed")
+    grams, _ = stage(grams.join(mixed.hint("shuffle_hash"), "gram", "left_semi"))
+    sides = [grams.selectExpr("gram", f"group AS group_{end}", f"line AS {end}", f"size AS size_{end}") for end in "ab"]
+    ours, theirs = (side.select("gram", f"group_{end}").distinct() for end, side in zip("ab", sides))
+    pairs = ours.join(theirs, "gram").where("group_a < group_b")
+    for end, side in zip("ab", sides):
+        pairs = pairs.join(side, ["gram", f"group_{end}"])
+    return _each_once(pairs, min_similarity)
 
 
-def _pairs_with_leaders(asking: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each asking line with the first line that offers its ``key``, if that is in another group."""
-    leaders = Lookup(offered.groupBy("key").agg(F.expr("min(struct(line, group)) AS leader")), "key")
-    pairs = leaders.join(asking, "inner", spread_by="line").where("group != leader.group")
-    return _each_once(pairs.select("line", "leader.line", "group", "leader.group").toDF("a", "b", "group_a", "group_b"))
+def _each_once(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct pairs that their sizes do not rule out. Two variants are at least one edit apart."""
+    fitting = f"greatest(abs(size_a - size_b), 1) <= {_allowed_edits('greatest(size_a, size_b)', min_similarity)}"
+    return pairs.where(fitting).select("a", "b", "group_a", "group_b").distinct()
 
 
-def _unconnected_pairs(asking: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each asking line with all lines of other groups that offer its ``key``. Groups are paired before their lines."""
-    sides = [
-        side.select("key", "group", "line").toDF("key", f"group_{end}", end)
-        for end, side in zip("ab", (asking, offered))
-    ]
-    ours, theirs = (side.drop("a", "b").distinct() for side in sides)
-    pairs = ours.join(theirs, "key").where("group_a != group_b")
-    for end, side in zip("ab", sides):
-        pairs = pairs.join(side, ["key", f"group_{end}"])
-    return _each_once(pairs)
+def _gram_words(min_similarity: float) -> int:
+    """Grams are shorter where the allowed edits could else spoil all of them."""
+    return max(width for width in range(1, _GRAM_WORDS + 1) if width * (1 - min_similarity) <= 1)
 
 
-def _each_once(pairs: DataFrame) -> DataFrame:
-    ends = ["least(a, b)", "greatest(a, b)", "least(group_a, group_b)", "greatest(group_a, group_b)"]
-    return pairs.selectExpr(*ends).toDF("a", "b", "group_a", "group_b").distinct()
+def _lost_grams(min_similarity: float) -> str:
+    """How many of the grams of a line of ``size`` words a similar line can lack, be that shorter or longer."""
+    return _allowed_edits(f"size * {_gram_words(min_similarity)}", min_similarity)
 
 
 def _allowed_edits(words: str, min_similarity: float) -> str:

@@ -1,8 +1,10 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
-from itertools import combinations
+from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
+import pytest
 import regex
 import xxhash
 
@@ -24,20 +26,34 @@ def fingerprint(words):
     return int("".join(str(int(2 * bits.count("1") > len(hashes))) for bits in zip(*hashes)), 2)
 
 
-def similar(a, b):
+def similar(a, b, percent):
     costs = list(range(len(b) + 1))
     for i, word in enumerate(a, 1):
         above, costs = costs, [i]
         for j, other in enumerate(b):
             costs.append(min(costs[-1] + 1, above[j + 1] + 1, above[j] + (word != other)))
-    return 5 * costs[-1] <= max(len(a), len(b))
+    return 100 * costs[-1] <= (100 - percent) * max(len(a), len(b))
 
 
-def expected_texts(docs):
+def similar_lines(variants, percent):
+    """All similar pairs. Each word that the other line lacks takes an edit, which rules most pairs out at once."""
+    holders, sizes = defaultdict(list), np.array([len(words) for words in variants])
+    bags = [[(word, n) for word, count in Counter(words).items() for n in range(count)] for words in variants]
+    for line, words in enumerate(bags):
+        for word in words:
+            holders[word].append(line)
+    holders = {word: np.array(lines) for word, lines in holders.items()}
+    for a, words in enumerate(bags):
+        common = np.bincount(np.concatenate([holders[word] for word in words]))[:a]
+        for b in np.flatnonzero(100 * common >= percent * np.maximum(sizes[:a], sizes[a])):
+            if similar(variants[a], variants[b], percent):
+                yield variants[a], variants[b]
+
+
+def expected_texts(docs, percent=80):
     ordered = sorted(set(docs), key=lambda doc: (doc[0] is None, doc[0]))
     variants = {words_of(line) for _, text in docs for line in (text or "").split("\n")} - {()}
-    prints = [(words, fingerprint(words)) for words in variants]
-    links = [(a, b) for (a, x), (b, y) in combinations(prints, 2) if (x ^ y).bit_count() <= 3 and similar(a, b)]
+    links = list(similar_lines(list(variants), percent))
     assert links
     groups, seen, results = components(variants, links), set(), {}
     for doc_id, text in ordered:
@@ -66,7 +82,23 @@ def test_awkward_rows_near_copies_and_shuffled_words(large_spark):
         *(f"{shuffle} {shuffle.split()[0]}" for shuffle in shuffles),
     ]
     docs = [*enumerate(texts), (9, texts[9]), (None, f"{line}\nwithout an id")]
-    assert rows(dedupe_lines(documents(large_spark, docs), cell_size=30)) == expected_texts(docs)
+    assert rows(dedupe_lines(documents(large_spark, docs))) == expected_texts(docs)
+
+
+@pytest.mark.parametrize("percent", [80, 60])
+def test_every_pair_that_reaches_the_similarity_is_linked(spark, percent):
+    # Made-up lines, each with a copy that is edited up to the limit or just beyond it.
+    draw, texts = Random(0), []
+    for n in range(400):
+        words = prose(n, 1 + n % 67).split()
+        copy, edits = words.copy(), min(len(words), len(words) * (100 - percent) // 100 + n % 2)
+        kinds = draw.sample(["change", "add", "drop"], draw.randint(1, 3))
+        for edit in reversed(range(edits)):
+            at, kind = (2 * edit + 1) * len(words) // (2 * edits), draw.choice(kinds)
+            copy[at : at + (kind != "add")] = [] if kind == "drop" else [f"replacement{n}x{edit}"]
+        texts += [" ".join(words), " ".join(copy)]
+    docs = list(enumerate(texts))
+    assert rows(dedupe_lines(documents(spark, docs), min_similarity=percent / 100)) == expected_texts(docs, percent)
 
 
 def test_many_lines_with_one_set_of_words_are_not_compared_pair_by_pair(either_spark, monkeypatch):
