@@ -3,7 +3,8 @@
 A window of an item's size slides over the words of every document, and each position gets a SimHash of
 its words. A multi-index over four 16-bit blocks returns every item fingerprint within the Hamming radius,
 since the closest of four blocks differs in at most a quarter of the bits (Norouzi, Punjani and Fleet,
-2012). Each candidate is then verified by the exact weighted similarity of word shingles.
+2012). Each candidate is then verified by the exact weighted similarity of word shingles, on the best stretch of
+any length around it, since added or dropped words change an item's extent.
 
 Items of nearly the same length share one window size, and a longer one among them is indexed at each of
 its offsets. The cost thus grows with the logarithm of the range of lengths, and a copy still matches at distance 0.
@@ -13,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from math import ceil
 
 import numpy as np
@@ -34,7 +36,7 @@ _WINDOWS_AT_ONCE = 2**13
 class Matching:
     """When a stretch of a document counts as an item.
 
-    Its fingerprint lies within ``radius`` bits of the item's. And the weighted Jaccard similarity of their
+    A window at it lies within ``radius`` bits of the item's. And the weighted Jaccard similarity of their
     shingles of ``shingle_words`` is at least ``min_similarity``, where a shingle weighs its bytes each time
     it occurs, so that short function words count little. An item is up to ``size_step`` times as long
     as its windows; with 1, every length has windows of its own.
@@ -161,11 +163,11 @@ class _Scanner:
             self._index_passages()
         words = Words(texts)
         best: dict[tuple[int, int], tuple[bool, float, int, int]] = {}
-        for text, passage, first, stop in self._candidates(words):
+        for text, passage, first, stop in _joined(self._candidates(words)):
             key, whole = (text, self._item_of_passage[passage]), passage < len(self._items)
             so_far = best.get(key, ())[:2]
             if (whole, 1) > so_far:
-                similarity = self._similarity(passage, words.spelled(first, stop))
+                similarity, first, stop = self._verified(passage, words, first, stop)
                 if similarity >= self._matching.min_similarity and (whole, similarity) > so_far:
                     best[key] = whole, similarity, first, stop
         found = np.array([(*key, *value) for key, value in best.items()], float).reshape(-1, 6)
@@ -223,15 +225,60 @@ class _Scanner:
             stretches = np.column_stack([texts, passages, words.bounds[texts], words.bounds[texts + 1]])
             yield from map(tuple, stretches.tolist())
 
-    def _similarity(self, passage: int, stretch: list[bytes]) -> float:
-        ours = self._shingles(self._words.spelled(*self._words.bounds[passage : passage + 2]))
-        theirs = self._shingles(stretch)
-        common = _weight(ours & theirs)
-        return common / (_weight(ours) + _weight(theirs) - common)
-
-    def _shingles(self, words: list[bytes]) -> Counter:
-        size = min(self._matching.shingle_words, len(words))
-        return Counter(map(b" ".join, zip(*(words[skip:] for skip in range(size)))))
+    def _verified(self, passage: int, words: Words, first: int, stop: int) -> tuple[float, int, int]:
+        """The similarity and the bounds of the best stretch around a candidate that has a shingle of the passage."""
+        spelled = self._words.spelled(*self._words.bounds[passage : passage + 2])
+        size, least = min(self._matching.shingle_words, len(spelled)), self._matching.min_similarity
+        ours = Counter(_shingles(spelled, size))
+        if ours.keys().isdisjoint(_shingles(words.spelled(first, stop), size)):
+            return 0.0, first, stop
+        # A longer stretch weighs too much to be similar, even if each of its words has one byte.
+        reach = ceil(_weight(ours) / least / (2 * size - 1)) + size if least else len(words)
+        text = words.texts[first]
+        first, stop = max(first - reach, words.bounds[text]), min(stop + reach, words.bounds[text + 1])
+        similarity, start, last = _best_stretch(ours, _shingles(words.spelled(first, stop), size), least)
+        return similarity, first + start, first + last + size
+
+
+def _joined(candidates: list[tuple[int, int, int, int]]) -> list[list[int]]:
+    """Sorted candidates, with the overlapping ones of a text and a passage as one."""
+    joined: list[list[int]] = []
+    for text, passage, first, stop in candidates:
+        if joined and joined[-1][:2] == [text, passage] and first < joined[-1][3]:
+            joined[-1][3] = max(joined[-1][3], stop)
+        else:
+            joined.append([text, passage, first, stop])
+    return joined
+
+
+def _best_stretch(ours: Counter, theirs: list[bytes], least: float) -> tuple[float, int, int]:
+    """The similarity, first and last index of the run of ``theirs`` most like ``ours``, exact from ``least`` up.
+
+    A foreign shingle at either end only lowers the similarity, so just the runs between common ones are tried.
+    """
+    weight, before = _weight(ours), [0, *accumulate(map(len, theirs))]
+    hits = [at for at, shingle in enumerate(theirs) if shingle in ours]
+    best, ahead = (0.0, 0, 0), sum(len(theirs[at]) for at in hits)
+    for number, first in enumerate(hits):
+        ceiling = min(ahead, weight) / weight
+        if ceiling < least or ceiling <= best[0]:
+            break
+        unused, common = dict(ours), 0
+        for last in map(hits.__getitem__, range(number, len(hits))):
+            if unused[theirs[last]]:
+                unused[theirs[last]] -= 1
+                common += len(theirs[last])
+            union = weight + before[last + 1] - before[first] - common
+            if weight / union < max(least, best[0]):
+                break
+            if common / union > best[0]:
+                best = common / union, first, last
+        ahead -= len(theirs[first])
+    return best
+
+
+def _shingles(words: list[bytes], size: int) -> list[bytes]:
+    return list(map(b" ".join, zip(*(words[skip:] for skip in range(size)))))
 
 
 def _weight(shingles: Counter) -> int:

@@ -82,6 +82,16 @@ def test_an_item_that_stands_alone_and_lacks_a_word(spark, size_step):
     assert [[match.item_id for match in row.matches] for row in found] == [[5], [5], [5], [], []]
 
 
+def test_an_item_with_added_or_dropped_words_is_verified_on_its_own_extent(spark):
+    # Made-up copies of an item, edited in the middle and set within other made-up words.
+    words = ITEMS[5][1].split()
+    middles = [[], *([words[150], *prose("added", count).split()] for count in (1, 3, 12))]
+    copies = [" ".join(words[:150] + middle + words[151:]) for middle in middles]
+    texts = [f"{prose('before', 40)} {copy} {prose('after', 40)}" for copy in copies]
+    found = sorted(find_contamination(documents(spark, enumerate(texts)), benchmark(spark, ITEMS)).collect())
+    assert [texts[row.doc_id][match.start : match.end] for row in found for match in row.matches] == copies
+
+
 def test_a_long_line_of_an_item_is_enough_and_a_short_one_is_not(spark):
     question, answer = prose("question", 13), prose("answer", 12)
     docs = documents(spark, [(1, f"Q: {question}"), (2, f"A: {answer}"), (3, f"{question} {answer}")])
