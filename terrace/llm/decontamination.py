@@ -16,16 +16,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.batches import expand, grouped, map_texts
-from terrace.llm.columns import wrapped
+from terrace.llm.batches import expand, grouped, map_texts, slices
+from terrace.llm.columns import document_key, wrapped
 from terrace.llm.words import Words
-from terrace.runtime import pin
+from terrace.runtime import pin, scratch_folder
 
 _MATCHES = "array<struct<item_id: bigint, whole: boolean, similarity: double, start: bigint, end: bigint>>"
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
@@ -60,7 +63,8 @@ def find_contamination(
     ``benchmark`` has an integer ``item_id`` and a ``text``. Words are compared without case and punctuation.
     ``matches`` has each found item once, ordered by ``item_id``: whether it is there ``whole`` or only a line
     of it, the ``similarity`` of the best stretch, and that one's ``start`` and exclusive ``end`` in characters.
-    Items travel to the tasks in measured portions of about ``index_bytes``, each in one pass over the documents.
+    Up to ``index_bytes`` of items travel with the tasks. More are stored in the shared folder in portions of about
+    that size, which each task reads in turn during one pass over the documents.
 
     An item with fewer words than a shingle is one shingle, and a text with fewer words than a window is one window.
     Items and texts that are null or without words match nothing. Repeated items count once, and a null ``item_id`` is
@@ -133,20 +137,54 @@ def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, index_bytes: int) -> DataFrame:
-    found = wrapped(docs, matches=F.array().cast(_MATCHES))
-    for number, items in enumerate(_portions(benchmark, index_bytes)):
-        matches = map_texts(_Scanner(items, matching), _MATCHES, "row.text")
-        # Storing the last pass keeps a task from holding more than one portion.
-        found = (pin(found) if number else found).withColumn("matches", F.concat("matches", matches))
-    return found
-
-
-def _portions(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into portions of about ``index_bytes``."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text").where("text != ''")
-    count = ceil((items.selectExpr("sum(octet_length(text) + 16L)").first()[0] or 0) / index_bytes)
-    for number in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).distinct().toArrow()
+    portions = ceil((items.selectExpr("sum(octet_length(text) + 16L)").first()[0] or 0) / index_bytes)
+    nothing = F.array().cast(_MATCHES)
+    if portions > 1:
+        found = _matches_by_key(docs, items.distinct().repartition(portions), matching)
+        rows = wrapped(docs, key=document_key()).join(found, "key", "left")
+        return rows.select("row", F.coalesce("matches", nothing).alias("matches"))
+    matches = map_texts(_Scanner(items.distinct().toArrow(), matching), _MATCHES, "row.text") if portions else nothing
+    return wrapped(docs).withColumn("matches", matches)
+
+
+def _matches_by_key(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The ``key`` and the ``matches`` of each document that has some. Each partition of ``items`` is a portion."""
+    with scratch_folder(docs.sparkSession, "items") as folder:
+        items.write.parquet(folder.path)
+        uri = folder.uri()
+
+        def scan(texts: pa.Array) -> pa.Array:
+            return _scan_portions(texts, _stored_portions(uri), matching)
+
+        text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+        matches = F.arrow_udf(scan, _MATCHES).asNondeterministic()(text)
+        found = docs.select(document_key().alias("key"), matches.alias("matches"))
+        return pin(found.where("size(matches) > 0").dropDuplicates(["key"]))
+
+
+def _stored_portions(uri: str) -> Iterator[pa.Table]:
+    """The items of each file in a folder that is named as Hadoop does."""
+    system, folder = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+    for entry in system.get_file_info(fs.FileSelector(folder)):
+        if entry.base_name.startswith("part-"):
+            with system.open_input_file(entry.path) as file:
+                items = pq.ParquetFile(file).read(use_threads=False)
+            if len(items):
+                yield items
+
+
+def _scan_portions(texts: pa.Array, portions: Iterator[pa.Table], matching: Matching) -> pa.Array:
+    """The matches of each text among all portions, of which one at a time is indexed."""
+    owners, records = [], []
+    for items in portions:
+        found = pa.concat_arrays(list(map(_Scanner(items, matching), slices(texts))))
+        owners.append(found.value_parent_indices().to_numpy())
+        records.append(found.flatten())
+    owners = np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    records = pa.concat_arrays(records).take(order)
+    return grouped(owners[order], len(texts), **{field.name: records.field(field.name) for field in records.type})
 
 
 class _Scanner:

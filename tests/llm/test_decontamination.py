@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from terrace.llm import decontamination
 from terrace.llm.decontamination import Matching, MultiIndex, drop_contaminated, find_contamination, window_fingerprints
 from terrace.llm.queries import benchmark_decontamination
 from tests.llm.texts import AWKWARD_TEXTS, assert_clashes_intact, documents, edited, prose, stored_rows, table
@@ -99,6 +100,15 @@ def test_a_long_line_of_an_item_is_enough_and_a_short_one_is_not(spark):
     assert [[(match.item_id, match.whole) for match in row.matches] for row in found] == [[(7, False)], [], [(7, True)]]
 
 
+def test_many_portions_are_not_collected_and_no_texts_are_stored(spark, monkeypatch):
+    docs, pinned, pin = documents(spark, [*ITEMS, (9, "clean")]), [], decontamination.pin
+    monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the items were collected"))
+    monkeypatch.setattr(decontamination, "pin", lambda df: pinned.append(df.columns) or pin(df))
+    found = sorted(find_contamination(docs, benchmark(spark, ITEMS), index_bytes=500).collect())
+    assert [[match.item_id for match in row.matches] for row in found] == [*([n] for n, _ in ITEMS), []]
+    assert pinned == [["key", "matches"]]
+
+
 def test_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(documents(spark, [(1, ITEMS[1][1]), (2, None), (3, "clean")]), benchmark(spark, ITEMS))
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
