@@ -1,6 +1,7 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -14,7 +15,16 @@ from terrace.llm.hamming import signed
 from terrace.llm.lines import dedupe_lines, drop_repeated_lines, line_fingerprints
 from terrace.llm.queries import line_dedup
 from tests.comparison import bag, rows
-from tests.llm.texts import AWKWARD_TEXTS, assert_clashes_intact, components, documents, edited, prose, stored_rows
+from tests.llm.texts import (
+    AWKWARD_TEXTS,
+    assert_clashes_intact,
+    components,
+    documents,
+    edited,
+    prose,
+    stored_rows,
+    table,
+)
 
 
 def words_of(line):
@@ -124,6 +134,51 @@ def test_many_lines_with_one_set_of_words_are_not_compared_pair_by_pair(either_s
     assert sum(tried) < 10 * len(docs)
 
 
+def test_lines_around_a_large_group_or_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up near copies, copies with one edit too many, and lines that are two thirds one passage.
+    line, passage = prose("line", 20).split(), prose("passage", 20)
+    texts = [" ".join(line), *(edited(" ".join(line), n, 2) for n in range(150))]
+    strays = [" ".join([*line[: n % 15], prose(("stray", n), 5), *line[n % 15 + 5 :]]) for n in range(60)]
+    texts += [*strays, *(f"{prose(('own', n), 10)} {passage}" for n in range(100))]
+    # Each of these is the only link between a stray and the group.
+    texts += [" ".join([*line[: n + 2], strays[n].split()[n + 2], *line[n + 3 :]]) for n in range(10)]
+    docs, tried, similar_pairs = list(enumerate(texts)), [], line_dedup_steps._similar
+
+    def counted(pairs, *settings):
+        tried.append(pairs.count())
+        return similar_pairs(pairs, *settings)
+
+    monkeypatch.setattr(line_dedup_steps, "_similar", counted)
+    assert rows(dedupe_lines(documents(spark, docs))) == expected_texts(docs)
+    assert sum(tried) < 5 * len(docs)
+
+
+def test_the_shuffles_of_all_lines_are_freed_before_lines_are_paired(spark, monkeypatch):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = (file for folder in manager.localDirsString() for file in Path(folder).glob("*/shuffle_*.data"))
+        return {file.name.split("_")[1] for file in files}
+
+    before, held, grouped = shuffles(), [], line_dedup_steps._grouped
+
+    def watched(*arguments):
+        held.append(shuffles() - before)
+        return grouped(*arguments)
+
+    monkeypatch.setattr(line_dedup_steps, "_grouped", watched)
+    dedupe_lines(documents(spark, [(n, prose(n, 30)) for n in range(50)]))
+    assert held == [set()]
+
+
+def test_grams_are_shuffled_once_to_count_the_shared_ones(large_spark, capsys):
+    grams = table(large_spark, "line bigint, gram bigint", [(1, 7), (2, 7), (2, 7), (3, 8), (3, 8)])
+    counts = line_dedup_steps._shared_grams(grams, 2)
+    assert sorted(counts.collect()) == [(1, 1), (2, 2)]
+    counts.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_fingerprints_on_both_sides_of_the_capacity_of_a_lane(spark):
     lines = {size: [f"w{n}" for n in range(size)] for size in (1, 2, 32_767, 32_768)}
     texts = documents(spark, [(size, " ".join(words)) for size, words in lines.items()])
