@@ -14,6 +14,7 @@ from terrace.llm.columns import document_key
 from terrace.llm.hamming import signed
 from terrace.llm.lines import dedupe_lines, drop_repeated_lines, line_fingerprints
 from terrace.llm.queries import line_dedup
+from terrace.runtime import scratch_scope
 from tests.comparison import bag, rows
 from tests.llm.texts import (
     AWKWARD_TEXTS,
@@ -153,6 +154,30 @@ def test_lines_around_a_large_group_or_one_passage_are_not_compared_pair_by_pair
     assert sum(tried) < 5 * len(docs)
 
 
+def test_lines_that_repeat_a_phrase_ever_more_often_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up lines, each similar to those of about its size, so that all are connected.
+    docs = [(n, f"own{n} " + "buy now " * (10 + n // 10)) for n in range(500)]
+    tried, similar_pairs = [], line_dedup_steps._similar
+
+    def counted(pairs, *settings):
+        tried.append(pairs.count())
+        return similar_pairs(pairs, *settings)
+
+    monkeypatch.setattr(line_dedup_steps, "_similar", counted)
+    assert rows(dedupe_lines(documents(spark, docs))) == bag((*docs[0], 1, 0), *((n, "", 1, 1) for n in range(1, 500)))
+    assert sum(tried) < 5 * len(docs)
+
+
+def test_a_word_that_is_repeated_often_makes_few_rows_in_a_crowd(either_spark):
+    members = [(n, 0, 1 + repeats, [100 + n, *[7] * repeats]) for n, repeats in enumerate((900, 1000, 4100, 5000))]
+    members = table(either_spark, "line bigint, crowd bigint, size int, codes array<int>", members)
+    with scratch_scope():
+        words = line_dedup_steps._rarest_words(members, 0.8).collect()
+    grams = [{word.gram for word in words if word.line == n} for n in range(4)]
+    assert grams[0] & grams[1] and grams[2] & grams[3]
+    assert len(words) < 20
+
+
 def test_the_shuffles_of_all_lines_are_freed_before_lines_are_paired(spark, monkeypatch):
     manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
