@@ -204,6 +204,20 @@ def test_grams_are_shuffled_once_to_count_the_shared_ones(large_spark, capsys):
     assert "ReusedExchange" in capsys.readouterr().out
 
 
+def test_the_passes_over_all_grams_do_not_sort_them_again(spark, monkeypatch, capsys):
+    shared_grams = line_dedup_steps._shared_grams
+
+    def explained(grams, tasks):
+        grams.select("line", "gram").explain()
+        return shared_grams(grams, tasks)
+
+    monkeypatch.setattr(line_dedup_steps, "_shared_grams", explained)
+    docs = list(enumerate([prose(0, 30), edited(prose(0, 30), 0, 6), prose(1, 30)]))
+    assert rows(dedupe_lines(documents(spark, docs))) == expected_texts(docs)
+    plans = capsys.readouterr().out
+    assert "Generate" in plans and "sort_array" not in plans and "lambdafunction" not in plans
+
+
 def test_fingerprints_on_both_sides_of_the_capacity_of_a_lane(spark):
     lines = {size: [f"w{n}" for n in range(size)] for size in (1, 2, 32_767, 32_768)}
     texts = documents(spark, [(size, " ".join(words)) for size, words in lines.items()])
