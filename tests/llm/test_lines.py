@@ -218,6 +218,15 @@ def test_the_passes_over_all_grams_do_not_sort_them_again(spark, monkeypatch, ca
     assert "Generate" in plans and "sort_array" not in plans and "lambdafunction" not in plans
 
 
+def test_leaders_are_chosen_without_sorting_the_grams(large_spark, capsys):
+    schema = "line bigint, group bigint, gram bigint, rest int, size int, first int, last int, width int"
+    grams = table(large_spark, schema, [(n, 10 * n, 7, rest, 20, 3, 3, 2) for n, rest in ((1, 18), (2, 21), (3, 19))])
+    pairs = line_dedup_steps._pairs_with_leaders(grams, 0.8).select("a", "group_a", "b", "group_b")
+    assert sorted(pairs.collect()) == [(2, 20, 1, 10), (2, 20, 3, 30)]
+    pairs.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def test_fingerprints_on_both_sides_of_the_capacity_of_a_lane(spark):
     lines = {size: [f"w{n}" for n in range(size)] for size in (1, 2, 32_767, 32_768)}
     texts = documents(spark, [(size, " ".join(words)) for size, words in lines.items()])
