@@ -218,6 +218,15 @@ def test_the_passes_over_all_grams_do_not_sort_them_again(spark, monkeypatch, ca
     assert "Generate" in plans and "sort_array" not in plans and "lambdafunction" not in plans
 
 
+def test_the_rarest_grams_are_built_by_compiled_code(large_spark, capsys):
+    lines = [(1, 5, [11, 12, 13, 14, 15]), (2, 5, [11, 12, 23, 14, 15]), (3, 5, [31, 32, 33, 34, 35])]
+    grams = line_dedup_steps._rarest_grams(table(large_spark, "line bigint, size int, codes array<int>", lines), 0.8)
+    first, second = sorted(grams.collect())
+    assert (first.line, second.line) == (1, 2) and first[1:] == second[1:] and first.rest == 4
+    grams.explain("extended")
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
 def test_leaders_are_chosen_without_sorting_the_grams(large_spark, capsys):
     schema = "line bigint, group bigint, gram bigint, rest int, size int, first int, last int, width int"
     grams = table(large_spark, schema, [(n, 10 * n, 7, rest, 20, 3, 3, 2) for n, rest in ((1, 18), (2, 21), (3, 19))])
