od_matrix_validated: build the quarantine in one pass

Symptom: Writing the quarantine read all labelled scans three times, so the job read about seven rows for each trip.
Evidence: On 2.5 million trips, 7,425,000 of 17,389,880 rows read went to separate passes for faulty, repeated and much-delivered scans; the last filtered on copies - 1, which Parquet statistics cannot answer.
Fix: Expand faulty and repeated scans together from the stored count and take the reason from the copy number, so the search for large counts skips files by their statistics.
Effect: at 1 GB of input CPU 807 -> 676 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.32 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2724 -> 2422 s, shuffle 9.48 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 14.51 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 700 -> 653 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.30 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -44,9 +44,10 @@ def valid_rows(labelled: DataFrame) -> DataFrame:
 
 def rejected_rows(labelled: DataFrame) -> DataFrame:
     """Every other input row with its ``reason``: the faulty scans, and all further copies of any scan."""
-    further = labelled.withColumns({"copies": F.expr("copies - 1"), "status": F.lit("repeated_row")})
-    rejected = labelled.where("status != 'valid'").unionByName(repeat_rows(further, "copies").drop("copy"))
-    return rejected.drop("copies").withColumnRenamed("status", "reason")
+    # ``copies`` is passed on as stored, so that the search for large counts can skip files by their statistics.
+    rows = repeat_rows(labelled.where("status != 'valid' OR copies > 1"), "copies", "_copy")
+    rows = rows.withColumn("status", F.expr("if(_copy = 1, status, 'repeated_row')"))
+    return rows.where("status != 'valid'").drop("copies", "_copy").withColumnRenamed("status", "reason")
 
 
 def upload_delays(trips: DataFrame) -> DataFrame:

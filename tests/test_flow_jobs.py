@@ -6,6 +6,9 @@ import os
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
+from terrace.operators import skew
 from terrace.plans.flows import duckdb_sql, queries
 from terrace.plans.flows.pipeline import daily_flows
 from terrace.plans.overview.queries import exports_paths
@@ -60,6 +63,27 @@ def test_valid_and_quarantined_rows_are_the_whole_input(spark, warehouse, odd_di
     assert_same(rejected.groupBy("reason").count(), run_sql(odd_dir, reasons))
 
 
+@pytest.mark.parametrize("copies", [1, 2, 4, 8])
+def test_only_the_first_copy_of_a_scan_keeps_its_status(spark, warehouse, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 3)
+    statuses = {
+        (1, 7, None, "A", "B"): "valid",
+        (2, 7, None, "A", "B"): "duplicate_scan",
+        (3, None, None, "A", "A"): "same_zone",
+        (4, None, None, "A", ""): "unknown_zone",
+        (None, None, None, None, None): "null_zone",
+    }
+    data_dir = land(tmp_path, zones=ZONES, trips=[*statuses] * copies)
+    matrix = queries.od_matrix_validated(spark, data_dir, warehouse=warehouse)
+
+    faults = [(*scan, status) for scan, status in statuses.items() if status != "valid"]
+    repeats = [(*scan, "repeated_row") for scan in statuses] * (copies - 1)
+    quarantine = warehouse.folder("clean", "quarantined_trips").read()
+    assert quarantine.columns == [*read_input(spark, data_dir, "trips").columns, "reason"]
+    assert rows(quarantine.select(*quarantine.columns[:5], "reason")) == bag(*faults, *repeats)
+    assert rows(matrix.where("trips + rejected > 0")) == bag(("A", "B", 1, 2 * copies - 1), ("A", "A", 0, copies))
+
+
 def test_daily_counts_take_each_trip_once_across_stops_and_later_loads(spark, warehouse, tmp_path):
     def update():
         counts = queries.od_daily_incremental(spark, data_dir, warehouse=warehouse)

@@ -7,7 +7,10 @@ import pytest
 from terrace.plans.care import queries as care
 from terrace.plans.catalog import queries as catalog
 from terrace.plans.flows import queries as flows
+from terrace.plans.flows.validation import rejected_rows, validate_trips
 from terrace.plans.listings import queries as listings
+from terrace.runtime import ROWS_PER_TASK, staged
+from terrace.sources.inputs import read_input
 
 
 @pytest.fixture
@@ -43,6 +46,14 @@ def test_the_matrix_reads_two_columns_and_counts_before_the_shuffle(plan):
     assert "partial_count" in text
 
 
+def test_the_quarantine_takes_one_pass_and_finds_much_delivered_scans_by_file_statistics(large_spark, odd_dir, capsys):
+    trips, zones = (read_input(large_spark, odd_dir, name) for name in ("trips", "zones"))
+    with staged(validate_trips(trips, zones)) as (labelled, _):
+        rejected_rows(labelled).explain("formatted")
+    scans = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert len([filters for filters in scans if f"GreaterThan(copies,{ROWS_PER_TASK})" not in filters]) == 1
+
+
 def test_repeats_are_dropped_before_the_shuffle_and_long_text_is_not_read(plan):
     text = plan(listings.listings_facet_search)
     assert re.search(r"row_number\(\), 1, Partial", text)
