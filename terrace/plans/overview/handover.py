@@ -9,7 +9,7 @@ from terrace.operators.columns import union_labelled
 from terrace.plans.catalog.records import KINDS
 from terrace.plans.catalog.typed_layer import export_rows
 from terrace.plans.flows.matrix import od_matrix
-from terrace.runtime import for_each, scratch_scope, self_contained
+from terrace.runtime import for_each, pin, scratch_scope, self_contained
 from terrace.sources.files import CSV, HandoverFolder
 from terrace.sources.matrix_file import TEXT_LINES, matrix_lines, read_matrix_records
 from terrace.sources.versions import PARQUET
@@ -30,11 +30,19 @@ class Handover:
         }
 
     @scratch_scope()
-    def publish(self, trips: DataFrame, zones: DataFrame, raw: Mapping[str, DataFrame]) -> None:
-        """Write all five datasets in full, in place of what this object published before."""
-        datasets = {"trips": trips, "od_matrix": matrix_lines(od_matrix(trips, zones))}
-        datasets |= {kind: export_rows(raw[kind], kind) for kind in KINDS}
-        for_each(self._spark, datasets, lambda name: self._folders[name].publish(datasets[name]))
+    def publish(self, trips: DataFrame, zones: DataFrame, raw: Mapping[str, DataFrame], times: int = 1) -> None:
+        """Write all five datasets in full, so many ``times``, each in place of what this object published before.
+
+        The matrix and the catalog's rows are computed once for all of them. The trips need no computing, so they
+        come from their source each time.
+        """
+        derived = {"od_matrix": matrix_lines(od_matrix(trips, zones))}
+        derived |= {kind: export_rows(raw[kind], kind) for kind in KINDS}
+        if times > 1:
+            derived = for_each(self._spark, derived, lambda name: pin(derived[name]))
+        datasets = {"trips": trips, **derived}
+        for _ in range(times):
+            for_each(self._spark, datasets, lambda name: self._folders[name].publish(datasets[name]))
 
     @self_contained
     def manifest(self) -> DataFrame:

@@ -35,8 +35,7 @@ def exports_publish(
     handover = Handover(spark, folder or scratch_folder(spark, "handover").path)
     trips, zones = read_input(spark, data_dir, "trips", spread=True), read_input(spark, data_dir, "zones")
     raw = {kind: read_input(spark, data_dir, f"raw_{kind}", spread=True) for kind in KINDS}
-    for _ in range(max(1, publications)):
-        handover.publish(trips, zones, raw)
+    handover.publish(trips, zones, raw, times=max(1, publications))
     return handover.manifest()
 
 

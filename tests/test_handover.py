@@ -1,13 +1,16 @@
 """The handed-over exports, as readers other than Spark find them."""
 
 import csv
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from terrace.plans.catalog.duckdb_sql import EXPORTED_ROWS
+from terrace.plans.catalog.records import KINDS
 from terrace.plans.overview.queries import exports_publish
-from tests.comparison import run_sql
+from terrace.sources.files import HandoverFolder
+from tests.comparison import assert_same, run_sql
 
 
 def read_csv_folder(folder):
@@ -42,3 +45,34 @@ def test_the_manifest_tells_what_lies_at_each_path(spark, tmp_path, tables, requ
         "od_matrix": len(zones),
         **{name: exported.count(name) for name in ("games", "genres", "platforms")},
     }
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_publishing_twice_leaves_what_publishing_once_does(large_spark, tmp_path, tables, request):
+    def csv_files(folder):
+        return [file.read_bytes() for file in sorted(folder.glob("*.csv"))]
+
+    once, twice = tmp_path / "once", tmp_path / "twice"
+    for publications, folder in enumerate((once, twice), 1):
+        exports_publish(large_spark, request.getfixturevalue(tables), folder=str(folder), publications=publications)
+
+    assert len(csv_files(twice / "od_matrix")) == 1
+    for name in ("trips", "od_matrix"):
+        assert csv_files(twice / name) == csv_files(once / name)
+    for name in KINDS:
+        assert_same(pq.read_table(twice / name), pq.read_table(once / name))
+
+
+def test_a_repeat_writes_every_dataset_but_derives_none_again(spark, odd_dir, tmp_path, monkeypatch):
+    publish, writes = HandoverFolder.publish, []
+
+    def noted(folder, df):
+        writes.append((Path(folder.path).name, any(odd_dir in file for file in df.inputFiles())))
+        publish(folder, df)
+
+    monkeypatch.setattr(HandoverFolder, "publish", noted)
+    exports_publish(spark, odd_dir, folder=str(tmp_path))
+
+    first, repeat = dict(writes[:5]), dict(writes[5:])
+    assert first.keys() == repeat.keys() == {"trips", "od_matrix", *KINDS}
+    assert [name for name, reads_input in repeat.items() if reads_input] == ["trips"]
